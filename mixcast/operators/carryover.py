@@ -81,13 +81,18 @@ def weibull_weights(shape: float, scale: float, max_lag: int = WEIBULL_MAX_LAG)
     return [r / total for r in raw]
 
 
-def weibull_weight_columns(shape: float, scale: Column, max_lag: int = WEIBULL_MAX_LAG) -> list[Column]:
-    """Weibull weights as Columns of a per-row scale (NULL when the scale is not positive)."""
+def weibull_weight_array(shape: float, scale: Column, max_lag: int = WEIBULL_MAX_LAG) -> Column:
+    """Normalised Weibull weights for lags ``0..max_lag`` as an array Column of a per-row scale.
+
+    NULL when the scale is not positive or the weights sum to zero.
+    """
     ok_scale = F.when(scale > 0, scale)
-    raw = [F.lit(shape) / ok_scale * F.pow(F.lit(float(l)) / ok_scale, F.lit(shape - 1.0))
-           * F.exp(-F.pow(F.lit(float(l)) / ok_scale, F.lit(shape))) for l in range(max_lag + 1)]
-    total = sum(raw[1:], raw[0])
-    return [F.try_divide(r, F.when(total > 0, total)) for r in raw]
+    raw = F.transform(
+        F.sequence(F.lit(0), F.lit(max_lag)),
+        lambda l: F.lit(shape) / ok_scale * F.pow(l / ok_scale, F.lit(shape - 1.0))
+        * F.exp(-F.pow(l / ok_scale, F.lit(shape))))
+    total = F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x)
+    return F.when(total > 0, F.transform(raw, lambda x: x / total))
 
 
 def weibull_adstock(x: str, weights, keys: Sequence[str] = (SERIES,), date: str = DATE) -> Column:
@@ -154,8 +159,9 @@ def adstock_with_settings(
 ) -> DataFrame:
     """Add ``{c}_adstock`` using per-unit decay and method where set, defaults elsewhere.
 
-    ``settings`` has one row per (unit, channel_column) at most; it is pivoted
-    to one row per unit and joined, so the panel is not widened per channel.
+    ``settings`` has one row per (unit, channel_column) at most.  It is pivoted
+    to one row per unit, and the Weibull weights are computed there, once per
+    unit, then joined to the panel rows as arrays.
     """
     present = [c for c in columns if c in df.columns]
     wide = settings.groupBy(*keys).pivot("channel_column", present).agg(
@@ -163,16 +169,26 @@ def adstock_with_settings(
     for c in present:
         if c not in wide.columns:
             wide = wide.withColumn(c, F.lit(None).cast("struct<decay:double,method:string>"))
-    wide = wide.select(*keys, *[F.col(c).alias(f"_set_{c}") for c in present])
+    per_unit = []
+    for c in present:
+        d = F.coalesce(F.col(f"{c}.decay"), F.lit(decay_for(c)))
+        per_unit += [
+            d.alias(f"_d_{c}"),
+            F.coalesce(F.col(f"{c}.method") == "weibull", F.lit(False)).alias(f"_wb_{c}"),
+            weibull_weight_array(WEIBULL_SHAPE, F.lit(10.0) * d).alias(f"_w_{c}"),
+        ]
+    wide = wide.select(*keys, *per_unit)
     joined = df.join(wide, list(keys), "left")
     out = {}
     for c in present:
-        d = F.coalesce(F.col(f"_set_{c}.decay"), F.lit(decay_for(c)))
-        is_weibull = F.coalesce(F.col(f"_set_{c}.method") == "weibull", F.lit(False))
-        weights = weibull_weight_columns(WEIBULL_SHAPE, F.lit(10.0) * d)
+        d = F.coalesce(F.col(f"_d_{c}"), F.lit(decay_for(c)))
+        default_w = weibull_weights(WEIBULL_SHAPE, 10.0 * decay_for(c))
+        weights = [F.coalesce(F.col(f"_w_{c}")[l], F.lit(default_w[l])) for l in range(WEIBULL_MAX_LAG + 1)]
+        is_weibull = F.coalesce(F.col(f"_wb_{c}"), F.lit(False))
         out[f"{c}_adstock"] = F.when(is_weibull, weibull_adstock(c, weights, keys, date)).otherwise(
             geometric_adstock(c, d, keys, date))
-    return joined.withColumns(out).drop(*[f"_set_{c}" for c in present])
+    drop = [f"_{p}_{c}" for c in present for p in ("d", "wb", "w")]
+    return joined.withColumns(out).drop(*drop)
 
 
 def long_channels(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:

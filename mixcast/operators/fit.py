@@ -116,8 +116,31 @@ def _polish(R, c, w, l1, l2):
     return cand if _kkt_ok(R, c, cand, l1, l2) else None
 
 
-def coordinate_descent(R, c, l1, l2, max_sweeps=200_000, tol=1e-14):
-    """Minimise ``1/2 w'Rw - c'w + l1 |w|_1 + l2/2 |w|^2``; returns ``(w, converged)``."""
+def duality_gap(R, c, y_var, w, l1, l2):
+    """Primal objective and duality gap of ``1/(2n)|y - Zw|^2 + l1|w|_1 + l2/2 |w|^2`` from moments.
+
+    Elastic net is treated as a lasso on data augmented with ``sqrt(n l2) I``,
+    whose moments are ``R + l2 I`` and ``c``; the dual point is the scaled
+    residual.  A gap of ``g`` proves the objective is within ``g`` of its minimum.
+    """
+    Rt = R + l2 * np.eye(len(c))
+    Rw = Rt @ w
+    a = max(y_var - 2.0 * float(c @ w) + float(w @ Rw), 0.0)  # |r|^2 / n
+    b = y_var - float(c @ w)  # r'y / n
+    grad = np.max(np.abs(c - Rw)) if len(c) else 0.0
+    s = 1.0 if grad <= l1 else l1 / grad
+    primal = 0.5 * a + l1 * float(np.sum(np.abs(w)))
+    gap = 0.5 * a * (1.0 + s * s) + l1 * float(np.sum(np.abs(w))) - s * b
+    return primal, gap
+
+
+def coordinate_descent(R, c, l1, l2, y_var=None, max_sweeps=200_000, tol=1e-14, gap_tol=1e-11):
+    """Minimise ``1/2 w'Rw - c'w + l1 |w|_1 + l2/2 |w|^2``; returns ``(w, converged)``.
+
+    Stops when an exact active-set solution passes the KKT check, when the
+    duality gap is below ``gap_tol`` relative to the objective, or when a sweep
+    moves no coefficient by more than ``tol`` relative.
+    """
     p = len(c)
     w = np.zeros(p)
     Rw = np.zeros(p)
@@ -137,16 +160,83 @@ def coordinate_descent(R, c, l1, l2, max_sweeps=200_000, tol=1e-14):
                 w[j] = new
                 max_dw = max(max_dw, abs(d))
             max_w = max(max_w, abs(new))
-        if sweep % 10 == 0 or max_dw <= tol * max(max_w, 1e-300):
+        small_step = max_dw <= tol * max(max_w, 1e-300)
+        if sweep % 10 == 0 or small_step:
             polished = _polish(R, c, w, l1, l2)
             if polished is not None:
                 return polished, True
-        if max_dw <= tol * max(max_w, 1e-300):
+            if y_var is not None:
+                primal, gap = duality_gap(R, c, y_var, w, l1, l2)
+                if gap <= gap_tol * max(abs(primal), 1e-300):
+                    return w, True
+        if small_step:
             return w, True
     return w, False
 
 
-def solve_system(model_type, alpha, l1_ratio, n, vars_, covs, cys):
+def lars_lasso(R, c, l1, l2, max_steps=None):
+    """Exact minimiser of ``1/2 w'(R + l2 I)w - c'w + l1 |w|_1`` by the LARS-lasso homotopy.
+
+    Follows the piecewise-linear solution path from ``w = 0`` at
+    ``lambda = max|c|`` down to ``lambda = l1``: each step moves the active
+    coefficients along the equiangular direction until a variable joins, an
+    active coefficient reaches zero, or the target penalty is reached
+    (Efron, Hastie, Johnstone and Tibshirani, 2004).  Returns ``None`` when the
+    active system becomes singular, so the caller can fall back.
+    """
+    p = len(c)
+    Rt = R + l2 * np.eye(p)
+    w = np.zeros(p)
+    corr = c.copy()
+    lam = float(np.max(np.abs(corr))) if p else 0.0
+    if lam <= l1:
+        return w
+    usable = np.diag(Rt) > 0
+    active = [int(np.argmax(np.where(usable, np.abs(corr), -1.0)))]
+    steps = max_steps or 8 * p + 8
+    for _ in range(steps):
+        A = np.array(active)
+        signs = np.sign(corr[A])
+        M = Rt[np.ix_(A, A)]
+        try:
+            d_A = np.linalg.solve(M, signs)
+        except np.linalg.LinAlgError:
+            return None
+        if not np.all(np.isfinite(d_A)):
+            return None
+        d = np.zeros(p)
+        d[A] = d_A
+        a = Rt @ d
+        gamma = lam - l1
+        event, who = "end", -1
+        inactive = [j for j in range(p) if j not in active and usable[j]]
+        for j in inactive:
+            for num, den in ((lam - corr[j], 1.0 - a[j]), (lam + corr[j], 1.0 + a[j])):
+                if den > 1e-15:
+                    g = num / den
+                    if 1e-15 < g < gamma:
+                        gamma, event, who = g, "join", j
+        for k, j in enumerate(A):
+            if d_A[k] != 0.0:
+                g = -w[j] / d_A[k]
+                if 1e-15 < g < gamma:
+                    gamma, event, who = g, "drop", int(j)
+        w = w + gamma * d
+        corr = corr - gamma * a
+        lam = lam - gamma
+        if event == "end":
+            return w
+        if event == "join":
+            active.append(who)
+        else:
+            w[who] = 0.0
+            active.remove(who)
+            if not active:
+                return None
+    return None
+
+
+def solve_system(model_type, alpha, l1_ratio, n, vars_, covs, cys, y_var=None):
     """Standardised coefficients, scales and a convergence flag for one model."""
     scale, R, c = correlation_system(vars_, covs, cys)
     alpha = float(alpha or 0.0)
@@ -158,7 +248,15 @@ def solve_system(model_type, alpha, l1_ratio, n, vars_, covs, cys):
         rho = 1.0 if model_type == "lasso" else float(l1_ratio)
         if alpha == 0.0:
             return _pinv_solve(R, c), scale, True
-        w, ok = coordinate_descent(R, c, alpha * rho, alpha * (1.0 - rho))
+        l1, l2 = alpha * rho, alpha * (1.0 - rho)
+        w = lars_lasso(R, c, l1, l2)
+        if w is not None:
+            polished = _polish(R, c, w, l1, l2)
+            if polished is not None:
+                return polished, scale, True
+            if _kkt_ok(R, c, w, l1, l2, rtol=1e-7):
+                return w, scale, True
+        w, ok = coordinate_descent(R, c, l1, l2, y_var)
         return w, scale, ok
     raise ValueError(f"unknown model type {model_type!r}")
 
@@ -173,7 +271,7 @@ def _solve_batches(batches: Iterator[pd.DataFrame], passthrough: list[str]) -> I
             for c in passthrough:
                 out[c].append(r[c])
             w, scale, ok = solve_system(
-                r["model_type"], r["alpha"], r["l1_ratio"], r["n"], r["vars"], r["covs"], r["cys"])
+                r["model_type"], r["alpha"], r["l1_ratio"], r["n"], r["vars"], r["covs"], r["cys"], r["y_var"])
             out["intercept"].append(float(r["y_mean"]))
             out["coefs"].append([float(v) for v in w])
             out["means"].append([float(v) for v in r["means"]])

@@ -86,3 +86,32 @@ def run_campaigns_per_market_approx(spark: SparkSession, data_dir: str) -> DataF
     """Approximate distinct campaigns and units per market and month."""
     return L.campaigns_per_market(_current(spark, data_dir))
 
+
+
+def run_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial clean panel from deliveries up to the 70th percentile of ``delivered_at``,
+    then three later delivery batches merged in order; returns the final table."""
+    from mixcast.plans.incremental import delivery_batches, delivery_cutoffs, state_root, upsert_all
+
+    raw = read_table(spark, data_dir, "media_weeks")
+    cuts = delivery_cutoffs(raw, [0.7, 0.8, 0.9])
+    root = state_root(spark, "panel_upsert", data_dir, *cuts)
+    return upsert_all(spark, root, delivery_batches(raw, cuts))
+
+
+def run_stream_panel_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the clean panel from ``media_weeks`` read as a stream (checkpointed)."""
+    from mixcast.plans.incremental import state_root
+    from mixcast.streaming.panel import panel_stream, run_panel_stream
+
+    rows = panel_stream(spark, data_dir, "media_weeks.parquet")
+    return run_panel_stream(spark, rows, state_root(spark, "stream_panel_latest", data_dir))
+
+
+def run_stream_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain weekly spend per unit and channel from ``spend_lines`` read as a stream (checkpointed)."""
+    from mixcast.plans.incremental import state_root
+    from mixcast.streaming.lines import lines_stream, run_rollup_stream
+
+    rows = lines_stream(spark, data_dir, "spend_lines.parquet")
+    return run_rollup_stream(spark, rows, state_root(spark, "stream_spend_rollup", data_dir))
