@@ -14,11 +14,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixcast.session import bounded_broadcast
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(labels: pd.Series) -> pd.Series:
     """Unicode NFKC normal form; NULL stays NULL."""
     return labels.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))
@@ -46,6 +47,9 @@ def with_canonical_label(df: DataFrame, raw: str, out: str) -> DataFrame:
     broadcast when that label set is small (the usual case), otherwise a
     shuffle join.
     """
+    from mixcast.shipping import ensure_shipped
+
+    ensure_shipped(df.sparkSession)
     mapping = (
         df.select(F.col(raw).alias("_raw_label")).where(F.col("_raw_label").isNotNull()).distinct()
         .withColumn("_canon_label", canonical_label(F.col("_raw_label")))

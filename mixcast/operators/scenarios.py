@@ -26,6 +26,9 @@ BASELINE_SCENARIO_ID = 1
 def normalize_plans(plans: DataFrame, labels: Sequence[str] = CHANNEL_LABELS) -> DataFrame:
     """Scenario plans with canonical kind and channels, custom entries summed per channel,
     and a ``reason`` for plans that cannot be scored (NULL when valid)."""
+    from mixcast.shipping import ensure_shipped
+
+    ensure_shipped(plans.sparkSession)
     lab = list(labels)
     entries = plans.select("scenario_id", F.explode("allocation").alias("_e")).select(
         "scenario_id", canonical_label(F.col("_e.channel")).alias("_ch"), F.col("_e.spend").alias("_sp"))

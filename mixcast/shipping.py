@@ -1,8 +1,9 @@
-"""Ship this package to Python workers so Arrow-batched stages can import it."""
+"""Ship Python packages to the workers so Arrow-batched stages can import them."""
 
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import threading
 import zipfile
@@ -10,19 +11,19 @@ import zipfile
 from pyspark.sql import SparkSession
 
 _lock = threading.Lock()
-_shipped: set[str] = set()
+_shipped: set[tuple[str, str]] = set()
 
 
-def ensure_shipped(spark: SparkSession) -> None:
-    """Add a zip of ``mixcast`` to the context's Python path once per context."""
+def ensure_shipped(spark: SparkSession, package: str = "mixcast") -> None:
+    """Add a zip of the imported package ``package`` to the context's Python path, once per context."""
     sc = spark.sparkContext
-    key = sc.applicationId
+    key = (sc.applicationId, package)
     with _lock:
         if key in _shipped:
             return
-        pkg = os.path.dirname(os.path.abspath(__file__))
+        pkg = os.path.dirname(os.path.abspath(sys.modules[package].__file__))
         root = os.path.dirname(pkg)
-        fd, path = tempfile.mkstemp(prefix="mixcast-", suffix=".zip")
+        fd, path = tempfile.mkstemp(prefix=f"{package.strip('_')}-", suffix=".zip")
         os.close(fd)
         with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
             for dirpath, dirnames, filenames in os.walk(pkg):
