@@ -25,7 +25,8 @@ from mixcast.operators.ingest import KEY, clean_panel, latest_versions
 from mixcast.session import work_dir
 from mixcast.sources.tables import MEDIA_WEEKS
 
-LOG_SCHEMA = T.StructType.fromDDL("batch long, max_delivered_at timestamp_ntz, rows long")
+LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_delivered_at", T.TimestampNTZType()),
+                           T.StructField("rows", T.LongType())])
 PANEL_SCHEMA = T.StructType([f for f in MEDIA_WEEKS.fields if f.name != "source_file"])
 
 

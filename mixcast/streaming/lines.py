@@ -18,9 +18,11 @@ from mixcast.operators.ingest import latest_versions
 from mixcast.operators.lines import LINE_COLUMNS, classified_lines, weekly_channel_spend
 from mixcast.sources.tables import SPEND_LINES
 
-ROLLUP_SCHEMA = T.StructType.fromDDL(
-    "series_id bigint, week_start date, channel string, spend double, n_lines bigint, impressions bigint")
-LOG_SCHEMA = T.StructType.fromDDL("batch long, rows long")
+ROLLUP_SCHEMA = T.StructType([
+    T.StructField("series_id", T.LongType()), T.StructField("week_start", T.DateType()),
+    T.StructField("channel", T.StringType()), T.StructField("spend", T.DoubleType()),
+    T.StructField("n_lines", T.LongType()), T.StructField("impressions", T.LongType())])
+LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("rows", T.LongType())])
 ROLLUP_KEY = ["series_id", "week_start", "channel"]
 
 
