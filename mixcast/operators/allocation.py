@@ -91,15 +91,14 @@ def greedy_fill(long: DataFrame, request_keys: Sequence[str]) -> DataFrame:
                                                          F.when(room > 0, room).otherwise(F.lit(0.0))))
 
 
-def optimize_plans(plans: DataFrame, plan: DataFrame, channels: Sequence[str] = CHANNELS,
-                   keys: Sequence[str] = (SERIES,)) -> DataFrame:
-    """Allocate each budget plan of a modelled unit; one row per (plan_id, channel).
+def plan_requests(plans: DataFrame, plan: DataFrame, channels: Sequence[str] = CHANNELS,
+                  keys: Sequence[str] = (SERIES,)) -> DataFrame:
+    """Budget plans of modelled units as one row per (plan_id, channel) with ``B, lo, hi`` and a ``_reason``.
 
     Bounds labels are canonicalised; missing ``lo`` is 0, missing ``hi`` is the
-    budget, unlisted channels get ``[0, B]``.  Infeasible plans (NULL or
-    negative budget, unknown label, ``lo > hi``, or a budget outside
-    ``[sum lo, sum hi]``) keep their rows with ``feasible = false``, NULL
-    results and a ``reason``.
+    budget, unlisted channels get ``[0, B]``.  ``_reason`` names the first
+    failed feasibility rule (NULL budget, negative budget, unknown label,
+    ``lo > hi``, budget outside ``[sum lo, sum hi]``) and is NULL when feasible.
     """
     labels = [label(c) for c in channels]
     p = plans.join(plan, list(keys))
@@ -115,19 +114,31 @@ def optimize_plans(plans: DataFrame, plan: DataFrame, channels: Sequence[str] =
                     F.inline(channel_entries(p, channels)))
     long = long.join(bounds, ["plan_id", "channel"], "left").join(unknown, "plan_id", "left").withColumns({
         "lo": F.coalesce("_lo", F.lit(0.0)), "hi": F.coalesce("_hi", F.col("B"))})
-    filled = greedy_fill(long, ["plan_id"])
     req = Window.partitionBy("plan_id")
     bad_box = F.max((F.col("lo") > F.col("hi")).cast("int")).over(req) > 0
+    long = long.withColumns({"_sum_lo": F.sum("lo").over(req), "_sum_hi": F.sum("hi").over(req)})
     reason = (F.when(F.col("B").isNull(), F.lit("null_budget"))
               .when(F.col("B") < 0, F.lit("negative_budget"))
               .when(F.coalesce(F.col("_n_unknown"), F.lit(0)) > 0, F.lit("unknown_channel"))
               .when(bad_box, F.lit("lo_above_hi"))
               .when(F.col("_sum_lo") > F.col("B"), F.lit("budget_below_lower_bounds"))
               .when(F.col("_sum_hi") < F.col("B"), F.lit("budget_above_upper_bounds")))
+    return long.withColumn("_reason", reason).drop("_lo", "_hi", "_n_unknown", "_sum_lo", "_sum_hi")
+
+
+def optimize_plans(plans: DataFrame, plan: DataFrame, channels: Sequence[str] = CHANNELS,
+                   keys: Sequence[str] = (SERIES,)) -> DataFrame:
+    """Allocate each budget plan of a modelled unit; one row per (plan_id, channel).
+
+    Infeasible plans (see ``plan_requests``) keep their rows with
+    ``feasible = false``, NULL results and a ``reason``.
+    """
+    labels = [label(c) for c in channels]
+    filled = greedy_fill(plan_requests(plans, plan, channels, keys), ["plan_id"])
+    req = Window.partitionBy("plan_id")
     gain = F.sum(F.col("slope") * (F.col("spend") - F.col("base"))).over(req)
     even = F.sum(F.col("slope") * (F.col("B") / F.lit(float(len(labels))) - F.col("base"))).over(req)
     scored = filled.withColumns({
-        "_reason": reason,
         "_pred": F.col("yhat_base") + gain,
         "_base_rev": F.col("yhat_base") + even,
     })

@@ -172,3 +172,38 @@ def run_scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError("no valid scenario plan")
     scenario_comparison_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/comparison")
     return spark.read.parquet(f"{out}/comparison")
+
+
+def run_saturation_aware_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocate every budget plan on each unit's carried-over, saturated response curves."""
+    from mixcast.operators import response as RS
+
+    sat = [f"{c}_saturated" for c in CHANNELS]
+    panel = saturated_panel(load_panel(spark, data_dir))
+    design = time_split(panel, sat)
+    models = fit(design.where("is_train"), "ridge", features=sat)
+    curves = RS.curve_parameters(panel, models)
+    requests = AL.plan_requests(read_table(spark, data_dir, "budget_plans"), planning(spark, data_dir))
+    return RS.saturation_aware_allocation(requests, curves, RS.zero_spend_base(models))
+
+
+def run_red_flag_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning signs of each unit's ridge model, one row per raised flag."""
+    from mixcast.operators.diagnostics import red_flags
+    from mixcast.operators.fit import model_terms
+    from mixcast.operators.score import evaluate
+
+    design, models = design_and_ridge(spark, data_dir)
+    scored = predict(design, models).withColumn("actual", F.col(TARGET))
+    train_m = evaluate(scored.where("is_train"))
+    test_m = evaluate(scored.where(~F.col("is_train")))
+    return red_flags(model_terms(models), train_m, test_m)
+
+
+def run_coefficient_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS significance of each channel's coefficient per unit, from training moments."""
+    from mixcast.operators.diagnostics import coefficient_significance
+    from mixcast.operators.fit import fit_moments
+
+    design, _ = design_and_ridge(spark, data_dir)
+    return coefficient_significance(fit_moments(design.where("is_train")))
