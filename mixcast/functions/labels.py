@@ -40,18 +40,20 @@ def trim_lower(c: Column) -> Column:
     return _trim_lower(c)
 
 
-def with_canonical_label(df: DataFrame, raw: str, out: str) -> DataFrame:
+def with_canonical_label(df: DataFrame, raw: str, out: str, source: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = canonical form of column ``raw``.
 
-    The distinct raw labels are normalised once and joined back; the join is a
-    broadcast when that label set is small (the usual case), otherwise a
-    shuffle join.
+    The distinct raw labels (of ``source``'s ``raw`` column when given, e.g. the
+    raw table before deduplication, else of ``df``) are normalised once and
+    joined back; the join is a broadcast when that label set is small (the
+    usual case), otherwise a shuffle join.
     """
     from mixcast.shipping import ensure_shipped
 
     ensure_shipped(df.sparkSession)
+    labels = df if source is None else source
     mapping = (
-        df.select(F.col(raw).alias("_raw_label")).where(F.col("_raw_label").isNotNull()).distinct()
+        labels.select(F.col(raw).alias("_raw_label")).where(F.col("_raw_label").isNotNull()).distinct()
         .withColumn("_canon_label", canonical_label(F.col("_raw_label")))
     )
     mapping = bounded_broadcast(mapping)

@@ -40,26 +40,108 @@ MODEL_FIELDS = [
 ]
 
 
+def _partial_moments(batches: Iterator[pd.DataFrame], keys: list[str], features: list[str],
+                     target: str) -> Iterator[pd.DataFrame]:
+    """Centred moments of each key's rows within one Arrow batch."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        out = {k: [] for k in keys}
+        for f in ("n", "mx", "my", "mxx", "mxy", "myy"):
+            out[f] = []
+        for key, g in pdf.groupby(keys, sort=False, dropna=False):
+            key = key if isinstance(key, tuple) else (key,)
+            X = g[features].to_numpy(dtype=float)
+            y = g[target].to_numpy(dtype=float)
+            mx = X.mean(axis=0)
+            my = float(y.mean())
+            Xc = X - mx
+            yc = y - my
+            for k, v in zip(keys, key):
+                out[k].append(v)
+            out["n"].append(len(y))
+            out["mx"].append(mx.tolist())
+            out["my"].append(my)
+            out["mxx"].append((Xc.T @ Xc)[np.triu_indices(len(features))].tolist())
+            out["mxy"].append((Xc.T @ yc).tolist())
+            out["myy"].append(float(yc @ yc))
+        yield pd.DataFrame(out)
+
+
+def _merge_moments(batches: Iterator[pd.DataFrame], keys: list[str], p: int) -> Iterator[pd.DataFrame]:
+    """Combine partial moments per key (Chan, Golub and LeVeque) into population moments."""
+    iu = np.triu_indices(p)
+    diag = np.diag_indices(p)
+    off = np.triu_indices(p, 1)
+    for pdf in batches:
+        out = {k: [] for k in keys}
+        for f in ("n", "y_mean", "y_var", "means", "vars", "covs", "cys"):
+            out[f] = []
+        for r in pdf.to_dict("records"):
+            n, mx, my = 0, np.zeros(p), 0.0
+            mxx, mxy, myy = np.zeros((p, p)), np.zeros(p), 0.0
+            for part in r["parts"]:
+                nb = part["n"]
+                bx, by = np.asarray(part["mx"], dtype=float), float(part["my"])
+                bxx = np.zeros((p, p))
+                bxx[iu] = part["mxx"]
+                bxx = bxx + np.triu(bxx, 1).T
+                if n == 0:
+                    n, mx, my, mxx, mxy, myy = nb, bx, by, bxx, np.asarray(part["mxy"], dtype=float), part["myy"]
+                    continue
+                tot = n + nb
+                dx, dy = bx - mx, by - my
+                w = n * nb / tot
+                mxx = mxx + bxx + np.outer(dx, dx) * w
+                mxy = mxy + np.asarray(part["mxy"], dtype=float) + dx * dy * w
+                myy = myy + part["myy"] + dy * dy * w
+                mx = mx + dx * nb / tot
+                my = my + dy * nb / tot
+                n = tot
+            for k in keys:
+                out[k].append(r[k])
+            out["n"].append(int(n))
+            out["y_mean"].append(float(my))
+            out["y_var"].append(float(myy / n))
+            out["means"].append(mx.tolist())
+            out["vars"].append((mxx[diag] / n).tolist())
+            out["covs"].append((mxx[off] / n).tolist())
+            out["cys"].append((mxy / n).tolist())
+        yield pd.DataFrame(out)
+
+
 def fit_moments(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
     target: str = TARGET,
     keys: Sequence[str] = (SERIES,),
 ) -> DataFrame:
-    """Sufficient statistics of the training rows per group of ``keys``."""
+    """Sufficient statistics of the training rows per group of ``keys``.
+
+    Each Arrow batch is reduced to centred partial moments per key on the
+    executors; partials of one key (from different batches or partitions) are
+    gathered by a shuffle of those small rows and merged pairwise.  Returns
+    ``keys, n, y_mean, y_var, means, vars, covs, cys`` (population moments).
+    """
+    from mixcast.shipping import ensure_shipped
+
+    ensure_shipped(train.sparkSession)
+    keys, features = list(keys), list(features)
     p = len(features)
-    x = [F.col(f).cast("double") for f in features]
-    y = F.col(target).cast("double")
-    covs = [F.covar_pop(x[i], x[j]) for i in range(p) for j in range(i + 1, p)]
-    return train.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(y).alias("y_mean"),
-        F.var_pop(y).alias("y_var"),
-        F.array(*[F.avg(v) for v in x]).alias("means"),
-        F.array(*[F.var_pop(v) for v in x]).alias("vars"),
-        (F.array(*covs) if covs else F.array().cast("array<double>")).alias("covs"),
-        F.array(*[F.covar_pop(v, y) for v in x]).alias("cys"),
-    )
+    key_fields = [f for f in train.schema.fields if f.name in keys]
+    arr = T.ArrayType(T.DoubleType())
+    partial_schema = T.StructType(key_fields + [
+        T.StructField("n", T.LongType()), T.StructField("mx", arr), T.StructField("my", T.DoubleType()),
+        T.StructField("mxx", arr), T.StructField("mxy", arr), T.StructField("myy", T.DoubleType())])
+    cols = [*keys, *[F.col(f).cast("double").alias(f) for f in features], F.col(target).cast("double").alias(target)]
+    partials = train.select(*cols).mapInPandas(
+        lambda it: _partial_moments(it, keys, features, target), partial_schema)
+    grouped = partials.groupBy(*keys).agg(F.collect_list(F.struct("n", "mx", "my", "mxx", "mxy", "myy")).alias("parts"))
+    moment_schema = T.StructType(key_fields + [
+        T.StructField("n", T.LongType()), T.StructField("y_mean", T.DoubleType()),
+        T.StructField("y_var", T.DoubleType()), T.StructField("means", arr), T.StructField("vars", arr),
+        T.StructField("covs", arr), T.StructField("cys", arr)])
+    return grouped.mapInPandas(lambda it: _merge_moments(it, keys, p), moment_schema)
 
 
 # --------------------------------------------------------------------------------------
@@ -323,22 +405,21 @@ def model_terms(models: DataFrame, features: Sequence[str] = FEATURES, keys: Seq
     """Long model table: per feature ``coef, mean, scale, slope`` plus an ``intercept`` row.
 
     ``slope = coef / scale`` is the effect of one raw unit; the intercept row's
-    slope is the raw-scale intercept ``b - sum(slope * mean)``.
+    slope is the raw-scale intercept ``b - sum(slope * mean)``.  Built with one
+    ``inline`` so the model rows are read once.
     """
     names = F.array(*[F.lit(f) for f in features])
-    per = models.select(
-        *keys, "intercept",
-        F.arrays_zip(names.alias("feature"), F.col("coefs").alias("coef"), F.col("means").alias("mean"),
-                     F.col("scales").alias("scale")).alias("_t"),
-    )
+    zipped = F.arrays_zip(names.alias("feature"), F.col("coefs").alias("coef"), F.col("means").alias("mean"),
+                          F.col("scales").alias("scale"))
+    terms = F.transform(zipped, lambda t: F.struct(
+        t["feature"].alias("feature"), t["coef"].alias("coef"), t["mean"].alias("mean"), t["scale"].alias("scale"),
+        (t["coef"] / t["scale"]).alias("slope")))
     raw_b = F.col("intercept") - F.aggregate(
-        F.col("_t"), F.lit(0.0), lambda acc, t: acc + t["coef"] / t["scale"] * t["mean"])
-    terms = per.select(*keys, F.inline("_t")).withColumn("slope", F.col("coef") / F.col("scale"))
-    icpt = per.select(
-        *keys, F.lit("intercept").alias("feature"), F.col("intercept").alias("coef"),
-        F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("scale"),
-        raw_b.alias("slope"))
-    return terms.unionByName(icpt)
+        zipped, F.lit(0.0), lambda acc, t: acc + t["coef"] / t["scale"] * t["mean"])
+    icpt = F.struct(F.lit("intercept").alias("feature"), F.col("intercept").alias("coef"),
+                    F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("scale"),
+                    raw_b.alias("slope"))
+    return models.select(*keys, F.inline(F.concat(terms, F.array(icpt))))
 
 
 def prediction(features: Sequence[str] = FEATURES):

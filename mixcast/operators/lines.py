@@ -23,7 +23,7 @@ LINE_COLUMNS = ("line_id", "series_id", "market_id", "channel", "spend_date", "a
 def classified_lines(spend_lines: DataFrame) -> DataFrame:
     """Latest version of each line with its canonical label and a quarantine ``reason`` (NULL if kept)."""
     latest = latest_versions(spend_lines, ("line_id",), "booked_at")
-    labelled = with_canonical_label(latest, "channel", "_label")
+    labelled = with_canonical_label(latest, "channel", "_label", source=spend_lines)
     reason = (F.when(F.col("channel").isNull(), F.lit("null_channel"))
               .when(~F.col("_label").isin(list(ALL_CHANNEL_LABELS)), F.lit("unknown_channel"))
               .when(F.col("amount").isNull(), F.lit("null_amount")))
