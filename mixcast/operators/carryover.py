@@ -197,6 +197,42 @@ def long_channels(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
         "channel", F.regexp_replace("_col", "_spend$", "")).drop("_col")
 
 
+def _scan_correlation(rows: Column, decay: Column) -> Column:
+    """One ordered pass over a unit's ``(x, y)`` rows: geometric carry-over of ``x`` with ``decay``
+    and Welford sums for its Pearson correlation with ``y`` over pairs where both are non-NULL.
+
+    A NULL ``x`` makes that row's and every later row's carry-over NULL.
+    """
+    zero = F.lit(0.0)
+    init = F.struct(F.lit(None).cast("double").alias("a"), F.lit(False).alias("dead"), F.lit(0).cast("long").alias("n"),
+                    zero.alias("ma"), zero.alias("my"), zero.alias("saa"), zero.alias("syy"), zero.alias("say"))
+
+    def step(acc, r):
+        dead = acc["dead"] | r["x"].isNull()
+        a = F.when(dead, F.lit(None).cast("double")).otherwise(
+            r["x"] + decay * F.coalesce(acc["a"], F.lit(0.0)))
+        pair = a.isNotNull() & r["y"].isNotNull()
+        n1 = acc["n"] + 1
+        da = a - acc["ma"]
+        dy = r["y"] - acc["my"]
+        ma1 = acc["ma"] + da / n1
+        my1 = acc["my"] + dy / n1
+        return F.struct(
+            a.alias("a"), dead.alias("dead"),
+            F.when(pair, n1).otherwise(acc["n"]).alias("n"),
+            F.when(pair, ma1).otherwise(acc["ma"]).alias("ma"),
+            F.when(pair, my1).otherwise(acc["my"]).alias("my"),
+            F.when(pair, acc["saa"] + da * (a - ma1)).otherwise(acc["saa"]).alias("saa"),
+            F.when(pair, acc["syy"] + dy * (r["y"] - my1)).otherwise(acc["syy"]).alias("syy"),
+            F.when(pair, acc["say"] + da * (r["y"] - my1)).otherwise(acc["say"]).alias("say"))
+
+    def finish(acc):
+        ok = (acc["n"] >= 2) & (acc["saa"] > 0) & (acc["syy"] > 0)
+        return F.when(ok, acc["say"] / F.sqrt(acc["saa"] * acc["syy"]))
+
+    return F.aggregate(rows, init, step, finish)
+
+
 def decay_search(
     df: DataFrame,
     columns: Sequence[str] = CHANNELS,
@@ -207,38 +243,30 @@ def decay_search(
 ) -> DataFrame:
     """Per unit and channel, the grid decay whose geometric carry-over best correlates with the target.
 
-    The history is collected once per row and folded for every grid decay, so
-    the grid costs one sort per (unit, channel).  Largest absolute Pearson
+    Each (unit, channel) history is gathered once in date order and scanned
+    once per grid decay, carrying the recurrence and the correlation sums
+    together (linear in the unit's length).  Largest absolute Pearson
     correlation wins, ties to the smaller decay; with no finite correlation the
     result is decay 0.5 and correlation 0.
     """
     long = long_channels(df.select(*keys, date, target, *columns), columns, (*keys, date, target))
     part = (*keys, "channel")
-    w = _history(part, date)
+    hist = long.groupBy(*part).agg(
+        F.array_sort(F.collect_list(F.struct(F.col(date).alias("d"), F.col("x").alias("x"),
+                                             F.col(target).cast("double").alias("y")))).alias("_rows"))
     grid_arr = F.array(*[F.lit(float(g)) for g in grid])
-    folded = long.withColumns({
-        "_seen_null": F.max(F.col("x").isNull()).over(w),
-        "_hist": F.collect_list("x").over(w),
-    }).withColumn("_ad", F.transform(grid_arr, lambda d: geometric_fold(F.col("_hist"), d)))
-    exploded = folded.select(
-        *part, target, "_seen_null", F.posexplode("_ad").alias("_gi", "adstock")
-    ).withColumn("adstock", F.when(~F.col("_seen_null"), F.col("adstock")))
-    pair_ok = F.col("adstock").isNotNull() & F.col(target).isNotNull()
-    a = F.when(pair_ok, F.col("adstock"))
-    y = F.when(pair_ok, F.col(target))
-    stats = exploded.groupBy(*part, "_gi").agg(
-        F.covar_pop(a, y).alias("_cov"), F.stddev_pop(a).alias("_sa"), F.stddev_pop(y).alias("_sy"),
-        F.count(a).alias("_n"))
-    corr = F.try_divide(F.col("_cov"), F.col("_sa") * F.col("_sy"))
-    scored = stats.withColumn(
-        "_corr", F.when((F.col("_n") >= 2) & (F.col("_sa") > 0) & (F.col("_sy") > 0), corr)
-    ).withColumn("_decay", grid_arr[F.col("_gi")])
-    best = Window.partitionBy(*part).orderBy(
-        F.col("_corr").isNull(), F.abs(F.col("_corr")).desc(), F.col("_gi"))
-    return scored.withColumn("_rk", F.row_number().over(best)).where(F.col("_rk") == 1).select(
+    corrs = hist.select(*part, F.transform(grid_arr, lambda d: _scan_correlation(F.col("_rows"), d)).alias("_c"))
+    pick = F.aggregate(
+        F.sequence(F.lit(0), F.lit(len(grid) - 1)),
+        F.struct(F.lit(-1).alias("i"), F.lit(-1.0).alias("best")),
+        lambda acc, i: F.when(F.col("_c")[i].isNotNull() & (F.abs(F.col("_c")[i]) > acc["best"]),
+                              F.struct(i.alias("i"), F.abs(F.col("_c")[i]).alias("best"))).otherwise(acc))
+    chosen = corrs.withColumn("_pick", pick["i"])
+    found = F.col("_pick") >= 0
+    return chosen.select(
         *keys, "channel",
-        F.when(F.col("_corr").isNull(), F.lit(0.5)).otherwise(F.col("_decay")).alias("optimal_decay"),
-        F.coalesce(F.col("_corr"), F.lit(0.0)).alias("correlation"),
+        F.when(found, grid_arr[F.col("_pick")]).otherwise(F.lit(0.5)).alias("optimal_decay"),
+        F.when(found, F.col("_c")[F.col("_pick")]).otherwise(F.lit(0.0)).alias("correlation"),
     )
 
 

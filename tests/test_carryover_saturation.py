@@ -115,3 +115,37 @@ def test_curves_keep_null(spark):
 def test_minmax_constant_series_is_zero(spark):
     out = series(spark, [4, 4, 4, None]).withColumn("u", S.minmax("x"))
     assert collect(out, "u") == [0.0, 0.0, 0.0, None]
+
+
+def brute_decay_search(pdf, channel):
+    out = {}
+    for sid, g in pdf.sort_values("week_start").groupby("series_id"):
+        best = None
+        for d in C.DECAY_GRID:
+            acc, dead, ad = 0.0, False, []
+            for v in g[channel]:
+                dead = dead or v is None or np.isnan(v)
+                acc = np.nan if dead else v + d * acc
+                ad.append(acc)
+            a = np.array(ad, dtype=float)
+            y = g["revenue"].to_numpy(dtype=float)
+            ok = ~np.isnan(a) & ~np.isnan(y)
+            if ok.sum() >= 2 and a[ok].std() > 0 and y[ok].std() > 0:
+                r = np.corrcoef(a[ok], y[ok])[0, 1]
+                if best is None or abs(r) > abs(best[1]) + 1e-12:
+                    best = (d, r)
+        out[sid] = best or (0.5, 0.0)
+    return out
+
+
+def test_decay_search_matches_brute_force_on_dirty_panel(spark, odd):
+    from mixcast.plans.common import load_panel
+
+    panel = load_panel(spark, odd)
+    pdf = panel.select("series_id", "week_start", "tv_spend", "revenue").toPandas()
+    want = brute_decay_search(pdf, "tv_spend")
+    got = {r["series_id"]: (r["optimal_decay"], r["correlation"])
+           for r in C.decay_search(panel, columns=("tv_spend",)).collect()}
+    assert set(got) == set(want)
+    for sid, (d, r) in want.items():
+        assert got[sid][0] == d and abs(got[sid][1] - r) < 1e-9
