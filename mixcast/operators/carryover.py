@@ -50,6 +50,17 @@ def geometric_adstock(x: str, decay, keys: Sequence[str] = (SERIES,), date: str
     )
 
 
+def truncated_geometric_adstock(x: str, decay: float, max_lag: int, keys: Sequence[str] = (SERIES,),
+                                date: str = DATE) -> Column:
+    """Geometric carry-over cut off after ``max_lag`` rows: ``sum_{l <= max_lag} d^l x_(t-l)``.
+
+    Rows before the unit's start count as 0; a NULL in the window gives NULL.
+    """
+    if not 0.0 <= float(decay) <= 1.0:
+        raise ValueError(f"decay must lie in [0, 1], got {decay}")
+    return weibull_adstock(x, [float(decay) ** l for l in range(max_lag + 1)], keys, date)
+
+
 def adstock_geometric(
     df: DataFrame,
     decays: Mapping[str, float] | None = None,

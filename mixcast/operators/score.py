@@ -76,15 +76,21 @@ def predict_requests(
     models: DataFrame,
     features: Sequence[str] = FEATURES,
     keys: Sequence[str] = (SERIES,),
+    fill: str = "zero",
 ) -> DataFrame:
-    """Score feature-map requests: absent features are raw 0, unknown keys ignored.
+    """Score feature-map requests; unknown keys are ignored.
 
-    Requests with a NULL or empty map, or for a unit without a model, are
-    ``rejected`` with a ``reason`` and a NULL prediction.
+    Absent features are raw 0 (``fill="zero"``) or the training mean
+    (``fill="mean"``).  Requests with a NULL or empty map, or for a unit
+    without a model, are ``rejected`` with a ``reason`` and a NULL prediction.
     """
+    if fill not in ("zero", "mean"):
+        raise ValueError(f"fill must be 'zero' or 'mean', got {fill!r}")
     m = models.select(*keys, *MODEL_COLUMNS, F.lit(True).alias("_has_model"))
     joined = requests.join(m, list(keys), "left")
-    vals = {f: F.coalesce(F.try_element_at(F.col("features"), F.lit(f)), F.lit(0.0)) for f in features}
+    vals = {f: F.coalesce(F.try_element_at(F.col("features"), F.lit(f)),
+                          F.lit(0.0) if fill == "zero" else F.col("means")[j])
+            for j, f in enumerate(features)}
     pred = F.col("intercept")
     for j, f in enumerate(features):
         pred = pred + F.col("coefs")[j] * ((vals[f] - F.col("means")[j]) / F.col("scales")[j])

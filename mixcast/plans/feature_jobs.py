@@ -51,6 +51,11 @@ def run_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with(FE.rolling_features(load_panel(spark, data_dir)), cols)
 
 
+def run_feature_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default feature set: calendar, lags, rolling stats and shares, complete rows only."""
+    return FE.feature_pipeline(default_panel(spark, data_dir))
+
+
 def run_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column groups of the default feature set (calendar, lags, rolling, shares) plus interactions."""
     feats = FE.interaction_features(FE.feature_pipeline(default_panel(spark, data_dir)))

@@ -60,3 +60,21 @@ def test_stream_rollup_equals_batch(spark, odd, tmp_path):
     expected = to_pandas(weekly_channel_spend(current_lines(raw)))
     assert_same_rows(to_pandas(out), expected, ["series_id", "week_start", "channel"])
     assert os.path.isdir(tmp_path / "state" / "checkpoint")
+
+
+def test_weekly_retrain_ends_equal_to_full_training(spark, odd, tmp_path):
+    from mixcast.plans.model_jobs import train
+    from mixcast.plans.retrain import RetrainStore, drift_alerts
+    from mixcast.plans.incremental import weekly_cutoffs
+
+    raw = read_table(spark, odd, "media_weeks")
+    batches = delivery_batches(raw, weekly_cutoffs(raw, 2))
+    store = RetrainStore(spark, str(tmp_path / "retrain"))
+    # Stop after the first batch, then resume with a fresh store object.
+    store.apply(0, batches[0])
+    final = RetrainStore(spark, str(tmp_path / "retrain")).resume(batches)
+    _, expected = train(clean_panel(raw).drop("podcast_spend"))
+    assert_same_rows(to_pandas(final), to_pandas(expected), ["series_id"], rtol=1e-7, atol=1e-6)
+    mh, th = store.history()
+    assert set(drift_alerts(mh, th).columns) == {"series_id", "batch", "prev_batch", "item", "previous", "current",
+                                                 "alert"}
