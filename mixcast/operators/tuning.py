@@ -40,10 +40,11 @@ def fold_metrics(folds: DataFrame, alphas: Sequence[float] = (1.0,), features: S
     """Refit ridge per (unit, fold, alpha) on the fold's training rows and score its test rows."""
     fk = [*keys, "fold"]
     moments = fit_moments(folds.where(F.col("role") == "train"), features, target, fk)
-    grid = folds.sparkSession.createDataFrame([(i, float(a)) for i, a in enumerate(alphas)],
-                                              "ordinal int, alpha double")
-    configs = moments.crossJoin(F.broadcast(grid)).withColumns(
-        {"model_type": F.lit("ridge"), "l1_ratio": F.lit(0.0)})
+    grid = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(float(a)).alias("alpha"))
+                     for i, a in enumerate(alphas)])
+    configs = moments.withColumn("_g", F.explode(grid)).select(
+        *moments.columns, F.col("_g.ordinal").alias("ordinal"), F.col("_g.alpha").alias("alpha"),
+        F.lit("ridge").alias("model_type"), F.lit(0.0).alias("l1_ratio"))
     models = solve_models(configs)
     test = folds.where(F.col("role") == "test").withColumn("actual", F.col(target))
     # Joining on the fold keys pairs every test row with each grid point's model.

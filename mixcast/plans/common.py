@@ -9,6 +9,7 @@ from mixcast.operators.allocation import planning_rows
 from mixcast.operators.design import time_split
 from mixcast.operators.fit import fit
 from mixcast.operators.ingest import clean_panel
+from mixcast.session import materialize
 from mixcast.sources.tables import read_table
 from mixcast.spec import CHANNELS, FEATURES
 
@@ -34,8 +35,14 @@ def ridge_models(design: DataFrame) -> DataFrame:
 
 
 def design_and_ridge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    design = load_design(spark, data_dir)
-    return design, ridge_models(design)
+    """The base design and its ridge models, each written once to the shared work folder.
+
+    Jobs use both in several branches (fit, score, plan); reading the written
+    tables back avoids recomputing the scan, deduplication and windows per
+    branch and cuts the lineage, so a lost executor recomputes only one stage.
+    """
+    design = materialize(load_design(spark, data_dir), spark, "design")
+    return design, materialize(ridge_models(design), spark, "ridge_models")
 
 
 def planning(spark: SparkSession, data_dir: str) -> DataFrame:

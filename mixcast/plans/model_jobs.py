@@ -105,10 +105,10 @@ def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge, lasso and elastic net at default penalties on one split per unit."""
     design = load_design(spark, data_dir)
     moments = fit_moments(design.where("is_train"))
-    configs = spark.createDataFrame(
-        [(m, DEFAULT_ALPHA[m], DEFAULT_L1_RATIO) for m in ("ridge", "lasso", "elasticnet")],
-        "model_type string, alpha double, l1_ratio double")
-    models = solve_models(moments.crossJoin(F.broadcast(configs)))
+    configs = F.array(*[F.struct(F.lit(m).alias("model_type"), F.lit(DEFAULT_ALPHA[m]).alias("alpha"),
+                                 F.lit(DEFAULT_L1_RATIO).alias("l1_ratio")) for m in ("ridge", "lasso", "elasticnet")])
+    models = solve_models(moments.withColumn("_cfg", F.explode(configs)).select(
+        *moments.columns, "_cfg.model_type", "_cfg.alpha", "_cfg.l1_ratio"))
     test = design.where(~F.col("is_train")).withColumn("actual", F.col(TARGET))
     scored = test.join(models.select(SERIES, "model_type", "intercept", "coefs", "means", "scales"), SERIES).withColumn(
         "predicted", prediction())

@@ -178,10 +178,12 @@ def run_saturation_aware_allocation(spark: SparkSession, data_dir: str) -> DataF
     """Allocate every budget plan on each unit's carried-over, saturated response curves."""
     from mixcast.operators import response as RS
 
+    from mixcast.session import materialize
+
     sat = [f"{c}_saturated" for c in CHANNELS]
-    panel = saturated_panel(load_panel(spark, data_dir))
+    panel = materialize(saturated_panel(load_panel(spark, data_dir)), spark, "saturated_panel")
     design = time_split(panel, sat)
-    models = fit(design.where("is_train"), "ridge", features=sat)
+    models = materialize(fit(design.where("is_train"), "ridge", features=sat), spark, "saturated_models")
     curves = RS.curve_parameters(panel, models)
     requests = AL.plan_requests(read_table(spark, data_dir, "budget_plans"), planning(spark, data_dir))
     return RS.saturation_aware_allocation(requests, curves, RS.zero_spend_base(models))
