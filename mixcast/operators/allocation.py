@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mixcast.functions.labels import with_canonical_label
 from mixcast.operators.score import MODEL_COLUMNS
-from mixcast.spec import CHANNEL_LABELS, CHANNELS, FEATURES, SERIES, label
+from mixcast.spec import CHANNELS, FEATURES, SERIES, label
 
 BUDGET_SWEEP = tuple(float(b) for b in range(200_000, 1_000_001, 100_000))
 INCREMENTS = tuple(float(i) for i in range(1_000, 50_001, 1_000))

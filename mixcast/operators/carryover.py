@@ -14,8 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixcast.spec import CHANNELS, DATE, SERIES, TARGET, decay_for, label
 
@@ -208,40 +211,50 @@ def long_channels(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
         "channel", F.regexp_replace("_col", "_spend$", "")).drop("_col")
 
 
-def _scan_correlation(rows: Column, decay: Column) -> Column:
-    """One ordered pass over a unit's ``(x, y)`` rows: geometric carry-over of ``x`` with ``decay``
-    and Welford sums for its Pearson correlation with ``y`` over pairs where both are non-NULL.
+def _grid_correlations(x: np.ndarray, y: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """Pearson correlation with ``y`` of geometric carry-over of ``x`` for every decay of ``grid``.
 
-    A NULL ``x`` makes that row's and every later row's carry-over NULL.
+    One pass over time updates the carry-over of all decays together; a NaN in
+    ``x`` makes that and every later carry-over NaN.  Pairs with a NaN are
+    skipped; NaN marks decays without a finite correlation.
     """
-    zero = F.lit(0.0)
-    init = F.struct(F.lit(None).cast("double").alias("a"), F.lit(False).alias("dead"), F.lit(0).cast("long").alias("n"),
-                    zero.alias("ma"), zero.alias("my"), zero.alias("saa"), zero.alias("syy"), zero.alias("say"))
-
-    def step(acc, r):
-        dead = acc["dead"] | r["x"].isNull()
-        a = F.when(dead, F.lit(None).cast("double")).otherwise(
-            r["x"] + decay * F.coalesce(acc["a"], F.lit(0.0)))
-        pair = a.isNotNull() & r["y"].isNotNull()
-        n1 = acc["n"] + 1
-        da = a - acc["ma"]
-        dy = r["y"] - acc["my"]
-        ma1 = acc["ma"] + da / n1
-        my1 = acc["my"] + dy / n1
-        return F.struct(
-            a.alias("a"), dead.alias("dead"),
-            F.when(pair, n1).otherwise(acc["n"]).alias("n"),
-            F.when(pair, ma1).otherwise(acc["ma"]).alias("ma"),
-            F.when(pair, my1).otherwise(acc["my"]).alias("my"),
-            F.when(pair, acc["saa"] + da * (a - ma1)).otherwise(acc["saa"]).alias("saa"),
-            F.when(pair, acc["syy"] + dy * (r["y"] - my1)).otherwise(acc["syy"]).alias("syy"),
-            F.when(pair, acc["say"] + da * (r["y"] - my1)).otherwise(acc["say"]).alias("say"))
-
-    def finish(acc):
-        ok = (acc["n"] >= 2) & (acc["saa"] > 0) & (acc["syy"] > 0)
-        return F.when(ok, acc["say"] / F.sqrt(acc["saa"] * acc["syy"]))
-
-    return F.aggregate(rows, init, step, finish)
+    T = len(x)
+    ad = np.empty((T, len(grid)))
+    acc = np.zeros(len(grid))
+    for t in range(T):
+        acc = x[t] + grid * acc
+        ad[t] = acc
+    out = np.full(len(grid), np.nan)
+    for k in range(len(grid)):
+        ok = ~np.isnan(ad[:, k]) & ~np.isnan(y)
+        if ok.sum() < 2:
+            continue
+        a, b = ad[ok, k], y[ok]
+        da, db = a - a.mean(), b - b.mean()
+        saa, sbb = float(da @ da), float(db @ db)
+        if saa > 0 and sbb > 0:
+            out[k] = float(da @ db) / np.sqrt(saa * sbb)
+    return out
+
+
+def _decay_batches(batches, keys: list[str], grid: tuple[float, ...]):
+    g = np.asarray(grid, dtype=float)
+    for pdf in batches:
+        rows = []
+        for r in pdf.to_dict("records"):
+            hist = r["_rows"]
+            x = np.array([np.nan if h["x"] is None else h["x"] for h in hist], dtype=float)
+            y = np.array([np.nan if h["y"] is None else h["y"] for h in hist], dtype=float)
+            corr = _grid_correlations(x, y, g)
+            finite = ~np.isnan(corr)
+            if finite.any():
+                k = int(np.argmax(np.where(finite, np.abs(corr), -1.0)))
+                best = (float(g[k]), float(corr[k]))
+            else:
+                best = (0.5, 0.0)
+            rows.append({**{c: r[c] for c in keys}, "channel": r["channel"], "optimal_decay": best[0],
+                         "correlation": best[1]})
+        yield pd.DataFrame(rows, columns=[*keys, "channel", "optimal_decay", "correlation"])
 
 
 def decay_search(
@@ -254,31 +267,26 @@ def decay_search(
 ) -> DataFrame:
     """Per unit and channel, the grid decay whose geometric carry-over best correlates with the target.
 
-    Each (unit, channel) history is gathered once in date order and scanned
-    once per grid decay, carrying the recurrence and the correlation sums
-    together (linear in the unit's length).  Largest absolute Pearson
-    correlation wins, ties to the smaller decay; with no finite correlation the
-    result is decay 0.5 and correlation 0.
+    Each (unit, channel) history is gathered once in date order by a grouped
+    aggregate, then scanned once on an executor for all grid decays together
+    (linear in the unit's length).  Largest absolute Pearson correlation wins,
+    ties to the smaller decay; with no finite correlation the result is decay
+    0.5 and correlation 0.
     """
+    from mixcast.shipping import ensure_shipped
+
+    ensure_shipped(df.sparkSession)
     long = long_channels(df.select(*keys, date, target, *columns), columns, (*keys, date, target))
     part = (*keys, "channel")
     hist = long.groupBy(*part).agg(
         F.array_sort(F.collect_list(F.struct(F.col(date).alias("d"), F.col("x").alias("x"),
                                              F.col(target).cast("double").alias("y")))).alias("_rows"))
-    grid_arr = F.array(*[F.lit(float(g)) for g in grid])
-    corrs = hist.select(*part, F.transform(grid_arr, lambda d: _scan_correlation(F.col("_rows"), d)).alias("_c"))
-    pick = F.aggregate(
-        F.sequence(F.lit(0), F.lit(len(grid) - 1)),
-        F.struct(F.lit(-1).alias("i"), F.lit(-1.0).alias("best")),
-        lambda acc, i: F.when(F.col("_c")[i].isNotNull() & (F.abs(F.col("_c")[i]) > acc["best"]),
-                              F.struct(i.alias("i"), F.abs(F.col("_c")[i]).alias("best"))).otherwise(acc))
-    chosen = corrs.withColumn("_pick", pick["i"])
-    found = F.col("_pick") >= 0
-    return chosen.select(
-        *keys, "channel",
-        F.when(found, grid_arr[F.col("_pick")]).otherwise(F.lit(0.5)).alias("optimal_decay"),
-        F.when(found, F.col("_c")[F.col("_pick")]).otherwise(F.lit(0.0)).alias("correlation"),
-    )
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + [T.StructField("channel", T.StringType()),
+                                        T.StructField("optimal_decay", T.DoubleType()),
+                                        T.StructField("correlation", T.DoubleType())])
+    grid = tuple(float(v) for v in grid)
+    return hist.mapInPandas(lambda it: _decay_batches(it, list(keys), grid), schema)
 
 
 def adstock_with_decays(

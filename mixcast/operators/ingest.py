@@ -49,9 +49,10 @@ def clean_panel(media_weeks: DataFrame) -> DataFrame:
     turns NaN into NULL.  Dates stay as delivered.  ``source_file`` is dropped.
     """
     rows = media_weeks.where(F.col(DATE).isNotNull()).drop("source_file")
-    # Hash-partition by unit once: the per-week deduplication is satisfied by it,
-    # and so is every later window or aggregate per unit (one shuffle, not two).
-    return nan_to_null(latest_versions(rows.repartition(SERIES), KEY, "delivered_at"))
+    # The arg-max aggregates map-side first, so many copies of one unit-week
+    # collapse before the shuffle; later per-unit windows then move only
+    # deduplicated rows, at most one per unit and week.
+    return nan_to_null(latest_versions(rows, KEY, "delivered_at"))
 
 
 # Quarantine reason codes.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixcast.spec import ALL_CHANNELS, CHANNELS, CONTROLS, DATE, SERIES, TARGET
+from mixcast.spec import CHANNELS, CONTROLS, DATE, SERIES, TARGET
 
 REQUIRED_COLUMNS = (DATE, TARGET, *CHANNELS)
 NUMERIC_COLUMNS = (*CHANNELS, "podcast_spend", *CONTROLS, TARGET)

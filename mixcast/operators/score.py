@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.operators.fit import prediction
-from mixcast.spec import FEATURES, SERIES, TARGET
+from mixcast.spec import FEATURES, SERIES
 
 MODEL_COLUMNS = ("intercept", "coefs", "means", "scales")
 

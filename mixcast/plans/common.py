@@ -11,7 +11,6 @@ from mixcast.operators.fit import fit
 from mixcast.operators.ingest import clean_panel
 from mixcast.session import materialize
 from mixcast.sources.tables import read_table
-from mixcast.spec import CHANNELS, FEATURES
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +48,3 @@ def planning(spark: SparkSession, data_dir: str) -> DataFrame:
     """One planning row per modelled unit (operating point, ``yhat_base``, channel slopes)."""
     design, models = design_and_ridge(spark, data_dir)
     return planning_rows(design, models)
-
-
-def key_columns(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])
-
-
-__all__ = ["CHANNELS", "FEATURES", "load_panel", "default_panel", "load_design", "ridge_models",
-           "design_and_ridge", "planning"]

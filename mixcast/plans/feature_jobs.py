@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mixcast.functions.labels import with_canonical_label
 from mixcast.operators import carryover as C

@@ -127,9 +127,16 @@ def training_design(panel: DataFrame) -> DataFrame:
 
 
 def train(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit the training job's ridge model per unit; returns ``(models, metrics)``."""
-    design = training_design(panel)
-    models = fit(design.where("is_train"), "ridge", features=TRAINING_FEATURES)
+    """Fit the training job's ridge model per unit; returns ``(models, metrics)``.
+
+    The design and the models are written once to the shared work folder, so
+    writing models and metrics does not recompute the feature pipeline.
+    """
+    from mixcast.session import materialize
+
+    spark = panel.sparkSession
+    design = materialize(training_design(panel), spark, "training_design")
+    models = materialize(fit(design.where("is_train"), "ridge", features=TRAINING_FEATURES), spark, "training_models")
     test = design.where(~F.col("is_train")).withColumn("actual", F.col(TARGET))
     scored = predict(test, models, TRAINING_FEATURES)
     ev = evaluate(scored)
