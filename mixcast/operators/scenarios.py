@@ -77,13 +77,16 @@ def scenario_mix(labels: Sequence[str] = CHANNEL_LABELS) -> dict[str, Column]:
 
 
 def score_scenarios(plan: DataFrame, plans: DataFrame, kinds: Sequence[str] = KINDS,
-                    labels: Sequence[str] = CHANNEL_LABELS, keys: Sequence[str] = (SERIES,)) -> DataFrame:
+                    labels: Sequence[str] = CHANNEL_LABELS, keys: Sequence[str] = (SERIES,),
+                    normalized: bool = False) -> DataFrame:
     """``keys, scenario_id, total_spend, predicted_revenue, roas`` for valid plans of the given kinds.
 
     Custom plans spend the sum of their entries (unknown channels included,
     channels they omit stay at base); other kinds spend the sum of the mix.
+    ``normalized`` says ``plans`` already is ``normalize_plans``' output.
     """
-    valid = normalize_plans(plans, labels).where(F.col("reason").isNull() & F.col("kind_norm").isin(list(kinds)))
+    norm = plans if normalized else normalize_plans(plans, labels)
+    valid = norm.where(F.col("reason").isNull() & F.col("kind_norm").isin(list(kinds)))
     pairs = plan.crossJoin(bounded_broadcast(valid))
     mix = scenario_mix(labels)
     total = sum((mix[l] for l in labels[1:]), mix[labels[0]])

@@ -153,24 +153,27 @@ def run_scenario_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scenarios(spark, data_dir, ("reallocation",))
 
 
-def scenario_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_comparison_table(spark: SparkSession, data_dir: str, normalized: DataFrame | None = None) -> DataFrame:
+    """Every valid plan scored for every unit and compared with the unit's first scenario."""
     plan = planning(spark, data_dir)
     plans = read_table(spark, data_dir, "scenario_plans")
+    norm = SC.normalize_plans(plans) if normalized is None else normalized
     scored = SC.baseline_scenario(plan).unionByName(
-        SC.score_scenarios(plan, plans, ("proportional", "focus", "reallocation", "custom")))
+        SC.score_scenarios(plan, norm, ("proportional", "focus", "reallocation", "custom"), normalized=True))
     return SC.compare_scenarios(scored, plans)
 
 
 def run_scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The what-if job: writes rejected plans and the comparison table, returns the comparison."""
-    plans = read_table(spark, data_dir, "scenario_plans")
+    from mixcast.session import materialize
+
     out = job_dir(spark, "scenario_comparison")
-    rejected = SC.normalize_plans(plans).where(F.col("reason").isNotNull()).select("scenario_id", "name", "reason")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    valid = SC.normalize_plans(plans).where(F.col("reason").isNull())
-    if valid.limit(1).count() == 0:
+    norm = materialize(SC.normalize_plans(read_table(spark, data_dir, "scenario_plans")), spark, "scenario_plans")
+    norm.where(F.col("reason").isNotNull()).select("scenario_id", "name", "reason").write.mode(
+        "overwrite").parquet(f"{out}/rejected")
+    if norm.where(F.col("reason").isNull()).limit(1).count() == 0:
         raise ValueError("no valid scenario plan")
-    scenario_comparison_table(spark, data_dir).write.mode("overwrite").parquet(f"{out}/comparison")
+    scenario_comparison_table(spark, data_dir, norm).write.mode("overwrite").parquet(f"{out}/comparison")
     return spark.read.parquet(f"{out}/comparison")
 
 
