@@ -197,7 +197,10 @@ def adstock_with_settings(
     for c in present:
         d = F.coalesce(F.col(f"_d_{c}"), F.lit(decay_for(c)))
         default_w = weibull_weights(WEIBULL_SHAPE, 10.0 * decay_for(c))
-        weights = [F.coalesce(F.col(f"_w_{c}")[l], F.lit(default_w[l])) for l in range(WEIBULL_MAX_LAG + 1)]
+        # Units without a setting row use the default weights; a setting whose
+        # weights are undefined (decay 0 gives scale 0) yields NULL.
+        weights = [F.when(F.col(f"_d_{c}").isNull(), F.lit(default_w[l])).otherwise(F.col(f"_w_{c}")[l])
+                   for l in range(WEIBULL_MAX_LAG + 1)]
         is_weibull = F.coalesce(F.col(f"_wb_{c}"), F.lit(False))
         out[f"{c}_adstock"] = F.when(is_weibull, weibull_adstock(c, weights, keys, date)).otherwise(
             geometric_adstock(c, d, keys, date))
