@@ -12,6 +12,26 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
+def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
+    """Session settings the jobs are designed for, to pass to ``SparkSession.builder.config``.
+
+    Size ``shuffle_partitions`` so one shuffle partition holds about 128-256 MB;
+    adaptive execution then coalesces small partitions and splits skewed join
+    partitions at run time.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(192 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(int(shuffle_partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate and result tables.
 
