@@ -178,6 +178,10 @@ def adstock_with_settings(
     unit, then joined to the panel rows as arrays.
     """
     present = [c for c in columns if c in df.columns]
+    # Channels no unit sets to Weibull skip the 13-tap window entirely (the
+    # check reads the small settings table, at most one row per channel).
+    weibull_channels = {r["channel_column"] for r in
+                        settings.where(F.col("method") == "weibull").select("channel_column").distinct().collect()}
     wide = settings.groupBy(*keys).pivot("channel_column", present).agg(
         F.first(F.struct("decay", "method")))
     for c in present:
@@ -202,8 +206,9 @@ def adstock_with_settings(
         weights = [F.when(F.col(f"_d_{c}").isNull(), F.lit(default_w[l])).otherwise(F.col(f"_w_{c}")[l])
                    for l in range(WEIBULL_MAX_LAG + 1)]
         is_weibull = F.coalesce(F.col(f"_wb_{c}"), F.lit(False))
-        out[f"{c}_adstock"] = F.when(is_weibull, weibull_adstock(c, weights, keys, date)).otherwise(
-            geometric_adstock(c, d, keys, date))
+        geometric = geometric_adstock(c, d, keys, date)
+        out[f"{c}_adstock"] = (F.when(is_weibull, weibull_adstock(c, weights, keys, date)).otherwise(geometric)
+                               if c in weibull_channels else geometric)
     drop = [f"_{p}_{c}" for c in present for p in ("d", "wb", "w")]
     return joined.withColumns(out).drop(*drop)
 
