@@ -36,25 +36,44 @@ def cv_folds(design: DataFrame, n_splits: int = DEFAULT_FOLDS, gap: int = 0,
 
 
 def fold_metrics(folds: DataFrame, alphas: Sequence[float] = (1.0,), features: Sequence[str] = FEATURES,
-                 target: str = TARGET, keys: Sequence[str] = (SERIES,)) -> DataFrame:
-    """Refit ridge per (unit, fold, alpha) on the fold's training rows and score its test rows."""
+                 target: str = TARGET, keys: Sequence[str] = (SERIES,),
+                 configs: Sequence[tuple[str, float, float]] | None = None) -> DataFrame:
+    """Refit per (unit, fold, grid point) on the fold's training rows and score its test rows.
+
+    The grid is ``configs`` as ``(model_type, alpha, l1_ratio)`` triples, or
+    ridge at each of ``alphas``.  Moments are computed once per (unit, fold)
+    and shared by every grid point; ``ordinal`` is the grid position.
+    """
     fk = [*keys, "fold"]
     moments = fit_moments(folds.where(F.col("role") == "train"), features, target, fk)
-    grid = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(float(a)).alias("alpha"))
-                     for i, a in enumerate(alphas)])
-    configs = moments.withColumn("_g", F.explode(grid)).select(
-        *moments.columns, F.col("_g.ordinal").alias("ordinal"), F.col("_g.alpha").alias("alpha"),
-        F.lit("ridge").alias("model_type"), F.lit(0.0).alias("l1_ratio"))
-    models = solve_models(configs)
+    points = list(configs) if configs is not None else [("ridge", float(a), 0.0) for a in alphas]
+    grid = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(m).alias("model_type"), F.lit(float(a)).alias("alpha"),
+                              F.lit(float(r)).alias("l1_ratio")) for i, (m, a, r) in enumerate(points)])
+    cfg = moments.withColumn("_g", F.explode(grid)).select(
+        *moments.columns, "_g.ordinal", "_g.model_type", "_g.alpha", "_g.l1_ratio")
+    models = solve_models(cfg)
     test = folds.where(F.col("role") == "test").withColumn("actual", F.col(target))
     # Joining on the fold keys pairs every test row with each grid point's model.
     scored = test.join(models.select(*fk, "ordinal", "alpha", "intercept", "coefs", "means", "scales"), fk).withColumn(
         "predicted", prediction(features))
     metrics = evaluate(scored, (*fk, "ordinal", "alpha"))
-    sizes = models.select(*fk, "ordinal", F.col("n_train").alias("train_size"))
+    sizes = models.select(*fk, "ordinal", "model_type", "l1_ratio", F.col("n_train").alias("train_size"))
     return metrics.join(sizes, [*fk, "ordinal"]).withColumnRenamed("n_test", "test_size")
 
 
+def param_grid(model_type: str) -> list[tuple[str, float, float]]:
+    """Default search grid of a model type as ``(model_type, alpha, l1_ratio)``; last parameter varies fastest."""
+    from mixcast.spec import ELASTICNET_ALPHA_GRID, ELASTICNET_L1_GRID, LASSO_ALPHA_GRID
+
+    if model_type == "ridge":
+        return [("ridge", a, 0.0) for a in RIDGE_ALPHA_GRID]
+    if model_type == "lasso":
+        return [("lasso", a, 1.0) for a in LASSO_ALPHA_GRID]
+    if model_type == "elasticnet":
+        return [("elasticnet", a, r) for a in ELASTICNET_ALPHA_GRID for r in ELASTICNET_L1_GRID]
+    raise ValueError(f"no default grid for {model_type!r}")
+
+
 def cv_summary(metrics: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
     """Fold count and mean / sample std of each metric over folds."""
     aggs = [F.count(F.lit(1)).cast("int").alias("n_folds")]

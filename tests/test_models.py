@@ -188,3 +188,13 @@ def test_predict_requests(spark, design):
     x[0] = 10.0
     want = m["intercept"] + sum(c * (v - mu) / s for c, v, mu, s in zip(m["coefs"], x, m["means"], m["scales"]))
     assert out[1]["predicted"] == pytest.approx(want, rel=1e-12)
+
+
+def test_elasticnet_grid_search_runs_every_point(spark, design):
+    folds = TU.cv_folds(design, n_splits=3)
+    grid = TU.param_grid("elasticnet")
+    assert len(grid) == 20 and grid[:2] == [("elasticnet", 0.001, 0.1), ("elasticnet", 0.001, 0.3)]
+    m = TU.fold_metrics(folds, configs=grid)
+    assert m.select("ordinal").distinct().count() == 20
+    best = TU.grid_search(m, len(grid)).collect()
+    assert len(best) == 3 and all(r["n_combinations"] == 20 for r in best)
