@@ -1,5 +1,6 @@
 """Spark jobs against plain pandas versions of their definitions, on the sf0.01 tables."""
 
+import datetime
 import math
 
 import numpy as np
@@ -37,8 +38,7 @@ def test_current_lines_and_weekly_spend(spark, sf01):
     assert set(got.line_id) == set(keep.line_id)
     lab = dict(zip(keep.line_id, keep.label))
     assert all(lab[i] == c for i, c in zip(got.line_id, got.channel))
-    keep["week_start"] = (keep.spend_date - keep.spend_date.map(lambda d: __import__("datetime").timedelta(
-        days=d.weekday())))
+    keep["week_start"] = [d - datetime.timedelta(days=d.weekday()) for d in keep.spend_date]
     want = keep.groupby(["series_id", "week_start", "label"]).agg(
         spend=("amount", "sum"), n_lines=("amount", "size"), impressions=("impressions", lambda s: s.sum(min_count=1)))
     weekly = to_pandas(ij.run_weekly_channel_spend(spark, sf01))
