@@ -79,6 +79,59 @@ def adstock_geometric(
     })
 
 
+def _scan_batches(batches, keys: list[str], date: str, columns: list[str], decays: list[float]):
+    d = np.asarray(decays, dtype=float)
+    out_cols = [*keys, date, *[f"{c}_adstock" for c in columns]]
+    for pdf in batches:
+        parts = []
+        for r in pdf.to_dict("records"):
+            hist = r["_rows"]
+            x = np.array([[np.nan if h[c] is None else h[c] for c in columns] for h in hist], dtype=float)
+            x = x.reshape(len(hist), len(columns))
+            acc = np.zeros(len(columns))
+            ad = np.empty_like(x)
+            for t in range(len(hist)):
+                acc = x[t] + d * acc
+                ad[t] = acc
+            frame = pd.DataFrame(ad, columns=out_cols[len(keys) + 1:])
+            frame.insert(0, date, [h["d"] for h in hist])
+            for k in reversed(keys):
+                frame.insert(0, k, r[k])
+            parts.append(frame)
+        yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=out_cols)
+
+
+def adstock_geometric_scan(
+    df: DataFrame,
+    decays: Mapping[str, float] | None = None,
+    columns: Sequence[str] = CHANNELS,
+    keys: Sequence[str] = (SERIES,),
+    date: str = DATE,
+) -> DataFrame:
+    """Geometric ``{c}_adstock`` by one ordered O(T) scan per unit, for long series.
+
+    Same result as ``adstock_geometric`` (NaN / NULL propagate to every later
+    row); each unit's history is gathered once by a grouped aggregate, scanned
+    for all channels together on an executor, and joined back on
+    ``(keys, date)``, which must be unique.
+    """
+    from mixcast.shipping import ensure_shipped
+
+    ensure_shipped(df.sparkSession)
+    decays = decays or {}
+    present = [c for c in columns if c in df.columns]
+    ds = [float(decays.get(c, decay_for(c))) for c in present]
+    if any(not 0.0 <= v <= 1.0 for v in ds):
+        raise ValueError("decays must lie in [0, 1]")
+    hist = df.groupBy(*keys).agg(F.array_sort(F.collect_list(
+        F.struct(F.col(date).alias("d"), *[F.col(c).cast("double").alias(c) for c in present]))).alias("_rows"))
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    date_field = next(f for f in df.schema.fields if f.name == date)
+    schema = T.StructType(key_fields + [date_field] + [T.StructField(f"{c}_adstock", T.DoubleType()) for c in present])
+    scanned = hist.mapInPandas(lambda it: _scan_batches(it, list(keys), date, present, ds), schema)
+    return df.join(scanned, [*keys, date], "left")
+
+
 def weibull_weights(shape: float, scale: float, max_lag: int = WEIBULL_MAX_LAG) -> list[float]:
     """Normalised Weibull density weights for lags ``0..max_lag``.
 

@@ -149,3 +149,15 @@ def test_decay_search_matches_brute_force_on_dirty_panel(spark, odd):
     assert set(got) == set(want)
     for sid, (d, r) in want.items():
         assert got[sid][0] == d and abs(got[sid][1] - r) < 1e-9
+
+
+def test_scan_carry_over_equals_window_fold(spark, odd):
+    from mixcast.plans.common import load_panel
+
+    panel = load_panel(spark, odd)
+    a = C.adstock_geometric(panel).select("series_id", "week_start", *[f"{c}_adstock" for c in C.CHANNELS])
+    b = C.adstock_geometric_scan(panel).select(*a.columns)
+    pa = a.toPandas().sort_values(["series_id", "week_start"]).reset_index(drop=True)
+    pb = b.toPandas().sort_values(["series_id", "week_start"]).reset_index(drop=True)
+    for c in a.columns[2:]:
+        assert np.allclose(pa[c].to_numpy(float), pb[c].to_numpy(float), rtol=1e-12, atol=0, equal_nan=True)
