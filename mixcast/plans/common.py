@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mixcast.operators.allocation import planning_rows
 from mixcast.operators.design import time_split
@@ -19,7 +18,7 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel restricted to the keys and the default six channels (no podcast)."""
+    """The clean panel without ``podcast_spend``, the channel outside the default model."""
     return load_panel(spark, data_dir).drop("podcast_spend")
 
 
