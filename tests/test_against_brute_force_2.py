@@ -220,3 +220,41 @@ def test_coefficient_significance_matches_numpy(spark, sf01, ref):
             assert 0.0 <= row.p_value <= 1.0
 
 
+
+
+def test_spec_fits_ols_and_ridge_specs(spark, sf01, ref):
+    specs = B.read(sf01, "model_specs")
+    got = to_pandas(mj.run_spec_fits(spark, sf01)).set_index(["series_id", "spec_id"])
+    valid = set(got.index.get_level_values("spec_id"))
+    for r in specs.itertuples(index=False):
+        t = r.model_type.strip().lower()
+        alpha = r.alpha if r.alpha is not None and not np.isnan(r.alpha) else {"ridge": 1.0, "lasso": 0.1,
+                                                                            "elasticnet": 0.1, "ols": 0.0}.get(t)
+        l1 = r.l1_ratio if r.l1_ratio is not None and not np.isnan(r.l1_ratio) else 0.5
+        ts = r.test_size if r.test_size is not None and not np.isnan(r.test_size) else 0.2
+        ok = t in ("ols", "ridge", "lasso", "elasticnet") and alpha >= 0 and 0 <= l1 <= 1 and 0 < ts < 1
+        assert (r.spec_id in valid) == ok
+        if not ok or t not in ("ols", "ridge"):
+            continue
+        for sid, g in ref["design"].groupby("series_id"):
+            g = g.sort_values("week_start").copy()
+            n = len(g)
+            g["is_train"] = np.arange(1, n + 1) <= n - math.ceil(ts * n)
+            if not g.is_train.any():
+                continue
+            tr = g[g.is_train]
+            X = tr[B.FEATURES].to_numpy(float)
+            y = tr.revenue.to_numpy(float)
+            mu, sd = X.mean(0), X.std(0)
+            sd = np.where(sd == 0, 1.0, sd)
+            Z = (X - mu) / sd
+            if t == "ols":
+                w = np.linalg.lstsq(Z, y - y.mean(), rcond=None)[0]
+            else:
+                w = np.linalg.solve(Z.T @ Z + alpha * np.eye(10), Z.T @ (y - y.mean()))
+            te = g[~g.is_train]
+            pred = y.mean() + ((te[B.FEATURES].to_numpy(float) - mu) / sd) @ w
+            e = te.revenue.to_numpy(float) - pred
+            row = got.loc[(sid, r.spec_id)]
+            assert row.n_test == len(te) and row.model_type == t
+            assert abs(row.rmse - np.sqrt((e ** 2).mean())) <= 1e-6 * max(1.0, row.rmse)
