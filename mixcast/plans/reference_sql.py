@@ -216,6 +216,20 @@ SELECT series_id, "column", n_rows, count_if(value IS NULL) AS n_missing, count_
 FROM long JOIN d USING (series_id) GROUP BY series_id, "column", n_rows, first_week, last_week, n_weeks
 """
 
+_SPEND = " + ".join(f"coalesce({c}, 0)" for c in CHANNEL_COLUMNS)
+
+# Monthly executive summary per unit.
+MONTHLY_PERFORMANCE_SQL = _PANEL + f"""
+, m AS (SELECT series_id, date_trunc('month', week_start)::DATE AS month, count(*) AS n_weeks,
+               sum(revenue) AS revenue, sum({_SPEND}) AS spend,
+               {', '.join(f"sum({c}) AS s_{c[:-6]}" for c in CHANNEL_COLUMNS)}
+        FROM panel GROUP BY 1, 2)
+SELECT series_id, month, n_weeks, revenue, spend, CASE WHEN spend > 0 THEN revenue / spend END AS roas,
+       {', '.join(f"CASE WHEN spend > 0 THEN coalesce(s_{c[:-6]}, 0) / spend END AS share_{c[:-6]}"
+                  for c in CHANNEL_COLUMNS)}
+FROM m
+"""
+
 # Job name -> statement.
 REFERENCE_SQL = {
     "clean_panel": CLEAN_PANEL_SQL,
@@ -239,4 +253,5 @@ REFERENCE_SQL = {
     "cv_folds": CV_FOLDS_SQL,
     "market_week_spend": MARKET_WEEK_SPEND_SQL,
     "profile": PROFILE_SQL,
+    "monthly_performance": MONTHLY_PERFORMANCE_SQL,
 }

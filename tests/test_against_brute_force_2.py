@@ -258,3 +258,40 @@ def test_spec_fits_ols_and_ridge_specs(spark, sf01, ref):
             row = got.loc[(sid, r.spec_id)]
             assert row.n_test == len(te) and row.model_type == t
             assert abs(row.rmse - np.sqrt((e ** 2).mean())) <= 1e-6 * max(1.0, row.rmse)
+
+
+def test_halo_effects_and_budget_cuts(spark, sf01, ref):
+    from mixcast.plans import insight_jobs as xj
+
+    halo = to_pandas(xj.run_halo_effects(spark, sf01)).set_index(["series_id", "feature"])
+    panel = ref["panel"].copy()
+    panel["interact_tv_digital"] = panel.tv_spend * panel.digital_spend
+    panel["interact_tv_search"] = panel.tv_spend * panel.search_spend
+    feats = B.FEATURES + ["interact_tv_digital", "interact_tv_search"]
+    d = panel.dropna(subset=feats + ["revenue"]).sort_values(["series_id", "week_start"])
+    parts = []
+    for sid, g in d.groupby("series_id"):
+        n = len(g)
+        g = g.copy()
+        g["is_train"] = np.arange(1, n + 1) <= n - math.ceil(0.2 * n)
+        parts.append(g)
+    models = B.ridge(pd.concat(parts), 1.0, feats)
+    for sid, m in models.items():
+        for j, f in enumerate(feats[-2:], start=len(feats) - 2):
+            row = halo.loc[(sid, f)]
+            assert abs(row.coef - m["coef"][j]) <= 1e-6 * max(1.0, abs(m["coef"][j]))
+            want = "amplification" if m["coef"][j] > 0 else "substitution" if m["coef"][j] < 0 else "none"
+            assert row.effect == want
+    cuts = to_pandas(xj.run_budget_cut_plans(spark, sf01)).set_index(["series_id", "plan"])
+    for sid, p in ref["plan"].items():
+        total = sum(p["base"].values())
+        budget = 0.7 * total
+        spend, left = {}, budget
+        for c in sorted(B.CH, key=lambda c: (-p["slope"][c], c)):
+            spend[c] = min(p["base"][c], max(0.0, left))
+            left -= spend[c]
+        opt = B.score(p, spend)
+        prop = B.score(p, {c: 0.7 * v for c, v in p["base"].items()})
+        assert abs(cuts.loc[(sid, "optimized_cut")].predicted_revenue - opt) <= 1e-7 * abs(opt)
+        assert abs(cuts.loc[(sid, "proportional_cut")].predicted_revenue - prop) <= 1e-7 * abs(prop)
+        assert cuts.loc[(sid, "optimized_cut")].predicted_revenue >= prop - 1e-6 * abs(prop)

@@ -4,6 +4,7 @@ import pytest
 
 from mixcast.plans import feature_jobs as fj
 from mixcast.plans import ingest_jobs as ij
+from mixcast.plans import insight_jobs as xj
 from mixcast.plans import model_jobs as mj
 from mixcast.plans import planning_jobs as pj
 from mixcast.plans import quality_jobs as qj
@@ -33,6 +34,7 @@ JOBS = {
     "operating_point": (pj.run_operating_point, ["series_id", "feature"]),
     "cv_folds": (mj.run_cv_folds, ["series_id", "fold", "week_start"]),
     "market_week_spend": (ij.run_market_week_spend, ["market_id", "week_start", "channel"]),
+    "monthly_performance": (xj.run_monthly_performance, ["series_id", "month"]),
 }
 
 
