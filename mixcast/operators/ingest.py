@@ -42,13 +42,19 @@ def latest_versions(df: DataFrame, key: tuple[str, ...], version: str) -> DataFr
     )
 
 
-def clean_panel(media_weeks: DataFrame) -> DataFrame:
+def clean_panel(media_weeks: DataFrame, columns=None) -> DataFrame:
     """The clean current panel: one row per (series_id, week_start).
 
     Drops rows without a week, keeps the latest delivery of each unit-week and
     turns NaN into NULL.  Dates stay as delivered.  ``source_file`` is dropped.
+    ``columns`` limits the value columns kept (``delivered_at`` always stays),
+    so the scan reads only what a job uses; the kept version does not depend on it.
     """
     rows = media_weeks.where(F.col(DATE).isNotNull()).drop("source_file")
+    if columns is not None:
+        wanted = set(columns)
+        keep = [c for c in rows.columns if c in wanted and c not in (*KEY, "delivered_at")]
+        rows = rows.select(*KEY, *keep, "delivered_at")
     # The arg-max aggregates map-side first, so many copies of one unit-week
     # collapse before the shuffle; later per-unit windows then move only
     # deduplicated rows, at most one per unit and week.

@@ -10,21 +10,22 @@ from mixcast.operators.fit import fit
 from mixcast.operators.ingest import clean_panel
 from mixcast.session import materialize
 from mixcast.sources.tables import read_table
+from mixcast.spec import FEATURES, TARGET
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel of ``<data_dir>/media_weeks.parquet``."""
-    return clean_panel(read_table(spark, data_dir, "media_weeks"))
+def load_panel(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """The clean panel of ``<data_dir>/media_weeks.parquet`` (optionally only some value columns)."""
+    return clean_panel(read_table(spark, data_dir, "media_weeks"), columns)
 
 
 def default_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean panel without ``podcast_spend``, the channel outside the default model."""
-    return load_panel(spark, data_dir).drop("podcast_spend")
+    return load_panel(spark, data_dir, (*FEATURES, TARGET))
 
 
 def load_design(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base design: complete rows of the ten default features and revenue, split in time."""
-    return time_split(load_panel(spark, data_dir))
+    return time_split(load_panel(spark, data_dir, (*FEATURES, TARGET)))
 
 
 def ridge_models(design: DataFrame) -> DataFrame:

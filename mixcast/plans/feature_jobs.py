@@ -20,20 +20,20 @@ def _with(df: DataFrame, cols) -> DataFrame:
 
 
 def run_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with(FE.calendar_features(load_panel(spark, data_dir)), CALENDAR_COLUMNS)
+    return _with(FE.calendar_features(load_panel(spark, data_dir, ())), CALENDAR_COLUMNS)
 
 
 def run_interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [f"interact_{label(a)}_{label(b)}" for a, b in FE.default_pairs()]
-    return _with(FE.interaction_features(load_panel(spark, data_dir)), names)
+    return _with(FE.interaction_features(load_panel(spark, data_dir, CHANNELS)), names)
 
 
 def run_share_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with(FE.share_features(load_panel(spark, data_dir)), [f"share_{label(c)}" for c in CHANNELS])
+    return _with(FE.share_features(load_panel(spark, data_dir, CHANNELS)), [f"share_{label(c)}" for c in CHANNELS])
 
 
 def run_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with(FE.log_features(load_panel(spark, data_dir)), [f"{c}_log" for c in CHANNELS])
+    return _with(FE.log_features(load_panel(spark, data_dir, CHANNELS)), [f"{c}_log" for c in CHANNELS])
 
 
 def run_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def run_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [f"{c}_lag{k}" for c in CHANNELS for k in (1, 2, 4)]
-    return _with(FE.lag_features(load_panel(spark, data_dir)), cols)
+    return _with(FE.lag_features(load_panel(spark, data_dir, CHANNELS)), cols)
 
 
 def run_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [f"{c}_{s}{w}" for c in CHANNELS for w in (4, 8, 13) for s in ("ma", "std")]
-    return _with(FE.rolling_features(load_panel(spark, data_dir)), cols)
+    return _with(FE.rolling_features(load_panel(spark, data_dir, CHANNELS)), cols)
 
 
 def run_feature_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,35 +67,35 @@ SATURATED_COLUMNS = [f"{c}_saturated" for c in CHANNELS]
 
 
 def run_adstock_geometric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with(C.adstock_geometric(load_panel(spark, data_dir)), ADSTOCK_COLUMNS)
+    return _with(C.adstock_geometric(load_panel(spark, data_dir, CHANNELS)), ADSTOCK_COLUMNS)
 
 
 def run_adstock_weibull(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with(C.adstock_weibull(load_panel(spark, data_dir)), ADSTOCK_COLUMNS)
+    return _with(C.adstock_weibull(load_panel(spark, data_dir, CHANNELS)), ADSTOCK_COLUMNS)
 
 
 def run_adstock_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry-over with each unit's current override settings, defaults elsewhere."""
     overrides = with_canonical_label(read_table(spark, data_dir, "channel_overrides"), "channel", "label")
     settings = C.channel_settings(overrides)
-    return _with(C.adstock_with_settings(load_panel(spark, data_dir), settings), ADSTOCK_COLUMNS)
+    return _with(C.adstock_with_settings(load_panel(spark, data_dir, CHANNELS), settings), ADSTOCK_COLUMNS)
 
 
 def run_decay_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.decay_search(load_panel(spark, data_dir))
+    return C.decay_search(load_panel(spark, data_dir, (*CHANNELS, "revenue")))
 
 
 def run_decay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = load_panel(spark, data_dir)
+    panel = load_panel(spark, data_dir, (*CHANNELS, "revenue"))
     return _with(C.adstock_with_decays(panel, C.decay_search(panel)), ADSTOCK_COLUMNS)
 
 
 def run_minmax_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with(S.minmax_normalize(load_panel(spark, data_dir)), [f"{c}_norm" for c in CHANNELS])
+    return _with(S.minmax_normalize(load_panel(spark, data_dir, CHANNELS)), [f"{c}_norm" for c in CHANNELS])
 
 
 def _saturate_raw(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    return _with(S.saturate(load_panel(spark, data_dir), method, use_adstock=False), SATURATED_COLUMNS)
+    return _with(S.saturate(load_panel(spark, data_dir, CHANNELS), method, use_adstock=False), SATURATED_COLUMNS)
 
 
 def run_saturation_exponential(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +120,14 @@ def saturated_panel(panel: DataFrame) -> DataFrame:
 
 
 def run_saturation_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _with(saturated_panel(load_panel(spark, data_dir)), SATURATED_COLUMNS)
+    return _with(saturated_panel(load_panel(spark, data_dir, CHANNELS)), SATURATED_COLUMNS)
 
 
 def run_marginal_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.marginal_returns(load_panel(spark, data_dir))
+    return S.marginal_returns(load_panel(spark, data_dir, CHANNELS))
 
 
 def run_saturation_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.saturation_levels(saturated_panel(load_panel(spark, data_dir)))
+    return S.saturation_levels(saturated_panel(load_panel(spark, data_dir, CHANNELS)))
 
 

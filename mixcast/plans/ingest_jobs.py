@@ -10,6 +10,7 @@ from mixcast.operators.ingest import clean_panel, quarantine_counts, quarantine_
 from mixcast.plans.common import load_panel
 from mixcast.session import job_dir
 from mixcast.sources.tables import read_table
+from mixcast.spec import ALL_CHANNELS, CHANNELS
 
 
 def run_clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def run_weekly_channel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line roll-ups against the delivered panel per unit, week and channel."""
     weekly = L.weekly_channel_spend(_current(spark, data_dir))
-    return L.spend_reconciliation(weekly, load_panel(spark, data_dir))
+    return L.spend_reconciliation(weekly, load_panel(spark, data_dir, ALL_CHANNELS))
 
 
 def run_spend_panel_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def run_spend_panel_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_market_week_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly spend and revenue per market and channel."""
-    return L.market_week_spend(load_panel(spark, data_dir), read_table(spark, data_dir, "plan_units"),
+    return L.market_week_spend(load_panel(spark, data_dir, (*CHANNELS, "revenue")),
+                               read_table(spark, data_dir, "plan_units"),
                                read_table(spark, data_dir, "markets"))
 
 

@@ -38,7 +38,7 @@ def monthly_performance(panel: DataFrame) -> DataFrame:
 
 def run_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly executive summary rows per unit from the clean panel."""
-    return monthly_performance(load_panel(spark, data_dir))
+    return monthly_performance(load_panel(spark, data_dir, (*CHANNELS, "revenue")))
 
 
 def run_halo_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def run_halo_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     names = [f"interact_{label(a)}_{label(b)}" for a, b in HALO_PAIRS]
     feats = (*FEATURES, *names)
-    panel = load_panel(spark, data_dir).withColumns(
+    panel = load_panel(spark, data_dir, (*FEATURES, "revenue")).withColumns(
         {n: F.col(a) * F.col(b) for n, (a, b) in zip(names, HALO_PAIRS)})
     design = time_split(panel, feats)
     terms = model_terms(fit(design.where("is_train"), "ridge", features=feats), feats)

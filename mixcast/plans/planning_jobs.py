@@ -78,7 +78,7 @@ def run_operating_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_score_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's latest week's channel mix scored with other features at their means."""
-    return AL.latest_mix(planning(spark, data_dir), load_panel(spark, data_dir))
+    return AL.latest_mix(planning(spark, data_dir), load_panel(spark, data_dir, CHANNELS))
 
 
 def allocations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def run_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_channel_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel returns from a ridge model on the six carried-over, saturated channels."""
     sat = [f"{c}_saturated" for c in CHANNELS]
-    design = time_split(saturated_panel(load_panel(spark, data_dir)), sat)
+    design = time_split(saturated_panel(load_panel(spark, data_dir, (*CHANNELS, TARGET))), sat)
     models = fit(design.where("is_train"), "ridge", features=sat)
     slopes = F.array(*[F.col("coefs")[j] / F.col("scales")[j] for j in range(len(sat))])
     j = design.join(models.select(SERIES, slopes.alias("_sl")), SERIES)
@@ -184,7 +184,7 @@ def run_saturation_aware_allocation(spark: SparkSession, data_dir: str) -> DataF
     from mixcast.session import materialize
 
     sat = [f"{c}_saturated" for c in CHANNELS]
-    panel = materialize(saturated_panel(load_panel(spark, data_dir)), spark, "saturated_panel")
+    panel = materialize(saturated_panel(load_panel(spark, data_dir, (*CHANNELS, TARGET))), spark, "saturated_panel")
     design = time_split(panel, sat)
     models = materialize(fit(design.where("is_train"), "ridge", features=sat), spark, "saturated_models")
     curves = RS.curve_parameters(panel, models)

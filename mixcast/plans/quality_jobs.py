@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mixcast.operators import quality as Q
 from mixcast.plans.common import load_panel
 from mixcast.session import job_dir
+from mixcast.spec import CHANNELS, TARGET
 
 
 def run_check_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,15 +15,15 @@ def run_check_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_check_negative(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_negative(load_panel(spark, data_dir))
+    return Q.check_negative(load_panel(spark, data_dir, (*CHANNELS, TARGET)))
 
 
 def run_check_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_date_gaps(load_panel(spark, data_dir))
+    return Q.check_date_gaps(load_panel(spark, data_dir, ()))
 
 
 def run_check_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_outliers(load_panel(spark, data_dir))
+    return Q.check_outliers(load_panel(spark, data_dir, Q.NUMERIC_COLUMNS))
 
 
 def run_validate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +37,4 @@ def run_validate_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.profile(load_panel(spark, data_dir))
+    return Q.profile(load_panel(spark, data_dir, Q.NUMERIC_COLUMNS))
