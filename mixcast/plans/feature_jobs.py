@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mixcast.functions.labels import with_canonical_label
 from mixcast.operators import carryover as C
 from mixcast.operators import features as FE
 from mixcast.operators import saturation as S
@@ -76,8 +76,16 @@ def run_adstock_weibull(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_adstock_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry-over with each unit's current override settings, defaults elsewhere."""
-    overrides = with_canonical_label(read_table(spark, data_dir, "channel_overrides"), "channel", "label")
-    settings = C.channel_settings(overrides)
+    from mixcast.functions.labels import canonical_label
+    from mixcast.session import materialize
+    from mixcast.shipping import ensure_shipped
+
+    # Settings hold a few rows per unit: label them row by row (Arrow-batched)
+    # and write the current settings once for the pivot and the Weibull check.
+    ensure_shipped(spark)
+    overrides = read_table(spark, data_dir, "channel_overrides").withColumn(
+        "label", canonical_label(F.col("channel")))
+    settings = materialize(C.channel_settings(overrides), spark, "channel_settings")
     return _with(C.adstock_with_settings(load_panel(spark, data_dir, CHANNELS), settings), ADSTOCK_COLUMNS)
 
 
