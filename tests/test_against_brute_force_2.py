@@ -295,3 +295,47 @@ def test_halo_effects_and_budget_cuts(spark, sf01, ref):
         assert abs(cuts.loc[(sid, "optimized_cut")].predicted_revenue - opt) <= 1e-7 * abs(opt)
         assert abs(cuts.loc[(sid, "proportional_cut")].predicted_revenue - prop) <= 1e-7 * abs(prop)
         assert cuts.loc[(sid, "optimized_cut")].predicted_revenue >= prop - 1e-6 * abs(prop)
+
+
+def test_attribution_tables(spark, sf01, ref):
+    d, models = ref["design"], ref["models"]
+    dec = to_pandas(pj.run_revenue_decomposition(spark, sf01)).set_index(["series_id", "week_start", "component"])
+    trend = to_pandas(pj.run_contribution_trend(spark, sf01)).set_index(["series_id", "week_start", "label"])
+    imp = to_pandas(pj.run_coefficient_importance(spark, sf01)).set_index(["series_id", "feature"])
+    for sid, m in list(models.items())[:6]:
+        g = d[d.series_id == sid].sort_values("week_start")
+        Z = (g[B.FEATURES].to_numpy(float) - m["mean"]) / m["scale"]
+        parts = Z * m["coef"]
+        pred = parts.sum(1) + m["b"]
+        cum = {}
+        for i, wk in enumerate(g.week_start):
+            for j, f in enumerate(B.FEATURES):
+                row = dec.loc[(sid, wk, f)]
+                assert abs(row.contribution - parts[i, j]) <= 1e-6 * max(1.0, abs(parts[i, j]))
+                assert abs(row.pct - 100 * parts[i, j] / pred[i]) <= 1e-6 * max(1.0, abs(row.pct))
+                lab = f[:-6] if f.endswith("_spend") else f
+                cum[lab] = cum.get(lab, 0.0) + parts[i, j]
+                assert abs(trend.loc[(sid, wk, lab)].cumulative - cum[lab]) <= 1e-6 * max(1.0, abs(cum[lab]))
+        total = np.abs(m["coef"]).sum()
+        for j, f in enumerate(B.FEATURES):
+            row = imp.loc[(sid, f)]
+            assert abs(row.relative_pct - 100 * abs(m["coef"][j]) / (total if total else 1.0)) < 1e-6
+            assert row.direction == ("positive" if m["coef"][j] > 0 else "negative")
+
+
+def test_top_features_and_allocation_summary(spark, sf01):
+    top = to_pandas(mj.run_top_features(spark, sf01))
+    assert top.groupby("series_id").size().max() <= 10
+    for sid, g in top.groupby("series_id"):
+        g = g.sort_values("rank")
+        mags = np.abs(g.coefficient.to_numpy())
+        assert list(g["rank"]) == list(range(1, len(g) + 1)) and (np.diff(mags) <= 1e-12).all()
+    summ = to_pandas(pj.run_allocation_summary(spark, sf01))
+    alloc = to_pandas(pj.run_optimize_budget(spark, sf01))
+    feas = alloc[alloc.feasible]
+    assert set(summ.plan_id) == set(feas.plan_id)
+    for pid, g in summ.groupby("plan_id"):
+        tot = g.spend.sum()
+        assert abs(g.share_pct.sum() - (100.0 if tot > 0 else 0.0)) < 1e-9
+        order = g.sort_values(["spend", "channel"], ascending=[False, True])
+        assert list(order["rank"]) == list(range(1, len(g) + 1))
