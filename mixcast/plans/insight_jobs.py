@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mixcast.operators import allocation as AL
 from mixcast.operators.design import time_split
-from mixcast.operators.fit import fit, model_terms
+from mixcast.operators.fit import fit, fit_moments, model_terms, solve_models
 from mixcast.plans.common import load_panel, planning
 from mixcast.spec import CHANNELS, DATE, FEATURES, SERIES, label
 
@@ -95,3 +95,55 @@ def run_budget_cut_plans(spark: SparkSession, data_dir: str, cut: float = CUT_FR
         Window.partitionBy(SERIES))
     return out.withColumn("vs_baseline_pct", F.when(first == 0, F.lit(0.0)).otherwise(
         F.lit(100.0) * (F.col("predicted_revenue") - first) / F.abs(first)))
+
+
+# Thresholds for continuing a new channel: return per unit of spend, share of
+# cross-validation folds with a positive coefficient, and saturation level.
+NEW_CHANNEL_MIN_ROAS = 1.5
+NEW_CHANNEL_MIN_STABILITY = 0.8
+NEW_CHANNEL_MAX_SATURATION = 0.8
+
+
+def evaluate_new_channel(panel: DataFrame, channel: str = "podcast_spend") -> DataFrame:
+    """Judge a newly adopted channel per unit.
+
+    Uses the weeks where the channel and the ten default features are all
+    present: a ridge model with the channel as an eleventh feature gives its
+    return per unit of spend (``slope``); ridge refits on expanding-window
+    folds give the share of folds where its coefficient is positive; the mean
+    exponential saturation of its carried-over spend says how much room is
+    left.  ``verdict`` is 'continue' when all three pass their thresholds.
+    """
+    from mixcast.operators import tuning as TU
+    from mixcast.operators.carryover import adstock_geometric
+    from mixcast.operators.saturation import saturate
+
+    feats = (*FEATURES, channel)
+    j = len(FEATURES)
+    design = time_split(panel, feats)
+    models = fit(design.where("is_train"), "ridge", features=feats)
+    slope = models.select(SERIES, (F.col("coefs")[j] / F.col("scales")[j]).alias("slope"),
+                          F.col("n_train"))
+    folds = TU.cv_folds(design)
+    fm = fit_moments(folds.where(F.col("role") == "train"), feats, keys=(SERIES, "fold"))
+    fold_models = solve_models(fm.withColumns({"model_type": F.lit("ridge"), "alpha": F.lit(1.0),
+                                               "l1_ratio": F.lit(0.0)}))
+    stability = fold_models.groupBy(SERIES).agg(
+        F.avg((F.col("coefs")[j] > 0).cast("double")).alias("positive_fold_share"),
+        F.count(F.lit(1)).alias("n_folds"))
+    sat_col = f"{channel}_saturated"
+    adopted = panel.where(F.col(channel).isNotNull())
+    sat = saturate(adstock_geometric(adopted, columns=(channel,)), "exponential", columns=(channel,)).groupBy(
+        SERIES).agg(F.avg(sat_col).alias("saturation_level"), F.count(F.lit(1)).alias("n_weeks"))
+    out = slope.join(stability, SERIES, "left").join(sat, SERIES, "left")
+    ok = ((F.col("slope") > NEW_CHANNEL_MIN_ROAS)
+          & (F.coalesce("positive_fold_share", F.lit(0.0)) >= NEW_CHANNEL_MIN_STABILITY)
+          & (F.coalesce("saturation_level", F.lit(1.0)) < NEW_CHANNEL_MAX_SATURATION))
+    return out.select(SERIES, "n_weeks", "n_train", "slope", "positive_fold_share", "n_folds", "saturation_level",
+                      F.when(ok, F.lit("continue")).otherwise(F.lit("review")).alias("verdict"))
+
+
+def run_new_channel_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the podcast channel for every unit that has adopted it."""
+    panel = load_panel(spark, data_dir, (*FEATURES, "podcast_spend", "revenue"))
+    return evaluate_new_channel(panel, "podcast_spend")

@@ -339,3 +339,33 @@ def test_top_features_and_allocation_summary(spark, sf01):
         assert abs(g.share_pct.sum() - (100.0 if tot > 0 else 0.0)) < 1e-9
         order = g.sort_values(["spend", "channel"], ascending=[False, True])
         assert list(order["rank"]) == list(range(1, len(g) + 1))
+
+
+def test_new_channel_evaluation(spark, sf01, ref):
+    from mixcast.plans import insight_jobs as xj
+
+    got = to_pandas(xj.run_new_channel_evaluation(spark, sf01)).set_index("series_id")
+    feats = B.FEATURES + ["podcast_spend"]
+    d = ref["panel"].dropna(subset=feats + ["revenue"]).sort_values(["series_id", "week_start"])
+    parts = []
+    for sid, g in d.groupby("series_id"):
+        n = len(g)
+        g = g.copy()
+        g["is_train"] = np.arange(1, n + 1) <= n - math.ceil(0.2 * n)
+        parts.append(g)
+    models = B.ridge(pd.concat(parts), 1.0, feats) if parts else {}
+    assert set(got.index) == set(models)
+    for sid, m in models.items():
+        slope = m["coef"][-1] / m["scale"][-1]
+        assert abs(got.loc[sid].slope - slope) <= 1e-6 * max(1.0, abs(slope))
+        g = d[d.series_id == sid].reset_index(drop=True)
+        n, t = len(g), len(g) // 6
+        if t > 0:
+            pos = []
+            for f in range(1, 6):
+                s = n - (5 - f + 1) * t
+                tr = g.iloc[:s].copy()
+                tr["is_train"] = True
+                pos.append(B.ridge(tr, 1.0, feats)[sid]["coef"][-1] > 0)
+            assert abs(got.loc[sid].positive_fold_share - np.mean(pos)) < 1e-12
+        assert got.loc[sid].verdict in ("continue", "review")
