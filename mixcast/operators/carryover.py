@@ -70,8 +70,18 @@ def adstock_geometric(
     columns: Sequence[str] = CHANNELS,
     keys: Sequence[str] = (SERIES,),
     date: str = DATE,
+    method: str = "window",
 ) -> DataFrame:
-    """Add ``{c}_adstock`` for each channel column present, geometric carry-over."""
+    """Add ``{c}_adstock`` for each channel column present, geometric carry-over.
+
+    ``method="window"`` folds each row's history in the JVM (O(T²) per unit,
+    best for weekly series); ``method="scan"`` runs one O(T) scan per unit
+    (``adstock_geometric_scan``), for long series.  Both give the same values.
+    """
+    if method == "scan":
+        return adstock_geometric_scan(df, decays, columns, keys, date)
+    if method != "window":
+        raise ValueError(f"method must be 'window' or 'scan', got {method!r}")
     decays = decays or {}
     present = [c for c in columns if c in df.columns]
     return df.withColumns({

@@ -156,7 +156,7 @@ def test_scan_carry_over_equals_window_fold(spark, odd):
 
     panel = load_panel(spark, odd)
     a = C.adstock_geometric(panel).select("series_id", "week_start", *[f"{c}_adstock" for c in C.CHANNELS])
-    b = C.adstock_geometric_scan(panel).select(*a.columns)
+    b = C.adstock_geometric(panel, method="scan").select(*a.columns)
     pa = a.toPandas().sort_values(["series_id", "week_start"]).reset_index(drop=True)
     pb = b.toPandas().sort_values(["series_id", "week_start"]).reset_index(drop=True)
     for c in a.columns[2:]:
