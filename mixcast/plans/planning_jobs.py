@@ -115,8 +115,12 @@ def run_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_channel_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel returns from a ridge model on the six carried-over, saturated channels."""
+    from mixcast.session import materialize
+
     sat = [f"{c}_saturated" for c in CHANNELS]
-    design = time_split(saturated_panel(load_panel(spark, data_dir, (*CHANNELS, TARGET))), sat)
+    # The design feeds both the fit and the summed returns: write it once.
+    design = materialize(time_split(saturated_panel(load_panel(spark, data_dir, (*CHANNELS, TARGET))), sat),
+                         spark, "saturated_design")
     models = fit(design.where("is_train"), "ridge", features=sat)
     slopes = F.array(*[F.col("coefs")[j] / F.col("scales")[j] for j in range(len(sat))])
     j = design.join(models.select(SERIES, slopes.alias("_sl")), SERIES)

@@ -369,3 +369,30 @@ def test_new_channel_evaluation(spark, sf01, ref):
                 pos.append(B.ridge(tr, 1.0, feats)[sid]["coef"][-1] > 0)
             assert abs(got.loc[sid].positive_fold_share - np.mean(pos)) < 1e-12
         assert got.loc[sid].verdict in ("continue", "review")
+
+
+def test_channel_returns(spark, sf01, ref):
+    got = to_pandas(pj.run_channel_returns(spark, sf01)).set_index(["series_id", "channel"])
+    sat_cols = [f"{c}_saturated" for c in B.CHANNELS]
+    parts = []
+    for sid, g in ref["panel"].sort_values(["series_id", "week_start"]).groupby("series_id"):
+        g = g.copy()
+        for c in B.CHANNELS:
+            g[f"{c}_saturated"] = 1 - np.exp(-1e4 * SAT[c] * np.maximum(minmax(adstocked(g[c].to_numpy(float),
+                                                                                          B.DECAY[c])), 0))
+        k = g.dropna(subset=sat_cols + ["revenue"]).copy()
+        n = len(k)
+        k["is_train"] = np.arange(1, n + 1) <= n - math.ceil(0.2 * n)
+        parts.append(k)
+    d = pd.concat(parts)
+    models = B.ridge(d, 1.0, sat_cols)
+    for sid, m in models.items():
+        g = d[d.series_id == sid]
+        for j, (c, lab) in enumerate(zip(B.CHANNELS, B.CH)):
+            slope = m["coef"][j] / m["scale"][j]
+            spend = g[c].sum()
+            contrib = (slope * g[f"{c}_saturated"]).sum()
+            row = got.loc[(sid, lab)]
+            assert abs(row.spend - spend) <= 1e-9 * max(1.0, abs(spend))
+            assert abs(row.contribution - contrib) <= 1e-6 * max(1.0, abs(contrib))
+            assert abs(row.roas - (contrib / spend if spend > 0 else 0.0)) <= 1e-9 + 1e-6 * abs(row.roas)
