@@ -148,20 +148,43 @@ def fit_moments(
 # Solvers (run inside tasks)
 
 
-def correlation_system(vars_, covs, cys):
-    """Scales and the standardised system ``R, c`` from raw moments."""
+EPS = np.finfo(float).eps
+
+
+def constant_features(vars_, means, n) -> np.ndarray:
+    """Features whose variance is within rounding error of zero for their magnitude.
+
+    Identical values can leave a variance of order ``(eps * |mean|)^2`` instead
+    of 0, depending on how the sums were split; such features are constant.
+    """
+    vars_ = np.asarray(vars_, dtype=float)
+    if means is None:
+        return vars_ <= 0.0
+    bound = (max(int(n or 1), 1) * EPS * np.abs(np.asarray(means, dtype=float))) ** 2
+    return vars_ <= bound
+
+
+def correlation_system(vars_, covs, cys, means=None, n=None):
+    """Scales and the standardised system ``R, c`` from raw moments.
+
+    Constant features (see ``constant_features``) get scale 1 and zero
+    correlations, so their coefficient is 0 however the moments were summed.
+    """
     vars_ = np.asarray(vars_, dtype=float)
     p = len(vars_)
+    const = constant_features(vars_, means, n)
     sd = np.sqrt(np.maximum(vars_, 0.0))
-    scale = np.where(sd == 0.0, 1.0, sd)
+    scale = np.where(const | (sd == 0.0), 1.0, sd)
     cov = np.zeros((p, p))
     iu = np.triu_indices(p, 1)
     if p > 1:
         cov[iu] = np.asarray(covs, dtype=float)
         cov = cov + cov.T
     cov[np.diag_indices(p)] = vars_
+    cov[const, :] = 0.0
+    cov[:, const] = 0.0
     R = cov / np.outer(scale, scale)
-    c = np.asarray(cys, dtype=float) / scale
+    c = np.where(const, 0.0, np.asarray(cys, dtype=float) / scale)
     return scale, R, c
 
 
@@ -318,9 +341,9 @@ def lars_lasso(R, c, l1, l2, max_steps=None):
     return None
 
 
-def solve_system(model_type, alpha, l1_ratio, n, vars_, covs, cys, y_var=None):
+def solve_system(model_type, alpha, l1_ratio, n, vars_, covs, cys, y_var=None, means=None):
     """Standardised coefficients, scales and a convergence flag for one model."""
-    scale, R, c = correlation_system(vars_, covs, cys)
+    scale, R, c = correlation_system(vars_, covs, cys, means, n)
     alpha = float(alpha or 0.0)
     if model_type == "ols" or (model_type == "ridge" and alpha == 0.0):
         return _pinv_solve(R, c), scale, True
@@ -353,7 +376,8 @@ def _solve_batches(batches: Iterator[pd.DataFrame], passthrough: list[str]) -> I
             for c in passthrough:
                 out[c].append(r[c])
             w, scale, ok = solve_system(
-                r["model_type"], r["alpha"], r["l1_ratio"], r["n"], r["vars"], r["covs"], r["cys"], r["y_var"])
+                r["model_type"], r["alpha"], r["l1_ratio"], r["n"], r["vars"], r["covs"], r["cys"], r["y_var"],
+                r["means"])
             out["intercept"].append(float(r["y_mean"]))
             out["coefs"].append([float(v) for v in w])
             out["means"].append([float(v) for v in r["means"]])

@@ -54,8 +54,10 @@ def ridge(d, alpha=1.0, features=FEATURES):
         X = tr[features].to_numpy(float)
         y = tr["revenue"].to_numpy(float)
         mu, sd = X.mean(0), X.std(0)
-        sd = np.where(sd == 0, 1.0, sd)
-        Z = (X - mu) / sd
+        # Constant columns: a standard deviation within rounding of the mean's size.
+        const = sd ** 2 <= (len(y) * np.finfo(float).eps * np.abs(mu)) ** 2
+        sd = np.where(const | (sd == 0), 1.0, sd)
+        Z = np.where(const, 0.0, (X - mu) / sd)
         w = np.linalg.solve(Z.T @ Z + alpha * np.eye(len(features)), Z.T @ (y - y.mean()))
         models[sid] = {"b": y.mean(), "coef": w, "mean": mu, "scale": sd}
     return models

@@ -15,9 +15,14 @@ from mixcast.plans import planning_jobs as pj
 from mixcast.plans import quality_jobs as qj
 
 
+@pytest.fixture(scope="module", params=["sf01", "odd"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def ref(sf01):
-    panel = B.clean_panel(sf01)
+def ref(data_dir):
+    panel = B.clean_panel(data_dir)
     d = B.design(panel)
     models = B.ridge(d)
     return {"panel": panel, "design": d, "models": models, "plan": B.planning(d, models)}
@@ -30,18 +35,18 @@ def close(a, b, rel=1e-7, abs_=1e-6):
     return abs(a - b) <= abs_ + rel * abs(b)
 
 
-def test_current_lines_and_weekly_spend(spark, sf01):
-    raw = B.read(sf01, "spend_lines").sort_values("booked_at", ascending=False).drop_duplicates("line_id")
+def test_current_lines_and_weekly_spend(spark, data_dir):
+    raw = B.read(data_dir, "spend_lines").sort_values("booked_at", ascending=False).drop_duplicates("line_id")
     raw["label"] = raw["channel"].map(B.canon)
     keep = raw[raw.label.isin(B.CH + ["podcast"]) & raw.amount.notna()].copy()
-    got = to_pandas(ij.run_spend_lines_current(spark, sf01))
+    got = to_pandas(ij.run_spend_lines_current(spark, data_dir))
     assert set(got.line_id) == set(keep.line_id)
     lab = dict(zip(keep.line_id, keep.label))
     assert all(lab[i] == c for i, c in zip(got.line_id, got.channel))
     keep["week_start"] = [d - datetime.timedelta(days=d.weekday()) for d in keep.spend_date]
     want = keep.groupby(["series_id", "week_start", "label"]).agg(
         spend=("amount", "sum"), n_lines=("amount", "size"), impressions=("impressions", lambda s: s.sum(min_count=1)))
-    weekly = to_pandas(ij.run_weekly_channel_spend(spark, sf01))
+    weekly = to_pandas(ij.run_weekly_channel_spend(spark, data_dir))
     assert len(weekly) == len(want)
     for r in weekly.itertuples(index=False):
         w = want.loc[(r.series_id, r.week_start, r.channel)]
@@ -49,16 +54,16 @@ def test_current_lines_and_weekly_spend(spark, sf01):
         assert (r.impressions is None or np.isnan(r.impressions)) == np.isnan(w.impressions) or r.impressions == w.impressions
 
 
-def test_weibull_and_overrides(spark, sf01, ref):
+def test_weibull_and_overrides(spark, data_dir, ref):
     from mixcast.operators.carryover import weibull_weights
 
     panel = ref["panel"]
-    ov = B.read(sf01, "channel_overrides")
+    ov = B.read(data_dir, "channel_overrides")
     ov["label"] = ov.channel.map(B.canon)
     ov = ov.sort_values("updated_at", ascending=False).drop_duplicates(["series_id", "label"])
     settings = {(r.series_id, r.label): r for r in ov.itertuples(index=False) if r.label in B.CH}
-    got_w = to_pandas(fj.run_adstock_weibull(spark, sf01)).set_index(["series_id", "week_start"])
-    got_c = to_pandas(fj.run_adstock_channels(spark, sf01)).set_index(["series_id", "week_start"])
+    got_w = to_pandas(fj.run_adstock_weibull(spark, data_dir)).set_index(["series_id", "week_start"])
+    got_c = to_pandas(fj.run_adstock_channels(spark, data_dir)).set_index(["series_id", "week_start"])
     def expected(x, d, method):
         if method == "weibull":
             w = weibull_weights(2.0, 10 * d)
@@ -88,9 +93,9 @@ def test_weibull_and_overrides(spark, sf01, ref):
             assert np.allclose(vals, expected(x, d, method), rtol=1e-9, atol=1e-6, equal_nan=True), (sid, c, method)
 
 
-def test_optimize_budget(spark, sf01, ref):
-    want = B.optimize(B.read(sf01, "budget_plans"), ref["plan"])
-    got = to_pandas(pj.run_optimize_budget(spark, sf01))
+def test_optimize_budget(spark, data_dir, ref):
+    want = B.optimize(B.read(data_dir, "budget_plans"), ref["plan"])
+    got = to_pandas(pj.run_optimize_budget(spark, data_dir))
     assert set(got.plan_id) == set(want)
     for r in got.itertuples(index=False):
         w = want[r.plan_id]
@@ -100,9 +105,9 @@ def test_optimize_budget(spark, sf01, ref):
             assert close(r.predicted_revenue, w["pred"]) and close(r.improvement_pct, w["impr"], 1e-6, 1e-6)
 
 
-def test_scenario_comparison(spark, sf01, ref):
-    plans = B.read(sf01, "scenario_plans")
-    got = to_pandas(pj.run_scenario_comparison(spark, sf01)).set_index(["series_id", "scenario_id"])
+def test_scenario_comparison(spark, data_dir, ref):
+    plans = B.read(data_dir, "scenario_plans")
+    got = to_pandas(pj.run_scenario_comparison(spark, data_dir)).set_index(["series_id", "scenario_id"])
     for sid, p in ref["plan"].items():
         rows = {1: (sum(p["base"].values()), p["yb"])}
         for r in plans.itertuples(index=False):
@@ -147,10 +152,10 @@ def test_scenario_comparison(spark, sf01, ref):
         assert len(got.loc[sid]) == len(rows)
 
 
-def test_channel_roi_and_waterfall(spark, sf01, ref):
+def test_channel_roi_and_waterfall(spark, data_dir, ref):
     d, models = ref["design"], ref["models"]
-    roi = to_pandas(pj.run_channel_roi(spark, sf01)).set_index(["series_id", "channel"])
-    wf = to_pandas(pj.run_contribution_waterfall(spark, sf01)).set_index(["series_id", "component"])
+    roi = to_pandas(pj.run_channel_roi(spark, data_dir)).set_index(["series_id", "channel"])
+    wf = to_pandas(pj.run_contribution_waterfall(spark, data_dir)).set_index(["series_id", "component"])
     for sid, m in models.items():
         g = d[d.series_id == sid]
         Z = (g[B.FEATURES].to_numpy(float) - m["mean"]) / m["scale"]
@@ -171,9 +176,9 @@ def test_channel_roi_and_waterfall(spark, sf01, ref):
         assert wf.loc[(sid, "total")].position == len(order) + 1
 
 
-def test_permutation_importance(spark, sf01, ref):
+def test_permutation_importance(spark, data_dir, ref):
     d, models = ref["design"], ref["models"]
-    got = to_pandas(pj.run_permutation_importance(spark, sf01)).set_index(["series_id", "feature"])
+    got = to_pandas(pj.run_permutation_importance(spark, data_dir)).set_index(["series_id", "feature"])
     for sid, m in list(models.items())[:5]:
         t = d[(d.series_id == sid) & ~d.is_train].sort_values("week_start").reset_index(drop=True)
         if len(t) < 2:
@@ -202,9 +207,9 @@ def test_permutation_importance(spark, sf01, ref):
             assert close(g.importance_std, float(np.std(drops)), 1e-5, 1e-9)
 
 
-def test_check_missing(spark, sf01, ref):
+def test_check_missing(spark, data_dir, ref):
     panel = ref["panel"]
-    got = to_pandas(qj.run_check_missing(spark, sf01)).set_index(["series_id", "column"])
+    got = to_pandas(qj.run_check_missing(spark, data_dir)).set_index(["series_id", "column"])
     n = 0
     for sid, g in panel.groupby("series_id"):
         for c in panel.columns:
@@ -218,9 +223,9 @@ def test_check_missing(spark, sf01, ref):
     assert n == len(got)
 
 
-def test_cv_fold_metrics(spark, sf01, ref):
+def test_cv_fold_metrics(spark, data_dir, ref):
     d = ref["design"]
-    got = to_pandas(mj.run_cv_fold_metrics(spark, sf01)).set_index(["series_id", "fold"])
+    got = to_pandas(mj.run_cv_fold_metrics(spark, data_dir)).set_index(["series_id", "fold"])
     for sid, g in list(d.groupby("series_id"))[:5]:
         g = g.sort_values("week_start").reset_index(drop=True)
         n = len(g)

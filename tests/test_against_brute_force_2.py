@@ -17,9 +17,14 @@ from mixcast.plans import planning_jobs as pj
 SAT = dict(zip(B.CHANNELS, [0.0001, 0.0003, 0.0002, 0.0004, 0.0005, 0.0002]))
 
 
+@pytest.fixture(scope="module", params=["sf01", "odd"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def ref(sf01):
-    panel = B.clean_panel(sf01)
+def ref(data_dir):
+    panel = B.clean_panel(data_dir)
     d = B.design(panel)
     models = B.ridge(d)
     return {"panel": panel, "design": d, "models": models, "plan": B.planning(d, models)}
@@ -41,9 +46,9 @@ CURVES = {
 
 
 @pytest.mark.parametrize("method", sorted(CURVES))
-def test_saturation_curves(spark, sf01, ref, method):
+def test_saturation_curves(spark, data_dir, ref, method):
     job = {"hill": fj.run_saturation_hill, "logistic": fj.run_saturation_logistic, "power": fj.run_saturation_power}
-    got = to_pandas(job[method](spark, sf01)).set_index(["series_id", "week_start"])
+    got = to_pandas(job[method](spark, data_dir)).set_index(["series_id", "week_start"])
     for sid, g in ref["panel"].groupby("series_id"):
         idx = [(sid, w) for w in g.week_start]
         for c in B.CHANNELS:
@@ -60,9 +65,9 @@ def adstocked(x, d):
     return np.array(out)
 
 
-def test_marginal_returns_and_levels(spark, sf01, ref):
-    mr = to_pandas(fj.run_marginal_returns(spark, sf01)).set_index(["series_id", "channel"])
-    lv = to_pandas(fj.run_saturation_levels(spark, sf01)).set_index(["series_id", "channel"])
+def test_marginal_returns_and_levels(spark, data_dir, ref):
+    mr = to_pandas(fj.run_marginal_returns(spark, data_dir)).set_index(["series_id", "channel"])
+    lv = to_pandas(fj.run_saturation_levels(spark, data_dir)).set_index(["series_id", "channel"])
     for sid, g in ref["panel"].groupby("series_id"):
         g = g.sort_values("week_start")
         for c, lab in zip(B.CHANNELS, B.CH):
@@ -85,9 +90,9 @@ def test_marginal_returns_and_levels(spark, sf01, ref):
                 assert abs(level - np.nanmean(sat)) < 1e-12
 
 
-def test_score_allocation_and_frontier(spark, sf01, ref):
-    sa = to_pandas(pj.run_score_allocation(spark, sf01)).set_index("series_id")
-    fr = to_pandas(pj.run_budget_frontier(spark, sf01)).set_index(["series_id", "budget"])
+def test_score_allocation_and_frontier(spark, data_dir, ref):
+    sa = to_pandas(pj.run_score_allocation(spark, data_dir)).set_index("series_id")
+    fr = to_pandas(pj.run_budget_frontier(spark, data_dir)).set_index(["series_id", "budget"])
     panel = ref["panel"]
     for sid, p in ref["plan"].items():
         last = panel[panel.series_id == sid].sort_values("week_start").iloc[-1]
@@ -110,11 +115,11 @@ def rank_of(values, v):
     return lo, hi
 
 
-def test_approximate_aggregates_within_bounds(spark, sf01):
-    weekly = to_pandas(ij.run_weekly_channel_spend(spark, sf01))
-    units = B.read(sf01, "plan_units")[["series_id", "market_id"]]
+def test_approximate_aggregates_within_bounds(spark, data_dir):
+    weekly = to_pandas(ij.run_weekly_channel_spend(spark, data_dir))
+    units = B.read(data_dir, "plan_units")[["series_id", "market_id"]]
     j = weekly.merge(units, on="series_id")
-    q = to_pandas(ij.run_spend_quantiles_approx(spark, sf01)).set_index(["market_id", "channel"])
+    q = to_pandas(ij.run_spend_quantiles_approx(spark, data_dir)).set_index(["market_id", "channel"])
     for (m, c), g in j.groupby(["market_id", "channel"]):
         vals = g.spend.to_numpy(float)
         n = len(vals)
@@ -125,9 +130,9 @@ def test_approximate_aggregates_within_bounds(spark, sf01):
             target = math.ceil(qq * n)
             assert hi >= lo, "value must occur in the group"
             assert min(abs(r - target) for r in range(lo, hi + 1)) <= 0.01 * n + 1e-9
-    lines = to_pandas(ij.run_spend_lines_current(spark, sf01))
+    lines = to_pandas(ij.run_spend_lines_current(spark, data_dir))
     lines["month"] = lines.spend_date.map(lambda d: d.replace(day=1))
-    got = to_pandas(ij.run_campaigns_per_market_approx(spark, sf01)).set_index(["market_id", "month"])
+    got = to_pandas(ij.run_campaigns_per_market_approx(spark, data_dir)).set_index(["market_id", "month"])
     rel = []
     for (m, mo), g in lines.groupby(["market_id", "month"]):
         row = got.loc[(m, mo)]
@@ -138,8 +143,8 @@ def test_approximate_aggregates_within_bounds(spark, sf01):
     assert (rel <= 0.10).all() and (rel <= 0.05).mean() >= 0.95
 
 
-def test_reconciliation_and_rebuild(spark, sf01, ref):
-    weekly = to_pandas(ij.run_weekly_channel_spend(spark, sf01))
+def test_reconciliation_and_rebuild(spark, data_dir, ref):
+    weekly = to_pandas(ij.run_weekly_channel_spend(spark, data_dir))
     lines = {(r.series_id, r.week_start, r.channel): r.spend for r in weekly.itertuples(index=False)}
     panel = ref["panel"]
     cells = {}
@@ -148,7 +153,7 @@ def test_reconciliation_and_rebuild(spark, sf01, ref):
             v = getattr(r, f"{lab}_spend")
             if not pd.isna(v):
                 cells[(r.series_id, r.week_start, lab)] = v
-    rec = to_pandas(ij.run_spend_reconciliation(spark, sf01))
+    rec = to_pandas(ij.run_spend_reconciliation(spark, data_dir))
     assert len(rec) == len(set(lines) | set(cells))
     for r in rec.itertuples(index=False):
         k = (r.series_id, r.week_start, r.channel)
@@ -158,16 +163,16 @@ def test_reconciliation_and_rebuild(spark, sf01, ref):
         status = ("match" if abs(diff) <= 0.01 else "missing_lines" if ls is None
                   else "missing_panel" if ps is None else "mismatch")
         assert r.status == status
-    reb = to_pandas(ij.run_spend_panel_rebuild(spark, sf01))
+    reb = to_pandas(ij.run_spend_panel_rebuild(spark, data_dir))
     assert len(reb) == len(panel)
     for r in reb.itertuples(index=False):
         for lab in B.CH + ["podcast"]:
             assert getattr(r, f"{lab}_spend") == lines.get((r.series_id, r.week_start, lab), 0.0)
 
 
-def test_training_job_matches_numpy(spark, sf01, ref):
+def test_training_job_matches_numpy(spark, data_dir, ref):
     panel = ref["panel"].drop(columns=["podcast_spend"]).sort_values(["series_id", "week_start"])
-    got = to_pandas(mj.run_train_models(spark, sf01)).set_index("series_id")
+    got = to_pandas(mj.run_train_models(spark, data_dir)).set_index("series_id")
     for sid, g in panel.groupby("series_id"):
         g = g.copy()
         feats = list(B.CHANNELS)
@@ -199,8 +204,8 @@ def test_training_job_matches_numpy(spark, sf01, ref):
         assert abs(row.rmse - np.sqrt((e ** 2).mean())) <= 1e-6 * max(1.0, row.rmse)
 
 
-def test_coefficient_significance_matches_numpy(spark, sf01, ref):
-    got = to_pandas(pj.run_coefficient_significance(spark, sf01)).set_index(["series_id", "feature"])
+def test_coefficient_significance_matches_numpy(spark, data_dir, ref):
+    got = to_pandas(pj.run_coefficient_significance(spark, data_dir)).set_index(["series_id", "feature"])
     for sid, g in list(ref["design"].groupby("series_id"))[:6]:
         tr = g[g.is_train]
         X = tr[B.FEATURES].to_numpy(float)
@@ -222,9 +227,9 @@ def test_coefficient_significance_matches_numpy(spark, sf01, ref):
 
 
 
-def test_spec_fits_ols_and_ridge_specs(spark, sf01, ref):
-    specs = B.read(sf01, "model_specs")
-    got = to_pandas(mj.run_spec_fits(spark, sf01)).set_index(["series_id", "spec_id"])
+def test_spec_fits_ols_and_ridge_specs(spark, data_dir, ref):
+    specs = B.read(data_dir, "model_specs")
+    got = to_pandas(mj.run_spec_fits(spark, data_dir)).set_index(["series_id", "spec_id"])
     valid = set(got.index.get_level_values("spec_id"))
     for r in specs.itertuples(index=False):
         t = r.model_type.strip().lower()
@@ -260,10 +265,10 @@ def test_spec_fits_ols_and_ridge_specs(spark, sf01, ref):
             assert abs(row.rmse - np.sqrt((e ** 2).mean())) <= 1e-6 * max(1.0, row.rmse)
 
 
-def test_halo_effects_and_budget_cuts(spark, sf01, ref):
+def test_halo_effects_and_budget_cuts(spark, data_dir, ref):
     from mixcast.plans import insight_jobs as xj
 
-    halo = to_pandas(xj.run_halo_effects(spark, sf01)).set_index(["series_id", "feature"])
+    halo = to_pandas(xj.run_halo_effects(spark, data_dir)).set_index(["series_id", "feature"])
     panel = ref["panel"].copy()
     panel["interact_tv_digital"] = panel.tv_spend * panel.digital_spend
     panel["interact_tv_search"] = panel.tv_spend * panel.search_spend
@@ -282,7 +287,7 @@ def test_halo_effects_and_budget_cuts(spark, sf01, ref):
             assert abs(row.coef - m["coef"][j]) <= 1e-6 * max(1.0, abs(m["coef"][j]))
             want = "amplification" if m["coef"][j] > 0 else "substitution" if m["coef"][j] < 0 else "none"
             assert row.effect == want
-    cuts = to_pandas(xj.run_budget_cut_plans(spark, sf01)).set_index(["series_id", "plan"])
+    cuts = to_pandas(xj.run_budget_cut_plans(spark, data_dir)).set_index(["series_id", "plan"])
     for sid, p in ref["plan"].items():
         total = sum(p["base"].values())
         budget = 0.7 * total
@@ -297,11 +302,11 @@ def test_halo_effects_and_budget_cuts(spark, sf01, ref):
         assert cuts.loc[(sid, "optimized_cut")].predicted_revenue >= prop - 1e-6 * abs(prop)
 
 
-def test_attribution_tables(spark, sf01, ref):
+def test_attribution_tables(spark, data_dir, ref):
     d, models = ref["design"], ref["models"]
-    dec = to_pandas(pj.run_revenue_decomposition(spark, sf01)).set_index(["series_id", "week_start", "component"])
-    trend = to_pandas(pj.run_contribution_trend(spark, sf01)).set_index(["series_id", "week_start", "label"])
-    imp = to_pandas(pj.run_coefficient_importance(spark, sf01)).set_index(["series_id", "feature"])
+    dec = to_pandas(pj.run_revenue_decomposition(spark, data_dir)).set_index(["series_id", "week_start", "component"])
+    trend = to_pandas(pj.run_contribution_trend(spark, data_dir)).set_index(["series_id", "week_start", "label"])
+    imp = to_pandas(pj.run_coefficient_importance(spark, data_dir)).set_index(["series_id", "feature"])
     for sid, m in list(models.items())[:6]:
         g = d[d.series_id == sid].sort_values("week_start")
         Z = (g[B.FEATURES].to_numpy(float) - m["mean"]) / m["scale"]
@@ -323,15 +328,15 @@ def test_attribution_tables(spark, sf01, ref):
             assert row.direction == ("positive" if m["coef"][j] > 0 else "negative")
 
 
-def test_top_features_and_allocation_summary(spark, sf01):
-    top = to_pandas(mj.run_top_features(spark, sf01))
+def test_top_features_and_allocation_summary(spark, data_dir):
+    top = to_pandas(mj.run_top_features(spark, data_dir))
     assert top.groupby("series_id").size().max() <= 10
     for sid, g in top.groupby("series_id"):
         g = g.sort_values("rank")
         mags = np.abs(g.coefficient.to_numpy())
         assert list(g["rank"]) == list(range(1, len(g) + 1)) and (np.diff(mags) <= 1e-12).all()
-    summ = to_pandas(pj.run_allocation_summary(spark, sf01))
-    alloc = to_pandas(pj.run_optimize_budget(spark, sf01))
+    summ = to_pandas(pj.run_allocation_summary(spark, data_dir))
+    alloc = to_pandas(pj.run_optimize_budget(spark, data_dir))
     feas = alloc[alloc.feasible]
     assert set(summ.plan_id) == set(feas.plan_id)
     for pid, g in summ.groupby("plan_id"):
@@ -341,10 +346,10 @@ def test_top_features_and_allocation_summary(spark, sf01):
         assert list(order["rank"]) == list(range(1, len(g) + 1))
 
 
-def test_new_channel_evaluation(spark, sf01, ref):
+def test_new_channel_evaluation(spark, data_dir, ref):
     from mixcast.plans import insight_jobs as xj
 
-    got = to_pandas(xj.run_new_channel_evaluation(spark, sf01)).set_index("series_id")
+    got = to_pandas(xj.run_new_channel_evaluation(spark, data_dir)).set_index("series_id")
     feats = B.FEATURES + ["podcast_spend"]
     d = ref["panel"].dropna(subset=feats + ["revenue"]).sort_values(["series_id", "week_start"])
     parts = []
@@ -371,8 +376,8 @@ def test_new_channel_evaluation(spark, sf01, ref):
         assert got.loc[sid].verdict in ("continue", "review")
 
 
-def test_channel_returns(spark, sf01, ref):
-    got = to_pandas(pj.run_channel_returns(spark, sf01)).set_index(["series_id", "channel"])
+def test_channel_returns(spark, data_dir, ref):
+    got = to_pandas(pj.run_channel_returns(spark, data_dir)).set_index(["series_id", "channel"])
     sat_cols = [f"{c}_saturated" for c in B.CHANNELS]
     parts = []
     for sid, g in ref["panel"].sort_values(["series_id", "week_start"]).groupby("series_id"):
