@@ -59,6 +59,22 @@ def weekly_channel_spend(lines: DataFrame) -> DataFrame:
     )
 
 
+def weekly_spend_by_source(lines: DataFrame) -> DataFrame:
+    """Current lines rolled up per (series_id, Monday week, channel, source), exact decimal sums.
+
+    Splits each weekly channel figure by where the lines came from, so a
+    reconciliation gap can be traced to a delivery source.
+    """
+    return (
+        lines.withColumn(DATE, monday_on_or_before(F.col("spend_date")))
+        .groupBy(SERIES, DATE, "channel", "source")
+        .agg(
+            F.round(F.sum(F.col("amount").cast("decimal(38,6)")), 2).cast("double").alias("spend"),
+            F.count(F.lit(1)).alias("n_lines"),
+        )
+    )
+
+
 def panel_long(panel: DataFrame, labels=ALL_CHANNEL_LABELS) -> DataFrame:
     """Non-NULL channel cells of a wide panel as ``series_id, week_start, channel, panel_spend``."""
     cols = [f"{c}_spend" for c in labels]

@@ -57,6 +57,11 @@ def run_weekly_channel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_weekly_spend_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly spend per unit, channel and delivery source from current lines."""
+    return L.weekly_spend_by_source(_current(spark, data_dir))
+
+
 def run_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line roll-ups against the delivered panel per unit, week and channel."""
     weekly = L.weekly_channel_spend(_current(spark, data_dir))

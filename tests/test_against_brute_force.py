@@ -242,3 +242,13 @@ def test_cv_fold_metrics(spark, data_dir, ref):
             assert row.train_size == s and row.test_size == t
             assert close(row.rmse, float(np.sqrt((e ** 2).mean())), 1e-6)
             assert close(row.mape, float(100 * np.mean(np.abs(e) / np.maximum(y, 1))), 1e-6)
+
+
+def test_weekly_spend_by_source_adds_up(spark, data_dir):
+    by_source = to_pandas(ij.run_weekly_spend_by_source(spark, data_dir))
+    weekly = to_pandas(ij.run_weekly_channel_spend(spark, data_dir)).set_index(["series_id", "week_start", "channel"])
+    sums = by_source.groupby(["series_id", "week_start", "channel"]).agg(spend=("spend", "sum"), n=("n_lines", "sum"))
+    assert len(sums) == len(weekly)
+    for k, r in sums.iterrows():
+        assert r.n == weekly.loc[k].n_lines
+        assert abs(r.spend - weekly.loc[k].spend) <= 0.005 * max(1, by_source.source.nunique()) + 1e-9
