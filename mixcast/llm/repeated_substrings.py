@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from mixcast.llm.repeats import BYTES, CLASS_LIMIT, remove_spans, repeated_spans
+from mixcast.llm.repeats import BYTES, CLASS_LIMIT, merge, remove_spans, repeated_spans
 from mixcast.llm.tables import keyed_texts
 
 LENGTH = 200
@@ -96,8 +96,8 @@ def compare(rows: list[dict], length: int = LENGTH) -> Iterator[tuple[int, int,
                 covered.setdefault(i, set()).add((left, right))
     for i, found in covered.items():
         at = rows[i]["start"] + rows[i]["offset"]
-        for left, right in found:
-            yield rows[i]["doc_id"], at - left, at + right
+        for start, end in merge({"start": at - left, "end": at + right} for left, right in found):
+            yield rows[i]["doc_id"], start, end
 
 
 def cut_bytes(data: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int, int]:

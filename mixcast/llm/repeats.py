@@ -8,7 +8,7 @@ met by segments of *different* content need their tokens compared.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -173,7 +173,7 @@ def repeated_spans(
     return found if large.isEmpty() else found.unionByName(by_window(large, kind, length, earlier_only))
 
 
-def merge(spans: list[dict] | None) -> list[tuple[int, int]]:
+def merge(spans: Iterable[dict] | None) -> list[tuple[int, int]]:
     """Disjoint spans in order; touching and overlapping ones become one."""
     out: list[tuple[int, int]] = []
     for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
