@@ -3,15 +3,16 @@
 Two things are judged: junk (shouting, symbol noise, stuttering, tables) and abuse. For each, simple
 labellers vote on every document. Expectation-maximisation over the counts of vote patterns estimates how
 often each labeller is right, without any truth, and gives every document a probability. These posterior
-labels train a sparse linear scorer on hashed words, word beginnings and word shapes, which also knows
-signs that no labeller looks for; it makes the decision.
+labels train a sparse linear scorer on hashed words, word beginnings and graded signs, which also learns
+words that no labeller looks for; it makes the decision.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
+from collections.abc import Iterator
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -19,91 +20,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixcast.llm.decontamination import ALPHANUMERIC
 from mixcast.llm.tables import Batches, keyed_texts, map_arrow
+from mixcast.llm.words import find_words, words_of
 
 #: Rows, in order of a hash of their id, that word lists and the scorer are fitted on.
 SAMPLE_ROWS = 20_000
 WIDTH = 1 << 20
 #: English words of abuse.
-ABUSE = frozenset("idiot moron stupid loser scum trash worthless pathetic disgusting clown".split())
+ABUSE = np.sort(find_words(b"idiot moron stupid loser scum trash worthless pathetic disgusting clown").code)
 NOISE = re.compile(r"[#*%&$|<>{}\\^~=!?_\[\]]")
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[0x30:0x3A] = False
+#: First bytes of a word that count on their own.
+HEAD = 5
 #: A text counts as shouting, full of symbols, of marked words, stuttering or short of words above these.
 JUNK_LIMITS = (0.5, 0.3, 0.08, 0.15, 0.7)
 
 
 class Lists(NamedTuple):
-    """Learned word lists behind two of the labellers for abuse."""
+    """Learned word lists behind two of the labellers for abuse: sorted codes of words and word beginnings."""
 
-    a: frozenset[str] = frozenset()
-    b: frozenset[str] = frozenset()
+    a: np.ndarray
+    b: np.ndarray
 
 
-class Traits(NamedTuple):
-    """What a word adds to a text: signs of junk, votes of the lists it is on, numbers of its features."""
-
-    capital: float
-    marked: float
-    symbols: float
-    listed: int
-    features: frozenset[int]
-
-
-class Reader(dict):
-    """Words to their traits; most words of a text were met before."""
-
-    def __init__(self, lists: Lists):
-        self.lists = (ABUSE, *lists)
-
-    def __missing__(self, word: str) -> Traits:
-        if len(self) > 100_000:
-            self.clear()
-        symbols, own = len(NOISE.findall(word)), stems(word)
-        shape = re.sub(r"(\W)\1+", r"\1", LETTERS.sub("A" if word.isupper() else "a", word))
-        names = own | {f" {shape[:8]}"} if shape not in ("a", "a.", "a,") else own
-        listed = sum(1 << i for i, x in enumerate(self.lists) if not own.isdisjoint(x))
-        self[word] = found = Traits(
-            float(len(word) > 1 and word.isupper()), float(symbols > 0), symbols / len(word), listed, frozenset(map(number, names))
-        )
-        return found
+NO_LISTS = Lists(*(np.empty(0, np.uint64) for _ in range(2)))
 
 
 class Read(NamedTuple):
-    """A text's signs of junk, the votes on junk and on abuse, and the numbers of its features."""
+    """A text's votes on junk and on abuse, and the numbers of its features."""
 
     junk: tuple[int, ...]
     abuse: tuple[int, ...]
     features: np.ndarray
 
 
-def number(name: str) -> int:
-    return zlib.crc32(name.encode()) % WIDTH
+def stems(texts: list[str]) -> Iterator[np.ndarray]:
+    """For each text, sorted codes of its lower-cased words and of their first bytes."""
+    for found in words_of([t.lower().encode() for t in texts], LETTERS, HEAD):
+        yield np.unique(np.concatenate([found.code, found.head]))
+
 
+def on_list(own: np.ndarray, listed: np.ndarray) -> int:
+    """Whether two sorted arrays of codes share one."""
+    at = np.searchsorted(own, listed)
+    return int((own[np.minimum(at, len(own) - 1)] == listed).any()) if len(own) else 0
 
-def stems(text: str) -> set[str]:
-    """A text's lower-cased words, and the first five letters of longer ones."""
-    words = set(LETTERS.findall(text.lower()))
-    return words | {w[:5] + "-" for w in words if len(w) > 5}
+
+def read(texts: list[str], lists: Lists) -> Iterator[Read]:
+    for text, own in zip(texts, stems(texts), strict=True):
+        signs = junk_signs(text)
+        graded = [WIDTH - 1 - 11 * i - int(10 * x) for i, x in enumerate(signs)]
+        yield Read(
+            tuple(int(x > limit) for x, limit in zip(signs, JUNK_LIMITS, strict=True)), tuple(on_list(own, x) for x in (ABUSE, *lists)),
+            np.unique(np.append((own % np.uint64(WIDTH - 64)).astype(np.int32), graded).astype(np.int32)),
+        )
 
 
-def read(text: str, reader: Reader) -> Read:
-    """Judge junk by the worst part of 40 words: the share of words in capitals, of words with symbols, of
-    symbols among characters and of repeats of the word before; and by how few different words there are."""
+def junk_signs(text: str) -> list[float]:
+    """In the worst part of 40 words, the share of words in capitals, of words with symbols, of symbols among
+    characters and of repeats of the word before; then how few different words there are."""
     words = text.split()
-    kinds = set(words)
-    signs = [0.0] * len(JUNK_LIMITS)
-    if words:
-        again = [0.0, *(float(a == b) for a, b in zip(words, words[1:], strict=False))]
-        table = np.array([(*reader[w][:3], x) for w, x in zip(words, again, strict=True)])
-        starts = np.arange(0, len(words), 40)
-        sizes = np.diff(np.append(starts, len(words)))
-        shares = (np.add.reduceat(table, starts) / sizes[:, None])[sizes >= min(20, len(words))]
-        signs = [*shares.max(axis=0).tolist(), 1 - len(kinds) / len(words) ** 0.9 if len(words) > 20 else 0.0]
-    traits = [reader[w] for w in kinds]
-    listed = np.bitwise_or.reduce([0, *(t.listed for t in traits)])
-    found = {number(f" {i} {int(10 * x)}") for i, x in enumerate(signs)}.union(*(t.features for t in traits))
-    junk = tuple(int(x > limit) for x, limit in zip(signs, JUNK_LIMITS, strict=True))
-    return Read(junk, tuple(int(listed >> i & 1) for i in range(3)), np.fromiter(found, np.int32, len(found)))
+    n = len(words)
+    if not n:
+        return [0.0] * len(JUNK_LIMITS)
+    table = np.zeros((4, n))
+    table[0] = np.fromiter(map(str.isupper, words), bool, n)
+    table[3, 1:] = np.fromiter(map(eq, words, words[1:]), bool, n - 1)
+    if NOISE.search(text):
+        symbols = np.fromiter((len(NOISE.findall(w)) / len(w) for w in words), float, n)
+        table[1], table[2] = symbols > 0, symbols
+    starts = np.arange(0, n, 40)
+    sizes = np.diff(np.append(starts, n))
+    shares = (np.add.reduceat(table, starts, axis=1) / sizes)[:, sizes >= min(20, n)]
+    return [*shares.max(axis=1).tolist(), 1 - len(set(words)) / n**0.9 if n > 20 else 0.0]
 
 
 def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 100) -> dict[tuple[int, ...], float]:
@@ -167,19 +158,20 @@ def learn_lists(texts: DataFrame, labels: DataFrame, size: int) -> Lists:
 
     def words(batches: Batches) -> Batches:
         for batch in batches:
-            own = pa.array([sorted(stems(t)) for t in batch["text"].to_pylist()], pa.list_(pa.string()))
+            own = pa.array([x.view(np.int64) for x in stems(batch["text"].to_pylist())], pa.list_(pa.int64()))
             yield pa.record_batch([batch["half"], batch["toxic"], own], ["half", "toxic", "words"])
 
     rows = texts.join(chosen, "doc_id").select(F.expr("pmod(xxhash64(doc_id), 2)").alias("half"), "toxic", "text")
-    found = map_arrow(rows, words, "half long, toxic int, words array<string>")
+    marked = map_arrow(rows, words, "half long, toxic int, words array<long>")
     inside, outside = F.sum("toxic").alias("inside"), F.sum(1 - F.col("toxic")).alias("outside")
-    sizes = {r.half: r for r in found.groupBy("half").agg(inside, outside).collect()}
-    counts = found.select("half", "toxic", F.explode("words").alias("word")).groupBy("half", "word").agg(inside, outside)
+    sizes = {r.half: r for r in marked.groupBy("half").agg(inside, outside).collect()}
+    counts = marked.select("half", "toxic", F.explode("words").alias("word")).groupBy("half", "word").agg(inside, outside)
     lists = []
     for half in (0, 1):
         n = sizes.get(half)
         rare = F.col("outside") * (n.inside if n else 0) < 0.02 * F.col("inside") * max(1, n.outside if n else 1)
-        lists.append(frozenset(r.word for r in counts.filter((F.col("half") == half) & (F.col("inside") >= 8) & rare).collect()))
+        found = counts.filter((F.col("half") == half) & (F.col("inside") >= 8) & rare).collect()
+        lists.append(np.sort(np.array([r.word for r in found], dtype=np.int64).view(np.uint64)))
     return Lists(*lists)
 
 
@@ -192,11 +184,10 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int
     ``tables.keyed_texts``; other columns are ignored.
     """
     texts = keyed_texts(docs)
-    lists = learn_lists(texts, labels, sample_rows) if labels is not None else Lists()
+    lists = learn_lists(texts, labels, sample_rows) if labels is not None else NO_LISTS
 
     def patterns(batches: Batches) -> Batches:
-        reader = Reader(lists)
-        found = Counter(read(t, reader)[:2] for batch in batches for t in batch["text"].to_pylist())
+        found = Counter(x[:2] for batch in batches for x in read(batch["text"].to_pylist(), lists))
         junk, abuse = ([list(v[k]) for v in found] for k in (0, 1))
         kind = pa.list_(pa.int64())
         yield pa.record_batch([pa.array(junk, kind), pa.array(abuse, kind), pa.array(list(found.values()), pa.int64())], ["junk", "abuse", "n"])
@@ -210,9 +201,8 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int
         chances.append(estimate(total) if total else {})
 
     def examples(batches: Batches) -> Batches:
-        reader = Reader(lists)
         for batch in batches:
-            found = [read(t, reader) for t in batch["text"].to_pylist()]
+            found = list(read(batch["text"].to_pylist(), lists))
             columns = [[x.features.tobytes() for x in found], [chances[0][x.junk] for x in found], [chances[1][x.abuse] for x in found]]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.float64(), pa.float64()), strict=True)], ["own", "junk", "abuse"])
 
@@ -221,9 +211,8 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int
     scorers = [train(rows, fitted[name].to_numpy()) for name in ("junk", "abuse")]
 
     def judge(batches: Batches) -> Batches:
-        reader = Reader(lists)
         for batch in batches:
-            own = [read(t, reader).features for t in batch["text"].to_pylist()]
+            own = [x.features for x in read(batch["text"].to_pylist(), lists)]
             scores = [pa.array([s(x) for x in own], pa.float64()) for s in scorers]
             yield pa.record_batch([batch["doc_id"], *scores], ["doc_id", "junk", "abuse"])
 

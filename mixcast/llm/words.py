@@ -17,39 +17,42 @@ PART = 1 << 19
 
 
 class Words(NamedTuple):
-    """Byte offsets and 64-bit codes of a text's words."""
+    """Byte offsets of a text's words, and 64-bit codes of the words and of their first bytes (if asked for)."""
 
     start: np.ndarray
     end: np.ndarray
     code: np.ndarray
+    head: np.ndarray
 
 
-def _find(raw: np.ndarray, in_word: np.ndarray) -> Words:
+def _find(raw: np.ndarray, in_word: np.ndarray, head: int) -> Words:
     flags = np.zeros(len(raw) + 2, dtype=np.int8)
     flags[1:-1] = in_word[raw]
     change = np.diff(flags)
     start, end = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
-    return Words(start, end, RollingHash(BYTE_CODES[raw]).slices(start, end))
+    rolling = RollingHash(BYTE_CODES[raw])
+    code = rolling.slices(start, end)
+    return Words(start, end, code, rolling.slices(start, np.minimum(end, start + head)) if head else code)
 
 
-def find_words(data: bytes, in_word: np.ndarray = SPACED) -> Words:
+def find_words(data: bytes, in_word: np.ndarray = SPACED, head: int = 0) -> Words:
     """Words of ``data``: longest runs of bytes allowed by ``in_word`` (256 flags)."""
     raw = np.frombuffer(data, dtype=np.uint8)
     if len(raw) <= 2 * PART:
-        return _find(raw, in_word)
+        return _find(raw, in_word, head)
     found, at = [], 0
     while at < len(raw):
         end = min(at + PART, len(raw))
         while end < len(raw) and in_word[raw[end]]:
             gap = np.flatnonzero(~in_word[raw[end : end + PART]])
             end = end + int(gap[0]) if len(gap) else min(end + PART, len(raw))
-        part = _find(raw[at:end], in_word)
-        found.append(Words(part.start + at, part.end + at, part.code))
+        part = _find(raw[at:end], in_word, head)
+        found.append(Words(part.start + at, part.end + at, part.code, part.head))
         at = end
     return Words(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
 
-def words_of(texts: list[bytes], in_word: np.ndarray = SPACED) -> Iterator[Words]:
+def words_of(texts: list[bytes], in_word: np.ndarray = SPACED, head: int = 0) -> Iterator[Words]:
     """The words of each text in turn; short texts are hashed together."""
     at = 0
     while at < len(texts):
@@ -57,10 +60,10 @@ def words_of(texts: list[bytes], in_word: np.ndarray = SPACED) -> Iterator[Words
         while end < len(texts) and size + len(texts[end]) < PART:
             size += len(texts[end]) + 1
             end += 1
-        together = find_words(b"\n".join(texts[at:end]), in_word)
+        together = find_words(b"\n".join(texts[at:end]), in_word, head)
         base = np.concatenate(([0], np.cumsum([len(x) + 1 for x in texts[at:end]])))
         cuts = np.searchsorted(together.start, base)
         for i in range(end - at):
             own = slice(cuts[i], cuts[i + 1])
-            yield Words(together.start[own] - base[i], together.end[own] - base[i], together.code[own])
+            yield Words(together.start[own] - base[i], together.end[own] - base[i], together.code[own], together.head[own])
         at = end
