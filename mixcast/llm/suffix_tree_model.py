@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.llm.tables import Batches, keyed_texts, map_arrow, slices
+from mixcast.llm.tables import Batches, keyed_texts, map_arrow
 from mixcast.llm.words import words_of
 from mixcast.session import materialize
 
@@ -34,7 +34,8 @@ PRIOR = 10.0
 #: Gain in log-likelihood that each stored probability and each context has to bring.
 LEAST_GAIN = 6.0
 LEAST_COUNT = 3
-ROWS = 2000
+#: Tokens that a task counts together before it passes on their sums.
+HELD_TOKENS = 4_000_000
 
 
 class Level(NamedTuple):
@@ -85,10 +86,20 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _sum_counts(texts: DataFrame, count, name: str) -> DataFrame:
     """Add up ``count(batch)``, pairs of key and number, over all texts."""
 
+    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], [name, "n"])
+
     def partial(batches: Batches) -> Batches:
-        for whole in batches:
-            keys, n = np.unique(np.concatenate([count(b) for b in slices(whole, ROWS)]), return_counts=True)
-            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], [name, "n"])
+        held, size = [], 0
+        for batch in batches:
+            held.append(count(batch))
+            size += len(held[-1])
+            if size > HELD_TOKENS:
+                yield totals(held)
+                held, size = [], 0
+        if held:
+            yield totals(held)
 
     return map_arrow(texts.select("text"), partial, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
 
@@ -226,23 +237,22 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "change", "rare", "times"]
 
     def score(batches: Batches) -> Batches:
-        for whole in batches:
-            for batch in slices(whole, ROWS):
-                tokens, start = _sequences(batch)
-                token = find(model.word, tokens)
-                change = _chance(model, model.levels, contexts(model, token, start, depth), token) if model.levels else np.zeros(len(token))
-                known = token >= 0
-                base = np.where(known, np.log10((model.count[np.maximum(token, 0)] + 1) / model.total) if len(model.word) else 0.0, 0.0)
-                known[start] = False
-                base[start] = change[start] = 0.0
-                stop = np.append(start[1:], len(tokens))
-                rare = [np.unique(tokens[a + 1 : b][~known[a + 1 : b]], return_counts=True) for a, b in zip(start, stop, strict=True)]
-                columns = [
-                    batch["doc_id"], batch["held_out"], pa.array(stop - start - 1), pa.array(np.add.reduceat(known.astype(np.int64), start)),
-                    pa.array(np.add.reduceat(base, start)), pa.array(np.add.reduceat(change, start)),
-                    pa.array([r[0].view(np.int64) for r in rare], pa.list_(pa.int64())), pa.array([r[1] for r in rare], pa.list_(pa.int64())),
-                ]
-                yield pa.record_batch(columns, names)
+        for batch in batches:
+            tokens, start = _sequences(batch)
+            token = find(model.word, tokens)
+            change = _chance(model, model.levels, contexts(model, token, start, depth), token) if model.levels else np.zeros(len(token))
+            known = token >= 0
+            base = np.where(known, np.log10((model.count[np.maximum(token, 0)] + 1) / model.total) if len(model.word) else 0.0, 0.0)
+            known[start] = False
+            base[start] = change[start] = 0.0
+            stop = np.append(start[1:], len(tokens))
+            rare = [np.unique(tokens[a + 1 : b][~known[a + 1 : b]], return_counts=True) for a, b in zip(start, stop, strict=True)]
+            columns = [
+                batch["doc_id"], batch["held_out"], pa.array(stop - start - 1), pa.array(np.add.reduceat(known.astype(np.int64), start)),
+                pa.array(np.add.reduceat(base, start)), pa.array(np.add.reduceat(change, start)),
+                pa.array([r[0].view(np.int64) for r in rare], pa.list_(pa.int64())), pa.array([r[1] for r in rare], pa.list_(pa.int64())),
+            ]
+            yield pa.record_batch(columns, names)
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, change double, rare array<long>, times array<long>"
     scored = materialize(map_arrow(texts, score, schema), spark, "scored")

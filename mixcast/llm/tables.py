@@ -12,12 +12,18 @@ from mixcast.session import materialize
 from mixcast.shipping import ensure_shipped
 
 Batches = Iterator[pa.RecordBatch]
+#: Size of the parts in which functions get their input: bounds what a worker holds as Python objects.
+PART_BYTES = 4 << 20
 
 
 def map_arrow(df: DataFrame, fn: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` with this package sent to the executors."""
+    """``mapInArrow`` on small parts of the batches, with this package sent to the executors."""
     ensure_shipped(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+
+    def on_parts(batches: Batches) -> Batches:
+        return fn(part for b in batches for part in slices(b, max(1, b.num_rows * PART_BYTES // max(1, b.nbytes))))
+
+    return df.mapInArrow(on_parts, schema)
 
 
 def keyed_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
