@@ -12,18 +12,18 @@ from mixcast.session import materialize
 from mixcast.shipping import ensure_shipped
 
 Batches = Iterator[pa.RecordBatch]
-#: Size of the parts in which functions get their input: bounds what a worker holds as Python objects.
-PART_BYTES = 4 << 20
+#: Bytes of rows handed to a Python worker at a time, as rows may hold long texts.
+BATCH_BYTES = 4 << 20
 
 
 def map_arrow(df: DataFrame, fn: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` on small parts of the batches, with this package sent to the executors."""
-    ensure_shipped(df.sparkSession)
-
-    def on_parts(batches: Batches) -> Batches:
-        return fn(part for b in batches for part in slices(b, max(1, b.num_rows * PART_BYTES // max(1, b.nbytes))))
+    """``mapInArrow`` with this package sent to the executors and batches of at most ``BATCH_BYTES``.
 
-    return df.mapInArrow(on_parts, schema)
+    The limit is a setting of the session; batches of short rows never reach it.
+    """
+    ensure_shipped(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(fn, schema)
 
 
 def keyed_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -62,8 +62,3 @@ def unpack(data: bytes | None) -> bytes:
         return b""
     return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
 
-
-def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with at most ``rows`` rows."""
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
