@@ -303,11 +303,15 @@ def _grid_correlations(x: np.ndarray, y: np.ndarray, grid: np.ndarray) -> np.nda
         a, b = ad[ok, k], y[ok]
         da, db = a - a.mean(), b - b.mean()
         saa, sbb = float(da @ da), float(db @ db)
-        if saa > 0 and sbb > 0:
+        if a.min() < a.max() and b.min() < b.max():
             out[k] = float(da @ db) / np.sqrt(saa * sbb)
     return out
 
 
+#: Correlations this close are equal; the rest is rounding.
+TIE = 1e-12
+
+
 def _decay_batches(batches, keys: list[str], grid: tuple[float, ...]):
     g = np.asarray(grid, dtype=float)
     for pdf in batches:
@@ -319,7 +323,8 @@ def _decay_batches(batches, keys: list[str], grid: tuple[float, ...]):
             corr = _grid_correlations(x, y, g)
             finite = ~np.isnan(corr)
             if finite.any():
-                k = int(np.argmax(np.where(finite, np.abs(corr), -1.0)))
+                size = np.where(finite, np.abs(corr), -1.0)
+                k = int(np.argmax(size >= size.max() - TIE))
                 best = (float(g[k]), float(corr[k]))
             else:
                 best = (0.5, 0.0)

@@ -68,7 +68,8 @@ def marginal_returns(
 
     ``f(x (1 + p) / D) - f(u)`` averaged over non-NULL values, with ``D`` the
     maximum (1 for a constant channel) and ``u`` the min-max scaled value (0
-    for a constant channel).  ``efficiency`` is the gain over ``p`` (0 if
+    for a constant channel).  A channel with credits and no positive value has
+    ``D = 0`` and a first term of 0.  ``efficiency`` is the gain over ``p`` (0 if
     ``p <= 0``).  The two terms are scaled differently by design.
     """
     from mixcast.operators.carryover import long_channels
@@ -83,7 +84,8 @@ def marginal_returns(
     const = F.col("_mx") == F.col("_mn")
     denom = F.when(const, F.lit(1.0)).otherwise(F.col("_mx"))
     u = F.when(const, F.lit(0.0)).otherwise((F.col("x") - F.col("_mn")) / (F.col("_mx") - F.col("_mn")))
-    gain = exponential(F.col("x") * F.lit(1.0 + p) / denom, F.col("_lam")) - exponential(u, F.col("_lam"))
+    more = exponential(F.col("x") * F.lit(1.0 + p) / F.nullif(denom, F.lit(0.0)), F.col("_lam"))
+    gain = F.when(denom == 0, F.lit(0.0)).otherwise(more) - exponential(u, F.col("_lam"))
     out = with_b.groupBy(*part).agg(F.avg(gain).alias("marginal_return"))
     return out.withColumn(
         "efficiency", F.col("marginal_return") / F.lit(p) if p > 0 else F.lit(0.0))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mixcast.operators.ingest import KEY, clean_panel, latest_versions
-from mixcast.session import work_dir
+from mixcast.session import read_log, work_dir
 from mixcast.sources.tables import MEDIA_WEEKS
 
 LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_delivered_at", T.TimestampNTZType()),
@@ -46,10 +46,7 @@ class PanelStore:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log")
-        except Exception:
-            return None
+        return read_log(self.spark, f"{self.root}/log", LOG_SCHEMA)
 
     def committed(self) -> list[tuple[int, object]]:
         """``(batch, max_delivered_at)`` of committed batches, oldest first (one row per batch)."""

@@ -9,7 +9,7 @@ from mixcast.operators import lines as L
 from mixcast.operators.ingest import clean_panel, quarantine_counts, quarantine_detail
 from mixcast.plans.common import load_panel
 from mixcast.session import job_dir
-from mixcast.sources.tables import read_table
+from mixcast.sources.tables import read_table, table_path
 from mixcast.spec import ALL_CHANNELS, CHANNELS
 
 
@@ -111,7 +111,7 @@ def run_stream_panel_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     from mixcast.plans.incremental import state_root
     from mixcast.streaming.panel import panel_stream, run_panel_stream
 
-    rows = panel_stream(spark, data_dir, "media_weeks.parquet")
+    rows = panel_stream(spark, table_path(data_dir, "media_weeks"))
     return run_panel_stream(spark, rows, state_root(spark, "stream_panel_latest", data_dir))
 
 
@@ -120,5 +120,5 @@ def run_stream_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     from mixcast.plans.incremental import state_root
     from mixcast.streaming.lines import lines_stream, run_rollup_stream
 
-    rows = lines_stream(spark, data_dir, "spend_lines.parquet")
+    rows = lines_stream(spark, table_path(data_dir, "spend_lines"))
     return run_rollup_stream(spark, rows, state_root(spark, "stream_spend_rollup", data_dir))

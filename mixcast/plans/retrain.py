@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mixcast.operators.fit import model_terms
 from mixcast.plans.incremental import PanelStore, delivery_batches, state_root, weekly_cutoffs
 from mixcast.plans.model_jobs import TRAINING_FEATURES, train
+from mixcast.session import read_log
 from mixcast.sources.tables import read_table
 from mixcast.spec import CHANNELS, SERIES
 
@@ -43,11 +44,8 @@ class RetrainStore:
         return self.spark.read.parquet(f"{self.root}/models/b={b}")
 
     def committed(self) -> list[int]:
-        try:
-            log = self.spark.read.schema("batch long").json(f"{self.root}/log")
-        except Exception:
-            return []
-        return sorted({r["batch"] for r in log.collect()})
+        log = read_log(self.spark, f"{self.root}/log", "batch long")
+        return [] if log is None else sorted({r["batch"] for r in log.collect()})
 
     def apply(self, batch: int, rows: DataFrame) -> bool:
         """Upsert ``rows``, refit changed units, publish models and metrics for ``batch``.

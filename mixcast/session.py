@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,11 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:
-    """Folder for one job's outputs: ``<work>/<name>/<run_id>``."""
-    return f"{work_dir(spark)}/{name}/{run_id or 'latest'}"
+    """Folder for one job's outputs: ``<work>/<name>/<run_id>``, by default one not used before.
+
+    A result therefore stays readable when the job runs again, on the same or on other data.
+    """
+    return f"{work_dir(spark)}/{name}/{run_id or uuid.uuid4().hex}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
@@ -75,6 +79,16 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return df
 
 
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A JSON-lines log, or None where it was never written; any other fault is an error."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared work folder and read it back.
 

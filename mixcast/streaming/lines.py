@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from mixcast.functions.dates import monday_on_or_before
 from mixcast.operators.ingest import latest_versions
 from mixcast.operators.lines import LINE_COLUMNS, classified_lines, weekly_channel_spend
+from mixcast.session import read_log
 from mixcast.sources.tables import SPEND_LINES
 
 ROLLUP_SCHEMA = T.StructType([
@@ -26,10 +27,14 @@ LOG_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("
 ROLLUP_KEY = ["series_id", "week_start", "channel"]
 
 
-def lines_stream(spark: SparkSession, source_dir: str, file_glob: str = "*", max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming read of the Parquet files matching ``file_glob`` in ``source_dir``, declared schema."""
+def lines_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Streaming read of a Parquet table, one file or a folder of them, with the declared schema.
+
+    The source takes a single file only as a match of a pattern, so the path's last letter becomes one.
+    """
+    path = table.rstrip("/")
     return (spark.readStream.schema(SPEND_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob).parquet(source_dir))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def _classify(rows: DataFrame) -> DataFrame:
@@ -46,11 +51,8 @@ class RollupStore:
         self.root = root.rstrip("/")
 
     def committed(self) -> list[int]:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/log")
-        except Exception:
-            return []
-        return sorted({r["batch"] for r in log.select("batch").collect()})
+        log = read_log(self.spark, f"{self.root}/log", LOG_SCHEMA)
+        return [] if log is None else sorted({r["batch"] for r in log.select("batch").collect()})
 
     def _lines(self, b: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/lines/b={b}")

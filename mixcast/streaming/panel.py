@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mixcast.plans.incremental import PanelStore
+from mixcast.plans.incremental import PANEL_SCHEMA, PanelStore
 from mixcast.sources.tables import MEDIA_WEEKS
 
 
-def panel_stream(spark: SparkSession, source_dir: str, file_glob: str = "*", max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming read of the Parquet files matching ``file_glob`` in ``source_dir``, declared schema."""
+def panel_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Streaming read of a Parquet table, one file or a folder of them, with the declared schema.
+
+    The source takes a single file only as a match of a pattern, so the path's last letter becomes one.
+    """
+    path = table.rstrip("/")
     return (spark.readStream.schema(MEDIA_WEEKS).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob).parquet(source_dir))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def run_panel_stream(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
@@ -38,5 +42,5 @@ def run_panel_stream(spark: SparkSession, rows: DataFrame, root: str) -> DataFra
     query.awaitTermination()
     table = store.table()
     if table is None:
-        return spark.createDataFrame([], [f for f in MEDIA_WEEKS.fields if f.name != "source_file"])
+        return spark.createDataFrame([], PANEL_SCHEMA)
     return table
