@@ -45,10 +45,10 @@ def test_stream_panel_equals_batch_and_survives_restart(spark, odd, tmp_path):
     src = str(tmp_path / "src")
     split_into_files(raw, src, 4)
     root = str(tmp_path / "state")
-    out = run_panel_stream(spark, panel_stream(spark, src, "*.parquet"), root)
+    out = run_panel_stream(spark, panel_stream(spark, src, max_files_per_trigger=1), root)
     expected = to_pandas(clean_panel(raw))
     assert_same_rows(to_pandas(out), expected, KEY)
-    again = run_panel_stream(spark, panel_stream(spark, src, "*.parquet"), root)
+    again = run_panel_stream(spark, panel_stream(spark, src, max_files_per_trigger=1), root)
     assert_same_rows(to_pandas(again), expected, KEY)
 
 
@@ -56,7 +56,7 @@ def test_stream_rollup_equals_batch(spark, odd, tmp_path):
     raw = read_table(spark, odd, "spend_lines")
     src = str(tmp_path / "lines")
     split_into_files(raw, src, 3)
-    out = run_rollup_stream(spark, lines_stream(spark, src, "*.parquet"), str(tmp_path / "state"))
+    out = run_rollup_stream(spark, lines_stream(spark, src, max_files_per_trigger=1), str(tmp_path / "state"))
     expected = to_pandas(weekly_channel_spend(current_lines(raw)))
     assert_same_rows(to_pandas(out), expected, ["series_id", "week_start", "channel"])
     assert os.path.isdir(tmp_path / "state" / "checkpoint")
