@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mixcast.spec import CHANNELS, DATE, SERIES, TARGET, decay_for, label
+from mixcast.spec import CHANNELS, DATE, SERIES, TARGET, decay_for, label, saturation_for
 
 DECAY_GRID = tuple(i / 100 for i in range(10, 100, 5))  # 0.10, 0.15, ..., 0.95
 WEIBULL_SHAPE = 2.0
@@ -202,21 +202,22 @@ def adstock_weibull(
 
 
 def channel_settings(overrides: DataFrame, columns: Sequence[str] = CHANNELS) -> DataFrame:
-    """Current per-unit carry-over settings: ``series_id, channel_column, decay, method``.
+    """Current per-unit settings: ``series_id, channel_column, decay, method, saturation``.
 
     ``overrides`` must carry a canonical ``label`` column.  The latest
     ``updated_at`` per (unit, label) wins; its decay applies when in [0, 1],
-    otherwise the channel default; method 'weibull' selects Weibull, anything
-    else geometric.  Labels that are not channels are ignored.
+    otherwise the channel default, and its saturation when above 0; method
+    'weibull' selects Weibull, anything else geometric.  Labels that are not channels are ignored.
     """
     from mixcast.operators.ingest import latest_versions
     from mixcast.functions.labels import trim_lower
 
     labels = [label(c) for c in columns]
     current = latest_versions(
-        overrides.select(SERIES, "label", "decay", "method", "updated_at"), (SERIES, "label"), "updated_at"
+        overrides.select(SERIES, "label", "decay", "method", "saturation", "updated_at"), (SERIES, "label"), "updated_at"
     ).where(F.col("label").isin(labels))
     default = F.create_map(*[x for c in columns for x in (F.lit(label(c)), F.lit(decay_for(c)))])
+    default_saturation = F.create_map(*[x for c in columns for x in (F.lit(label(c)), F.lit(saturation_for(c)))])
     return current.select(
         SERIES,
         F.concat(F.col("label"), F.lit("_spend")).alias("channel_column"),
@@ -224,6 +225,8 @@ def channel_settings(overrides: DataFrame, columns: Sequence[str] = CHANNELS) ->
         .otherwise(default[F.col("label")]).alias("decay"),
         F.when(trim_lower(F.col("method")) == "weibull", F.lit("weibull"))
         .otherwise(F.lit("geometric")).alias("method"),
+        F.when(F.col("saturation") > 0, F.col("saturation"))
+        .otherwise(default_saturation[F.col("label")]).alias("saturation"),
     )
 
 

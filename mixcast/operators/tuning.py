@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcast.operators.fit import fit_moments, prediction, solve_models
@@ -17,20 +17,20 @@ from mixcast.operators.score import evaluate
 from mixcast.spec import DATE, DEFAULT_FOLDS, FEATURES, RIDGE_ALPHA_GRID, SERIES, TARGET
 
 
-def cv_folds(design: DataFrame, n_splits: int = DEFAULT_FOLDS, gap: int = 0,
+def cv_folds(design: DataFrame, n_splits: int | Column = DEFAULT_FOLDS, gap: int = 0,
              test_size: int | None = None, keys: Sequence[str] = (SERIES,), date: str = DATE) -> DataFrame:
     """Assign design rows to folds: ``keys, fold, date, role`` ('train' or 'test') plus the row's columns.
 
     With ``t = test_size`` or ``n // (k + 1)``, fold ``f`` tests positions
     ``[s, s + t)`` with ``s = n - (k - f + 1) t`` and trains on ``[0, s - gap)``.
-    Units with ``t = 0`` get no rows.
+    Units with ``t = 0`` get no rows.  ``n_splits`` may be a Column (per-configuration fold counts).
     """
-    k = int(n_splits)
-    t = F.lit(int(test_size)) if test_size is not None else F.floor(F.col("n") / F.lit(k + 1)).cast("int")
+    k = n_splits if isinstance(n_splits, Column) else F.lit(int(n_splits))
+    t = F.lit(int(test_size)) if test_size is not None else F.floor(F.col("n") / (k + 1)).cast("int")
     i = F.col("row_index") - 1
     rows = design.withColumn("_t", t).where(F.col("_t") > 0).withColumn(
-        "fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
-    s = F.col("n") - (F.lit(k) - F.col("fold") + 1) * F.col("_t")
+        "fold", F.explode(F.sequence(F.lit(1), k)))
+    s = F.col("n") - (k - F.col("fold") + 1) * F.col("_t")
     role = F.when((i >= s) & (i < s + F.col("_t")), F.lit("test")).when(i < s - gap, F.lit("train"))
     return rows.withColumn("role", role).where(F.col("role").isNotNull()).drop("_t")
 
@@ -51,14 +51,34 @@ def fold_metrics(folds: DataFrame, alphas: Sequence[float] = (1.0,), features: S
                               F.lit(float(r)).alias("l1_ratio")) for i, (m, a, r) in enumerate(points)])
     cfg = moments.withColumn("_g", F.explode(grid)).select(
         *moments.columns, "_g.ordinal", "_g.model_type", "_g.alpha", "_g.l1_ratio")
-    models = solve_models(cfg)
-    test = folds.where(F.col("role") == "test").withColumn("actual", F.col(target))
-    # Joining on the fold keys pairs every test row with each grid point's model.
-    scored = test.join(models.select(*fk, "ordinal", "alpha", "intercept", "coefs", "means", "scales"), fk).withColumn(
-        "predicted", prediction(features))
-    metrics = evaluate(scored, (*fk, "ordinal", "alpha"))
-    sizes = models.select(*fk, "ordinal", "model_type", "l1_ratio", F.col("n_train").alias("train_size"))
-    return metrics.join(sizes, [*fk, "ordinal"]).withColumnRenamed("n_test", "test_size")
+    return score_folds(solve_models(cfg), folds, [*fk, "ordinal", "model_type", "alpha", "l1_ratio"], fk, features, target)
+
+
+def score_folds(models: DataFrame, folds: DataFrame, grid_keys: Sequence[str], fold_keys: Sequence[str],
+                features: Sequence[str] = FEATURES, target: str = TARGET) -> DataFrame:
+    """Score each model on its fold's test rows: ``grid_keys, train_size, test_size`` and the metrics.
+
+    What identifies a model goes along with its test rows, so each model is solved once.
+    """
+    test = folds.where(F.col("role") == "test").select(*fold_keys, *features, F.col(target).alias("actual"))
+    scored = test.join(
+        models.select(*grid_keys, F.col("n_train").alias("train_size"), "intercept", "coefs", "means", "scales"), list(fold_keys)
+    ).withColumn("predicted", prediction(features))
+    return evaluate(scored, (*grid_keys, "train_size")).withColumnRenamed("n_test", "test_size")
+
+
+def best_candidates(metrics: DataFrame, tolerance: float = 1e-6, keys: Sequence[str] = (SERIES,)) -> DataFrame:
+    """Per unit the grid point with the highest mean R² over folds, as ``model_type, alpha, l1_ratio, cv_score``.
+
+    Scores within ``tolerance * max(1, |highest|)`` of the highest tie; the earliest of them wins.
+    """
+    point = ["ordinal", "model_type", "alpha", "l1_ratio"]
+    scores = metrics.groupBy(*keys, *point).agg(F.avg("r2").alias("cv_score")).where(F.col("cv_score").isNotNull())
+    highest = F.max("cv_score").over(Window.partitionBy(*keys))
+    tied = scores.withColumn("_top", highest).where(
+        F.col("cv_score") >= F.col("_top") - tolerance * F.greatest(F.lit(1.0), F.abs("_top")))
+    return tied.groupBy(*keys).agg(F.min(F.struct(*point, "cv_score")).alias("_b")).select(
+        *keys, "_b.model_type", "_b.alpha", "_b.l1_ratio", "_b.cv_score")
 
 
 def param_grid(model_type: str) -> list[tuple[str, float, float]]:

@@ -57,7 +57,7 @@ def run_feature_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column groups of the default feature set (calendar, lags, rolling, shares) plus interactions."""
-    feats = FE.interaction_features(FE.feature_pipeline(default_panel(spark, data_dir)))
+    feats = FE.interaction_features(FE.feature_pipeline(load_panel(spark, data_dir)))
     rows = FE.feature_groups(feats.schema)
     return spark.createDataFrame(rows, "column string, group string, is_model_input boolean")
 

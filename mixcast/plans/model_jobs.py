@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixcast.functions.labels import trim_lower
@@ -14,7 +14,7 @@ from mixcast.operators.fit import fit, fit_moments, model_terms, prediction, sol
 from mixcast.operators.score import adjusted_r2, evaluate, predict, predict_requests
 from mixcast.plans.common import default_panel, design_and_ridge, load_design
 from mixcast.plans.feature_jobs import saturated_panel
-from mixcast.session import bounded_broadcast, job_dir
+from mixcast.session import bounded_broadcast, job_dir, materialize
 from mixcast.sources.tables import read_table
 from mixcast.spec import (ACTIVE_TOL, CALENDAR_COLUMNS, CHANNELS, CONTROLS, DATE, DEFAULT_ALPHA,
                           DEFAULT_L1_RATIO, DEFAULT_TEST_SIZE, FEATURES, MODEL_TYPES, RIDGE_ALPHA_GRID, SERIES,
@@ -109,13 +109,11 @@ def run_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
                                  F.lit(DEFAULT_L1_RATIO).alias("l1_ratio")) for m in ("ridge", "lasso", "elasticnet")])
     models = solve_models(moments.withColumn("_cfg", F.explode(configs)).select(
         *moments.columns, "_cfg.model_type", "_cfg.alpha", "_cfg.l1_ratio"))
+    n_active = F.size(F.filter("coefs", lambda w: F.abs(w) > ACTIVE_TOL)).cast("int").alias("n_active")
     test = design.where(~F.col("is_train")).withColumn("actual", F.col(TARGET))
-    scored = test.join(models.select(SERIES, "model_type", "intercept", "coefs", "means", "scales"), SERIES).withColumn(
+    scored = test.join(models.select(SERIES, "model_type", n_active, "intercept", "coefs", "means", "scales"), SERIES).withColumn(
         "predicted", prediction())
-    metrics = evaluate(scored, (SERIES, "model_type"))
-    n_active = models.select(SERIES, "model_type",
-                             F.size(F.filter("coefs", lambda w: F.abs(w) > ACTIVE_TOL)).cast("int").alias("n_active"))
-    return metrics.join(n_active, [SERIES, "model_type"]).select(
+    return evaluate(scored, (SERIES, "model_type", "n_active")).select(
         SERIES, F.col("model_type").alias("model"), "r2",
         adjusted_r2(F.col("r2"), F.col("n_test"), len(FEATURES)).alias("adj_r2"), "rmse", "mae", "mape", "n_active")
 
@@ -132,8 +130,6 @@ def train(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     The design and the models are written once to the shared work folder, so
     writing models and metrics does not recompute the feature pipeline.
     """
-    from mixcast.session import materialize
-
     spark = panel.sparkSession
     design = materialize(training_design(panel), spark, "training_design")
     models = materialize(fit(design.where("is_train"), "ridge", features=TRAINING_FEATURES), spark, "training_models")
@@ -239,7 +235,7 @@ def run_spec_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     design = load_design(spark, data_dir).drop("is_train").crossJoin(valid).withColumn(
         "is_train", F.col("row_index") <= F.col("n") - F.ceil(F.col("test_size") * F.col("n")))
     moments = fit_moments(design.where("is_train"), keys=(*keys, "model_type", "alpha", "l1_ratio"))
-    models = solve_models(moments)
+    models = materialize(solve_models(moments), spark, "spec_models")
     test = design.where(~F.col("is_train")).withColumn("actual", F.col(TARGET))
     scored = test.join(models.select(*keys, "intercept", "coefs", "means", "scales"), list(keys)).withColumn(
         "predicted", prediction())
@@ -248,3 +244,48 @@ def run_spec_fits(spark: SparkSession, data_dir: str) -> DataFrame:
         SERIES, "spec_id", "model_type", F.coalesce("n_test", F.lit(0)).alias("n_test"), "r2", "rmse", "mae", "mape")
 
 
+def run_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's model type and penalty by cross-validation on its training rows, refitted and tested.
+
+    Writes the chosen models, and the units too short to search.
+    """
+    out = job_dir(spark, "model_selection")
+    design = materialize(load_design(spark, data_dir), spark, "design")
+    train_rows = design.where("is_train")
+    searched = train_rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(SERIES)).cast("int"))
+    grid = [point for kind in ("ridge", "lasso", "elasticnet") for point in TU.param_grid(kind)]
+    best = materialize(TU.best_candidates(TU.fold_metrics(TU.cv_folds(searched), configs=grid)), spark, "best_candidates")
+    models = materialize(solve_models(fit_moments(train_rows).join(best, SERIES)), spark, "selected_models")
+    models.write.parquet(f"{out}/models")
+    design.select(SERIES).distinct().join(best, SERIES, "left_anti").withColumn("reason", F.lit("too short to search")).write.parquet(
+        f"{out}/skipped")
+    metrics = evaluate(predict(design.where("NOT is_train"), models).withColumn("actual", F.col(TARGET)))
+    ratio = F.when(F.col("model_type") == "elasticnet", F.col("l1_ratio")).alias("l1_ratio")
+    return best.join(metrics, SERIES, "left").select(
+        SERIES, "model_type", "alpha", ratio, "cv_score", "r2", "rmse", "mae", "mape")
+
+
+def run_spec_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate every model configuration on every unit with its own number of folds, and rank them.
+
+    Writes rejected configurations with their reason. Moments are worked out once per unit, fold count and fold.
+    """
+    raw = read_table(spark, data_dir, "model_specs")
+    splits = F.coalesce("n_splits", F.lit(5))
+    specs = normalize_specs(raw.withColumn("test_size", F.lit(DEFAULT_TEST_SIZE))).join(raw.select("spec_id", splits.alias("n_splits")), "spec_id")
+    specs = specs.withColumn("reason", F.coalesce("reason", F.when(F.col("n_splits") < 2, "too_few_folds"))).drop("test_size")
+    specs = materialize(specs, spark, "cross_validation_specs")
+    specs.where("reason IS NOT NULL").write.parquet(f"{job_dir(spark, 'spec_cross_validation')}/rejected")
+    valid = specs.where("reason IS NULL").drop("reason")
+    fold_keys = [SERIES, "n_splits", "fold"]
+    folds = TU.cv_folds(load_design(spark, data_dir).crossJoin(valid.select("n_splits").distinct()), F.col("n_splits"))
+    folds = materialize(folds.select(*fold_keys, "role", *FEATURES, TARGET), spark, "folds")
+    models = solve_models(fit_moments(folds.where("role = 'train'"), keys=fold_keys).join(valid, "n_splits"))
+    metrics = TU.score_folds(models, folds, [*fold_keys, "spec_id", "model_type"], fold_keys)
+    summary = metrics.groupBy(SERIES, "spec_id", "model_type").agg(
+        F.count(F.lit(1)).cast("int").alias("n_folds"), F.avg("r2").alias("r2_mean"), F.stddev_samp("r2").alias("r2_std"),
+        F.avg("rmse").alias("rmse_mean"), F.avg("mape").alias("mape_mean"))
+    mine = F.col("r2_mean")
+    scores = F.collect_list("r2_mean").over(Window.partitionBy(SERIES))
+    ahead = F.size(F.filter("_scores", lambda x: x > mine + 1e-6 * F.greatest(F.lit(1.0), F.abs(mine))))
+    return summary.withColumn("_scores", scores).withColumn("rank", F.when(mine.isNotNull(), 1 + ahead)).drop("_scores")
