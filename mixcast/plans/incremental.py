@@ -55,6 +55,10 @@ class PanelStore:
             return []
         return [(r["batch"], r["max_delivered_at"]) for r in log.orderBy("batch").collect()]
 
+    def merged_until(self, batch: int | None = None):
+        """The latest ``delivered_at`` merged by committed batches, up to ``batch`` if given."""
+        return max((at for b, at in self.committed() if at is not None and (batch is None or b <= batch)), default=None)
+
     def last_batch(self) -> int | None:
         done = self.committed()
         return done[-1][0] if done else None
@@ -76,7 +80,7 @@ class PanelStore:
         merged.write.mode("overwrite").parquet(f"{self.root}/versions/b={batch}")
         stats = rows.agg(F.max("delivered_at").alias("max_delivered_at"), F.count(F.lit(1)).alias("rows"))
         stats.select(F.lit(batch).cast("long").alias("batch"), "max_delivered_at", "rows").write.mode(
-            "append").json(f"{self.root}/log")
+            "append").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{self.root}/log")
         return True
 
 
@@ -115,11 +119,26 @@ def delivery_cutoffs(media_weeks: DataFrame, fractions: Sequence[float]) -> list
     return list(row["q"])
 
 
+def delivered_after(media_weeks: DataFrame, merged_until) -> DataFrame:
+    """Raw rows that no merged batch covers; all of them where nothing was merged."""
+    return media_weeks if merged_until is None else media_weeks.where(F.col("delivered_at") > ntz(merged_until))
+
+
+def _monday(at: _dt.datetime) -> _dt.datetime:
+    return _dt.datetime(at.year, at.month, at.day) - _dt.timedelta(days=at.weekday())
+
+
 def weekly_cutoffs(media_weeks: DataFrame, n_weeks: int) -> list:
     """Cut-offs at the last ``n_weeks`` week boundaries of ``delivered_at`` (Mondays, 00:00)."""
     last = media_weeks.agg(F.max("delivered_at").alias("m")).first()["m"]
-    monday = _dt.datetime(last.year, last.month, last.day) - _dt.timedelta(days=last.weekday())
-    return [monday - _dt.timedelta(weeks=k) for k in range(n_weeks, 0, -1)]
+    return [] if last is None else [_monday(last) - _dt.timedelta(weeks=k) for k in range(n_weeks, 0, -1)]
+
+
+def next_week(media_weeks: DataFrame, merged_until) -> DataFrame | None:
+    """The first week of deliveries after ``merged_until``, or None if there are none."""
+    rows = delivered_after(media_weeks, merged_until)
+    first = rows.agg(F.min("delivered_at").alias("m")).first()["m"]
+    return None if first is None else rows.where(F.col("delivered_at") < ntz(_monday(first) + _dt.timedelta(weeks=1)))
 
 
 def upsert_all(spark: SparkSession, root: str, batches: Sequence[DataFrame]) -> DataFrame:

@@ -94,16 +94,22 @@ def run_campaigns_per_market_approx(spark: SparkSession, data_dir: str) -> DataF
     return L.campaigns_per_market(_current(spark, data_dir))
 
 
-
 def run_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Initial clean panel from deliveries up to the 70th percentile of ``delivered_at``,
-    then three later delivery batches merged in order; returns the final table."""
-    from mixcast.plans.incremental import delivery_batches, delivery_cutoffs, state_root, upsert_all
+    """Merge deliveries that the stored clean panel lacks; returns the final table.
+
+    The first run loads deliveries up to the 70th percentile of ``delivered_at``, then three later batches.
+    """
+    from mixcast.plans.incremental import PanelStore, delivered_after, delivery_batches, delivery_cutoffs, state_root
 
     raw = read_table(spark, data_dir, "media_weeks")
-    cuts = delivery_cutoffs(raw, [0.7, 0.8, 0.9])
-    root = state_root(spark, "panel_upsert", data_dir, *cuts)
-    return upsert_all(spark, root, delivery_batches(raw, cuts))
+    store = PanelStore(spark, state_root(spark, "panel_upsert", data_dir))
+    last = store.last_batch()
+    batches = delivery_batches(raw, delivery_cutoffs(raw, [0.7, 0.8, 0.9]) if last is None else [])
+    for i, rows in enumerate(batches, 0 if last is None else last + 1):
+        fresh = delivered_after(rows, store.merged_until())
+        if i == 0 or not fresh.isEmpty():
+            store.apply(i, fresh)
+    return store.table()
 
 
 def run_stream_panel_latest(spark: SparkSession, data_dir: str) -> DataFrame:

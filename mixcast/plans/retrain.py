@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixcast.operators.fit import model_terms
-from mixcast.plans.incremental import PanelStore, delivery_batches, state_root, weekly_cutoffs
+from mixcast.plans.incremental import PanelStore, delivery_batches, next_week, state_root, weekly_cutoffs
 from mixcast.plans.model_jobs import TRAINING_FEATURES, train
 from mixcast.session import read_log
 from mixcast.sources.tables import read_table
@@ -83,23 +83,35 @@ class RetrainStore:
             self.apply(i, rows)
         return self.metrics(self.committed()[-1])
 
+    def catch_up(self, media_weeks: DataFrame, first_weeks: int = 4) -> DataFrame:
+        """Apply all deliveries not yet merged, a week at a time; return the latest metrics.
+
+        A store without any batch first takes everything older than the last ``first_weeks`` weeks at once.
+        Progress is the latest ``delivered_at`` merged, so further deliveries of a week already seen count too.
+        """
+        done = self.committed()
+        if not done:
+            self.apply(0, delivery_batches(media_weeks, weekly_cutoffs(media_weeks, first_weeks)[:1])[0])
+            done = [0]
+        batch = done[-1]
+        while (rows := next_week(media_weeks, self.panel.merged_until(batch))) is not None:
+            batch += 1
+            self.apply(batch, rows)
+        return self.metrics(batch)
+
     def history(self) -> tuple[DataFrame, DataFrame]:
         h = f"{self.root}/history"
         return self.spark.read.parquet(f"{h}/metrics"), self.spark.read.parquet(f"{h}/models")
 
 
-def retrain_store(spark: SparkSession, data_dir: str, n_weeks: int = 4) -> tuple[RetrainStore, list[DataFrame]]:
-    """The retrain state for ``data_dir``: deliveries up to ``n_weeks`` ago form batch 0, then one batch per week."""
-    raw = read_table(spark, data_dir, "media_weeks")
-    cuts = weekly_cutoffs(raw, n_weeks)
-    root = state_root(spark, "weekly_retrain", data_dir, n_weeks, cuts[0])
-    return RetrainStore(spark, root), delivery_batches(raw, cuts)
+def retrain_store(spark: SparkSession, data_dir: str) -> RetrainStore:
+    """The retrain state that belongs to ``data_dir``."""
+    return RetrainStore(spark, state_root(spark, "weekly_retrain", data_dir))
 
 
 def run_weekly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay weekly delivery batches with incremental refits; return the final metrics table."""
-    store, batches = retrain_store(spark, data_dir)
-    return store.resume(batches)
+    """Merge each new week's deliveries, refit changed units and return the final metrics table."""
+    return retrain_store(spark, data_dir).catch_up(read_table(spark, data_dir, "media_weeks"))
 
 
 def drift_alerts(metrics_hist: DataFrame, models_hist: DataFrame, r2_drop: float = 0.1,
@@ -133,7 +145,7 @@ def drift_alerts(metrics_hist: DataFrame, models_hist: DataFrame, r2_drop: float
 
 def run_retrain_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run (or resume) the weekly retrain and flag units whose refits moved significantly."""
-    store, batches = retrain_store(spark, data_dir)
-    store.resume(batches)
+    store = retrain_store(spark, data_dir)
+    store.catch_up(read_table(spark, data_dir, "media_weeks"))
     mh, th = store.history()
     return drift_alerts(mh, th)

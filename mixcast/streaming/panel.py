@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mixcast.operators.ingest import quarantine_detail
 from mixcast.plans.incremental import PANEL_SCHEMA, PanelStore
 from mixcast.sources.tables import MEDIA_WEEKS
 
@@ -28,12 +29,14 @@ def panel_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 1
 def run_panel_stream(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     """Process everything available from the streaming DataFrame ``rows`` into the store at ``root``.
 
-    Returns the maintained clean panel.  Rows with a NULL week are set aside by
-    the merge (they never enter the table).
+    Returns the maintained clean panel.  Rows that never enter the table, such
+    as those with a NULL week, are written to ``quarantine/b=<batch>`` with
+    their reason.
     """
     store = PanelStore(spark, f"{root}/table")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        quarantine_detail(batch).write.mode("overwrite").parquet(f"{root}/quarantine/b={batch_id}")
         store.apply(int(batch_id), batch)
 
     query = (rows.writeStream.foreachBatch(merge)

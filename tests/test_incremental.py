@@ -78,3 +78,35 @@ def test_weekly_retrain_ends_equal_to_full_training(spark, odd, tmp_path):
     mh, th = store.history()
     assert set(drift_alerts(mh, th).columns) == {"series_id", "batch", "prev_batch", "item", "previous", "current",
                                                  "alert"}
+
+
+def test_jobs_take_up_deliveries_of_the_same_and_the_next_week(spark, odd, tmp_path):
+    """Registered jobs on a folder table that grows between their runs."""
+    from mixcast.plans.ingest_jobs import run_panel_upsert, run_stream_panel_latest
+    from mixcast.plans.model_jobs import train
+    from mixcast.plans.retrain import retrain_store, run_weekly_retrain
+
+    raw = read_table(spark, odd, "media_weeks")
+    units = [r.series_id for r in raw.groupBy("series_id").count().orderBy(F.desc("count")).limit(4).collect()]
+    raw = raw.where(F.col("series_id").isin(units))
+    folder = f"{tmp_path}/media_weeks.parquet"
+    raw.write.parquet(folder)
+    last = raw.agg(F.max("delivered_at")).first()[0]
+    for step, later in enumerate(("1 second", "8 days")):
+        if step:
+            run_weekly_retrain(spark, str(tmp_path))
+        newer = F.lit(str(last)).cast("timestamp_ntz") + F.expr(f"interval {later}")
+        changed = raw.where(F.col("series_id") == units[step]).withColumn("revenue", F.col("revenue") * 2 + step)
+        run_panel_upsert(spark, str(tmp_path))
+        run_stream_panel_latest(spark, str(tmp_path))
+        changed.withColumn("delivered_at", newer).dropDuplicates(["week_start"]).write.mode("append").parquet(folder)
+    everything = read_table(spark, str(tmp_path), "media_weeks")
+    expected = to_pandas(clean_panel(everything))
+    assert_same_rows(to_pandas(run_panel_upsert(spark, str(tmp_path))), expected, KEY)
+    assert_same_rows(to_pandas(run_stream_panel_latest(spark, str(tmp_path))), expected, KEY)
+    final = run_weekly_retrain(spark, str(tmp_path))
+    _, trained = train(clean_panel(everything).drop("podcast_spend"))
+    assert_same_rows(to_pandas(final), to_pandas(trained), ["series_id"], rtol=1e-7, atol=1e-6)
+    store = retrain_store(spark, str(tmp_path))
+    refitted = store.history()[0].where(F.col("batch") == store.committed()[-1])
+    assert {r.series_id for r in refitted.select("series_id").collect()} <= {units[1]}
