@@ -48,6 +48,8 @@ def test_stream_panel_equals_batch_and_survives_restart(spark, odd, tmp_path):
     out = run_panel_stream(spark, panel_stream(spark, src, max_files_per_trigger=1), root)
     expected = to_pandas(clean_panel(raw))
     assert_same_rows(to_pandas(out), expected, KEY)
+    aside = spark.read.parquet(f"{root}/quarantine").where("week_start IS NULL").count()
+    assert aside == raw.where("week_start IS NULL").count() > 0
     again = run_panel_stream(spark, panel_stream(spark, src, max_files_per_trigger=1), root)
     assert_same_rows(to_pandas(again), expected, KEY)
 

@@ -7,6 +7,7 @@ from mixcast.operators import fit as FT
 from mixcast.operators import tuning as TU
 from mixcast.operators.design import standardize_stats, time_split
 from mixcast.operators.score import evaluate, predict, predict_requests
+from mixcast.session import materialize
 from mixcast.spec import FEATURES
 
 from panels import panel
@@ -167,7 +168,8 @@ def test_cv_fold_sizes(spark):
 
 def test_grid_search_minimises_error_metrics(spark, design):
     folds = TU.cv_folds(design)
-    m = TU.fold_metrics(folds, (0.001, 1.0, 1000.0))
+    # Written once, so that every ranking below reads the same fold metrics to the last bit.
+    m = materialize(TU.fold_metrics(folds, (0.001, 1.0, 1000.0)), spark, "fold_metrics")
     best_r2 = {r["series_id"]: r["best_alpha"] for r in TU.grid_search(m, 3, "r2").collect()}
     best_rmse = {r["series_id"]: r for r in TU.grid_search(m, 3, "rmse").collect()}
     scores = {(r["series_id"], r["alpha"]): r["mean_score"] for r in TU.search_scores(m, "rmse").collect()}
