@@ -9,7 +9,7 @@ words that no labeller looks for; it makes the decision.
 
 from __future__ import annotations
 
-import re
+import math
 from collections import Counter
 from collections.abc import Iterator
 from operator import eq
@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.llm.decontamination import ALPHANUMERIC
-from mixcast.llm.tables import Batches, keyed_texts, map_arrow
+from mixcast.llm.tables import Batches, keyed_texts, map_arrow, pack, unpack
 from mixcast.llm.words import find_words, words_of
+from mixcast.session import materialize
 
 #: Rows, in order of a hash of their id, that word lists and the scorer are fitted on.
 SAMPLE_ROWS = 20_000
 WIDTH = 1 << 20
 #: English words of abuse.
 ABUSE = np.sort(find_words(b"idiot moron stupid loser scum trash worthless pathetic disgusting clown").code)
-NOISE = re.compile(r"[#*%&$|<>{}\\^~=!?_\[\]]")
+#: Flags of the bytes of symbols that prose seldom has.
+NOISE = np.zeros(256, dtype=bool)
+NOISE[list(rb"#*%&$|<>{}\^~=!?_[]")] = True
 LETTERS = ALPHANUMERIC.copy()
 LETTERS[0x30:0x3A] = False
 #: First bytes of a word that count on their own.
@@ -56,10 +59,16 @@ class Read(NamedTuple):
     features: np.ndarray
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Different values in order; for these short arrays a sort is faster than ``np.unique``'s hash table."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
 def stems(texts: list[str]) -> Iterator[np.ndarray]:
     """For each text, sorted codes of its lower-cased words and of their first bytes."""
     for found in words_of([t.lower().encode() for t in texts], LETTERS, HEAD):
-        yield np.unique(np.concatenate([found.code, found.head]))
+        yield distinct(np.concatenate([found.code, found.head]))
 
 
 def on_list(own: np.ndarray, listed: np.ndarray) -> int:
@@ -74,10 +83,19 @@ def read(texts: list[str], lists: Lists) -> Iterator[Read]:
         graded = [WIDTH - 1 - 11 * i - int(10 * x) for i, x in enumerate(signs)]
         yield Read(
             tuple(int(x > limit) for x, limit in zip(signs, JUNK_LIMITS, strict=True)), tuple(on_list(own, x) for x in (ABUSE, *lists)),
-            np.unique(np.append((own % np.uint64(WIDTH - 64)).astype(np.int32), graded).astype(np.int32)),
+            distinct(np.append((own % np.uint64(WIDTH - 64)).astype(np.int32), np.array(graded, np.int32))),
         )
 
 
+def pack_numbers(x: np.ndarray) -> bytes:
+    """Rising 32-bit numbers by their differences, compressed."""
+    return pack(np.diff(x, prepend=np.int32(0)).tobytes())
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(unpack(data), np.int32), dtype=np.int32)
+
+
 def junk_signs(text: str) -> list[float]:
     """In the worst part of 40 words, the share of words in capitals, of words with symbols, of symbols among
     characters and of repeats of the word before; then how few different words there are."""
@@ -88,9 +106,12 @@ def junk_signs(text: str) -> list[float]:
     table = np.zeros((4, n))
     table[0] = np.fromiter(map(str.isupper, words), bool, n)
     table[3, 1:] = np.fromiter(map(eq, words, words[1:]), bool, n - 1)
-    if NOISE.search(text):
-        symbols = np.fromiter((len(NOISE.findall(w)) / len(w) for w in words), float, n)
-        table[1], table[2] = symbols > 0, symbols
+    raw = np.frombuffer(" ".join(words).encode(), np.uint8)
+    symbols = np.flatnonzero(NOISE[raw])
+    if len(symbols):
+        owner = np.searchsorted(np.flatnonzero(raw == 0x20), symbols)
+        table[2] = np.bincount(owner, minlength=n) / np.fromiter(map(len, words), float, n)
+        table[1] = table[2] > 0
     starts = np.arange(0, n, 40)
     sizes = np.diff(np.append(starts, n))
     shares = (np.add.reduceat(table, starts, axis=1) / sizes)[:, sizes >= min(20, n)]
@@ -128,18 +149,21 @@ def train(rows: list[np.ndarray], labels: np.ndarray, passes: int = 4, step: flo
     z, n, bias = np.zeros(WIDTH), np.zeros(WIDTH), 0.0
     order = np.random.default_rng(7)
 
-    def weight(own: np.ndarray | slice) -> np.ndarray:
-        return -np.sign(z[own]) * np.maximum(np.abs(z[own]) - sparse, 0) * step / (1 + np.sqrt(n[own]))
+    def weight(pull: np.ndarray, root: np.ndarray) -> np.ndarray:
+        return np.copysign(np.maximum(np.abs(pull) - sparse, 0), -pull) * step / (1 + root)
 
     for _ in range(passes):
         for i in order.permutation(len(rows)):
             own = rows[i]
-            w = weight(own)
-            error = 1 / (1 + np.exp(-np.clip(w.sum() + bias, -30, 30))) - labels[i]
-            z[own] += error - (np.sqrt(n[own] + error**2) - np.sqrt(n[own])) / step * w
-            n[own] += error**2
+            pull, seen = z[own], n[own]
+            root = np.sqrt(seen)
+            w = weight(pull, root)
+            error = 1 / (1 + math.exp(-min(max(w.sum() + bias, -30), 30))) - labels[i]
+            seen += error**2
+            z[own] = pull + error - (np.sqrt(seen) - root) / step * w
+            n[own] = seen
             bias -= 0.02 * error
-    return Scorer(weight(slice(None)), bias)
+    return Scorer(weight(z, np.sqrt(n)), bias)
 
 
 def sampled(rows: DataFrame, size: int) -> DataFrame:
@@ -164,21 +188,19 @@ def learn_lists(texts: DataFrame, labels: DataFrame, size: int) -> Lists:
     rows = texts.join(chosen, "doc_id").select(F.expr("pmod(xxhash64(doc_id), 2)").alias("half"), "toxic", "text")
     marked = map_arrow(rows, words, "half long, toxic int, words array<long>")
     inside, outside = F.sum("toxic").alias("inside"), F.sum(1 - F.col("toxic")).alias("outside")
-    sizes = {r.half: r for r in marked.groupBy("half").agg(inside, outside).collect()}
+    rare = F.lit(False)
+    for n in rows.groupBy("half").agg(inside, outside).collect():
+        rare |= (F.col("half") == n.half) & (F.col("outside") * n.inside < 0.02 * F.col("inside") * max(1, n.outside))
     counts = marked.select("half", "toxic", F.explode("words").alias("word")).groupBy("half", "word").agg(inside, outside)
-    lists = []
-    for half in (0, 1):
-        n = sizes.get(half)
-        rare = F.col("outside") * (n.inside if n else 0) < 0.02 * F.col("inside") * max(1, n.outside if n else 1)
-        found = counts.filter((F.col("half") == half) & (F.col("inside") >= 8) & rare).collect()
-        lists.append(np.sort(np.array([r.word for r in found], dtype=np.int64).view(np.uint64)))
-    return Lists(*lists)
+    found = counts.filter((F.col("inside") >= 8) & rare).collect()
+    return Lists(*(np.sort(np.array([r.word for r in found if r.half == half], dtype=np.int64).view(np.uint64)) for half in (0, 1)))
 
 
 def classify(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Judge every document: ``doc_id, junk, abuse`` (probabilities) and ``keep``, true if both are below a half.
 
-    Vote patterns are counted over all documents. The scorer is fitted on at most about ``sample_rows`` of
+    Each text is read once; its votes and the numbers of its features go to the shared folder, which the later
+    steps read. Vote patterns are counted over all documents. The scorer is fitted on at most about ``sample_rows`` of
     them, the word lists on as many rows of ``labels(doc_id, toxic)``; without labels, only a short English
     list speaks for abuse. Texts without words are kept. Null texts, missing and repeated ids: see
     ``tables.keyed_texts``; other columns are ignored.
@@ -186,35 +208,33 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int
     texts = keyed_texts(docs)
     lists = learn_lists(texts, labels, sample_rows) if labels is not None else NO_LISTS
 
-    def patterns(batches: Batches) -> Batches:
-        found = Counter(x[:2] for batch in batches for x in read(batch["text"].to_pylist(), lists))
-        junk, abuse = ([list(v[k]) for v in found] for k in (0, 1))
-        kind = pa.list_(pa.int64())
-        yield pa.record_batch([pa.array(junk, kind), pa.array(abuse, kind), pa.array(list(found.values()), pa.int64())], ["junk", "abuse", "n"])
+    votes = pa.list_(pa.int64())
 
-    counted = map_arrow(texts, patterns, "junk array<long>, abuse array<long>, n long").groupBy("junk", "abuse").agg(F.sum("n").alias("n")).collect()
-    chances = []
+    def signs(batches: Batches) -> Batches:
+        for batch in batches:
+            found = list(read(batch["text"].to_pylist(), lists))
+            columns = [([x.junk for x in found], votes), ([x.abuse for x in found], votes), ([pack_numbers(x.features) for x in found], pa.binary())]
+            yield pa.record_batch([batch["doc_id"], *(pa.array(c, t) for c, t in columns)], ["doc_id", "junk", "abuse", "features"])
+
+    marked = materialize(
+        map_arrow(texts, signs, "doc_id long, junk array<long>, abuse array<long>, features binary"), docs.sparkSession, "document-signs"
+    )
+    counted = marked.groupBy("junk", "abuse").count().collect()
+    sample = sampled(marked, sample_rows).toArrow().sort_by("doc_id")  # the order of training rows does not depend on files
+    rows = [unpack_numbers(x.as_py()) for x in sample["features"]]
+    scorers = []
     for name in ("junk", "abuse"):
         total: Counter = Counter()
         for r in counted:
-            total[tuple(r[name])] += r.n
-        chances.append(estimate(total) if total else {})
-
-    def examples(batches: Batches) -> Batches:
-        for batch in batches:
-            found = list(read(batch["text"].to_pylist(), lists))
-            columns = [[x.features.tobytes() for x in found], [chances[0][x.junk] for x in found], [chances[1][x.abuse] for x in found]]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.float64(), pa.float64()), strict=True)], ["own", "junk", "abuse"])
-
-    fitted = map_arrow(sampled(texts, sample_rows), examples, "own binary, junk double, abuse double").toArrow()
-    rows = [np.frombuffer(x.as_buffer(), np.int32) for x in fitted["own"]]
-    scorers = [train(rows, fitted[name].to_numpy()) for name in ("junk", "abuse")]
+            total[tuple(r[name])] += r["count"]
+        chances = estimate(total) if total else {}
+        scorers.append(train(rows, np.array([chances[tuple(x)] for x in sample[name].to_pylist()])))
 
     def judge(batches: Batches) -> Batches:
         for batch in batches:
-            own = [x.features for x in read(batch["text"].to_pylist(), lists)]
+            own = [unpack_numbers(x) for x in batch["features"].to_pylist()]
             scores = [pa.array([s(x) for x in own], pa.float64()) for s in scorers]
             yield pa.record_batch([batch["doc_id"], *scores], ["doc_id", "junk", "abuse"])
 
-    judged = map_arrow(texts, judge, "doc_id long, junk double, abuse double")
+    judged = map_arrow(marked.select("doc_id", "features"), judge, "doc_id long, junk double, abuse double")
     return judged.withColumn("keep", F.greatest("junk", "abuse") < 0.5)

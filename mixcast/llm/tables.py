@@ -46,18 +46,21 @@ def keyed_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 def packed(texts: DataFrame) -> DataFrame:
     """``(doc_id, packed)``: compressed texts, a third of the size in a shuffle."""
 
-    def pack(batches: Batches) -> Batches:
-        codec = pa.Codec("zstd", 1)
+    def compress(batches: Batches) -> Batches:
         for batch in batches:
-            rows = [x.as_buffer() for x in batch["text"].cast(pa.binary())]
-            small = [len(x).to_bytes(8, "little") + codec.compress(x, asbytes=True) if len(x) else b"" for x in rows]
+            small = [pack(x.as_buffer()) for x in batch["text"].cast(pa.binary())]
             yield pa.record_batch([batch["doc_id"], pa.array(small, pa.binary())], ["doc_id", "packed"])
 
-    return map_arrow(texts.select("doc_id", "text"), pack, "doc_id long, packed binary")
+    return map_arrow(texts.select("doc_id", "text"), compress, "doc_id long, packed binary")
+
+
+def pack(data: bytes | pa.Buffer) -> bytes:
+    """``data`` compressed, after its length."""
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(data, asbytes=True) if len(data) else b""
 
 
 def unpack(data: bytes | None) -> bytes:
-    """UTF-8 bytes of a text that ``packed`` made; nothing for a text that is missing."""
+    """What ``pack`` was given; nothing for a row that is missing."""
     if not data:
         return b""
     return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
