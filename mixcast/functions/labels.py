@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mixcast.session import bounded_broadcast, materialize
+from mixcast.session import materialize
 
 
 @F.pandas_udf(T.StringType())
@@ -56,9 +56,8 @@ def with_canonical_label(df: DataFrame, raw: str, out: str, source: DataFrame |
         labels.select(F.col(raw).alias("_raw_label")).where(F.col("_raw_label").isNotNull()).distinct()
         .withColumn("_canon_label", canonical_label(F.col("_raw_label")))
     )
-    # Written once, so the size check and the join read the small result
-    # instead of rescanning the labelled table.
-    mapping = bounded_broadcast(materialize(mapping, df.sparkSession, "label_map"))
+    # Written once, so that Spark knows the size and can broadcast the small result.
+    mapping = materialize(mapping, df.sparkSession, "label_map")
     return (
         df.join(mapping, df[raw].eqNullSafe(mapping["_raw_label"]), "left")
         .withColumn(out, F.col("_canon_label"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from mixcast.functions.dates import monday_on_or_before, month_start
 from mixcast.functions.labels import with_canonical_label
 from mixcast.operators.ingest import latest_versions
-from mixcast.session import bounded_broadcast
 from mixcast.spec import ALL_CHANNEL_LABELS, CHANNEL_LABELS, DATE, SERIES
 
 LINE_COLUMNS = ("line_id", "series_id", "market_id", "channel", "spend_date", "amount", "impressions",
@@ -116,10 +115,9 @@ def market_week_spend(panel: DataFrame, units: DataFrame, markets: DataFrame,
     week's summed revenue, the same for every channel of the week.
     """
     cols = [f"{c}_spend" for c in labels]
-    mk = bounded_broadcast(markets.select("market_id", "market_code"))
     joined = (panel.select(SERIES, DATE, "revenue", *cols)
               .join(units.select(SERIES, "market_id"), SERIES)
-              .join(mk, "market_id"))
+              .join(markets.select("market_id", "market_code"), "market_id"))
     long = joined.unpivot(["market_id", "market_code", SERIES, DATE, "revenue"], cols, "_col", "x")
     return long.groupBy("market_id", DATE, F.regexp_replace("_col", "_spend$", "").alias("channel")).agg(
         F.first("market_code").alias("market_code"),

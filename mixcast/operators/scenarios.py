@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from mixcast.functions.labels import canonical_label, trim_lower
 from mixcast.operators.allocation import score_mix
-from mixcast.session import bounded_broadcast
 from mixcast.spec import CHANNEL_LABELS, SERIES
 
 KINDS = ("baseline", "proportional", "focus", "reallocation", "custom")
@@ -87,7 +86,7 @@ def score_scenarios(plan: DataFrame, plans: DataFrame, kinds: Sequence[str] = KI
     """
     norm = plans if normalized else normalize_plans(plans, labels)
     valid = norm.where(F.col("reason").isNull() & F.col("kind_norm").isin(list(kinds)))
-    pairs = plan.crossJoin(bounded_broadcast(valid))
+    pairs = plan.crossJoin(valid)
     mix = scenario_mix(labels)
     total = sum((mix[l] for l in labels[1:]), mix[labels[0]])
     total = F.when(F.col("kind_norm") == "custom", F.coalesce(F.col("custom_total"), F.lit(0.0))).otherwise(total)
@@ -111,7 +110,7 @@ def compare_scenarios(scored: DataFrame, plans: DataFrame, keys: Sequence[str] =
     """Adds plan name and description and the change against each unit's first scenario."""
     w = Window.partitionBy(*keys).orderBy("scenario_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.first("predicted_revenue").over(w)
-    names = bounded_broadcast(plans.select("scenario_id", "name", "description"))
+    names = plans.select("scenario_id", "name", "description")
     out = scored.join(names, "scenario_id", "left").withColumn("_first", first)
     return out.select(
         *keys, "scenario_id", "total_spend", "predicted_revenue", "roas", "name", "description",

@@ -14,7 +14,7 @@ from mixcast.operators.fit import fit, fit_moments, model_terms, prediction, sol
 from mixcast.operators.score import adjusted_r2, evaluate, predict, predict_requests
 from mixcast.plans.common import default_panel, design_and_ridge, load_design
 from mixcast.plans.feature_jobs import saturated_panel
-from mixcast.session import bounded_broadcast, job_dir, materialize
+from mixcast.session import job_dir, materialize
 from mixcast.sources.tables import read_table
 from mixcast.spec import (ACTIVE_TOL, CALENDAR_COLUMNS, CHANNELS, CONTROLS, DATE, DEFAULT_ALPHA,
                           DEFAULT_L1_RATIO, DEFAULT_TEST_SIZE, FEATURES, MODEL_TYPES, RIDGE_ALPHA_GRID, SERIES,
@@ -229,7 +229,7 @@ def run_spec_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = normalize_specs(read_table(spark, data_dir, "model_specs"))
     out = job_dir(spark, "spec_fits")
     specs.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
-    valid = bounded_broadcast(specs.where(F.col("reason").isNull()).drop("reason"))
+    valid = specs.where(F.col("reason").isNull()).drop("reason")
     # Row positions do not depend on the configuration; only the split point does.
     keys = (SERIES, "spec_id")
     design = load_design(spark, data_dir).drop("is_train").crossJoin(valid).withColumn(

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: settings and the shared work folder."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a side table that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def recommended_conf(shuffle_partitions: int = 2000) -> dict[str, str]:
@@ -68,17 +64,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``limit`` rows.
-
-    Larger inputs are returned unchanged so the join shuffles instead; adaptive
-    execution may still pick a broadcast from runtime statistics.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """A JSON-lines log, or None where it was never written; any other fault is an error."""
     try:

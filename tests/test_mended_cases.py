@@ -4,13 +4,17 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mixcast.operators.carryover import decay_search
 from mixcast.operators.features import default_pairs
 from mixcast.operators.saturation import marginal_returns
 from mixcast.plans import ingest_jobs
+from mixcast.sources.csv import read_csv_panel
 from mixcast.sources.union import read_sources
 
+TWO_COLUMNS = T.StructType([T.StructField("series_id", T.LongType()), T.StructField("tv_spend", T.DoubleType())])
+
 
 def test_marginal_returns_without_positive_spend(spark):
     df = spark.createDataFrame([(1, -5.0), (1, 0.0), (2, 1.0), (2, 3.0)], "series_id long, tv_spend double")
@@ -41,6 +45,13 @@ def test_files_with_different_columns(spark, tmp_path):
     assert got == [(1, 10.0, 100.0), (2, 20.0, 200.0), (3, None, 300.0), (4, 40.0, 300.0)]
 
 
+@pytest.mark.parametrize("read", [read_sources, lambda spark, path: read_csv_panel(spark, path, TWO_COLUMNS)])
+def test_text_that_is_no_number_is_an_error(spark, tmp_path, read):
+    (tmp_path / "a.csv").write_text("series_id,tv_spend\n1,10\n2,n/a\n")  # deliberately wrong, made up for the test
+    with pytest.raises(Exception, match="n/a|MALFORMED"):
+        read(spark, str(tmp_path)).select("series_id", "tv_spend").collect()
+
+
 @pytest.mark.parametrize(("table", "stream", "batch"), [
     ("media_weeks", ingest_jobs.run_stream_panel_latest, ingest_jobs.run_clean_panel),
     ("spend_lines", ingest_jobs.run_stream_spend_rollup, ingest_jobs.run_weekly_channel_spend),
