@@ -23,8 +23,12 @@ LOW = (1 << 32) - 1
 PAIR = (1 << 32) | 1
 EXACT, COUNTERS = 4, 32
 LANES = [*(f"p{i}" for i in range(EXACT)), "pieces", *(f"c{i}" for i in range(COUNTERS))]
-#: Up to two words of up to 24 characters: the pieces of a paragraph.
-PIECE = r"(?:\S{1,24}\s*){1,2}"
+#: A word; in scripts written without spaces (Thai to Khmer, Chinese, Japanese), a character.
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+WORD = rf"(?:[^\s{UNSPACED}]++|[{UNSPACED}])"
+#: Each word with the one after it, the last alone: the pieces of a paragraph. They overlap, so that an
+#: inserted or deleted word changes only those it is part of.
+PIECE = rf"(?=({WORD}\s*{WORD}?)){WORD}"
 #: Documents put in order together.
 RANGE_ROWS = 20_000
 
@@ -32,7 +36,7 @@ RANGE_ROWS = 20_000
 def paragraph_vectors(texts: DataFrame, *keys: str) -> DataFrame:
     """Sum the paragraph vectors of each group of rows with equal ``keys``: the lanes of its ``text``."""
     paragraphs = texts.select(*keys, F.explode(F.split("text", "\n")).alias("paragraph"))
-    pieces = paragraphs.select(*keys, "paragraph", F.posexplode_outer(F.regexp_extract_all("paragraph", F.lit(PIECE), F.lit(0))))
+    pieces = paragraphs.select(*keys, "paragraph", F.posexplode_outer(F.regexp_extract_all("paragraph", F.lit(PIECE), F.lit(1))))
     whole = [F.xxhash64("paragraph"), F.xxhash64(F.lit(1), "paragraph")]
     halves = [x for h in whole for x in (h.bitwiseAND(F.lit(LOW)), F.shiftrightunsigned(h, 32))]
     once = F.coalesce(F.col("pos"), F.lit(0)) == 0

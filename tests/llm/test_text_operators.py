@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mixcast.llm import decontamination, fingerprints
 from mixcast.llm.decontamination import contamination
-from mixcast.llm.fingerprints import LANES, combine, fingerprint_edits, paragraph_vectors
+from mixcast.llm.fingerprints import LANES, combine, fingerprint_edits, likeness, paragraph_vectors
 from mixcast.llm.line_windows import remove_repeated_lines
 
 
@@ -73,6 +73,19 @@ def test_fingerprints_add_up(spark):
     assert combine(whole, part, "id", -1).select(LANES).first() == rest.select(LANES).first()
 
 
+@pytest.mark.parametrize("gap", [" ", ""])
+def test_likeness_survives_a_lost_word(spark, gap):
+    """One word less at the start; without gaps, one character less of a script that has none."""
+    rng = random.Random(4)
+    letters = [chr(c) for c in range(0x4E00, 0x4F00)]
+    own, other = (["".join(rng.choices(letters if not gap else "abcdefgh", k=5 if gap else 1)) for _ in range(80)] for _ in "ab")
+    texts = [(0, gap.join(own)), (1, gap.join(own[1:])), (2, gap.join(other))]
+    sums = paragraph_vectors(spark.createDataFrame(texts, "id long, text string"), "id").select("id", F.array(*LANES).alias("lanes"))
+    whole = sums.filter("id = 0").select(F.col("lanes").alias("whole"))
+    near = {r.id: r.near for r in sums.crossJoin(whole).select("id", likeness(F.col("lanes"), F.col("whole")).alias("near")).collect()}
+    assert near[0] == 1 and near[1] > 0.9 and near[2] < 0.6
+
+
 def slow_contamination(texts, items, size):
     def words(text):
         text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
