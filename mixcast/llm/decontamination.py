@@ -108,7 +108,8 @@ def longest(places: np.ndarray, which: np.ndarray, tests: Suffixes) -> Iterator[
 
 def find_matches(texts: DataFrame, items: list[tuple[int, str]], window: int) -> DataFrame:
     """``doc_id, n_words`` and the longest ``matches`` with the given items, for every document."""
-    tests = benchmark_suffixes(items, window)
+    tests = benchmark_suffixes([(row, text) for row, (_, text) in enumerate(items)], window)
+    names = [item for item, _ in items]
     kind = pa.list_(pa.struct([(x, pa.int64()) for x in ("item_id", "item_start", "start", "words")]))
 
     def scan(batches: Batches) -> Batches:
@@ -120,7 +121,7 @@ def find_matches(texts: DataFrame, items: list[tuple[int, str]], window: int) ->
             found: list[list[tuple[int, int, int, int]]] = [[] for _ in words]
             for place, item, start, n in longest(*search(codes, text, tests, window), tests):
                 own = int(text[place])
-                found[own].append({"item_id": item, "item_start": start, "start": place - int(base[own]), "words": n})
+                found[own].append({"item_id": names[item], "item_start": start, "start": place - int(base[own]), "words": n})
             yield pa.record_batch([batch["doc_id"], pa.array(sizes), pa.array(found, kind)], ["doc_id", "n_words", "matches"])
 
     return map_arrow(texts, scan, f"doc_id long, n_words long, matches {MATCHES}")
@@ -131,17 +132,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
     Words are runs of letters, digits and non-ASCII characters after lower-casing A-Z. A match has
     ``window`` words at least, or is a whole shorter item; items without words match nothing. Result:
-    ``doc_id, n_words, n_hit`` (words inside matches)``, items`` (ids as sorted strings)``, matches``. Null
-    texts, missing and repeated ids of either table: see ``tables.keyed_texts``; other columns are ignored.
+    ``doc_id, n_words, n_hit`` (words inside matches)``, items`` (ids as sorted strings)``, matches``. An
+    item may have several rows, such as a question and its answer: each is searched, and ``item_start`` counts
+    within its row. Rows without an item id are left out. Null texts, missing and repeated ids of documents: see
+    ``tables.keyed_texts``; other columns are ignored.
     An empty benchmark leaves every document clean.
     """
     texts = keyed_texts(docs)
-    items = keyed_texts(benchmark, "item_id")
+    items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).filter("item_id IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // PART_BYTES
     found = None
     for part in range(parts):
-        own = items.filter(F.expr(f"pmod(xxhash64(doc_id), {parts})") == part)
+        own = items.filter(F.expr(f"pmod(xxhash64(item_id, text), {parts})") == part)
         matches = find_matches(texts, [tuple(r) for r in own.collect()], window)
         found = matches if found is None else found.unionByName(matches)
     if parts > 1:

@@ -125,6 +125,13 @@ def test_longest_match_and_place(spark):
     assert [tuple(m) for m in match] == [(7, 0, 2, 11)]
 
 
+def test_every_row_of_an_item_is_searched(spark):
+    docs = frame(spark, [(1, "x a b c d"), (2, "e f g h y"), (3, "a b c e f"), (4, "a b c d f g h")])
+    rows = [(7, "a b c d"), (7, "z e f g h"), (7, "a b c d"), (None, "b c e")]
+    got = contamination(docs, spark.createDataFrame(rows, "item_id long, text string"), 3).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in got} == {1: (4, ["7"]), 2: (4, ["7"]), 3: (3, ["7"]), 4: (7, ["7"])}
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_lines, fingerprint_edits])
 def test_empty_table(spark, operator):
     assert operator(frame(spark, []).limit(0)).count() == 0
