@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from mixcast.llm.decontamination import contamination
 from mixcast.llm.fingerprints import fingerprint_edits
 from mixcast.llm.line_windows import remove_repeated_lines
 from mixcast.llm.mixing import sample_to_targets
+from mixcast.llm.packing import pack_documents
+from mixcast.llm.phrases import collocations
 from mixcast.llm.quality import classify
 from mixcast.llm.repeated_substrings import remove_repeated_substrings
 from mixcast.llm.simhash import near_duplicates
 from mixcast.llm.suffix_tree_model import score_texts
+from mixcast.llm.whitening import whiten
 from mixcast.llm.wrappers import extract_texts
 
 
@@ -76,3 +81,20 @@ def run_copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without 13-word passages that earlier documents hold."""
     out = remove_copied_passages(_table(spark, data_dir, "documents"), length=13, with_text=False)
     return out.withColumnRenamed("n_tokens", "n_words").drop("n_spans")
+
+
+def run_whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whiten(_table(spark, data_dir, "embeddings"), scale=256, components=4)
+
+
+def run_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return collocations(_table(spark, data_dir, "documents"), least=30, best=2000)
+
+
+def run_packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4096 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(_table(spark, data_dir, "documents"), path, length=4096, end=2, words_apart=True)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
