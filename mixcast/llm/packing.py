@@ -51,14 +51,13 @@ def word_encoder(tokenizer: Tokenizer, kind: np.dtype) -> Encoder:
         nonlocal size
         found = []
         for words in parts(text.replace("\n", " ")):
-            new = set(words) - known.keys()
+            new = [w for w in set(words) if w not in known]
             size += sum(map(len, new))
             if size > REMEMBERED:
                 known.clear()
-                new = set(words)
+                new = list(set(words))
                 size = sum(map(len, new))
-            listed = list(new)
-            for word, ids in zip(listed, tokenizer.encode_batch(listed, add_special_tokens=False), strict=True):
+            for word, ids in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
                 known[word] = np.array(ids.ids, kind).tobytes()
             found.append(b"".join([known[w] for w in words]))
         return b"".join(found)
