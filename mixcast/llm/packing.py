@@ -9,7 +9,9 @@ is short.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -23,43 +25,48 @@ from mixcast.llm.tables import Batches, map_arrow
 from mixcast.session import materialize
 
 Encoder = Callable[[str], bytes]
-#: Characters of a text whose words are looked up together, and of the words that a task remembers.
-PART, REMEMBERED = 1 << 20, 1 << 23
+#: Words that a worker process remembers with their tokens, and the longest of them.
+REMEMBERED, LONGEST = 1 << 20, 50
+#: Characters of a text whose words are looked up together.
+PART = 1 << 20
 #: How the result writes token ids.
 ID = np.dtype("<u4")
 
 
-def text_encoder(tokenizer: Tokenizer, kind: np.dtype) -> Encoder:
-    """Token ids of a text as numbers of one ``kind``."""
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes()
+def text_encoder(model: str, kind: str) -> Encoder:
+    """Token ids of a text, as an array of ``kind``."""
+    encode = Tokenizer.from_str(model).encode
+    return lambda text: array(kind, encode(text, add_special_tokens=False).ids).tobytes()
 
 
-def word_encoder(tokenizer: Tokenizer, kind: np.dtype) -> Encoder:
-    """The same ids from a tokenizer that drops white space: each different word is tokenised once."""
-    known: dict[str, bytes] = {}
-    size = 0
+class WordTokens(dict):
+    """The tokens of words, looked up or else found."""
 
-    def parts(text: str) -> Iterator[list[str]]:
-        at = 0
+    def __init__(self, encode: Encoder):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(self) < REMEMBERED and len(word) <= LONGEST:
+            self[word] = ids
+        return ids
+
+
+@cache
+def word_encoder(model: str, kind: str) -> Encoder:
+    """The same tokens from a tokenizer that drops white space: words are tokenised apart and remembered.
+
+    What is remembered serves all later tasks of a worker process.
+    """
+    tokens_of = WordTokens(text_encoder(model, kind)).__getitem__
+
+    def encode(text: str) -> bytes:
+        text, at, found = text.replace("\n", " "), 0, []
         while at < len(text):
             end = text.find(" ", at + PART)
             end = len(text) if end < 0 else end
-            yield text[at:end].split(" ")
+            found.append(b"".join(map(tokens_of, text[at:end].split(" "))))
             at = end
-
-    def encode(text: str) -> bytes:
-        nonlocal size
-        found = []
-        for words in parts(text.replace("\n", " ")):
-            new = [w for w in set(words) if w not in known]
-            size += sum(map(len, new))
-            if size > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-                size = sum(map(len, new))
-            for word, ids in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(ids.ids, kind).tobytes()
-            found.append(b"".join([known[w] for w in words]))
         return b"".join(found)
 
     return encode
@@ -72,15 +79,15 @@ def tokenise(docs: DataFrame, tokenizer_file: str, end: int, words_apart: bool)
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     model = tokenizer.to_str()
-    kind = np.dtype("<u2" if max(end, tokenizer.get_vocab_size() - 1) < 1 << 16 else "<u4")
+    kind = "H" if max(end, tokenizer.get_vocab_size() - 1) < 1 << 16 else "I"
 
     def encode(batches: Batches) -> Batches:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = (word_encoder if words_apart else text_encoder)(Tokenizer.from_str(model), kind)
-        task, before, last = TaskContext.get().partitionId(), 0, np.array([end], kind).tobytes()
+        ids_of = (word_encoder if words_apart else text_encoder)(model, kind)
+        task, before, last = TaskContext.get().partitionId(), 0, array(kind, [end]).tobytes()
         for batch in batches:
             ids = [ids_of(x.as_py()) + last for x in batch["text"]]
-            sizes = [len(x) // kind.itemsize for x in ids]
+            sizes = [len(x) // len(last) for x in ids]
             places = list(accumulate(sizes, initial=before))
             before = places.pop()
             yield pa.record_batch(

@@ -40,11 +40,11 @@ def test_every_token_lies_in_one_piece(spark, file, apart):
 
 def test_words_apart_give_the_same_tokens(monkeypatch):
     monkeypatch.setattr(packing, "PART", 40)
-    monkeypatch.setattr(packing, "REMEMBERED", 50)
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(packing, "REMEMBERED", 5)
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).to_str()
     text = " ".join(x or "" for x in ODD * 3)
-    by_word = packing.word_encoder(tokenizer, packing.ID)
-    assert by_word(text) == by_word(text) == packing.text_encoder(tokenizer, packing.ID)(text)
+    by_word = packing.word_encoder(model, "H")
+    assert by_word(text) == by_word(text) == packing.text_encoder(model, "H")(text)
 
 
 def test_empty_table(spark):
