@@ -11,7 +11,6 @@ have counts that point the same way, which gives their likeness. All of it is pl
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +28,6 @@ WORD = rf"(?:[^\s{UNSPACED}]++|[{UNSPACED}])"
 #: Each word with the one after it, the last alone: the pieces of a paragraph. They overlap, so that an
 #: inserted or deleted word changes only those it is part of.
 PIECE = rf"(?=({WORD}\s*{WORD}?)){WORD}"
-#: Documents put in order together.
-RANGE_ROWS = 20_000
 
 
 def paragraph_vectors(texts: DataFrame, *keys: str) -> DataFrame:
@@ -82,37 +79,31 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).when(size == 0, 0.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), dot(x, y) / size)))
 
 
-def with_next(texts: DataFrame) -> DataFrame:
-    """Add each document's successor by id as ``next_id`` and ``next_text``; the last is followed by the first.
+def next_ids(ids: DataFrame) -> DataFrame:
+    """``(doc_id, next_id)``: the least greater id of each; the greatest is followed by the least.
 
-    Documents are dealt to ranges of ids and ordered within them. Each range also gets a copy of the
-    first document of the range after it.
+    Ids are dealt to ranges and ordered within them; the last of a range is followed by the first of the next.
     """
-    found = texts.agg(F.count("*").alias("n"), F.min("doc_id").alias("least")).first()
-    ranges = max(1, -(-found.n // RANGE_ROWS))
-    bounds: list[int] = []
-    if ranges > 1:
-        shares = [i / ranges for i in range(1, ranges)]
-        bounds = texts.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * ranges))).first()[0]
-    starts = [found.least, *sorted({x for x in bounds if x > found.least})]
-    if len(starts) > 1:
-        splits = [float("-inf"), *sorted({float(x) for x in starts[1:]}), float("inf")]
-        dealt = Bucketizer(splits=splits, inputCol="at", outputCol="range").transform(
-            texts.withColumn("at", F.col("doc_id").cast("double"))
-        ).withColumn("range", F.col("range").cast("int"))
-    else:
-        dealt = texts.withColumn("range", F.lit(0))
-    listed = F.split(F.lit(",".join(str(x) for x in starts)), ",").cast("array<bigint>")
-    heads = texts.sparkSession.range(1).select(F.posexplode(listed).alias("place", "doc_id"))
-    copies = texts.join(F.broadcast(heads), "doc_id").select(  # one row per range
-        "doc_id", "text", F.expr(f"pmod(place - 1, {len(starts)})").alias("range"), F.lit(1).alias("copy")
+    dealt = ids.select("doc_id").repartitionByRange("doc_id").withColumn("range", F.spark_partition_id())
+    ranges = materialize(dealt, ids.sparkSession, "id-ranges")
+    starts = sorted(tuple(r) for r in ranges.groupBy("range").agg(F.min("doc_id")).collect())  # one row per range
+    after = {place: start for (place, _), (_, start) in zip(starts, starts[1:] + starts[:1], strict=True)}
+    follows = ids.sparkSession.createDataFrame(list(after.items()), "range int, after long")
+    order = Window.partitionBy("range").orderBy("doc_id")
+    return ranges.withColumn("next_id", F.lead("doc_id").over(order)).join(follows, "range").select(
+        "doc_id", F.coalesce("next_id", "after").alias("next_id")
     )
-    order = Window.partitionBy("range").orderBy("copy", "doc_id")
-    return (
-        dealt.select("doc_id", "text", "range", F.lit(0).alias("copy")).unionByName(copies)
-        .withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order))
-        .filter("copy = 0").select("doc_id", "text", "next_id", "next_text")
+
+
+def with_next(texts: DataFrame) -> DataFrame:
+    """Add each document's successor by id as ``next_id``, and as ``start`` as much of the beginning of its text
+    as half of the document's own."""
+    sizes = texts.select("doc_id", (F.length("text") / 2).cast("int").alias("half"))
+    wanted = materialize(next_ids(texts).join(sizes, "doc_id"), texts.sparkSession, "next-ids")
+    starts = wanted.join(texts.withColumnRenamed("doc_id", "next_id"), "next_id").select(
+        "doc_id", "next_id", F.substr("text", F.lit(1), F.col("half")).alias("start")
     )
+    return texts.join(starts, "doc_id")
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
@@ -131,7 +122,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         )
     half = F.expr("n_chars div 2").cast("int")
     edited = with_next(texts).withColumn("n_chars", F.length("text").cast("long")).withColumn(
-        "edited", F.concat(F.substr("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substr("next_text", F.lit(1), half))
+        "edited", F.concat(F.substr("text", F.lit(1), F.col("n_chars").cast("int") - half), "start")
     )
     both = edited.select(
         "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("sha"),

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from mixcast.session import materialize
 
-#: Scaling rounds between two written tables.
-ROUNDS = 5
 #: A combination wanted to this part or more is taken whole.
 WHOLE = 0.999
 
@@ -41,35 +39,30 @@ def shares(raw: DataFrame, column: str) -> DataFrame:
     return raw.join(F.broadcast(total)).select(column, (F.col("raw") / F.col("total")).alias("share"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, limit: int = 20) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, limit: int = 50) -> DataFrame:
     """Add ``weight``: tokens of each cell after scaling to every target ``(column, share)``.
 
-    ``cells`` has a row per combination, its ``tokens`` and, to go on from there, a ``weight``. Values without a target get weight zero. Ends when
-    every share is within ``tolerance`` of its target, relative to it, or after ``limit`` written rounds, as
-    targets may contradict each other.
+    ``cells`` has a row per combination, its ``tokens`` and, to go on from there, a ``weight``. Values without
+    a target get weight zero. Each round scales to all targets and is written, so that its plan stays small. Ends
+    with a round that found every share within ``tolerance`` of its target, relative to it, or after ``limit``
+    rounds, as targets may contradict each other.
     """
-    spark = cells.sparkSession
     now = cells.withColumn("weight", F.col("weight" if "weight" in cells.columns else "tokens").cast("double"))
     for column, target in targets.items():
         now = now.join(target.select(column, F.col("share").alias(f"_{column}")), column, "left").fillna(0.0, [f"_{column}"])
     size = float(cells.agg(F.sum("tokens")).first()[0] or 1)
     for _ in range(limit):
-        for _ in range(ROUNDS):
-            for column in targets:
-                share = F.sum("weight").over(Window.partitionBy(column)) / size
-                now = now.withColumn("weight", F.when(share > 0, F.col("weight") * F.col(f"_{column}") / share).otherwise(0.0))
-        now = materialize(now, spark, "cells")
-        errors = [
-            now.groupBy(c).agg(F.abs(F.sum("weight") / size - F.first(f"_{c}")).alias("off"), F.first(f"_{c}").alias("aim"))
-            .select((F.col("off") / F.greatest("aim", F.lit(1e-9))).alias("error"))
-            for c in targets
-        ]
-        worst = errors[0]
-        for e in errors[1:]:
-            worst = worst.unionByName(e)
-        if (worst.agg(F.max("error")).first()[0] or 0.0) <= tolerance:
+        now = now.withColumn("_off", F.lit(0.0))
+        for column in targets:
+            aim = F.col(f"_{column}")
+            now = now.withColumn("_share", F.sum("weight").over(Window.partitionBy(column)) / size).withColumns({
+                "_off": F.greatest("_off", F.abs(F.col("_share") - aim) / F.greatest(aim, F.lit(1e-9))),
+                "weight": F.when(F.col("_share") > 0, F.col("weight") * aim / F.col("_share")).otherwise(0.0),
+            })
+        now = materialize(now.drop("_share"), cells.sparkSession, "cells")
+        if (now.agg(F.max("_off")).first()[0] or 0.0) <= tolerance:
             break
-    return now.drop(*(f"_{c}" for c in targets))
+    return now.drop("_off", *(f"_{c}" for c in targets))
 
 
 def sampling_chances(cells: DataFrame, targets: dict[str, DataFrame], tokens: float) -> DataFrame:

@@ -43,6 +43,24 @@ def keyed_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     return texts.join(repeated, "doc_id", "left_anti").unionByName(merged)
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``(row, doc_id, text)``: each row of ``docs`` as a struct, under an id that no other text has.
+
+    Of rows that share an id, the least text by its hash keeps it; others, and rows without an id, get one made
+    from their id and text. Rows with both the same id and the same text are copies, of which one stays.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    repeated = rows.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select("doc_id")
+    if repeated.isEmpty():
+        return rows
+    own = F.xxhash64("doc_id", "text")
+    repeated = materialize(rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(own).alias("least")), docs.sparkSession, "repeated-ids")
+    marked = rows.join(repeated, "doc_id", "left")
+    kept = F.col("doc_id").isNotNull() & (F.col("least").isNull() | (own == F.col("least")))
+    return marked.withColumn("doc_id", F.when(kept, F.col("doc_id")).otherwise(own)).drop("least").dropDuplicates(["doc_id"])
+
+
 def packed(texts: DataFrame) -> DataFrame:
     """``(doc_id, packed)``: compressed texts, a third of the size in a shuffle."""
 

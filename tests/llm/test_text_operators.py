@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from mixcast.llm import decontamination, fingerprints
+from mixcast.llm import decontamination
 from mixcast.llm.decontamination import contamination
 from mixcast.llm.fingerprints import LANES, combine, fingerprint_edits, likeness, paragraph_vectors
 from mixcast.llm.line_windows import remove_repeated_lines
@@ -43,12 +43,16 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.kept for r in remove_repeated_lines(frame(spark, rows)).collect()} == expected
 
 
-@pytest.mark.parametrize("ranges", [20_000, 7])
-def test_fingerprint_edits(spark, monkeypatch, ranges):
-    monkeypatch.setattr(fingerprints, "RANGE_ROWS", ranges)
-    rows, _ = made_up(2)
-    rows.sort()
-    got = {r.doc_id: r for r in fingerprint_edits(frame(spark, rows)).collect()}
+@pytest.mark.parametrize("one_range", [True, False])
+def test_fingerprint_edits(spark, one_range):
+    """Ids of 62 bits, some next to each other."""
+    rng = random.Random(2)
+    rows = sorted(((rng.getrandbits(62) if i % 3 else (1 << 61) + i, t) for i, t in made_up(2)[0]))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(one_range).lower())
+    try:
+        got = {r.doc_id: r for r in fingerprint_edits(frame(spark, rows)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     marks = {}
     for k, (i, text) in enumerate(rows):
         text, after = text or "", rows[(k + 1) % len(rows)][1] or ""
