@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps, with the columns of
 ``docs``; the last adds the chance with which a document was drawn. ``run`` writes every stage's result to
-the shared work folder and reads it again. Documents without an id are left out by the first stage; rows
-that share an id are judged as one document (see ``mixcast.llm.tables.keyed_texts``).
+the shared work folder and reads it again. Null texts count as empty. Documents that share an id but not a
+text are judged apart, as are those without an id; of exact copies under one id the first stage keeps one.
+Further columns pass through unchanged, and empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -16,37 +17,48 @@ from mixcast.llm.line_windows import remove_repeated_lines
 from mixcast.llm.mixing import sample_to_targets
 from mixcast.llm.quality import classify
 from mixcast.llm.simhash import near_duplicates
+from mixcast.llm.tables import keyed_rows
 from mixcast.session import materialize
 
 
+def kept_rows(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose id is in ``found``."""
+    return rows.join(found.select("doc_id"), "doc_id", "left_semi").select("row.*")
+
+
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Junk and abusive documents go."""
-    judged = classify(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.join(judged.filter("keep").select("doc_id"), "doc_id", "left_semi")
+    """Junk and abusive documents go. Documents without words stay."""
+    rows = keyed_rows(docs)
+    judged = classify(rows.select("doc_id", "text"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return kept_rows(rows, judged.filter("keep"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Later occurrences of three-line windows are cut; a document of which nothing remains goes."""
-    kept = remove_repeated_lines(docs, size=3).filter("n_removed = 0 OR trim(kept) <> ''").select("doc_id", "kept")
-    changed = docs.drop("text").dropDuplicates(["doc_id"]).join(kept, "doc_id")
+    """Later occurrences of three-line windows are cut; a document of which nothing remains goes.
+
+    Among equal lines, those of the smallest id stay.
+    """
+    rows = keyed_rows(docs)
+    kept = remove_repeated_lines(rows.select("doc_id", "text"), size=3).filter("n_removed = 0 OR trim(kept) <> ''").select("doc_id", "kept")
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
-    return changed.select(*(new[c].alias(c) if c in new else c for c in docs.columns))
+    return rows.drop("text").join(kept, "doc_id").select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id stays."""
-    first = near_duplicates(docs, size=4, distance=4).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of each group of near duplicates the document with the smallest id stays. Empty texts are such a group."""
+    rows = keyed_rows(docs)
+    return kept_rows(rows, near_duplicates(rows.select("doc_id", "text"), size=4, distance=4).filter("doc_id = component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat ten words of a benchmark item go."""
-    found = contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
-    return docs.join(found.filter("n_hit = 0").select("doc_id"), "doc_id", "left_semi")
+    rows = keyed_rows(docs)
+    found = contamination(rows.select("doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
+    return kept_rows(rows, found.filter("n_hit = 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample to softened shares of sources, languages and kinds of text."""
+    """Sample to softened shares of sources, languages and kinds of text. Documents without words go."""
     return sample_to_targets(docs)
 
 
