@@ -1,10 +1,12 @@
 """Carry-over (adstock) of channel spend per unit.
 
 Geometric carry-over ``a_t = x_t + d * a_(t-1)`` is a recurrence that no window
-aggregate expresses directly.  Each row folds its unit's ordered history with
-``aggregate`` over an expanding ``collect_list`` frame: exact, in the JVM and
-partitioned by unit.  The closed form ``d^t * cumsum(x * d^-t)`` is avoided
-because it overflows for small decays on long series.
+aggregate expresses directly.  Every row is a step ``a -> d * a + x``, and steps
+in a row combine into one: each unit's history is cut into blocks of time, a
+block's rows are folded from zero, and what earlier blocks carry into a block
+is added, weakened by the rows since.  Work grows in proportion to the rows, and
+the blocks of a long unit go to different tasks.  The closed form
+``d^t * cumsum(x * d^-t)`` is avoided because it overflows for small decays.
 
 Weibull carry-over is a fixed 13-tap weighted window over ``lag`` columns.
 """
@@ -25,6 +27,8 @@ from mixcast.spec import CHANNELS, DATE, SERIES, TARGET, decay_for, label, satur
 DECAY_GRID = tuple(i / 100 for i in range(10, 100, 5))  # 0.10, 0.15, ..., 0.95
 WEIBULL_SHAPE = 2.0
 WEIBULL_MAX_LAG = 12
+#: Days in a block of history: 32 weekly rows.
+BLOCK_DAYS = 224
 
 
 def _history(keys: Sequence[str], date: str):
@@ -64,82 +68,52 @@ def truncated_geometric_adstock(x: str, decay: float, max_lag: int, keys: Sequen
     return weibull_adstock(x, [float(decay) ** l for l in range(max_lag + 1)], keys, date)
 
 
-def adstock_geometric(
+def carry_over(
     df: DataFrame,
-    decays: Mapping[str, float] | None = None,
-    columns: Sequence[str] = CHANNELS,
+    decays: Mapping[str, float | Column],
     keys: Sequence[str] = (SERIES,),
     date: str = DATE,
-    method: str = "window",
+    block_days: int = BLOCK_DAYS,
 ) -> DataFrame:
-    """Add ``{c}_adstock`` for each channel column present, geometric carry-over.
+    """Add ``{c}_adstock`` for every column ``c`` of ``decays``, the same values as ``geometric_adstock``.
 
-    ``method="window"`` folds each row's history in the JVM (O(T²) per unit,
-    best for weekly series); ``method="scan"`` runs one O(T) scan per unit
-    (``adstock_geometric_scan``), for long series.  Both give the same values.
+    A decay is a number in [0, 1] or a Column that is constant within a unit.
+    Blocks span ``block_days`` days; ``(keys, date)`` must be unique.
     """
-    if method == "scan":
-        return adstock_geometric_scan(df, decays, columns, keys, date)
-    if method != "window":
-        raise ValueError(f"method must be 'window' or 'scan', got {method!r}")
-    decays = decays or {}
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns({
-        f"{c}_adstock": geometric_adstock(c, decays.get(c, decay_for(c)), keys, date) for c in present
-    })
+    for c, d in decays.items():
+        if not isinstance(d, Column) and not 0.0 <= float(d) <= 1.0:
+            raise ValueError(f"decay must lie in [0, 1], got {d} for {c}")
+    block = F.floor(F.unix_date(F.col(date).cast("date")) / F.lit(int(block_days)))
+    part = [*keys, "_block"]
+    within = _history(part, date)
+    rate = {c: d if isinstance(d, Column) else F.lit(float(d)) for c, d in decays.items()}
+    blocks = df.withColumns({"_block": block, **{f"_rate_{c}": d for c, d in rate.items()}})
+    local = blocks.withColumns({"_row": F.count(F.lit(1)).over(within), **{
+        f"{c}_adstock": geometric_adstock(c, F.col(f"_rate_{c}"), part, date) for c in decays}})
+    ends = local.groupBy(*part).agg(F.max("_row").alias("_rows"), F.max_by(
+        F.struct(*[F.struct(F.col(f"{c}_adstock").alias("a"), F.col(f"_rate_{c}").alias("d")).alias(c) for c in decays]), "_row").alias("_end"))
+    before = F.collect_list(F.struct("_rows", "_end")).over(
+        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
+
+    def carried(c: str) -> Column:
+        return F.aggregate("_before", F.lit(0.0), lambda acc, x: acc * F.pow(x["_end"][c]["d"], x["_rows"]) + x["_end"][c]["a"])
+
+    carries = ends.withColumn("_before", before).select(*part, *[carried(c).alias(f"_carry_{c}") for c in decays])
+    return local.join(carries, part).withColumns({
+        f"{c}_adstock": F.col(f"{c}_adstock") + F.pow(f"_rate_{c}", "_row") * F.col(f"_carry_{c}") for c in decays
+    }).drop("_block", "_row", *[f"_{kind}_{c}" for c in decays for kind in ("rate", "carry")])
 
 
-def _scan_batches(batches, keys: list[str], date: str, columns: list[str], decays: list[float]):
-    d = np.asarray(decays, dtype=float)
-    out_cols = [*keys, date, *[f"{c}_adstock" for c in columns]]
-    for pdf in batches:
-        parts = []
-        for r in pdf.to_dict("records"):
-            hist = r["_rows"]
-            x = np.array([[np.nan if h[c] is None else h[c] for c in columns] for h in hist], dtype=float)
-            x = x.reshape(len(hist), len(columns))
-            acc = np.zeros(len(columns))
-            ad = np.empty_like(x)
-            for t in range(len(hist)):
-                acc = x[t] + d * acc
-                ad[t] = acc
-            frame = pd.DataFrame(ad, columns=out_cols[len(keys) + 1:])
-            frame.insert(0, date, [h["d"] for h in hist])
-            for k in reversed(keys):
-                frame.insert(0, k, r[k])
-            parts.append(frame)
-        yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=out_cols)
-
-
-def adstock_geometric_scan(
+def adstock_geometric(
     df: DataFrame,
     decays: Mapping[str, float] | None = None,
     columns: Sequence[str] = CHANNELS,
     keys: Sequence[str] = (SERIES,),
     date: str = DATE,
 ) -> DataFrame:
-    """Geometric ``{c}_adstock`` by one ordered O(T) scan per unit, for long series.
-
-    Same result as ``adstock_geometric`` (NaN / NULL propagate to every later
-    row); each unit's history is gathered once by a grouped aggregate, scanned
-    for all channels together on an executor, and joined back on
-    ``(keys, date)``, which must be unique.
-    """
-    from mixcast.shipping import ensure_shipped
-
-    ensure_shipped(df.sparkSession)
+    """Add ``{c}_adstock`` for each channel column present, geometric carry-over."""
     decays = decays or {}
-    present = [c for c in columns if c in df.columns]
-    ds = [float(decays.get(c, decay_for(c))) for c in present]
-    if any(not 0.0 <= v <= 1.0 for v in ds):
-        raise ValueError("decays must lie in [0, 1]")
-    hist = df.groupBy(*keys).agg(F.array_sort(F.collect_list(
-        F.struct(F.col(date).alias("d"), *[F.col(c).cast("double").alias(c) for c in present]))).alias("_rows"))
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    date_field = next(f for f in df.schema.fields if f.name == date)
-    schema = T.StructType(key_fields + [date_field] + [T.StructField(f"{c}_adstock", T.DoubleType()) for c in present])
-    scanned = hist.mapInPandas(lambda it: _scan_batches(it, list(keys), date, present, ds), schema)
-    return df.join(scanned, [*keys, date], "left")
+    return carry_over(df, {c: decays.get(c, decay_for(c)) for c in columns if c in df.columns}, keys, date)
 
 
 def weibull_weights(shape: float, scale: float, max_lag: int = WEIBULL_MAX_LAG) -> list[float]:
@@ -262,19 +236,17 @@ def adstock_with_settings(
             weibull_weight_array(WEIBULL_SHAPE, F.lit(10.0) * d).alias(f"_w_{c}"),
         ]
     wide = wide.select(*keys, *per_unit)
-    joined = df.join(wide, list(keys), "left")
+    rates = {c: F.coalesce(F.col(f"_d_{c}"), F.lit(decay_for(c))) for c in present}
+    joined = carry_over(df.join(wide, list(keys), "left"), rates, keys, date)
     out = {}
-    for c in present:
-        d = F.coalesce(F.col(f"_d_{c}"), F.lit(decay_for(c)))
+    for c in weibull_channels & set(present):
         default_w = weibull_weights(WEIBULL_SHAPE, 10.0 * decay_for(c))
         # Units without a setting row use the default weights; a setting whose
         # weights are undefined (decay 0 gives scale 0) yields NULL.
         weights = [F.when(F.col(f"_d_{c}").isNull(), F.lit(default_w[l])).otherwise(F.col(f"_w_{c}")[l])
                    for l in range(WEIBULL_MAX_LAG + 1)]
         is_weibull = F.coalesce(F.col(f"_wb_{c}"), F.lit(False))
-        geometric = geometric_adstock(c, d, keys, date)
-        out[f"{c}_adstock"] = (F.when(is_weibull, weibull_adstock(c, weights, keys, date)).otherwise(geometric)
-                               if c in weibull_channels else geometric)
+        out[f"{c}_adstock"] = F.when(is_weibull, weibull_adstock(c, weights, keys, date)).otherwise(F.col(f"{c}_adstock"))
     drop = [f"_{p}_{c}" for c in present for p in ("d", "wb", "w")]
     return joined.withColumns(out).drop(*drop)
 
@@ -383,8 +355,5 @@ def adstock_with_decays(
         if label(c) not in wide.columns:
             wide = wide.withColumn(label(c), F.lit(None).cast("double"))
     wide = wide.select(*keys, *[F.col(label(c)).alias(f"_d_{c}") for c in present])
-    joined = df.join(wide, list(keys), "left")
-    return joined.withColumns({
-        f"{c}_adstock": geometric_adstock(c, F.coalesce(F.col(f"_d_{c}"), F.lit(decay_for(c))), keys, date)
-        for c in present
-    }).drop(*[f"_d_{c}" for c in present])
+    rates = {c: F.coalesce(F.col(f"_d_{c}"), F.lit(decay_for(c))) for c in present}
+    return carry_over(df.join(wide, list(keys), "left"), rates, keys, date).drop(*[f"_d_{c}" for c in present])

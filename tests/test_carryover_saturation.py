@@ -19,19 +19,16 @@ def collect(df, col):
     return [r[col] for r in df.orderBy("series_id", "week_start").collect()]
 
 
-def test_geometric_impulse(spark):
-    out = series(spark, [1000, 0, 0, 0, 0]).withColumn("a", C.geometric_adstock("x", 0.5))
-    assert collect(out, "a")[:3] == [1000.0, 500.0, 250.0]
+def test_geometric_steps_keep_their_exact_fractions(spark):
+    """Halves and quarters have exact doubles, so every step can be compared exactly; credits count as they are."""
+    out = series(spark, [8, -4, 0, 16]).withColumn("a", C.geometric_adstock("x", 0.25))
+    assert collect(out, "a") == [8.0, -2.0, -0.5, 15.875]
 
 
-def test_geometric_two_pulses(spark):
-    out = series(spark, [100, 200, 0, 0, 0]).withColumn("a", C.geometric_adstock("x", 0.5))
-    assert collect(out, "a") == [100.0, 250.0, 125.0, 62.5, 31.25]
-
-
-def test_geometric_rejects_decay_above_one():
-    with pytest.raises(ValueError):
-        C.geometric_adstock("x", 1.5)
+@pytest.mark.parametrize("decay", [-0.1, float("nan")])
+def test_decays_that_are_no_share_are_rejected(spark, decay):
+    with pytest.raises(ValueError, match="decay"):
+        C.carry_over(series(spark, [1]), {"x": decay})
 
 
 def test_geometric_null_poisons_later_rows(spark):
@@ -96,13 +93,12 @@ def test_decay_search_single_row_falls_back(spark):
     assert (f["optimal_decay"], f["correlation"]) == (0.5, 0.0)
 
 
-def test_curves_bounds(spark):
-    df = spark.createDataFrame([(v,) for v in (0.0, 0.5, 1.0, 10.0, 100.0)], "x double")
-    vals = [r[0] for r in df.select(curves.exponential(F.col("x"), 0.1)).collect()]
-    assert all(0.0 <= v <= 1.0 for v in vals)
-    pts = spark.createDataFrame([(float(v),) for v in np.linspace(0, 1, 100)], "x double")
-    first = pts.select(curves.hill(F.col("x"), 2.0, 0.5).alias("h")).first()["h"]
-    assert abs(first) < 1e-12
+def test_curves_at_points_with_known_values(spark):
+    """Half of the way at a curve's own half point, nothing at zero."""
+    row = spark.range(1).select(
+        curves.hill(F.lit(0.3), 2.0, 0.3).alias("hill"), curves.exponential(F.lit(float(np.log(2))), 1.0).alias("exponential"),
+        curves.power(F.lit(0.25), 0.5).alias("power"), curves.hill(F.lit(0.0), 3.0, 0.7).alias("nothing")).first()
+    assert [row.hill, row.exponential, row.power, row.nothing] == pytest.approx([0.5, 0.5, 0.5, 0.0], abs=1e-15)
 
 
 def test_curves_keep_null(spark):
@@ -151,13 +147,27 @@ def test_decay_search_matches_brute_force_on_dirty_panel(spark, odd):
         assert got[sid][0] == d and abs(got[sid][1] - r) < 1e-9
 
 
-def test_scan_carry_over_equals_window_fold(spark, odd):
+@pytest.mark.parametrize("block_days", [7, 100, 224])
+def test_carry_over_by_blocks_equals_a_fold_of_the_whole_history(spark, odd, block_days):
     from mixcast.plans.common import load_panel
 
     panel = load_panel(spark, odd)
-    a = C.adstock_geometric(panel).select("series_id", "week_start", *[f"{c}_adstock" for c in C.CHANNELS])
-    b = C.adstock_geometric(panel, method="scan").select(*a.columns)
-    pa = a.toPandas().sort_values(["series_id", "week_start"]).reset_index(drop=True)
-    pb = b.toPandas().sort_values(["series_id", "week_start"]).reset_index(drop=True)
-    for c in a.columns[2:]:
-        assert np.allclose(pa[c].to_numpy(float), pb[c].to_numpy(float), rtol=1e-12, atol=0, equal_nan=True)
+    decays = {"tv_spend": 0.7, "radio_spend": 0.0, "print_spend": 1.0, "social_spend": F.when(F.col("series_id") % 2 == 0, 0.9).otherwise(0.2)}
+    rows = C.carry_over(panel, decays, block_days=block_days).withColumns(
+        {f"{c}_whole": C.geometric_adstock(c, d) for c, d in decays.items()}).toPandas()
+    assert len(rows) == panel.count() and not [c for c in rows if c.startswith("_")]
+    for c in decays:
+        assert np.allclose(rows[f"{c}_adstock"].to_numpy(float), rows[f"{c}_whole"].to_numpy(float), rtol=1e-12, atol=1e-9, equal_nan=True)
+
+
+def test_carry_over_of_a_unit_with_100_000_days(spark):
+    """The days of one unit are dealt to several tasks, and a gap of years changes nothing."""
+    n = 100_000
+    day = F.col("id") + F.when(F.col("id") > 70_000, 900).otherwise(0)
+    rows = spark.range(n).select(F.lit(1).cast("long").alias("series_id"), F.date_from_unix_date((day - 90_000).cast("int")).alias("week_start"),
+                                 (F.col("id") * 7919 % 1000 / 10).alias("x"))
+    got = C.carry_over(rows, {"x": 0.97}).orderBy("week_start").select("x_adstock").toPandas()["x_adstock"].to_numpy()
+    acc, want = 0.0, np.empty(n)
+    for i in range(n):
+        acc = want[i] = i * 7919 % 1000 / 10 + 0.97 * acc
+    assert np.allclose(got, want, rtol=1e-12)

@@ -1,6 +1,7 @@
 """Cases that only odd inputs bring up: credits alone, constant revenue, ties, mixed layouts, folder tables."""
 
 import datetime as dt
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,52 @@ def test_files_with_different_columns(spark, tmp_path):
     assert got == [(1, 10.0, 100.0), (2, 20.0, 200.0), (3, None, 300.0), (4, 40.0, 300.0)]
 
 
+def workbook(path, rows):
+    """A workbook with one plain sheet, made up for the test."""
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    cells = "".join(f"<row>{''.join(f'<c t=\"inlineStr\"><is><t>{v}</t></is></c>' for v in r)}</row>" for r in rows)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{office}"><sheets><sheet name="Sheet1" r:id="r1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{cells}</sheetData></worksheet>')
+
+
+def test_no_supported_file_is_left_out(spark, tmp_path):
+    """Subfolders, spaces in names, further columns, quoted names and fields over several lines, odd suffixes."""
+    folder = tmp_path / "new files" / "deep"
+    folder.mkdir(parents=True)
+    (folder / "a [1%].CSV").write_text('\ufeff"note, long",series_id,source_file\n"x,y",1,"two\nlines, ""quoted"""\n,2,plain\n')
+    (tmp_path / "b.csv").write_text("series_id,extra,\r\n3,z,\r\n4,,9\r\n")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "only header.csv").write_text("source_file,series_id\n")
+    (tmp_path / "notes.txt").write_text("series_id\n99\n")
+    workbook(folder / "book.xlsx", [["remark", "series_id"], ["?", 5]])
+    got = {r.series_id: r.source_file for r in read_sources(spark, str(tmp_path)).select("series_id", "source_file").collect()}
+    assert got == {1: 'two\nlines, "quoted"', 2: "plain", 3: None, 4: None, 5: None}
+
+
+@pytest.mark.parametrize(("text", "message"), [("1,2\n3,4\n", "no header"), ("series_id,revenue\n1,2,3\n", "more fields")])
+def test_files_that_do_not_fit_their_header(spark, tmp_path, text, message):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(Exception, match=message):
+        read_sources(spark, str(tmp_path)).collect()
+
+
+def test_large_files_are_split(spark, tmp_path):
+    """A file is read in parts unless a quoted field runs over a line end."""
+    lines = [f'{i},{i}.5' for i in range(20_000)]
+    (tmp_path / "a.csv").write_text("\n".join(["series_id,tv_spend", *lines]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = read_csv_panel(spark, str(tmp_path), TWO_COLUMNS)
+        assert df.rdd.getNumPartitions() > 5
+        assert df.agg(F.count("*"), F.sum("series_id"), F.countDistinct("tv_spend")).first() == (20_000, 199_990_000, 20_000)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize("read", [read_sources, lambda spark, path: read_csv_panel(spark, path, TWO_COLUMNS)])
 def test_text_that_is_no_number_is_an_error(spark, tmp_path, read):
     (tmp_path / "a.csv").write_text("series_id,tv_spend\n1,10\n2,n/a\n")  # deliberately wrong, made up for the test
