@@ -110,38 +110,49 @@ def _merge_moments(batches: Iterator[pd.DataFrame], keys: list[str], p: int) ->
         yield pd.DataFrame(out)
 
 
-def fit_moments(
+def partial_moments(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
     target: str = TARGET,
     keys: Sequence[str] = (SERIES,),
 ) -> DataFrame:
-    """Sufficient statistics of the training rows per group of ``keys``.
-
-    Each Arrow batch is reduced to centred partial moments per key on the
-    executors; partials of one key (from different batches or partitions) are
-    gathered by a shuffle of those small rows and merged pairwise.  Returns
-    ``keys, n, y_mean, y_var, means, vars, covs, cys`` (population moments).
-    """
+    """Centred moments ``keys, n, mx, my, mxx, mxy, myy`` of each group's rows within each Arrow batch."""
     from mixcast.shipping import ensure_shipped
 
     ensure_shipped(train.sparkSession)
     keys, features = list(keys), list(features)
-    p = len(features)
-    key_fields = [f for f in train.schema.fields if f.name in keys]
     arr = T.ArrayType(T.DoubleType())
-    partial_schema = T.StructType(key_fields + [
+    schema = T.StructType([f for f in train.schema.fields if f.name in keys] + [
         T.StructField("n", T.LongType()), T.StructField("mx", arr), T.StructField("my", T.DoubleType()),
         T.StructField("mxx", arr), T.StructField("mxy", arr), T.StructField("myy", T.DoubleType())])
     cols = [*keys, *[F.col(f).cast("double").alias(f) for f in features], F.col(target).cast("double").alias(target)]
-    partials = train.select(*cols).mapInPandas(
-        lambda it: _partial_moments(it, keys, features, target), partial_schema)
+    return train.select(*cols).mapInPandas(lambda it: _partial_moments(it, keys, features, target), schema)
+
+
+def merged_moments(partials: DataFrame, p: int, keys: Sequence[str] = (SERIES,)) -> DataFrame:
+    """Population moments ``keys, n, y_mean, y_var, means, vars, covs, cys`` of ``p`` features from partial ones."""
+    keys, arr = list(keys), T.ArrayType(T.DoubleType())
     grouped = partials.groupBy(*keys).agg(F.collect_list(F.struct("n", "mx", "my", "mxx", "mxy", "myy")).alias("parts"))
-    moment_schema = T.StructType(key_fields + [
+    schema = T.StructType([f for f in partials.schema.fields if f.name in keys] + [
         T.StructField("n", T.LongType()), T.StructField("y_mean", T.DoubleType()),
         T.StructField("y_var", T.DoubleType()), T.StructField("means", arr), T.StructField("vars", arr),
         T.StructField("covs", arr), T.StructField("cys", arr)])
-    return grouped.mapInPandas(lambda it: _merge_moments(it, keys, p), moment_schema)
+    return grouped.mapInPandas(lambda it: _merge_moments(it, keys, p), schema)
+
+
+def fit_moments(
+    train: DataFrame,
+    features: Sequence[str] = FEATURES,
+    target: str = TARGET,
+    keys: Sequence[str] = (SERIES,),
+) -> DataFrame:
+    """Sufficient statistics of the training rows per group of ``keys``.
+
+    Each Arrow batch is reduced to centred partial moments per key on the
+    executors; partials of one key (from different batches or partitions) are
+    gathered by a shuffle of those small rows and merged pairwise.
+    """
+    return merged_moments(partial_moments(train, features, target, keys), len(features), keys)
 
 
 # --------------------------------------------------------------------------------------

@@ -1,8 +1,8 @@
 """Expanding-window time-series cross-validation and penalty search, per unit.
 
-Folds are row predicates on each unit's 0-based position, so a fold is a key
-column rather than a copy of the data per fold loop.  Moments are computed
-once per (unit, fold) and shared by every penalty of a grid.
+Folds are row predicates on each unit's 0-based position.  As they expand, each
+row is marked with the first fold it trains and read once for all of them;
+moments are merged per (unit, fold) and shared by every penalty of a grid.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixcast.operators.fit import fit_moments, prediction, solve_models
+from mixcast.operators.fit import merged_moments, partial_moments, prediction, solve_models
 from mixcast.operators.score import evaluate
 from mixcast.spec import DATE, DEFAULT_FOLDS, FEATURES, RIDGE_ALPHA_GRID, SERIES, TARGET
 
@@ -35,32 +35,65 @@ def cv_folds(design: DataFrame, n_splits: int | Column = DEFAULT_FOLDS, gap: int
     return rows.withColumn("role", role).where(F.col("role").isNotNull()).drop("_t")
 
 
-def fold_metrics(folds: DataFrame, alphas: Sequence[float] = (1.0,), features: Sequence[str] = FEATURES,
+def mark_folds(design: DataFrame, n_splits: int | Column = DEFAULT_FOLDS, gap: int = 0,
+               test_size: int | None = None) -> DataFrame:
+    """The folds of ``cv_folds`` without a copy of any row: ``last_fold``, ``first_fold`` and ``test_fold``.
+
+    Folds expand, so a row that trains fold ``first_fold`` trains all later ones up to ``last_fold``.  It tests
+    at most one fold.  Both are NULL where there is none.
+    """
+    k = n_splits if isinstance(n_splits, Column) else F.lit(int(n_splits))
+    t = F.lit(int(test_size)) if test_size is not None else F.floor(F.col("n") / (k + 1)).cast("int")
+    left = F.col("n") - F.col("row_index")  # rows after this one
+    later = F.ceil((left + 1 - gap) / F.col("_t")) - 1  # folds whose test rows all lie beyond the gap
+    rows = design.withColumn("_t", t).where(F.col("_t") > 0).withColumns({
+        "last_fold": k, "_tested": k - F.floor(left / F.col("_t")), "_later": later})
+    return rows.withColumns({
+        "test_fold": F.when(F.col("_tested") >= 1, F.col("_tested")).cast("int"),
+        "first_fold": F.when(F.col("_later") >= 1, F.greatest(F.lit(1), k + 1 - F.col("_later"))).cast("int"),
+    }).drop("_t", "_tested", "_later")
+
+
+def fold_moments(marked: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET,
+                 keys: Sequence[str] = (SERIES,)) -> DataFrame:
+    """Moments of each fold's training rows, ``keys, fold`` and those of ``fit_moments``.
+
+    Every row is read once: rows that join the training at the same fold are summed up together, and only these
+    sums are merged into all later folds.
+    """
+    steps = partial_moments(marked.where("first_fold IS NOT NULL"), features, target, [*keys, "first_fold", "last_fold"])
+    folds = steps.withColumn("fold", F.explode(F.sequence("first_fold", "last_fold"))).drop("first_fold", "last_fold")
+    return merged_moments(folds, len(features), [*keys, "fold"])
+
+
+def fold_metrics(marked: DataFrame, alphas: Sequence[float] = (1.0,), features: Sequence[str] = FEATURES,
                  target: str = TARGET, keys: Sequence[str] = (SERIES,),
                  configs: Sequence[tuple[str, float, float]] | None = None) -> DataFrame:
     """Refit per (unit, fold, grid point) on the fold's training rows and score its test rows.
 
-    The grid is ``configs`` as ``(model_type, alpha, l1_ratio)`` triples, or
-    ridge at each of ``alphas``.  Moments are computed once per (unit, fold)
-    and shared by every grid point; ``ordinal`` is the grid position.
+    ``marked`` is the design with its folds marked by ``mark_folds``.  The grid is
+    ``configs`` as ``(model_type, alpha, l1_ratio)`` triples, or ridge at each of
+    ``alphas``.  Moments are computed once per (unit, fold) and shared by every
+    grid point; ``ordinal`` is the grid position.
     """
     fk = [*keys, "fold"]
-    moments = fit_moments(folds.where(F.col("role") == "train"), features, target, fk)
+    moments = fold_moments(marked, features, target, keys)
     points = list(configs) if configs is not None else [("ridge", float(a), 0.0) for a in alphas]
     grid = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(m).alias("model_type"), F.lit(float(a)).alias("alpha"),
                               F.lit(float(r)).alias("l1_ratio")) for i, (m, a, r) in enumerate(points)])
     cfg = moments.withColumn("_g", F.explode(grid)).select(
         *moments.columns, "_g.ordinal", "_g.model_type", "_g.alpha", "_g.l1_ratio")
-    return score_folds(solve_models(cfg), folds, [*fk, "ordinal", "model_type", "alpha", "l1_ratio"], fk, features, target)
+    return score_folds(solve_models(cfg), marked, [*fk, "ordinal", "model_type", "alpha", "l1_ratio"], fk, features, target)
 
 
-def score_folds(models: DataFrame, folds: DataFrame, grid_keys: Sequence[str], fold_keys: Sequence[str],
+def score_folds(models: DataFrame, marked: DataFrame, grid_keys: Sequence[str], fold_keys: Sequence[str],
                 features: Sequence[str] = FEATURES, target: str = TARGET) -> DataFrame:
     """Score each model on its fold's test rows: ``grid_keys, train_size, test_size`` and the metrics.
 
     What identifies a model goes along with its test rows, so each model is solved once.
     """
-    test = folds.where(F.col("role") == "test").select(*fold_keys, *features, F.col(target).alias("actual"))
+    test = marked.where("test_fold IS NOT NULL").withColumn("fold", F.col("test_fold")).select(
+        *fold_keys, *features, F.col(target).alias("actual"))
     scored = test.join(
         models.select(*grid_keys, F.col("n_train").alias("train_size"), "intercept", "coefs", "means", "scales"), list(fold_keys)
     ).withColumn("predicted", prediction(features))

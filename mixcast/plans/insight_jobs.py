@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mixcast.operators import allocation as AL
 from mixcast.operators.design import time_split
-from mixcast.operators.fit import fit, fit_moments, model_terms, solve_models
+from mixcast.operators.fit import fit, model_terms, solve_models
 from mixcast.plans.common import load_panel, planning
 from mixcast.spec import CHANNELS, DATE, FEATURES, SERIES, label
 
@@ -124,8 +124,7 @@ def evaluate_new_channel(panel: DataFrame, channel: str = "podcast_spend") -> Da
     models = fit(design.where("is_train"), "ridge", features=feats)
     slope = models.select(SERIES, (F.col("coefs")[j] / F.col("scales")[j]).alias("slope"),
                           F.col("n_train"))
-    folds = TU.cv_folds(design)
-    fm = fit_moments(folds.where(F.col("role") == "train"), feats, keys=(SERIES, "fold"))
+    fm = TU.fold_moments(TU.mark_folds(design), feats)
     fold_models = solve_models(fm.withColumns({"model_type": F.lit("ridge"), "alpha": F.lit(1.0),
                                                "l1_ratio": F.lit(0.0)}))
     stability = fold_models.groupBy(SERIES).agg(

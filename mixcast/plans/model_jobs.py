@@ -177,16 +177,12 @@ def run_predict_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("request_id", SERIES, "status", "predicted")
 
 
-def _folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TU.cv_folds(load_design(spark, data_dir))
-
-
 def run_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _folds(spark, data_dir).select(SERIES, F.col("fold").cast("int"), DATE, "role")
+    return TU.cv_folds(load_design(spark, data_dir)).select(SERIES, F.col("fold").cast("int"), DATE, "role")
 
 
 def _fold_metrics(spark: SparkSession, data_dir: str, alphas=(1.0,)) -> DataFrame:
-    return TU.fold_metrics(_folds(spark, data_dir), alphas)
+    return TU.fold_metrics(TU.mark_folds(load_design(spark, data_dir)), alphas)
 
 
 def run_cv_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,14 +226,14 @@ def run_spec_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "spec_fits")
     specs.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
     valid = specs.where(F.col("reason").isNull()).drop("reason")
-    # Row positions do not depend on the configuration; only the split point does.
-    keys = (SERIES, "spec_id")
-    design = load_design(spark, data_dir).drop("is_train").crossJoin(valid).withColumn(
+    # The training rows, and so their moments, depend on a configuration's test size alone.
+    keys, split = (SERIES, "spec_id"), (SERIES, "test_size")
+    design = load_design(spark, data_dir).drop("is_train").crossJoin(valid.select("test_size").distinct()).withColumn(
         "is_train", F.col("row_index") <= F.col("n") - F.ceil(F.col("test_size") * F.col("n")))
-    moments = fit_moments(design.where("is_train"), keys=(*keys, "model_type", "alpha", "l1_ratio"))
-    models = materialize(solve_models(moments), spark, "spec_models")
+    moments = fit_moments(design.where("is_train"), keys=split)
+    models = materialize(solve_models(moments.join(valid, "test_size")), spark, "spec_models")
     test = design.where(~F.col("is_train")).withColumn("actual", F.col(TARGET))
-    scored = test.join(models.select(*keys, "intercept", "coefs", "means", "scales"), list(keys)).withColumn(
+    scored = test.join(models.select(*split, "spec_id", "intercept", "coefs", "means", "scales"), list(split)).withColumn(
         "predicted", prediction())
     ev = evaluate(scored, keys)
     return models.select(*keys, "model_type").join(ev, list(keys), "left").select(
@@ -254,7 +250,7 @@ def run_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     train_rows = design.where("is_train")
     searched = train_rows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(SERIES)).cast("int"))
     grid = [point for kind in ("ridge", "lasso", "elasticnet") for point in TU.param_grid(kind)]
-    best = materialize(TU.best_candidates(TU.fold_metrics(TU.cv_folds(searched), configs=grid)), spark, "best_candidates")
+    best = materialize(TU.best_candidates(TU.fold_metrics(TU.mark_folds(searched), configs=grid)), spark, "best_candidates")
     models = materialize(solve_models(fit_moments(train_rows).join(best, SERIES)), spark, "selected_models")
     models.write.parquet(f"{out}/models")
     design.select(SERIES).distinct().join(best, SERIES, "left_anti").withColumn("reason", F.lit("too short to search")).write.parquet(
@@ -278,10 +274,10 @@ def run_spec_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     specs.where("reason IS NOT NULL").write.parquet(f"{job_dir(spark, 'spec_cross_validation')}/rejected")
     valid = specs.where("reason IS NULL").drop("reason")
     fold_keys = [SERIES, "n_splits", "fold"]
-    folds = TU.cv_folds(load_design(spark, data_dir).crossJoin(valid.select("n_splits").distinct()), F.col("n_splits"))
-    folds = materialize(folds.select(*fold_keys, "role", *FEATURES, TARGET), spark, "folds")
-    models = solve_models(fit_moments(folds.where("role = 'train'"), keys=fold_keys).join(valid, "n_splits"))
-    metrics = TU.score_folds(models, folds, [*fold_keys, "spec_id", "model_type"], fold_keys)
+    marked = TU.mark_folds(load_design(spark, data_dir).crossJoin(valid.select("n_splits").distinct()), F.col("n_splits"))
+    marked = materialize(marked.select(SERIES, "n_splits", "first_fold", "last_fold", "test_fold", *FEATURES, TARGET), spark, "folds")
+    models = solve_models(TU.fold_moments(marked, keys=(SERIES, "n_splits")).join(valid, "n_splits"))
+    metrics = TU.score_folds(models, marked, [*fold_keys, "spec_id", "model_type"], fold_keys)
     summary = metrics.groupBy(SERIES, "spec_id", "model_type").agg(
         F.count(F.lit(1)).cast("int").alias("n_folds"), F.avg("r2").alias("r2_mean"), F.stddev_samp("r2").alias("r2_std"),
         F.avg("rmse").alias("rmse_mean"), F.avg("mape").alias("mape_mean"))

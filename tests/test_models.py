@@ -166,8 +166,27 @@ def test_cv_fold_sizes(spark):
     assert sizes5 == {1: (19, 17), 2: (36, 17), 3: (53, 17), 4: (70, 17), 5: (87, 17)}
 
 
+@pytest.mark.parametrize(("n_splits", "gap", "test_size"), [(5, 0, None), (3, 4, None), (4, 0, 30), (2, 60, 7), (1, 0, None)])
+def test_marked_folds_are_those_of_the_copies(spark, n_splits, gap, test_size):
+    rows = spark.createDataFrame([(n, i, n, float(i)) for n in (1, 5, 6, 23, 104) for i in range(1, n + 1)], "series_id long, row_index int, n int, x double")
+    rows = rows.withColumns({"week_start": F.col("row_index"), "y": F.col("x") ** 2})
+    copies = {(r.series_id, r.row_index, r.fold, r.role) for r in TU.cv_folds(rows, n_splits, gap, test_size).collect()}
+    marked = TU.mark_folds(rows, n_splits, gap, test_size)
+    found = set()
+    for r in marked.collect():
+        found |= {(r.series_id, r.row_index, f, "train") for f in range(r.first_fold, r.last_fold + 1)} if r.first_fold else set()
+        found |= {(r.series_id, r.row_index, r.test_fold, "test")} if r.test_fold else set()
+    assert found == copies
+    train = TU.cv_folds(rows, n_splits, gap, test_size).where("role = 'train'")
+    want = {(r.series_id, r.fold): r for r in FT.fit_moments(train, ["x"], "y", ["series_id", "fold"]).collect()}
+    got = {(r.series_id, r.fold): r for r in TU.fold_moments(marked, ["x"], "y").collect()}
+    assert got.keys() == want.keys()
+    for key, r in want.items():
+        assert got[key].n == r.n and [*got[key].means, *got[key].vars, *got[key].cys] == pytest.approx([*r.means, *r.vars, *r.cys])
+
+
 def test_grid_search_minimises_error_metrics(spark, design):
-    folds = TU.cv_folds(design)
+    folds = TU.mark_folds(design)
     # Written once, so that every ranking below reads the same fold metrics to the last bit.
     m = materialize(TU.fold_metrics(folds, (0.001, 1.0, 1000.0)), spark, "fold_metrics")
     best_r2 = {r["series_id"]: r["best_alpha"] for r in TU.grid_search(m, 3, "r2").collect()}
@@ -193,7 +212,7 @@ def test_predict_requests(spark, design):
 
 
 def test_elasticnet_grid_search_runs_every_point(spark, design):
-    folds = TU.cv_folds(design, n_splits=3)
+    folds = TU.mark_folds(design, n_splits=3)
     grid = TU.param_grid("elasticnet")
     assert len(grid) == 20 and grid[:2] == [("elasticnet", 0.001, 0.1), ("elasticnet", 0.001, 0.3)]
     m = TU.fold_metrics(folds, configs=grid)
