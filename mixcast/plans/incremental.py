@@ -55,10 +55,6 @@ class PanelStore:
             return []
         return [(r["batch"], r["max_delivered_at"]) for r in log.orderBy("batch").collect()]
 
-    def merged_until(self, batch: int | None = None):
-        """The latest ``delivered_at`` merged by committed batches, up to ``batch`` if given."""
-        return max((at for b, at in self.committed() if at is not None and (batch is None or b <= batch)), default=None)
-
     def last_batch(self) -> int | None:
         done = self.committed()
         return done[-1][0] if done else None
@@ -119,9 +115,16 @@ def delivery_cutoffs(media_weeks: DataFrame, fractions: Sequence[float]) -> list
     return list(row["q"])
 
 
-def delivered_after(media_weeks: DataFrame, merged_until) -> DataFrame:
-    """Raw rows that no merged batch covers; all of them where nothing was merged."""
-    return media_weeks if merged_until is None else media_weeks.where(F.col("delivered_at") > ntz(merged_until))
+def unmerged(media_weeks: DataFrame, current: DataFrame | None) -> DataFrame:
+    """Raw rows that would change the ``current`` clean panel: new unit-weeks and newer versions.
+
+    Rows are compared with the panel itself, so one that arrives late counts whatever its ``delivered_at``.
+    """
+    rows = media_weeks.where(F.col(KEY[1]).isNotNull())
+    if current is None:
+        return rows
+    known = current.select(*KEY, F.col("delivered_at").alias("_known"))
+    return rows.join(known, list(KEY), "left").where("_known IS NULL OR delivered_at > _known").drop("_known")
 
 
 def _monday(at: _dt.datetime) -> _dt.datetime:
@@ -134,13 +137,6 @@ def weekly_cutoffs(media_weeks: DataFrame, n_weeks: int) -> list:
     return [] if last is None else [_monday(last) - _dt.timedelta(weeks=k) for k in range(n_weeks, 0, -1)]
 
 
-def next_week(media_weeks: DataFrame, merged_until) -> DataFrame | None:
-    """The first week of deliveries after ``merged_until``, or None if there are none."""
-    rows = delivered_after(media_weeks, merged_until)
-    first = rows.agg(F.min("delivered_at").alias("m")).first()["m"]
-    return None if first is None else rows.where(F.col("delivered_at") < ntz(_monday(first) + _dt.timedelta(weeks=1)))
-
-
 def upsert_all(spark: SparkSession, root: str, batches: Sequence[DataFrame]) -> DataFrame:
     """Apply the batches in order (skipping committed ones) and return the final table."""
     store = PanelStore(spark, root)

@@ -99,14 +99,14 @@ def run_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first run loads deliveries up to the 70th percentile of ``delivered_at``, then three later batches.
     """
-    from mixcast.plans.incremental import PanelStore, delivered_after, delivery_batches, delivery_cutoffs, state_root
+    from mixcast.plans.incremental import PanelStore, delivery_batches, delivery_cutoffs, state_root, unmerged
 
     raw = read_table(spark, data_dir, "media_weeks")
     store = PanelStore(spark, state_root(spark, "panel_upsert", data_dir))
     last = store.last_batch()
     batches = delivery_batches(raw, delivery_cutoffs(raw, [0.7, 0.8, 0.9]) if last is None else [])
     for i, rows in enumerate(batches, 0 if last is None else last + 1):
-        fresh = delivered_after(rows, store.merged_until())
+        fresh = unmerged(rows, store.table())
         if i == 0 or not fresh.isEmpty():
             store.apply(i, fresh)
     return store.table()

@@ -1,10 +1,11 @@
 """Scheduled retraining: upsert each week's deliveries, refit only the units that changed.
 
-State under one folder: the versioned panel store (see ``incremental``), the
-current model and metrics tables per batch (``models/b=<k>``,
-``metrics/b=<k>``), and per-batch snapshots of what was refitted
-(``history/b=<k>``) for drift checks.  A batch is committed by its log line,
-written last, so a restart neither skips nor repeats a batch.
+However many weeks are due, they are refitted together: each changed unit of each week is trained, as a unit
+of its own, on the panel as it stood at the end of that week.
+
+State under one folder: the versioned panel store (see ``incremental``), the current model and metrics tables
+(``models/b=<k>``, ``metrics/b=<k>``), and what every batch refitted (``history``) for drift checks.  Batches
+are committed by their log lines, written last, so a restart neither skips nor repeats a batch.
 """
 
 from __future__ import annotations
@@ -13,22 +14,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixcast.operators.fit import model_terms
-from mixcast.plans.incremental import PanelStore, delivery_batches, next_week, state_root, weekly_cutoffs
+from mixcast.operators.ingest import KEY, latest_versions, nan_to_null
+from mixcast.plans.incremental import PanelStore, state_root, unmerged
 from mixcast.plans.model_jobs import TRAINING_FEATURES, train
-from mixcast.session import read_log
+from mixcast.session import materialize, read_log
 from mixcast.sources.tables import read_table
 from mixcast.spec import CHANNELS, SERIES
 
 
-def changed_units(before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Units with a row whose version differs between two panel tables."""
-    key = ["series_id", "week_start"]
-    a = after.select(*key, "delivered_at")
-    if before is None:
-        return a.select(SERIES).distinct()
-    b = before.select(*key, F.col("delivered_at").alias("_old"))
-    return a.join(b, key, "left").where(
-        F.col("_old").isNull() | (F.col("_old") != F.col("delivered_at"))).select(SERIES).distinct()
+def panels_as_of(versions: DataFrame, current: DataFrame | None) -> DataFrame:
+    """For every unit and batch of ``versions``, the unit's panel after that batch, with the column ``batch``.
+
+    ``versions`` has the latest version of each unit-week within a batch, ``current`` the panel before them.
+    """
+    due = versions.select(SERIES, F.col("batch").alias("_at")).distinct()
+    known = versions if current is None else versions.unionByName(current.withColumn("batch", F.lit(-1).cast("long")))
+    seen = known.join(due, SERIES).where(F.col("batch") <= F.col("_at")).drop("batch").withColumnRenamed("_at", "batch")
+    return latest_versions(seen, (*KEY, "batch"), "delivered_at")
 
 
 class RetrainStore:
@@ -48,60 +50,66 @@ class RetrainStore:
         return [] if log is None else sorted({r["batch"] for r in log.collect()})
 
     def apply(self, batch: int, rows: DataFrame) -> bool:
-        """Upsert ``rows``, refit changed units, publish models and metrics for ``batch``.
-
-        The retrain log line is written last; the panel merge it repeats after
-        a stop is a no-op once the panel store has committed the batch.
-        """
-        done = self.committed()
-        if batch in done:
+        """Upsert ``rows``, refit changed units, publish models and metrics for ``batch``; False if that was done."""
+        if batch in self.committed():
             return False
-        prev = max([b for b in done if b < batch], default=None)
-        before = self.panel.table(prev) if prev is not None else None
-        self.panel.apply(batch, rows)
-        after = self.panel.table(batch)
-        changed = changed_units(before, after)
-        panel = after.drop("podcast_spend").join(changed, SERIES, "left_semi")
-        models, metrics = train(panel)
-        terms = model_terms(models, TRAINING_FEATURES).withColumn("batch", F.lit(batch))
-        snap = metrics.withColumn("batch", F.lit(batch))
-        snap.write.mode("overwrite").parquet(f"{self.root}/history/metrics/b={batch}")
-        terms.write.mode("overwrite").parquet(f"{self.root}/history/models/b={batch}")
-        fresh_m = self.spark.read.parquet(f"{self.root}/history/metrics/b={batch}").drop("batch")
-        fresh_t = self.spark.read.parquet(f"{self.root}/history/models/b={batch}").drop("batch")
-        if prev is not None:
-            fresh_m = self.metrics(prev).join(changed, SERIES, "left_anti").unionByName(fresh_m)
-            fresh_t = self.models(prev).join(changed, SERIES, "left_anti").unionByName(fresh_t)
-        fresh_m.write.mode("overwrite").parquet(f"{self.root}/metrics/b={batch}")
-        fresh_t.write.mode("overwrite").parquet(f"{self.root}/models/b={batch}")
-        self.spark.createDataFrame([(batch,)], "batch long").write.mode("append").json(f"{self.root}/log")
+        self.apply_all(rows.withColumn("batch", F.lit(batch).cast("long")), batch)
         return True
 
+    def apply_all(self, rows: DataFrame, last: int) -> None:
+        """Upsert the raw ``rows`` of one or more batches, numbered by their column ``batch`` up to ``last``.
+
+        The retrain log is written last; the panel merge it repeats after a
+        stop is a no-op once the panel store has committed the batch.
+        """
+        prev = max((b for b in self.committed() if b < last), default=None)
+        current = self.panel.table(prev) if prev is not None else None
+        fresh = nan_to_null(latest_versions(unmerged(rows, current).drop("source_file"), (*KEY, "batch"), "delivered_at"))
+        versions = materialize(fresh, self.spark, "retrain_versions")
+        panels = panels_as_of(versions, current).drop("podcast_spend")
+        models, metrics = train(panels.withColumn(SERIES, F.concat_ws("|", SERIES, "batch")).drop("batch"))
+        units = versions.groupBy(SERIES).agg(F.max("batch").alias("batch"))
+        for name, found in (("metrics", metrics), ("models", model_terms(models, TRAINING_FEATURES))):
+            own = {SERIES: F.split_part(SERIES, F.lit("|"), F.lit(1)).cast("long"), "batch": F.split_part(SERIES, F.lit("|"), F.lit(2)).cast("long")}
+            history = found.withColumns(own).withColumn("b", F.col("batch")).repartition("b")
+            history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("b").parquet(f"{self.root}/history/{name}")
+            newest = getattr(self, f"{name}_history")().join(units, [SERIES, "batch"], "left_semi").drop("batch")
+            if prev is not None:
+                newest = getattr(self, name)(prev).join(units, SERIES, "left_anti").unionByName(newest)
+            newest.write.mode("overwrite").parquet(f"{self.root}/{name}/b={last}")
+        self.panel.apply(last, rows.drop("batch"))
+        done = rows.select("batch").distinct().unionByName(self.spark.createDataFrame([(last,)], "batch long")).distinct()
+        done.coalesce(1).write.mode("append").json(f"{self.root}/log")
+
     def resume(self, batches: list[DataFrame]) -> DataFrame:
         """Apply every batch not yet committed, in order; return the latest metrics."""
         for i, rows in enumerate(batches):
             self.apply(i, rows)
         return self.metrics(self.committed()[-1])
 
-    def catch_up(self, media_weeks: DataFrame, first_weeks: int = 4) -> DataFrame:
-        """Apply all deliveries not yet merged, a week at a time; return the latest metrics.
-
-        A store without any batch first takes everything older than the last ``first_weeks`` weeks at once.
-        Progress is the latest ``delivered_at`` merged, so further deliveries of a week already seen count too.
-        """
+    def catch_up(self, media_weeks: DataFrame) -> DataFrame:
+        """Replay all deliveries not yet merged, a batch for each week of delivery; return the latest metrics."""
         done = self.committed()
-        if not done:
-            self.apply(0, delivery_batches(media_weeks, weekly_cutoffs(media_weeks, first_weeks)[:1])[0])
-            done = [0]
-        batch = done[-1]
-        while (rows := next_week(media_weeks, self.panel.merged_until(batch))) is not None:
-            batch += 1
-            self.apply(batch, rows)
-        return self.metrics(batch)
+        rows = unmerged(media_weeks, self.panel.table(done[-1]) if done else None)
+        rows = rows.withColumn("_week", F.floor((F.unix_date(F.col("delivered_at").cast("date")) + 3) / 7))
+        weeks = [r[0] for r in rows.select("_week").distinct().orderBy("_week").collect()]
+        if not weeks and done:
+            return self.metrics(done[-1])
+        start = max([-1, *done, *(b for b, _ in self.panel.committed())]) + 1
+        numbers = self.spark.createDataFrame([(w, start + i) for i, w in enumerate(weeks)], "_week long, batch long")
+        last = start + max(len(weeks) - 1, 0)
+        self.apply_all(rows.join(numbers, "_week").drop("_week"), last)
+        return self.metrics(last)
+
+    def metrics_history(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/history/metrics").drop("b")
+
+    def models_history(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/history/models").drop("b")
 
     def history(self) -> tuple[DataFrame, DataFrame]:
-        h = f"{self.root}/history"
-        return self.spark.read.parquet(f"{h}/metrics"), self.spark.read.parquet(f"{h}/models")
+        """Metrics and models of every refit, with their ``batch``."""
+        return self.metrics_history(), self.models_history()
 
 
 def retrain_store(spark: SparkSession, data_dir: str) -> RetrainStore:

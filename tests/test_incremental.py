@@ -1,12 +1,13 @@
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mixcast.operators.ingest import clean_panel
 from mixcast.operators.lines import current_lines, weekly_channel_spend
 from mixcast.plans.incremental import PanelStore, delivery_batches, delivery_cutoffs, upsert_all
-from mixcast.sources.tables import read_table
+from mixcast.sources.tables import MEDIA_WEEKS, read_table
 from mixcast.streaming.lines import lines_stream, run_rollup_stream
 from mixcast.streaming.panel import panel_stream, run_panel_stream
 
@@ -112,3 +113,39 @@ def test_jobs_take_up_deliveries_of_the_same_and_the_next_week(spark, odd, tmp_p
     store = retrain_store(spark, str(tmp_path))
     refitted = store.history()[0].where(F.col("batch") == store.committed()[-1])
     assert {r.series_id for r in refitted.select("series_id").collect()} <= {units[1]}
+
+
+def test_every_week_is_refitted_as_the_panel_stood_then(spark, tmp_path):
+    """A unit whose revenue stops following its spend half-way raises alerts; a late row of an early week still counts."""
+    import datetime as dt
+
+    from mixcast.plans.model_jobs import train
+    from mixcast.plans.retrain import RetrainStore, drift_alerts
+    from mixcast.spec import CHANNELS, CONTROLS
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for unit in (1, 2):
+        for week in range(60):
+            spend = rng.uniform(10, 100, len(CHANNELS))
+            slope = -4 if unit == 2 and week >= 30 else 4
+            day = dt.datetime(2022, 1, 3) + dt.timedelta(weeks=week)
+            values = dict(zip(CHANNELS, spend.tolist())) | dict.fromkeys(CONTROLS, 1.0) | {"holiday_flag": 0, "podcast_spend": None}
+            rows.append(values | {"series_id": unit, "week_start": day.date(), "revenue": float(1000 + slope * spend[0] + rng.normal()),
+                                  "delivered_at": day + dt.timedelta(days=8), "source_file": "x"})
+    raw = spark.createDataFrame([tuple(r.get(f.name) for f in MEDIA_WEEKS) for r in rows], MEDIA_WEEKS)
+    late = F.col("series_id").eqNullSafe(1) & (F.col("week_start") == "2022-03-07")
+    store = RetrainStore(spark, str(tmp_path))
+    store.catch_up(raw.where(~late))
+    metrics, models = store.history()
+    assert metrics.select("batch").distinct().count() > 45 and store.committed() == list(range(60))
+    seen = metrics.where("series_id = 2 AND batch = 40").drop("batch")
+    _, alone = train(clean_panel(raw.where("series_id = 2 AND delivered_at < '2022-10-24'")).drop("podcast_spend"))
+    assert_same_rows(to_pandas(seen), to_pandas(alone), ["series_id"], rtol=1e-7, atol=1e-6)
+    alerts = to_pandas(drift_alerts(metrics, models).where("batch BETWEEN 30 AND 40 AND alert = 'r2_drop'"))
+    assert set(alerts.series_id) == {2}
+    final = store.catch_up(raw)  # the late row is older than all that was merged
+    assert store.committed()[-1] == 60
+    _, expected = train(clean_panel(raw).drop("podcast_spend"))
+    assert_same_rows(to_pandas(final), to_pandas(expected), ["series_id"], rtol=1e-7, atol=1e-6)
+    assert store.catch_up(raw).count() == 2 and store.committed()[-1] == 60
