@@ -100,8 +100,9 @@ def with_next(texts: DataFrame) -> DataFrame:
     as half of the document's own."""
     sizes = texts.select("doc_id", (F.length("text") / 2).cast("int").alias("half"))
     wanted = materialize(next_ids(texts).join(sizes, "doc_id"), texts.sparkSession, "next-ids")
-    starts = wanted.join(texts.withColumnRenamed("doc_id", "next_id"), "next_id").select(
-        "doc_id", "next_id", F.substr("text", F.lit(1), F.col("half")).alias("start")
+    before = wanted.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "half")
+    starts = texts.join(before, "doc_id").select(  # both joins read one shuffle of the texts
+        F.col("before").alias("doc_id"), F.col("doc_id").alias("next_id"), F.substr("text", F.lit(1), F.col("half")).alias("start")
     )
     return texts.join(starts, "doc_id")
 
