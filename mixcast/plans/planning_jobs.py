@@ -133,12 +133,24 @@ def run_channel_returns(spark: SparkSession, data_dir: str) -> DataFrame:
                           .otherwise(F.lit(0.0)))
 
 
-def _scenarios(spark: SparkSession, data_dir: str, kinds) -> DataFrame:
-    return SC.score_scenarios(planning(spark, data_dir), read_table(spark, data_dir, "scenario_plans"), kinds)
+def checked_plans(spark: SparkSession, data_dir: str, out: str, kinds=None) -> DataFrame:
+    """The scenario plans (of some ``kinds``) in canonical form; those that cannot be scored are written to
+    ``<out>/rejected`` with their reason."""
+    from mixcast.session import materialize
+
+    norm = SC.normalize_plans(read_table(spark, data_dir, "scenario_plans"))
+    norm = materialize(norm if kinds is None else norm.where(F.col("kind_norm").isin(list(kinds))), spark, "scenario_plans")
+    norm.where(F.col("reason").isNotNull()).select("scenario_id", "name", "reason").write.mode("overwrite").parquet(f"{out}/rejected")
+    return norm
+
+
+def _scenarios(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    plans = checked_plans(spark, data_dir, job_dir(spark, f"scenario_{kind}"), (kind,))
+    return SC.score_scenarios(planning(spark, data_dir), plans, (kind,), normalized=True)
 
 
 def run_scenario_custom(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scenarios(spark, data_dir, ("custom",))
+    return _scenarios(spark, data_dir, "custom")
 
 
 def run_scenario_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,15 +158,15 @@ def run_scenario_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_scenario_proportional(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scenarios(spark, data_dir, ("proportional",))
+    return _scenarios(spark, data_dir, "proportional")
 
 
 def run_scenario_focus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scenarios(spark, data_dir, ("focus",))
+    return _scenarios(spark, data_dir, "focus")
 
 
 def run_scenario_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scenarios(spark, data_dir, ("reallocation",))
+    return _scenarios(spark, data_dir, "reallocation")
 
 
 def scenario_comparison_table(spark: SparkSession, data_dir: str, normalized: DataFrame | None = None) -> DataFrame:
@@ -169,12 +181,8 @@ def scenario_comparison_table(spark: SparkSession, data_dir: str, normalized: Da
 
 def run_scenario_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The what-if job: writes rejected plans and the comparison table, returns the comparison."""
-    from mixcast.session import materialize
-
     out = job_dir(spark, "scenario_comparison")
-    norm = materialize(SC.normalize_plans(read_table(spark, data_dir, "scenario_plans")), spark, "scenario_plans")
-    norm.where(F.col("reason").isNotNull()).select("scenario_id", "name", "reason").write.mode(
-        "overwrite").parquet(f"{out}/rejected")
+    norm = checked_plans(spark, data_dir, out)
     if norm.where(F.col("reason").isNull()).limit(1).count() == 0:
         raise ValueError("no valid scenario plan")
     scenario_comparison_table(spark, data_dir, norm).write.mode("overwrite").parquet(f"{out}/comparison")
