@@ -2,6 +2,8 @@
 
 Bounds are taken over each unit's non-NULL values with an unordered window,
 so one pass over the unit's rows gives both the bounds and the scaled value.
+Weeks that arrive after a model was trained are scaled with the bounds stored
+then (``scaling_bounds``), so a week keeps its value whatever arrives later.
 """
 
 from __future__ import annotations
@@ -15,19 +17,37 @@ from mixcast.functions.curves import CURVES_FROM_S, exponential
 from mixcast.spec import CHANNELS, SERIES, label, saturation_for
 
 
+def scaled(x: Column, low: Column, high: Column) -> Column:
+    """``(x - low) / (high - low)``; 0 where the bounds are equal; NULL stays NULL."""
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(high == low, F.lit(0.0)).otherwise((x - low) / (high - low))
+
+
 def minmax(x: str, keys: Sequence[str] = (SERIES,)) -> Column:
-    """``(x - min) / (max - min)`` over the unit's non-NULL values; 0 when constant; NULL stays NULL."""
+    """``x`` scaled by the smallest and largest of the unit's non-NULL values."""
     w = Window.partitionBy(*keys)
-    mn = F.min(x).over(w)
-    mx = F.max(x).over(w)
-    return F.when(F.col(x).isNull(), F.lit(None).cast("double")).when(mx == mn, F.lit(0.0)).otherwise(
-        (F.col(x) - mn) / (mx - mn))
+    return scaled(F.col(x), F.min(x).over(w), F.max(x).over(w))
+
+
+def scaling_bounds(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (SERIES,)) -> DataFrame:
+    """Table to store with a model: ``{c}_low, {c}_high`` of each column per unit."""
+    return rows.groupBy(*keys).agg(*[f(c).alias(f"{c}_{end}") for c in columns for f, end in ((F.min, "low"), (F.max, "high"))])
+
+
+def within_bounds(x: str) -> Column:
+    """``x`` scaled by the stored bounds joined to its row."""
+    return scaled(F.col(x), F.col(f"{x}_low"), F.col(f"{x}_high"))
 
 
 def minmax_normalize(df: DataFrame, columns: Sequence[str] = CHANNELS, keys: Sequence[str] = (SERIES,),
-                     suffix: str = "_norm") -> DataFrame:
-    """Add ``{c}{suffix}`` = per-unit min-max scaled value of each column."""
-    return df.withColumns({f"{c}{suffix}": minmax(c, keys) for c in columns})
+                     suffix: str = "_norm", bounds: DataFrame | None = None) -> DataFrame:
+    """Add ``{c}{suffix}`` = per-unit min-max scaled value of each column.
+
+    With ``bounds`` (from ``scaling_bounds``) those are used and added to the
+    rows; units without bounds get NULL.
+    """
+    if bounds is None:
+        return df.withColumns({f"{c}{suffix}": minmax(c, keys) for c in columns})
+    return df.join(bounds, list(keys), "left").withColumns({f"{c}{suffix}": within_bounds(c) for c in columns})
 
 
 def saturate(
@@ -37,6 +57,7 @@ def saturate(
     keys: Sequence[str] = (SERIES,),
     use_adstock: bool = True,
     params: dict[str, float] | None = None,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``{c}_saturated``: a curve applied to the min-max scaled input.
 
@@ -44,6 +65,7 @@ def saturate(
     The curve's parameters come from the channel's ``s`` (defaults, or
     ``params``): exponential ``lam = 1e4 s``; Hill ``alpha = 2, gamma = 1e4 s``;
     logistic ``m = 0.5, k = 5e4 s``; power ``e = min(5000 s, 0.99)``.
+    ``bounds`` of the inputs are used as in ``minmax_normalize``.
     """
     if method not in CURVES_FROM_S:
         raise ValueError(f"unknown saturation method {method!r}")
@@ -54,8 +76,9 @@ def saturate(
         src = f"{c}_adstock" if use_adstock and f"{c}_adstock" in df.columns else c
         if src not in df.columns:
             continue
-        out[f"{c}_saturated"] = curve(minmax(src, keys), params.get(c, saturation_for(c)))
-    return df.withColumns(out)
+        position = minmax(src, keys) if bounds is None else within_bounds(src)
+        out[f"{c}_saturated"] = curve(position, params.get(c, saturation_for(c)))
+    return (df if bounds is None else df.join(bounds, list(keys), "left")).withColumns(out)
 
 
 def marginal_returns(
