@@ -17,6 +17,8 @@ from mixcast.spec import ALL_CHANNEL_LABELS, CHANNEL_LABELS, DATE, SERIES
 
 LINE_COLUMNS = ("line_id", "series_id", "market_id", "channel", "spend_date", "amount", "impressions",
                 "campaign", "booked_at", "source")
+#: Campaign of lines that name none, and of revenue that no campaign's spend explains.
+NO_CAMPAIGN = "(none)"
 
 
 def classified_lines(spend_lines: DataFrame) -> DataFrame:
@@ -58,6 +60,37 @@ def weekly_channel_spend(lines: DataFrame) -> DataFrame:
     )
 
 
+def monthly_campaign_spend(lines: DataFrame) -> DataFrame:
+    """``spend`` of current lines per unit, month of the line's Monday, channel and campaign.
+
+    Lines without a campaign, or with a blank one, form ``(none)``; other names count as written.
+    """
+    blank = F.col("campaign").isNull() | F.col("campaign").rlike(r"(?U)\A\s*\z")
+    return lines.groupBy(
+        SERIES, month_start(monday_on_or_before(F.col("spend_date"))).alias("month"), "channel",
+        F.when(blank, NO_CAMPAIGN).otherwise(F.col("campaign")).alias("campaign"),
+    ).agg(F.round(F.sum(F.col("amount").cast("decimal(38,6)")), 2).alias("spend"))
+
+
+def campaign_shares(brought: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Share a channel's monthly ``attributed_revenue`` among its campaigns by their spend above 0.
+
+    ``brought``: unit, month, channel and revenue; ``campaigns``: from ``monthly_campaign_spend``. Revenue of
+    months in which no campaign spent anything, as carry-over brings, goes to ``(none)``.
+    """
+    keys = [SERIES, "month", "channel"]
+    paid = F.when(F.col("spend") > 0, F.col("spend").cast("double"))
+    funded = campaigns.groupBy(*keys).agg(F.sum(paid).alias("_paid"))
+    months = brought.join(funded, keys, "left")
+    shared = months.join(campaigns, keys).select(
+        SERIES, "channel", "campaign", "spend", F.coalesce(F.col("attributed_revenue") * paid / F.col("_paid"), F.lit(0.0)).alias("attributed_revenue"))
+    unshared = months.where("_paid IS NULL").select(
+        SERIES, "channel", F.lit(NO_CAMPAIGN).alias("campaign"), F.lit(0).cast(campaigns.schema["spend"].dataType).alias("spend"), "attributed_revenue")
+    total = shared.unionByName(unshared).groupBy(SERIES, "channel", "campaign").agg(
+        F.sum("spend").cast("double").alias("spend"), F.sum("attributed_revenue").alias("attributed_revenue"))
+    return total.withColumn("roas", F.when(F.col("spend") > 0, F.col("attributed_revenue") / F.col("spend")).otherwise(0.0))
+
+
 def weekly_spend_by_source(lines: DataFrame) -> DataFrame:
     """Current lines rolled up per (series_id, Monday week, channel, source), exact decimal sums.
 

@@ -113,3 +113,24 @@ def split_budget(ordered: DataFrame, keys: Sequence[str], budget: str, fallback:
         "planned_spend": F.when(F.col("_level").isNull(), fallback).otherwise(F.when(funded, share).otherwise(0.0)),
         "marginal_return": back,
     }).drop("_level")
+
+
+def peer_ranks(lines: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``n_peers``, ``median`` and ``rank`` (1 for the highest) of ``value`` within each group of ``keys``.
+
+    Exact for groups of any size: values are ranked within blocks of similar size, and the counts of the
+    blocks above are added, so no task sorts a whole group.
+    """
+    v = F.col(value)
+    blocks = lines.withColumn("_block", F.floor(F.signum(v) * F.log1p(F.abs(v)) * BLOCKS))
+    above = Window.partitionBy(*keys).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = blocks.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        *keys, "_block", F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above"),
+        F.sum("_n").over(Window.partitionBy(*keys)).alias("n_peers"))
+    within = Window.partitionBy(*keys, "_block").orderBy(F.desc(value))
+    ranked = blocks.join(counts, [*keys, "_block"]).withColumns({
+        "rank": (F.col("_above") + F.rank().over(within)).cast("int"), "_place": F.col("_above") + F.row_number().over(within)})
+    n = F.col("n_peers")
+    middle = F.col("_place").between(F.floor((n + 1) / 2), F.floor(n / 2) + 1)
+    medians = ranked.groupBy(*keys).agg(F.avg(F.when(middle, v)).alias("median"))
+    return ranked.join(medians, list(keys)).drop("_block", "_above", "_place")

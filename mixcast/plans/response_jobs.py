@@ -9,6 +9,7 @@ from mixcast.functions.labels import canonical_label
 from mixcast.operators import response_model as R
 from mixcast.operators.carryover import adstock_geometric, adstock_with_settings, channel_settings
 from mixcast.operators.fit import fit, model_terms
+from mixcast.operators.lines import campaign_shares, current_lines, monthly_campaign_spend
 from mixcast.operators.score import evaluate, predict
 from mixcast.plans.common import load_design
 from mixcast.session import job_dir, materialize
@@ -63,6 +64,32 @@ def run_monthly_revenue_attribution(spark: SparkSession, data_dir: str) -> DataF
     return spark.read.parquet(out)
 
 
+def run_campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue each campaign brought: a channel's monthly attributed revenue shared by campaign spend."""
+    brought = run_monthly_revenue_attribution(spark, data_dir).where("component <> 'base'").select(
+        SERIES, "month", F.col("component").alias("channel"), "attributed_revenue")
+    lines = current_lines(read_table(spark, data_dir, "spend_lines"))
+    return campaign_shares(brought, materialize(monthly_campaign_spend(lines), spark, "campaign_spend"))
+
+
+def run_roas_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's channel returns against the median and ranks of its product category."""
+    rows, models = default_model(spark, data_dir)
+    curves = R.response_curves(rows, models).select(SERIES, "channel", "effect", "saturation")
+    sums = rows.groupBy(SERIES).agg(*[F.sum(c).alias(c) for c in (*CHANNELS, *R.RESPONSES)])
+    entries = F.array(*[F.struct(F.lit(label(c)).alias("channel"), F.col(c).alias("spend"), F.col(r).alias("response"))
+                        for c, r in zip(CHANNELS, R.RESPONSES, strict=True)])
+    name = F.lower(F.regexp_replace("category", r"(?U)\A\s+|\s+\z", ""))
+    units = read_table(spark, data_dir, "plan_units").select(SERIES, F.when(name != "", name).alias("category"))
+    returns = sums.select(SERIES, F.inline(entries)).where("spend > 0").join(curves, [SERIES, "channel"]).select(
+        SERIES, "channel", (F.col("effect") * F.col("response") / F.col("spend")).alias("roas"), "saturation")
+    lines = materialize(returns.join(units, SERIES, "left"), spark, "channel_roas")
+    ranked = R.peer_ranks(lines.where("category IS NOT NULL"), ["category", "channel"], "roas")
+    return ranked.unionByName(lines.where("category IS NULL"), allowMissingColumns=True).select(
+        SERIES, "channel", "category", "roas", "saturation", "n_peers", F.col("median").alias("median_roas"),
+        (F.col("roas") - F.col("median")).alias("vs_median"), "rank")
+
+
 def run_market_budget_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share each market's present media budget among its active units and channels where it earns most."""
     units = read_table(spark, data_dir, "plan_units").where("is_active").select(SERIES, "market_id", "currency")
