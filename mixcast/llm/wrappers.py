@@ -1,10 +1,12 @@
 """Extract main texts with wrappers inferred from the pages of a host.
 
-A page is a stream of tags and texts. Streams of one host are aligned one after another: what they share
-stays, parts that follow themselves become repeated groups, and parts that only some pages have become
-optional groups. The result is a regular expression without alternatives, a wrapper, whose text slots say
-where the pages of this host hold text. Slots in the main part of the page are content; those in menus,
-headers, notices and the like are not.
+A page is a stream of tags and texts. Streams of one host are aligned: what they share stays, parts that follow
+themselves become repeated groups, parts that only some pages have become optional groups, and places where
+the texts differ become text slots. The result is a regular expression without alternatives, a wrapper.
+
+A place that holds the same text in different stories belongs to the template, whatever it is called: a
+sidebar, a notice, an advert. The other slots are content unless their elements are named as menus, headers,
+comments and the like.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,24 +35,51 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: HTML elements that flow inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements, roles and class words of page parts around the main text.
-ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu iframe object figcaption".split())
+ASIDE_TAGS = frozenset("head nav header footer aside form button select dialog menu iframe object".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer form header menu "
     "nav navbar navigation newsletter notice notification pagination popup promo related reply replies share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_TAGS = frozenset(("article", "main"))
+#: Elements whose classes describe the page or the story, not a part beside it.
+WHOLE_TAGS = MAIN_TAGS | {"html", "body"}
+#: Words of class names that tell an element's state: ``has-sidebar``, ``comments-open``.
+STATE_WORDS = frozenset("has with without no is open closed enabled disabled".split())
+#: What makes an article inside an element something else than the story: replies and teasers.
+AROUND_ARTICLES = frozenset("aside nav footer comment comments reply replies related".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-#: Groups of streams of a host that are aligned apart before their wrappers are.
-SHARES = 8
+#: Wrappers of a host that one task aligns with each other.
+GROUP = 64
+#: Different stories that a text has to stand beside, and their least share of a slot's, to be template.
+LEAST_STORIES, TEMPLATE_SHARE = 4, 0.5
 
 
 @lru_cache(maxsize=10_000)
 def element(tag: str, attributes: str) -> str:
-    """A tag with the words of its class, id and role that matter here: ``div.comments``."""
-    words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", m[2].lower())} & ASIDE_WORDS
+    """A tag with its class names, id and role: ``div.cookie-notice``.
+
+    Names with digits are left out, as they differ by page. Elements inside a line keep only names of parts
+    around the main text, so that marked words stay in the slot of their line.
+    """
+    names = set()
+    if tag not in WHOLE_TAGS:
+        names = {x for m in NAMED.finditer(attributes) for x in re.split(r"[^a-z0-9_-]+", m[2].lower()) if x and not re.search(r"\d", x)}
+        if tag in INLINE:
+            names = {x for x in names if named_aside(x)}
     role = " role=main" if re.search(r"role\s*=\s*[\"']?main\b", attributes, re.I) else ""
-    return ".".join([tag, *sorted(words)]) + role
+    return ".".join([tag, *sorted(names)]) + role
+
+
+def words(name: str) -> frozenset[str]:
+    """Words of a class name, none if it tells a state."""
+    found = frozenset(re.split(r"[_-]+", name))
+    return frozenset() if found & STATE_WORDS else found
+
+
+def named_aside(name: str) -> bool:
+    return not ASIDE_WORDS.isdisjoint(words(name))
 
 
 def closes(tag: str, opened: str) -> bool:
@@ -127,19 +157,18 @@ def align(wrapper: tuple, other: tuple) -> tuple:
     return fold(out)
 
 
-def skeleton(page: str) -> tuple:
-    """The page's text slots in order, by path, with repeats folded."""
-    return fold([path for path, text in stream(page) if text.strip()])
-
-
 def slots(wrapper: tuple) -> set[str]:
     """Paths of all text slots of a wrapper."""
     return {p for x in wrapper for p in (slots(x[1:]) if isinstance(x, tuple) else (x,))}
 
 
+@lru_cache(maxsize=10_000)
 def outside(path: str) -> bool:
+    """Whether the names of a slot's elements say that it lies beside the main text."""
     names = [re.split(r"[. ]", x) for x in path.split("/")]
-    return any(n[0] in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(n[1:]) for n in names)
+    story = max((i for i, (tag, *more) in enumerate(names) if tag in MAIN_TAGS or "role=main" in more), default=-1)
+    around = any(n in AROUND_ARTICLES or not AROUND_ARTICLES.isdisjoint(words(n)) for x in names[: max(story, 0)] for n in x)
+    return around or any(tag in ASIDE_TAGS or any(map(named_aside, more)) for tag, *more in names[max(story, 0) :])
 
 
 @lru_cache(maxsize=10_000)
@@ -147,9 +176,19 @@ def is_main(path: str) -> bool:
     return any(re.split(r"[. ]", x)[0] in MAIN_TAGS or x.endswith("role=main") for x in path.split("/"))
 
 
-def content_slots(wrapper: tuple) -> list[str]:
-    """Slots of a wrapper that lie outside menus, notices and other parts around the main text."""
-    return sorted(p for p in slots(wrapper) if not outside(p))
+def content_slots(wrapper: tuple, template: set[str]) -> list[str]:
+    """Slots of a wrapper that hold the pages' own text, outside menus, comments and the like.
+
+    A heading that all pages share, as "Method" in recipes, stays if its element also holds text of the page.
+    """
+    named = {p for p in slots(wrapper) if not outside(p)}
+    own = named - template
+    parents = {"/".join(parts[:i]) for parts in (p.split("/") for p in own) for i in range(len(parts))}
+    for p in named & template:
+        parent, _, last = p.rpartition("/")
+        if re.split(r"[. ]", last)[0] in HEADINGS and parent in parents:
+            own.add(p)
+    return sorted(own)
 
 
 def extract(page: str, content: frozenset[str]) -> str:
@@ -169,17 +208,39 @@ def extract(page: str, content: frozenset[str]) -> str:
     return " ".join(b for b in clean if b)
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, slots)``: the content slots of each host's wrapper, from ``pages(host, html)``.
+def digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
 
-    Pages of the same structure are counted once. A host's structures are aligned in shares, then the
-    shares' wrappers with each other.
+def outline(page: str) -> tuple[str, int, list[tuple[str, int]]]:
+    """A page's own wrapper, its story (the longest slot's text) and the text of each slot; texts as hashes."""
+    found: dict[str, list[str]] = {}
+    order = []
+    for path, text in stream(page):
+        if text.strip():
+            order.append(path)
+            found.setdefault(path, []).append(" ".join(text.split()))
+    texts = {path: "\n".join(parts) for path, parts in found.items()}
+    story = max((t for p, t in texts.items() if not outside(p)), key=lambda t: (len(t), t), default="")
+    return repr(fold(order)), digest(story), [(p, digest(t)) for p, t in texts.items()]
+
+
+def template_slots(outlines: DataFrame) -> DataFrame:
+    """``(host, template)``: slots of each host that hold one text in most of the stories they occur with.
+
+    Stories count, not pages: copies of an article do not make its text a template.
     """
+    texts = outlines.select("host", "story", F.inline("slots")).distinct().groupBy("host", "path", "text").agg(F.count("*").alias("stories"))
+    slots = texts.groupBy("host", "path").agg(F.max("stories").alias("most"), F.sum("stories").alias("all"))
+    constant = (F.col("most") >= LEAST_STORIES) & (F.col("most") > TEMPLATE_SHARE * F.col("all"))
+    return slots.where(constant).groupBy("host").agg(F.collect_set("path").alias("template"))
 
-    def structures(batches: Batches) -> Batches:
-        for batch in batches:
-            found = {(h, repr(skeleton(p))) for h, p in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)}
-            yield pa.record_batch([pa.array(x, pa.string()) for x in (zip(*found, strict=True) if found else ((), ()))], ["host", "wrapper"])
+
+def align_all(structures: DataFrame) -> DataFrame:
+    """One wrapper for each host from its different page structures, ``(host, wrapper)``.
+
+    Structures are aligned in groups of about ``GROUP``, then the groups' wrappers, with results written in between.
+    """
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         wrappers = [ast.literal_eval(x) for x in sorted(table["wrapper"].to_pylist(), key=lambda x: (len(x), x))]
@@ -188,17 +249,39 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             merged = align(merged, other)
         return pa.table({"host": [key[0].as_py()], "wrapper": [repr(merged)]})
 
-    schema = "host string, wrapper string"
-    kinds = map_arrow(pages, structures, schema).distinct().withColumn("share", F.expr(f"pmod(xxhash64(wrapper), {SHARES})"))
-    shares = kinds.groupBy("host", "share").applyInArrow(merge, schema)
-    wrappers = shares.groupBy("host").applyInArrow(merge, schema)
+    most = structures.groupBy("host").count().agg(F.max("count")).first()[0] or 1
+    while most > 1:
+        most = -(-most // GROUP)
+        share = F.pmod(F.xxhash64("wrapper"), F.lit(most))
+        structures = materialize(
+            structures.withColumn("share", share).groupBy("host", "share").applyInArrow(merge, "host string, wrapper string"),
+            structures.sparkSession, "wrappers")
+    return structures
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """``(host, slots)``: the content slots of each host's wrapper, from ``pages(host, html)``."""
+
+    def outlines(batches: Batches) -> Batches:
+        kinds = [pa.string(), pa.string(), pa.int64(), pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64())]))]
+        for batch in batches:
+            found = [outline(page) for page in batch["html"].to_pylist()]
+            columns = [batch["host"], [w for w, _, _ in found], [s for _, s, _ in found],
+                       [[{"path": p, "text": t} for p, t in slots] for _, _, slots in found]]
+            yield pa.record_batch([x if isinstance(x, pa.Array) else pa.array(x, k) for x, k in zip(columns, kinds, strict=True)],
+                                  ["host", "wrapper", "story", "slots"])
+
+    schema = "host string, wrapper string, story long, slots array<struct<path:string,text:long>>"
+    found = materialize(map_arrow(pages, outlines, schema), pages.sparkSession, "outlines")
+    wrappers = align_all(materialize(found.select("host", "wrapper").distinct(), pages.sparkSession, "structures"))
 
     def contents(batches: Batches) -> Batches:
         for batch in batches:
-            found = [content_slots(ast.literal_eval(x)) for x in batch["wrapper"].to_pylist()]
-            yield pa.record_batch([batch["host"], pa.array(found, pa.list_(pa.string()))], ["host", "slots"])
+            pairs = zip(batch["wrapper"].to_pylist(), batch["template"].to_pylist(), strict=True)
+            own = [content_slots(ast.literal_eval(w), set(t or ())) for w, t in pairs]
+            yield pa.record_batch([batch["host"], pa.array(own, pa.list_(pa.string()))], ["host", "slots"])
 
-    return map_arrow(wrappers, contents, "host string, slots array<string>")
+    return map_arrow(wrappers.join(template_slots(found), "host", "left"), contents, "host string, slots array<string>")
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
@@ -206,8 +289,8 @@ def extract_texts(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space and blocks are joined by
     one. Pages without html, or without text in the main part, give an empty text. Pages without a host in
-    their url are treated as one host. Rows are independent, so repeated ids stay repeated; other columns
-    are ignored.
+    their url are treated as one host. Repeated ids stay repeated; other columns are ignored. Template text is
+    known only on hosts with at least ``LEAST_STORIES`` different stories; on others the names of elements decide.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
