@@ -7,9 +7,9 @@ probabilities must outweigh their number. A state stores the next words that dif
 remaining probability in proportion to the shorter context, so every distribution sums to one. A text is
 scored by the longest kept suffix of the words before each token.
 
-Words and contexts that the tree can hold are those with at least a given share of the tokens, which
-bounds the tree (a share of 1e-4 leaves at most 10,000 contexts of each length) however large the corpus.
-All other words are counted and looked up by joins.
+Every task holds the tree's trunk: words and contexts with at least a given share of the tokens (a share of
+1e-4 leaves at most 10,000 contexts of each length). All other words, and the states after them, are counted
+from a fixed least count on, kept in written tables and looked up by joins, so the tree grows with the corpus.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ LEAST_GAIN = 6.0
 LEAST_COUNT = 3
 #: Tokens that a task counts together before it passes on their sums.
 HELD_TOKENS = 4_000_000
+#: Bits of the filter by which tasks skip words that have no state of their own.
+FILTER_BITS = 20
 
 
 class Level(NamedTuple):
@@ -208,6 +210,74 @@ def _test(model: Model, context: np.ndarray, total: np.ndarray, pair: np.ndarray
     return Level(context, rest, pair[use], np.log10(own / root)[use])
 
 
+def _after_other_words(model: Model, tokens: np.ndarray, start: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Places of tokens whose word before is no context of the trunk."""
+    at = contexts(model, token, start, 1)[0] < 0
+    at[start] = False
+    return np.flatnonzero(at)
+
+
+def _bucket(word: np.ndarray) -> np.ndarray:
+    return (word * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
+
+
+def count_branches(model: Model, texts: DataFrame) -> DataFrame:
+    """``(context, word, n)``: how often words follow each word that is no context of the trunk."""
+    names = ["context", "word", "n"]
+
+    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = np.concatenate(held)
+        pairs = pairs[np.lexsort(pairs.T)]
+        first = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))) if len(pairs) else np.zeros(0, np.int64)
+        found = pairs[first].view(np.int64)
+        return pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.diff(np.append(first, len(pairs))))], names)
+
+    def partial(batches: Batches) -> Batches:
+        held, size = [], 0
+        for batch in batches:
+            tokens, start = _sequences(batch)
+            at = _after_other_words(model, tokens, start, find(model.word, tokens))
+            held.append(np.column_stack([tokens[at - 1], tokens[at]]))
+            size += len(at)
+            if size > HELD_TOKENS:
+                yield totals(held)
+                held, size = [], 0
+        if held:
+            yield totals(held)
+
+    return map_arrow(texts.select("text"), partial, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def branches(model: Model, texts: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """States after all other words, by the tests of the trunk: ``(context, rest)`` and ``(context, word, ratio)``."""
+    spark = texts.sparkSession
+    pairs = count_branches(model, texts).filter(F.col("n") >= LEAST_COUNT)
+    n, total, root = F.col("n"), F.col("total"), F.col("root")
+    known = pairs.join(counts.select("word", ((F.col("n") + 1) / F.lit(float(model.total))).alias("root")), "word").join(
+        counts.select(F.col("word").alias("context"), F.col("n").alias("total")), "context")
+    stored = known.where((n > total * root) & (n * F.log(n / (total * root)) - (n - total * root) > LEAST_GAIN)).withColumn(
+        "own", (n + PRIOR * root) / (total + PRIOR))
+    stored = materialize(stored, spark, "branch-words")
+    rest = F.greatest(1 - F.sum("own"), F.lit(1e-9)) / F.greatest(1 - F.sum("root"), F.lit(1e-9))
+    gain = F.sum(n * F.log(F.col("own") / root)) + (F.first("total") - F.sum("n")) * F.log(rest)
+    kept = stored.groupBy("context").agg(F.log10(rest).alias("rest"), gain.alias("gain"), F.count("*").alias("size"))
+    kept = materialize(kept.where(F.col("gain") > LEAST_GAIN * (1 + F.col("size"))).select("context", "rest"), spark, "branch-states")
+    return kept, stored.join(kept, "context", "left_semi").select("context", "word", F.log10(F.col("own") / root).alias("ratio"))
+
+
+def state_filter(states: DataFrame) -> np.ndarray:
+    """A flag for each bucket of words, set if any has a state; its size is fixed."""
+
+    def buckets(batches: Batches) -> Batches:
+        for batch in batches:
+            found = np.unique(_bucket(batch["context"].to_numpy().view(np.uint64)))
+            yield pa.record_batch([pa.array(found.astype(np.int32))], ["bucket"])
+
+    flags = np.zeros(1 << FILTER_BITS, dtype=bool)
+    flags[map_arrow(states.select("context"), buckets, "bucket int").distinct().toArrow()["bucket"].to_numpy()] = True
+    return flags
+
+
 def fit(texts: DataFrame, counts: DataFrame, depth: int) -> Model:
     """Grow the tree to contexts of at most ``depth`` words. ``counts`` is ``count_words(texts)``."""
     tokens, kinds = counts.agg(F.sum("n"), F.count("*")).first()
@@ -234,7 +304,9 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
     training = texts.filter(~F.col("held_out"))
     counts = materialize(count_words(training), spark, "word-counts")
     model = fit(training, counts, depth)
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "change", "rare", "times"]
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "change", "rare", "times", "context", "next"]
+    states, following = branches(model, training, counts) if model.levels else (None, None)
+    has_state = state_filter(states) if model.levels else None
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
@@ -247,14 +319,20 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
             base[start] = change[start] = 0.0
             stop = np.append(start[1:], len(tokens))
             rare = [np.unique(tokens[a + 1 : b][~known[a + 1 : b]], return_counts=True) for a, b in zip(start, stop, strict=True)]
+            looked_up = np.zeros(0, dtype=np.int64)
+            if model.levels:
+                looked_up = _after_other_words(model, tokens, start, token)
+                looked_up = looked_up[has_state[_bucket(tokens[looked_up - 1])]]
+            cuts = np.searchsorted(looked_up, np.append(start, len(tokens))).astype(np.int32)
             columns = [
                 batch["doc_id"], batch["held_out"], pa.array(stop - start - 1), pa.array(np.add.reduceat(known.astype(np.int64), start)),
                 pa.array(np.add.reduceat(base, start)), pa.array(np.add.reduceat(change, start)),
                 pa.array([r[0].view(np.int64) for r in rare], pa.list_(pa.int64())), pa.array([r[1] for r in rare], pa.list_(pa.int64())),
+                *[pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[at].view(np.int64))) for at in (looked_up - 1, looked_up)],
             ]
             yield pa.record_batch(columns, names)
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, change double, rare array<long>, times array<long>"
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, change double, rare array<long>, times array<long>, context array<long>, next array<long>"
     scored = materialize(map_arrow(texts, score, schema), spark, "scored")
     rare = scored.select("doc_id", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("doc_id", F.col("r.rare").alias("word"), "r.times")
     seen = F.coalesce("n", F.lit(0))
@@ -262,8 +340,14 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
         F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more"),
         F.sum(F.col("times") * F.log10((seen + 1) / F.lit(float(model.total)))).alias("rest"),
     )
-    base = F.col("base") + F.coalesce("rest", F.lit(0.0))
-    return scored.join(others, "doc_id", "left").select(
+    base, change = F.col("base") + F.coalesce("rest", F.lit(0.0)), F.col("change")
+    result = scored.join(others, "doc_id", "left")
+    if states is not None:
+        places = scored.select("doc_id", F.inline(F.arrays_zip("context", F.col("next").alias("word"))))
+        found = places.join(states, "context").join(following, ["context", "word"], "left")
+        result = result.join(found.groupBy("doc_id").agg(F.sum(F.coalesce("ratio", found["rest"])).alias("branch")), "doc_id", "left")
+        change += F.coalesce("branch", F.lit(0.0))
+    return result.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("change")).alias("score"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + change).alias("score"),
     )

@@ -8,9 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mixcast.llm import suffix_tree_model as M
 from mixcast.llm.suffix_tree_model import END, _chance, count_words, fit, score_texts
 
 from mixcast.llm.tables import keyed_texts
+from mixcast.llm.words import words_of
+
+
+def hash_of(word):
+    return int(next(words_of([word.encode()])).code[0])
 
 
 def made_up_texts(n=400):
@@ -59,6 +65,61 @@ def test_distributions_sum_to_one(docs):
         assert chance.sum() == pytest.approx(1) and (chance > 0).all()
 
 
+def test_states_after_all_other_words_equal_a_direct_count(docs, spark, monkeypatch):
+    """With a trunk of few words, scores follow the states in the tables; each adds up to a distribution."""
+    monkeypatch.setattr(M, "CONTEXT_SHARE", 0.02)
+    texts = keyed_texts(docs)
+    counts = count_words(texts)
+    model = fit(texts, counts, 1)
+    states, following = (x.toPandas() for x in M.branches(model, texts, counts))
+    trunk = set(model.word[model.levels[0].context].tolist())
+    rows = [[0, *(hash_of(w) for w in (t or "").lower().split()), 0] for _, t in made_up_texts()]
+    rows = [[w or int(END) for w in r] for r in rows]
+    seen, pairs = Counter(w for r in rows for w in r[1:]), Counter(p for r in rows for p in zip(r, r[1:]) if p[0] not in trunk)
+    size = sum(seen.values()) + len(seen) + 1
+    expected, rests = {}, {}
+    for context in {c for c, _ in pairs}:
+        total, own, root, gain = seen[context], 0.0, 0.0, 0.0
+        kept = {}
+        for (c, w), n in pairs.items():
+            chance = (seen[w] + 1) / size
+            if c == context and n >= 3 and n > total * chance and n * math.log(n / total / chance) - n + total * chance > 6:
+                kept[w] = math.log10((n + 10 * chance) / (total + 10) / chance)
+                own, root, gain = own + (n + 10 * chance) / (total + 10), root + chance, gain + n * kept[w] * math.log(10)
+        rest = (1 - own) / (1 - root)
+        if kept and gain + (total - sum(pairs[context, w] for w in kept)) * math.log(rest) > 6 * (1 + len(kept)):
+            rests[context] = math.log10(rest)
+            expected |= {(context, w): x for w, x in kept.items()}
+    assert len(rests) > 20
+    assert dict(zip(states.context.to_numpy().view(np.uint64).tolist(), states.rest, strict=True)) == pytest.approx(rests)
+    found = zip(following.context.to_numpy().view(np.uint64).tolist(), following.word.to_numpy().view(np.uint64).tolist(), strict=True)
+    assert dict(zip(found, following.ratio, strict=True)) == pytest.approx(expected)
+
+    got = {r.doc_id: r.score - r.base_score for r in score_texts(docs, F.lit(False), depth=1).collect()}
+    plain = Counter()
+    for (i, _), r in zip(made_up_texts(), rows, strict=True):
+        for a, b in zip(r, r[1:]):
+            if a not in trunk:
+                plain[i] += expected.get((a, b), rests.get(a, 0.0))
+            else:
+                at = np.searchsorted(model.word, np.uint64(a))
+                context = M.find(model.levels[0].context, np.array([at]))
+                plain[i] += float(_chance(model, model.levels, [context], M.find(model.word, np.array([b], np.uint64)))[0])
+    assert got == pytest.approx({i: plain[i] for i in got}, abs=1e-6)
+
+
+def test_states_grow_with_the_corpus(spark):
+    def kept(n):
+        rng = random.Random(1)
+        rows = [(i, " ".join(f"w{k} w{k}x" for k in (rng.randrange(n // 4) for _ in range(20)))) for i in range(n)]
+        texts = keyed_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+        counts = count_words(texts)
+        model = fit(texts, counts, 1)
+        return M.branches(model, texts, counts)[0].count() + np.isfinite(model.levels[0].rest).sum()
+
+    assert kept(24_000) > 2.5 * kept(8_000) > 4000
+
+
 def test_nothing_to_learn_from(docs, spark):
     assert {r.score for r in score_texts(docs.limit(9), F.lit(True)).collect()} == {0.0}
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
