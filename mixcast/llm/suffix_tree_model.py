@@ -36,8 +36,8 @@ LEAST_GAIN = 6.0
 LEAST_COUNT = 3
 #: Tokens that a task counts together before it passes on their sums.
 HELD_TOKENS = 4_000_000
-#: Bits of the filter by which tasks skip words that have no state of their own.
-FILTER_BITS = 20
+#: Bits of the filter by which tasks skip words that no table of states holds.
+FILTER_BITS = 22
 
 
 class Level(NamedTuple):
@@ -217,8 +217,13 @@ def _after_other_words(model: Model, tokens: np.ndarray, start: np.ndarray, toke
     return np.flatnonzero(at)
 
 
-def _bucket(word: np.ndarray) -> np.ndarray:
-    return (word * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
+def _key(context: np.ndarray, word: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
+    """One code for a word after a context; for the context itself without ``word``."""
+    return (context * np.uint64(0xC2B2AE3D27D4EB4F) + word) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _bucket(key: np.ndarray) -> np.ndarray:
+    return key >> np.uint64(64 - FILTER_BITS)
 
 
 def count_branches(model: Model, texts: DataFrame) -> DataFrame:
@@ -227,7 +232,7 @@ def count_branches(model: Model, texts: DataFrame) -> DataFrame:
 
     def totals(held: list[np.ndarray]) -> pa.RecordBatch:
         pairs = np.concatenate(held)
-        pairs = pairs[np.lexsort(pairs.T)]
+        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
         first = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))) if len(pairs) else np.zeros(0, np.int64)
         found = pairs[first].view(np.int64)
         return pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.diff(np.append(first, len(pairs))))], names)
@@ -245,7 +250,7 @@ def count_branches(model: Model, texts: DataFrame) -> DataFrame:
         if held:
             yield totals(held)
 
-    return map_arrow(texts.select("text"), partial, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    return map_arrow(texts.select("text"), partial, "context long, word long, n long").repartition("context").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def branches(model: Model, texts: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -265,16 +270,24 @@ def branches(model: Model, texts: DataFrame, counts: DataFrame) -> tuple[DataFra
     return kept, stored.join(kept, "context", "left_semi").select("context", "word", F.log10(F.col("own") / root).alias("ratio"))
 
 
-def state_filter(states: DataFrame) -> np.ndarray:
-    """A flag for each bucket of words, set if any has a state; its size is fixed."""
+def lookups(states: DataFrame, following: DataFrame) -> DataFrame:
+    """``(key, value)``: what a context adds to the score of any next word, and what its stored words add to that."""
 
-    def buckets(batches: Batches) -> Batches:
+    def keyed(batches: Batches) -> Batches:
         for batch in batches:
-            found = np.unique(_bucket(batch["context"].to_numpy().view(np.uint64)))
-            yield pa.record_batch([pa.array(found.astype(np.int32))], ["bucket"])
+            context, word = (batch[c].to_numpy().view(np.uint64) for c in ("context", "word"))
+            yield pa.record_batch([pa.array(_key(context, word).view(np.int64)), batch["value"]], ["key", "value"])
+
+    words = following.join(states, "context").select("context", "word", (F.col("ratio") - F.col("rest")).alias("value"))
+    rests = states.select("context", F.lit(0).cast("long").alias("word"), F.col("rest").alias("value"))
+    return map_arrow(rests.unionByName(words), keyed, "key long, value double")
+
 
+def key_filter(found: DataFrame) -> np.ndarray:
+    """A flag for each bucket of keys, set if the table has any of them; its size is fixed."""
     flags = np.zeros(1 << FILTER_BITS, dtype=bool)
-    flags[map_arrow(states.select("context"), buckets, "bucket int").distinct().toArrow()["bucket"].to_numpy()] = True
+    bucket = F.shiftrightunsigned("key", 64 - FILTER_BITS).cast("int").alias("bucket")
+    flags[found.select(bucket).distinct().toArrow()["bucket"].to_numpy()] = True
     return flags
 
 
@@ -304,9 +317,9 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
     training = texts.filter(~F.col("held_out"))
     counts = materialize(count_words(training), spark, "word-counts")
     model = fit(training, counts, depth)
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "change", "rare", "times", "context", "next"]
-    states, following = branches(model, training, counts) if model.levels else (None, None)
-    has_state = state_filter(states) if model.levels else None
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "change", "rare", "times", "key", "uses"]
+    states = materialize(lookups(*branches(model, training, counts)), spark, "lookups") if model.levels else None
+    stored = key_filter(states) if model.levels else None
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
@@ -319,20 +332,25 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
             base[start] = change[start] = 0.0
             stop = np.append(start[1:], len(tokens))
             rare = [np.unique(tokens[a + 1 : b][~known[a + 1 : b]], return_counts=True) for a, b in zip(start, stop, strict=True)]
-            looked_up = np.zeros(0, dtype=np.int64)
+            uses = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * len(start)
             if model.levels:
-                looked_up = _after_other_words(model, tokens, start, token)
-                looked_up = looked_up[has_state[_bucket(tokens[looked_up - 1])]]
-            cuts = np.searchsorted(looked_up, np.append(start, len(tokens))).astype(np.int32)
+                at = _after_other_words(model, tokens, start, token)
+                own = _key(tokens[at - 1])
+                at, own = (x[stored[_bucket(own)]] for x in (at, own))
+                pair = _key(tokens[at - 1], tokens[at])
+                pair_at = at[stored[_bucket(pair)]]
+                pair = pair[stored[_bucket(pair)]]
+                ends = zip(*(np.searchsorted(x, edge) for x in (at, pair_at) for edge in (start, stop)), strict=True)
+                uses = [np.unique(np.concatenate([own[a:b], pair[c:d]]), return_counts=True) for a, b, c, d in ends]
             columns = [
                 batch["doc_id"], batch["held_out"], pa.array(stop - start - 1), pa.array(np.add.reduceat(known.astype(np.int64), start)),
                 pa.array(np.add.reduceat(base, start)), pa.array(np.add.reduceat(change, start)),
                 pa.array([r[0].view(np.int64) for r in rare], pa.list_(pa.int64())), pa.array([r[1] for r in rare], pa.list_(pa.int64())),
-                *[pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[at].view(np.int64))) for at in (looked_up - 1, looked_up)],
+                pa.array([u[0].view(np.int64) for u in uses], pa.list_(pa.int64())), pa.array([u[1] for u in uses], pa.list_(pa.int64())),
             ]
             yield pa.record_batch(columns, names)
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, change double, rare array<long>, times array<long>, context array<long>, next array<long>"
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, change double, rare array<long>, times array<long>, key array<long>, uses array<long>"
     scored = materialize(map_arrow(texts, score, schema), spark, "scored")
     rare = scored.select("doc_id", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("doc_id", F.col("r.rare").alias("word"), "r.times")
     seen = F.coalesce("n", F.lit(0))
@@ -343,9 +361,8 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
     base, change = F.col("base") + F.coalesce("rest", F.lit(0.0)), F.col("change")
     result = scored.join(others, "doc_id", "left")
     if states is not None:
-        places = scored.select("doc_id", F.inline(F.arrays_zip("context", F.col("next").alias("word"))))
-        found = places.join(states, "context").join(following, ["context", "word"], "left")
-        result = result.join(found.groupBy("doc_id").agg(F.sum(F.coalesce("ratio", found["rest"])).alias("branch")), "doc_id", "left")
+        used = scored.select("doc_id", F.inline(F.arrays_zip("key", "uses"))).join(states, "key")
+        result = result.join(used.groupBy("doc_id").agg(F.sum(F.col("uses") * F.col("value")).alias("branch")), "doc_id", "left")
         change += F.coalesce("branch", F.lit(0.0))
     return result.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
