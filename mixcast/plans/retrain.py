@@ -1,11 +1,11 @@
 """Scheduled retraining: upsert each week's deliveries, refit only the units that changed.
 
-However many weeks are due, they are refitted together: each changed unit of each week is trained, as a unit
-of its own, on the panel as it stood at the end of that week.
+However many weeks are due, they are refitted together: the training job fits each changed unit on its present
+panel, and ``operators.refit`` on the panels as they stood at the end of each earlier week due.
 
 State under one folder: the versioned panel store (see ``incremental``), the current model and metrics tables
-(``models/b=<k>``, ``metrics/b=<k>``), and what every batch refitted (``history``) for drift checks.  Batches
-are committed by their log lines, written last, so a restart neither skips nor repeats a batch.
+(``models/b=<k>``, ``metrics/b=<k>``), and what every batch refitted (``history/b=<k>``, a row per refit) for
+drift checks.  Batches are committed by their log lines, written last, so a restart neither skips nor repeats a batch.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from mixcast.operators.fit import model_terms
 from mixcast.operators.ingest import KEY, latest_versions, nan_to_null
+from mixcast.operators.refit import earlier_refits
+from mixcast.operators.score import adjusted_r2
 from mixcast.plans.incremental import PanelStore, state_root, unmerged
 from mixcast.plans.model_jobs import TRAINING_FEATURES, train
 from mixcast.session import materialize, read_log
@@ -22,17 +24,6 @@ from mixcast.sources.tables import read_table
 from mixcast.spec import CHANNELS, SERIES
 
 
-def panels_as_of(versions: DataFrame, current: DataFrame | None) -> DataFrame:
-    """For every unit and batch of ``versions``, the unit's panel after that batch, with the column ``batch``.
-
-    ``versions`` has the latest version of each unit-week within a batch, ``current`` the panel before them.
-    """
-    due = versions.select(SERIES, F.col("batch").alias("_at")).distinct()
-    known = versions if current is None else versions.unionByName(current.withColumn("batch", F.lit(-1).cast("long")))
-    seen = known.join(due, SERIES).where(F.col("batch") <= F.col("_at")).drop("batch").withColumnRenamed("_at", "batch")
-    return latest_versions(seen, (*KEY, "batch"), "delivered_at")
-
-
 class RetrainStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,17 +57,20 @@ class RetrainStore:
         current = self.panel.table(prev) if prev is not None else None
         fresh = nan_to_null(latest_versions(unmerged(rows, current).drop("source_file"), (*KEY, "batch"), "delivered_at"))
         versions = materialize(fresh, self.spark, "retrain_versions")
-        panels = panels_as_of(versions, current).drop("podcast_spend")
-        models, metrics = train(panels.withColumn(SERIES, F.concat_ws("|", SERIES, "batch")).drop("batch"))
         units = versions.groupBy(SERIES).agg(F.max("batch").alias("batch"))
+        known = versions
+        if current is not None:
+            known = versions.unionByName(current.join(units, SERIES, "left_semi").withColumn("batch", F.lit(-1).cast("long")))
+        models, metrics = train(latest_versions(known.drop("batch", "podcast_spend"), KEY, "delivered_at"))
+        metrics = materialize(metrics, self.spark, "retrain_metrics")
         for name, found in (("metrics", metrics), ("models", model_terms(models, TRAINING_FEATURES))):
-            own = {SERIES: F.split_part(SERIES, F.lit("|"), F.lit(1)).cast("long"), "batch": F.split_part(SERIES, F.lit("|"), F.lit(2)).cast("long")}
-            history = found.withColumns(own).withColumn("b", F.col("batch")).repartition("b")
-            history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("b").parquet(f"{self.root}/history/{name}")
-            newest = getattr(self, f"{name}_history")().join(units, [SERIES, "batch"], "left_semi").drop("batch")
             if prev is not None:
-                newest = getattr(self, name)(prev).join(units, SERIES, "left_anti").unionByName(newest)
-            newest.write.mode("overwrite").parquet(f"{self.root}/{name}/b={last}")
+                found = getattr(self, name)(prev).join(units, SERIES, "left_anti").unionByName(found)
+            found.write.mode("overwrite").parquet(f"{self.root}/{name}/b={last}")
+        p = len(TRAINING_FEATURES)
+        earlier = earlier_refits(known).withColumns({"n_features": F.lit(p), "adj_r2": adjusted_r2(F.col("r2"), F.col("n_test"), p)})
+        newest = models.drop("n_train", "model_type", "alpha", "l1_ratio").join(metrics, SERIES).join(units, SERIES)
+        newest.unionByName(earlier).write.mode("overwrite").parquet(f"{self.root}/history/b={last}")
         self.panel.apply(last, rows.drop("batch"))
         done = rows.select("batch").distinct().unionByName(self.spark.createDataFrame([(last,)], "batch long")).distinct()
         done.coalesce(1).write.mode("append").json(f"{self.root}/log")
@@ -101,15 +95,11 @@ class RetrainStore:
         self.apply_all(rows.join(numbers, "_week").drop("_week"), last)
         return self.metrics(last)
 
-    def metrics_history(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/history/metrics").drop("b")
-
-    def models_history(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/history/models").drop("b")
-
     def history(self) -> tuple[DataFrame, DataFrame]:
         """Metrics and models of every refit, with their ``batch``."""
-        return self.metrics_history(), self.models_history()
+        refits = self.spark.read.parquet(f"{self.root}/history").where(F.col("b").isin(self.committed()))
+        metrics = refits.select(*self.metrics(self.committed()[-1]).columns, "batch")
+        return metrics, model_terms(refits, TRAINING_FEATURES, (SERIES, "batch"))
 
 
 def retrain_store(spark: SparkSession, data_dir: str) -> RetrainStore:
