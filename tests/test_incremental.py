@@ -149,3 +149,23 @@ def test_every_week_is_refitted_as_the_panel_stood_then(spark, tmp_path):
     _, expected = train(clean_panel(raw).drop("podcast_spend"))
     assert_same_rows(to_pandas(final), to_pandas(expected), ["series_id"], rtol=1e-7, atol=1e-6)
     assert store.catch_up(raw).count() == 2 and store.committed()[-1] == 60
+
+
+def test_refits_of_many_weeks_write_one_row_each(spark, odd, tmp_path):
+    """Weeks merged together leave the history of weeks merged one by one, and no copy of the panel per week."""
+    from mixcast.plans.incremental import weekly_cutoffs
+    from mixcast.plans.retrain import RetrainStore
+
+    raw = read_table(spark, odd, "media_weeks")
+    batches = delivery_batches(raw, weekly_cutoffs(raw, 1))
+    single, together = (RetrainStore(spark, str(tmp_path / name)) for name in ("single", "together"))
+    single.resume(batches)
+    numbered = [rows.withColumn("batch", F.lit(i).cast("long")) for i, rows in enumerate(batches)]
+    work = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(f"{work}/training_design"))
+    together.apply_all(numbered[0].unionByName(numbered[1]), 1)
+    (design,) = set(os.listdir(f"{work}/training_design")) - before
+    assert spark.read.parquet(f"{work}/training_design/{design}").count() <= clean_panel(raw).count()
+    for one, all_, key in zip(single.history(), together.history(), (["series_id", "batch"], ["series_id", "batch", "feature"]), strict=True):
+        assert one.select("batch").distinct().count() > 1
+        assert_same_rows(to_pandas(all_), to_pandas(one), key, rtol=1e-6, atol=1e-6)
