@@ -17,7 +17,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -288,24 +288,23 @@ TIE = 1e-12
 
 
 def _decay_batches(batches, keys: list[str], grid: tuple[float, ...]):
+    """Best decay of each history; histories stay in Arrow's flat arrays, so a batch takes little more than its own size."""
     g = np.asarray(grid, dtype=float)
-    for pdf in batches:
-        rows = []
-        for r in pdf.to_dict("records"):
-            hist = r["_rows"]
-            x = np.array([np.nan if h["x"] is None else h["x"] for h in hist], dtype=float)
-            y = np.array([np.nan if h["y"] is None else h["y"] for h in hist], dtype=float)
-            corr = _grid_correlations(x, y, g)
+    for batch in batches:
+        lists = batch["_rows"]
+        _, x, y = lists.flatten().flatten()
+        x, y = (v.cast(pa.float64()).to_numpy(zero_copy_only=False) for v in (x, y))
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        best = np.tile([0.5, 0.0], (len(ends), 1))
+        for i, (start, end) in enumerate(zip(np.append(0, ends[:-1]), ends)):
+            corr = _grid_correlations(x[start:end], y[start:end], g)
             finite = ~np.isnan(corr)
             if finite.any():
                 size = np.where(finite, np.abs(corr), -1.0)
                 k = int(np.argmax(size >= size.max() - TIE))
-                best = (float(g[k]), float(corr[k]))
-            else:
-                best = (0.5, 0.0)
-            rows.append({**{c: r[c] for c in keys}, "channel": r["channel"], "optimal_decay": best[0],
-                         "correlation": best[1]})
-        yield pd.DataFrame(rows, columns=[*keys, "channel", "optimal_decay", "correlation"])
+                best[i] = g[k], corr[k]
+        yield pa.record_batch([*[batch[c] for c in (*keys, "channel")], pa.array(best[:, 0]), pa.array(best[:, 1])],
+                              [*keys, "channel", "optimal_decay", "correlation"])
 
 
 def decay_search(
@@ -337,7 +336,7 @@ def decay_search(
                                         T.StructField("optimal_decay", T.DoubleType()),
                                         T.StructField("correlation", T.DoubleType())])
     grid = tuple(float(v) for v in grid)
-    return hist.mapInPandas(lambda it: _decay_batches(it, list(keys), grid), schema)
+    return hist.mapInArrow(lambda it: _decay_batches(it, list(keys), grid), schema)
 
 
 def adstock_with_decays(

@@ -110,3 +110,27 @@ def test_streams_read_folder_tables(spark, data_root, tmp_path, table, stream, b
     columns = [c for c in expected.columns if c in got.columns]
     assert got.count() == expected.count() > 0
     assert got.select(columns).exceptAll(expected.select(columns)).count() == 0
+
+
+def test_decay_search_takes_little_more_memory_than_its_histories():
+    """Made-up histories, some without values; a row never becomes a Python object."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    from mixcast.operators.carryover import DECAY_GRID, _decay_batches, _grid_correlations
+
+    x, y = np.random.default_rng(1).uniform(1, 9, (2, 300, 500))
+    rows = pa.StructArray.from_arrays([pa.array(np.arange(x.size)), pa.array(x.ravel()), pa.array(y.ravel())], ["d", "x", "y"])
+    histories = pa.ListArray.from_arrays(pa.array([0, *range(0, x.size + 1, 500)], pa.int32()), rows)
+    batch = pa.record_batch([pa.array(range(301)), pa.array(["tv"] * 301), histories], ["series_id", "channel", "_rows"])
+    tracemalloc.start()
+    (found,) = _decay_batches(iter([batch.slice(0, 301)]), ["series_id"], DECAY_GRID)
+    assert tracemalloc.get_traced_memory()[1] < 2 * batch.nbytes
+    tracemalloc.stop()
+    assert found.to_pylist()[0] == {"series_id": 0, "channel": "tv", "optimal_decay": 0.5, "correlation": 0.0}
+    best = _grid_correlations(x[7], y[7], np.array(DECAY_GRID))
+    assert found["correlation"][8].as_py() == best[np.argmax(np.abs(best))]
+    (part,) = _decay_batches(iter([batch.slice(8, 2)]), ["series_id"], DECAY_GRID)
+    assert part.to_pylist() == found.slice(8, 2).to_pylist()
