@@ -134,3 +134,17 @@ def test_decay_search_takes_little_more_memory_than_its_histories():
     assert found["correlation"][8].as_py() == best[np.argmax(np.abs(best))]
     (part,) = _decay_batches(iter([batch.slice(8, 2)]), ["series_id"], DECAY_GRID)
     assert part.to_pylist() == found.slice(8, 2).to_pylist()
+
+
+def test_workbooks_are_passed_on_some_rows_at_a_time(tmp_path):
+    import pandas as pd
+
+    from mixcast.sources.tables import MEDIA_WEEKS
+    from mixcast.sources.workbooks import FRAME_ROWS, decode_workbooks
+
+    n = 2 * FRAME_ROWS + 3
+    workbook(tmp_path / "long.xlsx", [["series_id", "source_file"], *([i, "x"] for i in range(n))])
+    files = pd.DataFrame({"path": ["a", "b"], "content": [(tmp_path / "long.xlsx").read_bytes()] * 2})
+    frames = list(decode_workbooks(iter([files]), MEDIA_WEEKS, "Sheet1"))
+    assert [len(f) for f in frames] == [FRAME_ROWS, FRAME_ROWS, 3] * 2
+    assert pd.concat(frames)["series_id"].tolist() == [*range(n)] * 2
