@@ -54,6 +54,7 @@ def response(a: np.ndarray, slope: float, decay: float, lam: float, mn: float, m
 
 def upper_hull(x: np.ndarray, y: np.ndarray) -> list[int]:
     """Indices of the upper concave hull of points sorted by ``x``."""
+    x, y = x.tolist(), y.tolist()  # single numbers of a list are read several times faster than those of an array
     hull: list[int] = []
     for i in range(len(x)):
         while len(hull) >= 2:
@@ -69,36 +70,33 @@ def upper_hull(x: np.ndarray, y: np.ndarray) -> list[int]:
 def allocate_plan(pdf: pd.DataFrame, segments: int = SEGMENTS) -> pd.DataFrame:
     """Greedy fill of envelope segments for one plan's channel rows."""
     B = float(pdf["B"].iloc[0])
+    rows = pdf[["channel", "lo", "hi", "slope", "decay", "lam", "mn", "mx"]].to_dict("records")
+    curves = {r["channel"]: [r[c] for c in ("slope", "decay", "lam", "mn", "mx")] for r in rows}
+    spend = {r["channel"]: float(r["lo"]) for r in rows}
+    room = B - sum(spend.values())
     pieces = []
-    spend = {}
-    for r in pdf.itertuples(index=False):
-        lo, hi = float(r.lo), float(r.hi)
-        spend[r.channel] = lo
+    for r in rows:
+        lo, hi = float(r["lo"]), float(r["hi"])
         if hi <= lo:
             continue
         xs = np.linspace(lo, hi, segments + 1)
-        ys = response(xs, r.slope, r.decay, r.lam, r.mn, r.mx)
+        ys = response(xs, *curves[r["channel"]])
         idx = upper_hull(xs, ys)
-        for a, b in zip(idx[:-1], idx[1:]):
-            width = xs[b] - xs[a]
-            pieces.append((-(ys[b] - ys[a]) / width, r.channel, xs[a], width))
-    room = B - sum(spend.values())
+        width = np.diff(xs[idx])
+        pieces += zip((-np.diff(ys[idx]) / width).tolist(), [r["channel"]] * len(width), xs[idx[:-1]].tolist(), width.tolist())
     # Envelope pieces of one channel have non-increasing gains, so filling in
     # order of gain (ties by channel, then position) fills each channel left to right.
-    for _, ch, _, width in sorted(pieces, key=lambda t: (t[0], t[1], t[2])):
+    for _, ch, _, width in sorted(pieces):
         if room <= 0:
             break
         take = min(width, room)
         spend[ch] += take
         room -= take
-    out = pdf[["plan_id", "channel"]].copy()
-    out["spend"] = [spend[c] for c in pdf["channel"]]
-    out["response"] = [float(response(np.array([spend[r.channel]]), r.slope, r.decay, r.lam, r.mn, r.mx)[0])
-                       for r in pdf.itertuples(index=False)]
-    even = B / len(pdf)
-    out["even_response"] = [float(response(np.array([even]), r.slope, r.decay, r.lam, r.mn, r.mx)[0])
-                            for r in pdf.itertuples(index=False)]
-    return out
+    spent, even = [spend[r["channel"]] for r in rows], B / len(rows)
+    at = [response(np.array([spend[c], even]), *curve).tolist() for c, curve in curves.items()]
+    at = dict(zip(curves, at))
+    return pd.DataFrame({"plan_id": pdf["plan_id"].to_numpy(), "channel": list(pdf["channel"]), "spend": spent,
+                         "response": [at[r["channel"]][0] for r in rows], "even_response": [at[r["channel"]][1] for r in rows]})
 
 
 def zero_spend_base(models: DataFrame, keys: Sequence[str] = (SERIES,)) -> DataFrame:
