@@ -9,7 +9,8 @@ scored by the longest kept suffix of the words before each token.
 
 Every task holds the tree's trunk: words and contexts with at least a given share of the tokens (a share of
 1e-4 leaves at most 10,000 contexts of each length). All other words, and the states after them, are counted
-from a fixed least count on, kept in written tables and looked up by joins, so the tree grows with the corpus.
+from a fixed least count on and kept in written tables, so the tree grows with the corpus. Those that occur often
+go to every task as well; the others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from mixcast.session import materialize
 END = np.uint64(1)
 #: Least share of all tokens for words sent to every task, for next words in states, and for contexts.
 WORD_SHARE, NEXT_SHARE, CONTEXT_SHARE = 1e-6, 1e-5, 1e-4
+#: Least share of all tokens for a table's state, or next word in it, to be sent to every task: at most 4 million, 16 bytes each.
+HELD_SHARE = 5e-7
 #: Weight, in tokens, of the shorter context's distribution in a state's own.
 PRIOR = 10.0
 #: Gain in log-likelihood that each stored probability and each context has to bring.
@@ -226,9 +229,13 @@ def _bucket(key: np.ndarray) -> np.ndarray:
     return key >> np.uint64(64 - FILTER_BITS)
 
 
-def count_branches(model: Model, texts: DataFrame) -> DataFrame:
-    """``(context, word, n)``: how often words follow each word that is no context of the trunk."""
+def count_branches(model: Model, texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(context, word, n)``: how often words follow each word that is no context of the trunk, from ``LEAST_COUNT`` on.
+
+    Two words do not follow each other more often than either occurs, so tasks pass over most pairs with a rarer word.
+    """
     names = ["context", "word", "n"]
+    repeated = key_filter(counts.filter(F.col("n") >= LEAST_COUNT).select(F.col("word").alias("key")))
 
     def totals(held: list[np.ndarray]) -> pa.RecordBatch:
         pairs = np.concatenate(held)
@@ -242,6 +249,8 @@ def count_branches(model: Model, texts: DataFrame) -> DataFrame:
         for batch in batches:
             tokens, start = _sequences(batch)
             at = _after_other_words(model, tokens, start, find(model.word, tokens))
+            often = repeated[_bucket(tokens)]
+            at = at[often[at - 1] & often[at]]
             held.append(np.column_stack([tokens[at - 1], tokens[at]]))
             size += len(at)
             if size > HELD_TOKENS:
@@ -250,13 +259,14 @@ def count_branches(model: Model, texts: DataFrame) -> DataFrame:
         if held:
             yield totals(held)
 
-    return map_arrow(texts.select("text"), partial, "context long, word long, n long").repartition("context").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    found = map_arrow(texts.select("text"), partial, "context long, word long, n long").repartition("context")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
 
 
 def branches(model: Model, texts: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """States after all other words, by the tests of the trunk: ``(context, rest)`` and ``(context, word, ratio)``."""
+    """States after all other words, by the tests of the trunk: ``(context, rest, n)`` and ``(context, word, ratio, n)``."""
     spark = texts.sparkSession
-    pairs = count_branches(model, texts).filter(F.col("n") >= LEAST_COUNT)
+    pairs = count_branches(model, texts, counts)
     n, total, root = F.col("n"), F.col("total"), F.col("root")
     known = pairs.join(counts.select("word", ((F.col("n") + 1) / F.lit(float(model.total))).alias("root")), "word").join(
         counts.select(F.col("word").alias("context"), F.col("n").alias("total")), "context")
@@ -265,22 +275,22 @@ def branches(model: Model, texts: DataFrame, counts: DataFrame) -> tuple[DataFra
     stored = materialize(stored, spark, "branch-words")
     rest = F.greatest(1 - F.sum("own"), F.lit(1e-9)) / F.greatest(1 - F.sum("root"), F.lit(1e-9))
     gain = F.sum(n * F.log(F.col("own") / root)) + (F.first("total") - F.sum("n")) * F.log(rest)
-    kept = stored.groupBy("context").agg(F.log10(rest).alias("rest"), gain.alias("gain"), F.count("*").alias("size"))
-    kept = materialize(kept.where(F.col("gain") > LEAST_GAIN * (1 + F.col("size"))).select("context", "rest"), spark, "branch-states")
-    return kept, stored.join(kept, "context", "left_semi").select("context", "word", F.log10(F.col("own") / root).alias("ratio"))
+    kept = stored.groupBy("context").agg(F.log10(rest).alias("rest"), gain.alias("gain"), F.count("*").alias("size"), F.first("total").alias("n"))
+    kept = materialize(kept.where(F.col("gain") > LEAST_GAIN * (1 + F.col("size"))).select("context", "rest", "n"), spark, "branch-states")
+    return kept, stored.join(kept, "context", "left_semi").select("context", "word", F.log10(F.col("own") / root).alias("ratio"), "n")
 
 
 def lookups(states: DataFrame, following: DataFrame) -> DataFrame:
-    """``(key, value)``: what a context adds to the score of any next word, and what its stored words add to that."""
+    """``(key, value, n)``: what a context adds to the score of any next word, what its stored words add to that, and their counts."""
 
     def keyed(batches: Batches) -> Batches:
         for batch in batches:
             context, word = (batch[c].to_numpy().view(np.uint64) for c in ("context", "word"))
-            yield pa.record_batch([pa.array(_key(context, word).view(np.int64)), batch["value"]], ["key", "value"])
+            yield pa.record_batch([pa.array(_key(context, word).view(np.int64)), batch["value"], batch["n"]], ["key", "value", "n"])
 
-    words = following.join(states, "context").select("context", "word", (F.col("ratio") - F.col("rest")).alias("value"))
-    rests = states.select("context", F.lit(0).cast("long").alias("word"), F.col("rest").alias("value"))
-    return map_arrow(rests.unionByName(words), keyed, "key long, value double")
+    words = following.join(states.drop("n"), "context").select("context", "word", (F.col("ratio") - F.col("rest")).alias("value"), "n")
+    rests = states.select("context", F.lit(0).cast("long").alias("word"), F.col("rest").alias("value"), "n")
+    return map_arrow(rests.unionByName(words), keyed, "key long, value double, n long")
 
 
 def key_filter(found: DataFrame) -> np.ndarray:
@@ -318,8 +328,21 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
     counts = materialize(count_words(training), spark, "word-counts")
     model = fit(training, counts, depth)
     names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "change", "rare", "times", "key", "uses"]
-    states = materialize(lookups(*branches(model, training, counts)), spark, "lookups") if model.levels else None
-    stored = key_filter(states) if model.levels else None
+    states = None
+    if model.levels:
+        states = materialize(lookups(*branches(model, training, counts)), spark, "lookups")
+        often = F.col("n") >= HELD_SHARE * model.tokens
+        held, value = _gather(states.where(often).select("key", "value"))
+        states = states.where(~often).select("key", "value")
+        stored = key_filter(states)
+
+    def look_up(at: np.ndarray, key: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Add the values held here to ``change``; return places and keys left for the join, and the places of both."""
+        found = find(held, key.view(np.int64))
+        here, later = found >= 0, stored[_bucket(key)]
+        change[at[here]] += value[found[here]]
+        later &= ~here
+        return at[later], key[later], at[here | later]
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
@@ -335,11 +358,8 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
             uses = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * len(start)
             if model.levels:
                 at = _after_other_words(model, tokens, start, token)
-                own = _key(tokens[at - 1])
-                at, own = (x[stored[_bucket(own)]] for x in (at, own))
-                pair = _key(tokens[at - 1], tokens[at])
-                pair_at = at[stored[_bucket(pair)]]
-                pair = pair[stored[_bucket(pair)]]
+                at, own, kept = look_up(at, _key(tokens[at - 1]), change)
+                pair_at, pair, _ = look_up(kept, _key(tokens[kept - 1], tokens[kept]), change)
                 ends = zip(*(np.searchsorted(x, edge) for x in (at, pair_at) for edge in (start, stop)), strict=True)
                 uses = [np.unique(np.concatenate([own[a:b], pair[c:d]]), return_counts=True) for a, b, c, d in ends]
             columns = [

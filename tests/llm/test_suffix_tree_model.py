@@ -108,6 +108,26 @@ def test_states_after_all_other_words_equal_a_direct_count(docs, spark, monkeypa
     assert got == pytest.approx({i: plain[i] for i in got}, abs=1e-6)
 
 
+def test_only_rare_states_are_joined(docs, monkeypatch):
+    """Scores do not depend on which states every task holds; texts list only the other ones for the join."""
+    listed, scores, materialize = [], [], M.materialize
+
+    def seen(df, spark, name):
+        out = materialize(df, spark, name)
+        if name == "scored":
+            listed.append(out.agg(F.sum(F.size("key"))).first()[0])
+        return out
+
+    monkeypatch.setattr(M, "materialize", seen)
+    monkeypatch.setattr(M, "CONTEXT_SHARE", 0.02)
+    for share in (M.HELD_SHARE, 1e-3, 1.0):
+        monkeypatch.setattr(M, "HELD_SHARE", share)
+        scores.append({r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 3 == 0).collect()})
+    assert listed[0] == 0 < listed[1] < listed[2]
+    assert scores[1] == pytest.approx(scores[0])
+    assert scores[2] == pytest.approx(scores[0])
+
+
 def test_states_grow_with_the_corpus(spark):
     def kept(n):
         rng = random.Random(1)
