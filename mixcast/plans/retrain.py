@@ -50,8 +50,8 @@ class RetrainStore:
     def apply_all(self, rows: DataFrame, last: int) -> None:
         """Upsert the raw ``rows`` of one or more batches, numbered by their column ``batch`` up to ``last``.
 
-        The retrain log is written last; the panel merge it repeats after a
-        stop is a no-op once the panel store has committed the batch.
+        The panel is merged first, so that training reads the stored table; the retrain log is written last.
+        The merge repeated after a stop is a no-op once the panel store has committed the batch.
         """
         prev = max((b for b in self.committed() if b < last), default=None)
         current = self.panel.table(prev) if prev is not None else None
@@ -61,7 +61,12 @@ class RetrainStore:
         known = versions
         if current is not None:
             known = versions.unionByName(current.join(units, SERIES, "left_semi").withColumn("batch", F.lit(-1).cast("long")))
-        models, metrics = train(latest_versions(known.drop("batch", "podcast_spend"), KEY, "delivered_at"))
+        self.panel.apply(last, rows.drop("batch"))
+        panel = self.panel.table(last).drop("podcast_spend")
+        if current is not None:
+            changed = units.select(F.col(SERIES).alias("_unit"))
+            panel = panel.join(changed, F.col(SERIES).eqNullSafe(F.col("_unit")), "left_semi")
+        models, metrics = train(panel)
         metrics = materialize(metrics, self.spark, "retrain_metrics")
         for name, found in (("metrics", metrics), ("models", model_terms(models, TRAINING_FEATURES))):
             if prev is not None:
@@ -71,7 +76,6 @@ class RetrainStore:
         earlier = earlier_refits(known).withColumns({"n_features": F.lit(p), "adj_r2": adjusted_r2(F.col("r2"), F.col("n_test"), p)})
         newest = models.drop("n_train", "model_type", "alpha", "l1_ratio").join(metrics, SERIES).join(units, SERIES)
         newest.unionByName(earlier).write.mode("overwrite").parquet(f"{self.root}/history/b={last}")
-        self.panel.apply(last, rows.drop("batch"))
         done = rows.select("batch").distinct().unionByName(self.spark.createDataFrame([(last,)], "batch long")).distinct()
         done.coalesce(1).write.mode("append").json(f"{self.root}/log")
 

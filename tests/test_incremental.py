@@ -169,3 +169,19 @@ def test_refits_of_many_weeks_write_one_row_each(spark, odd, tmp_path):
     for one, all_, key in zip(single.history(), together.history(), (["series_id", "batch"], ["series_id", "batch", "feature"]), strict=True):
         assert one.select("batch").distinct().count() > 1
         assert_same_rows(to_pandas(all_), to_pandas(one), key, rtol=1e-6, atol=1e-6)
+
+
+def test_retraining_reads_the_merged_panel_as_stored(spark, odd, tmp_path, monkeypatch):
+    from mixcast.plans import retrain
+    from mixcast.plans.incremental import weekly_cutoffs
+
+    read, train = [], retrain.train
+
+    def seen(panel):
+        read.append({os.path.dirname(f).rpartition("/retrain/")[2] for f in panel.inputFiles()})
+        return train(panel)
+
+    monkeypatch.setattr(retrain, "train", seen)
+    raw = read_table(spark, odd, "media_weeks")
+    retrain.RetrainStore(spark, str(tmp_path / "retrain")).apply(0, delivery_batches(raw, weekly_cutoffs(raw, 1))[0])
+    assert read == [{"panel/versions/b=0"}]
