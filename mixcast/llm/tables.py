@@ -2,28 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.session import materialize
-from mixcast.shipping import ensure_shipped
-
-Batches = Iterator[pa.RecordBatch]
-#: Bytes of rows handed to a Python worker at a time, as rows may hold long texts.
-BATCH_BYTES = 4 << 20
-
-
-def map_arrow(df: DataFrame, fn: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` with this package sent to the executors and batches of at most ``BATCH_BYTES``.
-
-    The limit is a setting of the session; batches of short rows never reach it.
-    """
-    ensure_shipped(df.sparkSession)
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return df.mapInArrow(fn, schema)
+from mixcast.shipping import Batches, map_arrow
 
 
 def keyed_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

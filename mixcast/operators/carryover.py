@@ -323,9 +323,8 @@ def decay_search(
     ties to the smaller decay; with no finite correlation the result is decay
     0.5 and correlation 0.
     """
-    from mixcast.shipping import ensure_shipped
+    from mixcast.shipping import map_arrow
 
-    ensure_shipped(df.sparkSession)
     long = long_channels(df.select(*keys, date, target, *columns), columns, (*keys, date, target))
     part = (*keys, "channel")
     hist = long.groupBy(*part).agg(
@@ -336,7 +335,7 @@ def decay_search(
                                         T.StructField("optimal_decay", T.DoubleType()),
                                         T.StructField("correlation", T.DoubleType())])
     grid = tuple(float(v) for v in grid)
-    return hist.mapInArrow(lambda it: _decay_batches(it, list(keys), grid), schema)
+    return map_arrow(hist, lambda it: _decay_batches(it, list(keys), grid), schema)
 
 
 def adstock_with_decays(

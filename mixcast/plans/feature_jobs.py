@@ -94,8 +94,12 @@ def run_decay_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_decay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    from mixcast.session import materialize
+
     panel = load_panel(spark, data_dir, (*CHANNELS, "revenue"))
-    return _with(C.adstock_with_decays(panel, C.decay_search(panel)), ADSTOCK_COLUMNS)
+    # Carry-over reads the decays twice; written once, the search does not run again.
+    decays = materialize(C.decay_search(panel), spark, "decays")
+    return _with(C.adstock_with_decays(panel, decays), ADSTOCK_COLUMNS)
 
 
 def run_minmax_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,3 +171,29 @@ def test_carry_over_of_a_unit_with_100_000_days(spark):
     for i in range(n):
         acc = want[i] = i * 7919 % 1000 / 10 + 0.97 * acc
     assert np.allclose(got, want, rtol=1e-12)
+
+
+def test_decay_search_takes_long_histories_in_small_batches(spark, monkeypatch):
+    """What a task holds at a time does not grow with the number of units or the length of their histories."""
+    import pyarrow as pa
+
+    from mixcast.operators import carryover
+    from mixcast.spec import CHANNELS
+
+    def sizes(batches, keys, grid):
+        for batch in batches:
+            size = pa.array([float(batch.nbytes)] * len(batch))
+            yield pa.record_batch([batch["series_id"], batch["channel"], size, size], ["series_id", "channel", "optimal_decay", "correlation"])
+
+    monkeypatch.setattr(carryover, "_decay_batches", sizes)
+    panel = spark.range(300_000).selectExpr("id % 60 AS series_id", "date_add(DATE '2000-01-01', int(id / 60)) AS week_start",
+                                            "double(id) AS revenue", *[f"double(id % 7) AS {c}" for c in CHANNELS])
+    found = carryover.decay_search(panel)
+    assert found.count() == 60 * len(CHANNELS)
+    assert found.agg(F.max("correlation")).first()[0] < 6e6
+
+
+def test_decay_tuning_searches_once(spark, odd):
+    from mixcast.plans.feature_jobs import run_decay_tuning
+
+    assert "MapInArrow" not in run_decay_tuning(spark, odd)._jdf.queryExecution().executedPlan().toString()
