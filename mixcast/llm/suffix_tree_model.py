@@ -334,11 +334,14 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
         often = F.col("n") >= HELD_SHARE * model.tokens
         held, value = _gather(states.where(often).select("key", "value"))
         states = states.where(~often).select("key", "value")
-        stored = key_filter(states)
+        stored, near = key_filter(states), np.zeros(1 << FILTER_BITS, dtype=bool)
+        near[_bucket(held.view(np.uint64))] = True
 
     def look_up(at: np.ndarray, key: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Add the values held here to ``change``; return places and keys left for the join, and the places of both."""
-        found = find(held, key.view(np.int64))
+        found, some = np.full(len(key), -1), np.flatnonzero(near[_bucket(key)])
+        distinct, place = np.unique(key[some].view(np.int64), return_inverse=True)
+        found[some] = find(held, distinct)[place]
         here, later = found >= 0, stored[_bucket(key)]
         change[at[here]] += value[found[here]]
         later &= ~here
