@@ -1,36 +1,31 @@
 """Score texts with a probabilistic suffix tree over words.
 
 The tree's root is the add-one word distribution. Deeper states are contexts of one or more preceding
-words, kept only if the next word is distributed differently after them than after the shorter context:
-a context needs a minimal share of all tokens, and the gain in likelihood from its own next-word
-probabilities must outweigh their number. A state stores the next words that differ; all others share the
-remaining probability in proportion to the shorter context, so every distribution sums to one. A text is
-scored by the longest kept suffix of the words before each token.
-
-Every task holds the tree's trunk: words and contexts with at least a given share of the tokens (a share of
-1e-4 leaves at most 10,000 contexts of each length). All other words, and the states after them, are counted
-from a fixed least count on and kept in written tables, so the tree grows with the corpus. Those that occur often
-go to every task as well; the others are looked up by a join.
+words, kept only if the next word is distributed differently after them than after the shorter context: the
+gain in likelihood from a context's own next-word probabilities must outweigh their number. A state stores the
+next words that differ; all others share the remaining probability in proportion to the shorter context, so every
+distribution sums to one. A text is scored by the longest kept suffix of the words before each token.
+
+Phrases of every length are counted over the whole corpus, and all that occur a fixed least number of times are
+tested, so the tree grows with the corpus. What a state changes is kept as a weight of its phrase: a text's
+score is the sum of the weights of all phrases in it. Weights of the most frequent phrases go to every task; texts
+look the others up by a join.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.llm.tables import Batches, keyed_texts, map_arrow
+from mixcast.llm.tables import Batches, keyed_texts, map_arrow, pack, unpack
 from mixcast.llm.words import words_of
 from mixcast.session import materialize
 
 #: Code of the token that ends each text; also the context of its first word.
 END = np.uint64(1)
-#: Least share of all tokens for words sent to every task, for next words in states, and for contexts.
-WORD_SHARE, NEXT_SHARE, CONTEXT_SHARE = 1e-6, 1e-5, 1e-4
-#: Least share of all tokens for a table's state, or next word in it, to be sent to every task: at most 4 million, 16 bytes each.
+#: Least share of all tokens for a phrase whose weight is sent to every task: at most 2 million of each length.
 HELD_SHARE = 5e-7
 #: Weight, in tokens, of the shorter context's distribution in a state's own.
 PRIOR = 10.0
@@ -39,41 +34,35 @@ LEAST_GAIN = 6.0
 LEAST_COUNT = 3
 #: Tokens that a task counts together before it passes on their sums.
 HELD_TOKENS = 4_000_000
-#: Bits of the filter by which tasks skip words that no table of states holds.
-FILTER_BITS = 22
-
-
-class Level(NamedTuple):
-    """States with contexts of one length, by sorted ``context`` number.
-
-    ``rest``: log10 of the factor on the shorter context for words not stored. ``pair`` (context number x
-    words + next word, sorted) has ``ratio``: log10 of the probability over the root's.
-    """
-
-    context: np.ndarray
-    rest: np.ndarray
-    pair: np.ndarray
-    ratio: np.ndarray
-
-
-class Model(NamedTuple):
-    word: np.ndarray
-    count: np.ndarray
-    tokens: int
-    kinds: int
-    levels: list[Level]
-
-    @property
-    def total(self) -> int:
-        return self.tokens + self.kinds + 1
-
-
-def find(keys: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Places of ``x`` in sorted ``keys``; -1 where missing."""
-    if not len(keys):
-        return np.full(len(x), -1)
-    at = np.minimum(np.searchsorted(keys, x), len(keys) - 1)
-    return np.where(keys[at] == x, at, -1)
+#: Tokens whose phrases are added up together, in a part of their own; phrases after a common one are spread over all parts.
+PART_TOKENS = 1_000_000
+#: Bits of a key that choose its flag in the filters by which tasks skip phrases that no table holds.
+FILTER_BITS = 26
+
+
+class Held:
+    """Finds places in an array of different keys, by the first bits of each."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+        bits = max(1, int(4 * len(keys)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        size = np.bincount((self.keys >> self.shift).astype(np.int64), minlength=1 << bits)
+        self.first, self.size = (np.cumsum(size) - size).astype(np.int32), size.astype(np.int32)
+
+    def find(self, x: np.ndarray) -> np.ndarray:
+        """Places of ``x``; -1 where missing."""
+        out = np.full(len(x), -1)
+        group = (x >> self.shift).astype(np.int64)
+        left, step = np.flatnonzero(self.size[group]), 0
+        while len(left):
+            at = self.first[group[left]] + step
+            same = self.keys[at] == x[left]
+            out[left[same]] = self.order[at[same]]
+            step += 1
+            left = left[~same & (self.size[group[left]] > step)]
+        return out
 
 
 def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -88,230 +77,154 @@ def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return tokens, start
 
 
-def _sum_counts(texts: DataFrame, count, name: str) -> DataFrame:
-    """Add up ``count(batch)``, pairs of key and number, over all texts."""
+def phrase_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One code for a phrase, from those of the phrases without its last and without its first word."""
+    mixed = (left * np.uint64(0xC2B2AE3D27D4EB4F) + right) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(32))
 
-    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], [name, "n"])
 
-    def partial(batches: Batches) -> Batches:
-        held, size = [], 0
-        for batch in batches:
-            held.append(count(batch))
-            size += len(held[-1])
-            if size > HELD_TOKENS:
-                yield totals(held)
-                held, size = [], 0
-        if held:
-            yield totals(held)
+def _longer(code: np.ndarray) -> np.ndarray:
+    """Codes of the phrases that end at each place, from those of one word less."""
+    return np.append(code[:1], phrase_key(code[:-1], code[1:]))
 
-    return map_arrow(texts.select("text"), partial, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
 
+def _places(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """How many tokens of the same text come before each."""
+    return np.arange(len(tokens)) - np.repeat(start, np.diff(np.append(start, len(tokens))))
 
-def _gather(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order and their numbers; callers ask for those above a share of all tokens only."""
-    table = counts.toArrow()
-    key, n = (c.to_numpy() for c in table.columns)
-    order = np.argsort(key)
-    return key[order], n[order]
+
+def _combined(batches: Batches, count, summed) -> Batches:
+    """``summed`` of what ``count`` finds in several batches, up to ``HELD_TOKENS`` rows, at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(count(batch))
+        size += len(held[-1])
+        if size > HELD_TOKENS:
+            yield summed(np.concatenate(held))
+            held, size = [], 0
+    if held:
+        yield summed(np.concatenate(held))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """``(word, n)``: how often each word, by its 64-bit code, and the end of a text occur."""
+    """``(key, n)``: how often each word, by its 64-bit code, and the end of a text occur."""
 
     def words(batch: pa.RecordBatch) -> np.ndarray:
         tokens, start = _sequences(batch)
         return np.delete(tokens, start)
 
-    return _sum_counts(texts, words, "word")
+    def summed(tokens: np.ndarray) -> pa.RecordBatch:
+        keys, n = np.unique(tokens, return_counts=True)
+        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
+    found = map_arrow(texts.select("text"), lambda batches: _combined(batches, words, summed), "key long, n long")
+    return found.groupBy("key").agg(F.sum("n").alias("n"))
 
-def contexts(model: Model, token: np.ndarray, start: np.ndarray, depth: int) -> list[np.ndarray]:
-    """For each token, the number of its context in every level so far (-1: not kept or not that long)."""
-    place = np.arange(len(token)) - np.repeat(start, np.diff(np.append(start, len(token))))
-    found, shorter = [], np.zeros(len(token), dtype=np.int64)
-    for level, own in zip(range(1, depth + 1), model.levels, strict=False):
-        before = np.full(len(token), -1)
-        before[level:] = token[:-level]
-        key = np.where((place >= level) & (shorter >= 0) & (before >= 0), shorter * len(model.word) + before, -1)
-        shorter = find(own.context, key)
-        found.append(shorter)
-    return found
 
+def key_filter(found: DataFrame) -> np.ndarray:
+    """A bit for each group of keys, set if the table has any of them; its size is fixed."""
+    flags = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    group = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bits = found.select(F.shiftrightunsigned(group, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))").alias("bit"))
+    table = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    flags[table["at"].to_numpy()] = table["bits"].to_numpy()
+    return flags.view(np.uint64)
 
-def _chance(model: Model, levels: list[Level], context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """log10 of P(word | context) / P(word), following contexts (one number per level) to the longest kept."""
-    out = np.zeros(len(word))
-    for level, at in zip(levels, context, strict=True):
-        kept = (at >= 0) & np.isfinite(level.rest[np.maximum(at, 0)]) if len(level.rest) else np.zeros(len(word), bool)
-        pair = find(level.pair, np.where(kept & (word >= 0), at * len(model.word) + word, -1))
-        stored = pair >= 0
-        out = np.where(stored, level.ratio[pair] if len(level.ratio) else 0.0, out + np.where(kept, level.rest[np.where(kept, at, 0)] if len(level.rest) else 0.0, 0.0))
-    return out
 
+def may_hold(flags: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether the filter's table may have each key."""
+    group = key >> np.uint64(64 - FILTER_BITS)
+    return (flags[(group >> np.uint64(6)).astype(np.int64)] >> (group & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-def grow(model: Model, texts: DataFrame, depth: int) -> Level:
-    """States for contexts of ``depth`` words: count what follows them and keep those that differ."""
-    n, frequent = len(model.word), model.count >= NEXT_SHARE * model.tokens
 
-    def context_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        tokens, start = _sequences(batch)
-        token = find(model.word, tokens)
-        shorter = contexts(model, token, start, depth - 1)[-1] if depth > 1 else np.zeros(len(token), dtype=np.int64)
-        before = np.full(len(token), -1)
-        before[depth:] = token[:-depth]
-        place = np.arange(len(token)) - np.repeat(start, np.diff(np.append(start, len(token))))
-        return np.where((place >= depth) & (shorter >= 0) & (before >= 0), shorter * n + before, -1), token
-
-    def occurring(batch: pa.RecordBatch) -> np.ndarray:
-        key, _ = context_keys(batch)
-        return key[key >= 0]
-
-    least = max(LEAST_COUNT, CONTEXT_SHARE * model.tokens)
-    context, total = _gather(_sum_counts(texts, occurring, "context").filter(F.col("n") >= least))
-
-    def following(batch: pa.RecordBatch) -> np.ndarray:
-        key, token = context_keys(batch)
-        at = find(context, key)
-        use = (at >= 0) & (token >= 0) & frequent[np.maximum(token, 0)]
-        return at[use] * n + token[use]
-
-    least = max(LEAST_COUNT, WORD_SHARE * model.tokens)
-    pair, count = _gather(_sum_counts(texts, following, "pair").filter(F.col("n") >= least))
-    return _test(model, context, total, pair, count)
-
-
-def _parents(model: Model, context: np.ndarray) -> list[np.ndarray]:
-    """The shorter contexts of each new context, one array per level."""
-    out, key = [], context
-    for level in reversed(model.levels):
-        at = key // len(model.word)
-        out.append(at)
-        key = level.context[at]
-    return out[::-1]
-
-
-def _test(model: Model, context: np.ndarray, total: np.ndarray, pair: np.ndarray, count: np.ndarray) -> Level:
-    """Keep next words, then contexts, whose gain over the shorter context passes ``LEAST_GAIN``."""
-    owner, word = pair // len(model.word), pair % len(model.word)
-    parents = [x[owner] for x in _parents(model, context)]
-    root = (model.count[word] + 1) / model.total
-    shorter = root * 10 ** _chance(model, model.levels, parents, word)
-    expected = total[owner] * shorter
-    stored = count * np.log(count / expected) - (count - expected) > LEAST_GAIN
-    stored &= count > expected
-    owner, word, count, shorter, root, pair = (x[stored] for x in (owner, word, count, shorter, root, pair))
-    own = (count + PRIOR * shorter) / (total[owner] + PRIOR)
-    size = len(context)
-    spent, taken = np.bincount(owner, own, size), np.bincount(owner, shorter, size)
-    rest = np.maximum(1 - spent, 1e-9) / np.maximum(1 - taken, 1e-9)
-    gain = np.bincount(owner, count * np.log(own / shorter), size) + (total - np.bincount(owner, count, size)) * np.log(rest)
-    kept = gain > LEAST_GAIN * (1 + np.bincount(owner, minlength=size))
-    rest = np.where(kept, np.log10(rest), np.nan)
-    use = kept[owner]
-    return Level(context, rest, pair[use], np.log10(own / root)[use])
-
-
-def _after_other_words(model: Model, tokens: np.ndarray, start: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """Places of tokens whose word before is no context of the trunk."""
-    at = contexts(model, token, start, 1)[0] < 0
-    at[start] = False
-    return np.flatnonzero(at)
-
-
-def _key(context: np.ndarray, word: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
-    """One code for a word after a context; for the context itself without ``word``."""
-    return (context * np.uint64(0xC2B2AE3D27D4EB4F) + word) * np.uint64(0x9E3779B97F4A7C15)
-
-
-def _bucket(key: np.ndarray) -> np.ndarray:
-    return key >> np.uint64(64 - FILTER_BITS)
-
-
-def count_branches(model: Model, texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(context, word, n)``: how often words follow each word that is no context of the trunk, from ``LEAST_COUNT`` on.
-
-    Two words do not follow each other more often than either occurs, so tasks pass over most pairs with a rarer word.
+def count_phrases(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """``(left, right, n)``: phrases of ``length`` words that occur ``LEAST_COUNT`` times, by their parts of one word less.
+
+    A phrase does not occur more often than its parts (``shorter``: ``key, n``), so tasks pass over most with a rarer part.
+    """
+    repeated = key_filter(shorter.filter(F.col("n") >= LEAST_COUNT))
+    parts = int((shorter.agg(F.sum("n")).first()[0] or 0) // PART_TOKENS) + 1
+    common = np.sort(shorter.filter(F.col("n") >= PART_TOKENS // 10).select("key").toArrow()["key"].to_numpy().view(np.uint64))
+
+    def phrases(batch: pa.RecordBatch) -> np.ndarray:
+        code, start = _sequences(batch)
+        place = _places(code, start)
+        for _ in range(length - 2):
+            code = _longer(code)
+        often = may_hold(repeated, code)
+        at = np.flatnonzero((place[1:] >= length - 1) & often[1:] & often[:-1])
+        return np.column_stack([code[at], code[at + 1]])
+
+    def summed(pairs: np.ndarray) -> pa.RecordBatch:
+        key, first, n = np.unique(phrase_key(pairs[:, 0], pairs[:, 1]), return_index=True, return_counts=True)
+        left, right = pairs[first].T
+        part = (np.where(np.isin(left, common), key, phrase_key(left, left)) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((left, part))
+        part, columns = part[order], [x[order].astype(np.int64) for x in (left, right, n)]
+        edge = np.searchsorted(part, np.arange(parts + 1))
+        some = np.flatnonzero(np.diff(edge))
+        cells = [pack(np.concatenate([x[edge[i] : edge[i + 1]] for x in columns]).tobytes()) for i in some]
+        return pa.record_batch([pa.array(some), pa.array(cells, pa.binary())], ["part", "packed"])
+
+    def add_up(group: pa.Table) -> pa.Table:
+        cells = [np.frombuffer(unpack(x.as_py()), np.int64).reshape(3, -1) for x in group["packed"]]
+        left, right, n = np.concatenate(cells, axis=1)
+        key = phrase_key(left.view(np.uint64), right.view(np.uint64))
+        order = np.argsort(key)
+        first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+        n = np.add.reduceat(n[order], first)
+        at = order[first[n >= LEAST_COUNT]]
+        return pa.table([pa.array(left[at]), pa.array(right[at]), pa.array(n[n >= LEAST_COUNT])], ["left", "right", "n"])
+
+    found = map_arrow(texts.select("text"), lambda batches: _combined(batches, phrases, summed), "part long, packed binary")
+    return found.groupBy("part").applyInArrow(add_up, "left long, right long, n long")
+
+
+def grow(texts: DataFrame, shorter: DataFrame, length: int, last: bool = False) -> tuple[DataFrame, DataFrame]:
+    """States whose contexts are one word shorter than ``length``, from the phrases of that many words.
+
+    ``shorter`` has the phrases of one word less: ``key``, ``n`` and ``chance``, the probability of the last word after
+    the others. Result: the same for the longer phrases, with the ``weight`` of each; and ``(key, n, weight)`` of the contexts kept.
+    The ``last`` phrases are no contexts, so only those that differ from the shorter context are returned.
     """
-    names = ["context", "word", "n"]
-    repeated = key_filter(counts.filter(F.col("n") >= LEAST_COUNT).select(F.col("word").alias("key")))
-
-    def totals(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.concatenate(held)
-        pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-        first = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))) if len(pairs) else np.zeros(0, np.int64)
-        found = pairs[first].view(np.int64)
-        return pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(np.diff(np.append(first, len(pairs))))], names)
-
-    def partial(batches: Batches) -> Batches:
-        held, size = [], 0
-        for batch in batches:
-            tokens, start = _sequences(batch)
-            at = _after_other_words(model, tokens, start, find(model.word, tokens))
-            often = repeated[_bucket(tokens)]
-            at = at[often[at - 1] & often[at]]
-            held.append(np.column_stack([tokens[at - 1], tokens[at]]))
-            size += len(at)
-            if size > HELD_TOKENS:
-                yield totals(held)
-                held, size = [], 0
-        if held:
-            yield totals(held)
-
-    found = map_arrow(texts.select("text"), partial, "context long, word long, n long").repartition("context")
-    return found.groupBy("context", "word").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
-
-
-def branches(model: Model, texts: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """States after all other words, by the tests of the trunk: ``(context, rest, n)`` and ``(context, word, ratio, n)``."""
     spark = texts.sparkSession
-    pairs = count_branches(model, texts, counts)
-    n, total, root = F.col("n"), F.col("total"), F.col("root")
-    known = pairs.join(counts.select("word", ((F.col("n") + 1) / F.lit(float(model.total))).alias("root")), "word").join(
-        counts.select(F.col("word").alias("context"), F.col("n").alias("total")), "context")
-    stored = known.where((n > total * root) & (n * F.log(n / (total * root)) - (n - total * root) > LEAST_GAIN)).withColumn(
-        "own", (n + PRIOR * root) / (total + PRIOR))
-    stored = materialize(stored, spark, "branch-words")
-    rest = F.greatest(1 - F.sum("own"), F.lit(1e-9)) / F.greatest(1 - F.sum("root"), F.lit(1e-9))
-    gain = F.sum(n * F.log(F.col("own") / root)) + (F.first("total") - F.sum("n")) * F.log(rest)
-    kept = stored.groupBy("context").agg(F.log10(rest).alias("rest"), gain.alias("gain"), F.count("*").alias("size"), F.first("total").alias("n"))
-    kept = materialize(kept.where(F.col("gain") > LEAST_GAIN * (1 + F.col("size"))).select("context", "rest", "n"), spark, "branch-states")
-    return kept, stored.join(kept, "context", "left_semi").select("context", "word", F.log10(F.col("own") / root).alias("ratio"), "n")
-
-
-def lookups(states: DataFrame, following: DataFrame) -> DataFrame:
-    """``(key, value, n)``: what a context adds to the score of any next word, what its stored words add to that, and their counts."""
+    n, total, chance = F.col("n"), F.col("total"), F.col("shorter")
+    known = count_phrases(texts, shorter, length).join(shorter.select(F.col("key").alias("right"), F.col("chance").alias("shorter")), "right").join(
+        shorter.select(F.col("key").alias("left"), F.col("n").alias("total")), "left")
+    differs = (n > total * chance) & (n * F.log(n / (total * chance)) - (n - total * chance) > LEAST_GAIN)
+    known = known.where(differs) if last else known
+    known = materialize(known.withColumn("own", F.when(differs, (n + PRIOR * chance) / (total + PRIOR))), spark, "phrases")
+    rest = F.greatest(1 - F.sum("own"), F.lit(1e-9)) / F.greatest(1 - F.sum("shorter"), F.lit(1e-9))
+    gain = F.sum(n * F.log(F.col("own") / chance)) + (F.first("total") - F.sum("n")) * F.log(rest)
+    states = known.where("own is not null").groupBy("left").agg(rest.alias("rest"), gain.alias("gain"), F.count("*").alias("size"), F.first("total").alias("n"))
+    states = materialize(states.where(F.col("gain") > LEAST_GAIN * (1 + F.col("size"))).drop("gain", "size"), spark, "states")
 
     def keyed(batches: Batches) -> Batches:
         for batch in batches:
-            context, word = (batch[c].to_numpy().view(np.uint64) for c in ("context", "word"))
-            yield pa.record_batch([pa.array(_key(context, word).view(np.int64)), batch["value"], batch["n"]], ["key", "value", "n"])
+            left, right = (batch[c].to_numpy().view(np.uint64) for c in ("left", "right"))
+            yield pa.record_batch([pa.array(phrase_key(left, right).view(np.int64)), *(batch[c] for c in names[1:])], names)
 
-    words = following.join(states.drop("n"), "context").select("context", "word", (F.col("ratio") - F.col("rest")).alias("value"), "n")
-    rests = states.select("context", F.lit(0).cast("long").alias("word"), F.col("rest").alias("value"), "n")
-    return map_arrow(rests.unionByName(words), keyed, "key long, value double, n long")
+    names = ["key", "n", "chance", "weight"]
+    scaled = chance * F.coalesce("rest", F.lit(1.0))
+    after = F.when(F.col("rest").isNotNull() & F.col("own").isNotNull(), F.col("own")).otherwise(scaled)
+    longer = known.join(states.drop("n"), "left", "left").select("left", "right", "n", after.alias("chance"), F.log10(after / scaled).alias("weight"))
+    longer = materialize(map_arrow(longer, keyed, "key long, n long, chance double, weight double"), spark, "longer-phrases")
+    return longer, states.select(F.col("left").alias("key"), "n", F.log10("rest").alias("weight"))
 
 
-def key_filter(found: DataFrame) -> np.ndarray:
-    """A flag for each bucket of keys, set if the table has any of them; its size is fixed."""
-    flags = np.zeros(1 << FILTER_BITS, dtype=bool)
-    bucket = F.shiftrightunsigned("key", 64 - FILTER_BITS).cast("int").alias("bucket")
-    flags[found.select(bucket).distinct().toArrow()["bucket"].to_numpy()] = True
-    return flags
-
+def fit(texts: DataFrame, words: DataFrame, total: int, depth: int) -> DataFrame:
+    """``(key, n, weight, base)``: what each phrase adds to a text's score; ``base``, for words, is their own log10 probability.
 
-def fit(texts: DataFrame, counts: DataFrame, depth: int) -> Model:
-    """Grow the tree to contexts of at most ``depth`` words. ``counts`` is ``count_words(texts)``."""
-    tokens, kinds = counts.agg(F.sum("n"), F.count("*")).first()
-    tokens = int(tokens or 0)
-    word, count = _gather(counts.filter(F.col("n") >= WORD_SHARE * tokens))
-    word = word.view(np.uint64)
-    order = np.argsort(word)
-    model = Model(word[order], count[order], tokens, kinds, [])
-    for level in range(1, depth + 1 if tokens else 1):
-        model.levels.append(grow(model, texts, level))
-    return model
+    Contexts have at most ``depth`` words. ``words`` is ``count_words(texts)``, ``total`` the divisor of add-one probabilities.
+    """
+    phrases = words.withColumn("chance", (F.col("n") + 1) / F.lit(float(total)))
+    none = F.lit(None).cast("double")
+    weights = phrases.select("key", "n", F.lit(0.0).alias("weight"), F.log10("chance").alias("base"))
+    for length in range(2, depth + 2):
+        phrases, states = grow(texts, phrases, length, last=length > depth)
+        changed = phrases.where("weight != 0").select("key", "n", "weight")
+        weights = weights.unionByName(changed.unionByName(states).withColumn("base", none))
+    return weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"), F.max("base").alias("base"))
 
 
 def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
@@ -325,69 +238,47 @@ def score_texts(docs: DataFrame, held_out, depth: int = 2) -> DataFrame:
     spark = docs.sparkSession
     texts = keyed_texts(docs).withColumn("held_out", held_out)
     training = texts.filter(~F.col("held_out"))
-    counts = materialize(count_words(training), spark, "word-counts")
-    model = fit(training, counts, depth)
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base", "change", "rare", "times", "key", "uses"]
-    states = None
-    if model.levels:
-        states = materialize(lookups(*branches(model, training, counts)), spark, "lookups")
-        often = F.col("n") >= HELD_SHARE * model.tokens
-        held, value = _gather(states.where(often).select("key", "value"))
-        states = states.where(~often).select("key", "value")
-        stored, near = key_filter(states), np.zeros(1 << FILTER_BITS, dtype=bool)
-        near[_bucket(held.view(np.uint64))] = True
-
-    def look_up(at: np.ndarray, key: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Add the values held here to ``change``; return places and keys left for the join, and the places of both."""
-        found, some = np.full(len(key), -1), np.flatnonzero(near[_bucket(key)])
-        distinct, place = np.unique(key[some].view(np.int64), return_inverse=True)
-        found[some] = find(held, distinct)[place]
-        here, later = found >= 0, stored[_bucket(key)]
-        change[at[here]] += value[found[here]]
-        later &= ~here
-        return at[later], key[later], at[here | later]
+    words = materialize(count_words(training), spark, "word-counts")
+    tokens, kinds = words.agg(F.sum("n"), F.count("*")).first()
+    tokens = int(tokens or 0)
+    total = tokens + kinds + 1
+    weights = materialize(fit(training, words, total, depth if tokens else 0), spark, "weights")
+    often = F.col("n") >= HELD_SHARE * tokens
+    table = weights.where(often).select("key", "weight", F.coalesce("base", F.lit(0.0)).alias("base")).toArrow()
+    key, weight, base = (c.to_numpy() for c in table.columns)
+    held, others = Held(key.view(np.uint64)), weights.where(~often).select("key", "weight", "base")
+    stored = key_filter(others)
+    names = ["doc_id", "held_out", "n_tokens", "known", "base", "change", "keys"]
 
     def score(batches: Batches) -> Batches:
         for batch in batches:
-            tokens, start = _sequences(batch)
-            token = find(model.word, tokens)
-            change = _chance(model, model.levels, contexts(model, token, start, depth), token) if model.levels else np.zeros(len(token))
-            known = token >= 0
-            base = np.where(known, np.log10((model.count[np.maximum(token, 0)] + 1) / model.total) if len(model.word) else 0.0, 0.0)
-            known[start] = False
-            base[start] = change[start] = 0.0
-            stop = np.append(start[1:], len(tokens))
-            rare = [np.unique(tokens[a + 1 : b][~known[a + 1 : b]], return_counts=True) for a, b in zip(start, stop, strict=True)]
-            uses = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * len(start)
-            if model.levels:
-                at = _after_other_words(model, tokens, start, token)
-                at, own, kept = look_up(at, _key(tokens[at - 1]), change)
-                pair_at, pair, _ = look_up(kept, _key(tokens[kept - 1], tokens[kept]), change)
-                ends = zip(*(np.searchsorted(x, edge) for x in (at, pair_at) for edge in (start, stop)), strict=True)
-                uses = [np.unique(np.concatenate([own[a:b], pair[c:d]]), return_counts=True) for a, b, c, d in ends]
-            columns = [
-                batch["doc_id"], batch["held_out"], pa.array(stop - start - 1), pa.array(np.add.reduceat(known.astype(np.int64), start)),
-                pa.array(np.add.reduceat(base, start)), pa.array(np.add.reduceat(change, start)),
-                pa.array([r[0].view(np.int64) for r in rare], pa.list_(pa.int64())), pa.array([r[1] for r in rare], pa.list_(pa.int64())),
-                pa.array([u[0].view(np.int64) for u in uses], pa.list_(pa.int64())), pa.array([u[1] for u in uses], pa.list_(pa.int64())),
-            ]
-            yield pa.record_batch(columns, names)
-
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, change double, rare array<long>, times array<long>, key array<long>, uses array<long>"
-    scored = materialize(map_arrow(texts, score, schema), spark, "scored")
-    rare = scored.select("doc_id", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("doc_id", F.col("r.rare").alias("word"), "r.times")
-    seen = F.coalesce("n", F.lit(0))
-    others = rare.join(counts, "word", "left").groupBy("doc_id").agg(
-        F.sum(F.when(seen > 0, F.col("times")).otherwise(0)).alias("more"),
-        F.sum(F.col("times") * F.log10((seen + 1) / F.lit(float(model.total)))).alias("rest"),
-    )
-    base, change = F.col("base") + F.coalesce("rest", F.lit(0.0)), F.col("change")
-    result = scored.join(others, "doc_id", "left")
-    if states is not None:
-        used = scored.select("doc_id", F.inline(F.arrays_zip("key", "uses"))).join(states, "key")
-        result = result.join(used.groupBy("doc_id").agg(F.sum(F.col("uses") * F.col("value")).alias("branch")), "doc_id", "left")
-        change += F.coalesce("branch", F.lit(0.0))
-    return result.select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + change).alias("score"),
+            code, start = _sequences(batch)
+            place = _places(code, start)
+            change, own, known = np.zeros(len(code)), np.zeros(len(code)), np.zeros(len(code), dtype=np.int64)
+            codes, later = np.empty((len(code), depth + 1), np.uint64), np.zeros((len(code), depth + 1), dtype=bool)
+            for more in range(depth + 1):
+                code = _longer(code) if more else code
+                at = held.find(code)
+                inside = place >= max(more, 1)
+                here = np.flatnonzero(inside & (at >= 0))
+                change[here] += weight[at[here]]
+                if not more:
+                    own[here], known[here] = base[at[here]], 1
+                codes[:, more], later[:, more] = code, inside & (at < 0) & may_hold(stored, code)
+            ends = np.append(0, np.cumsum(np.add.reduceat(later.sum(axis=1), start))).astype(np.int32)
+            sums = [pa.array(np.add.reduceat(x, start)) for x in (known, own, change)]
+            keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[later].view(np.int64)))
+            yield pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(np.diff(np.append(start, len(code))) - 1), *sums, keys], names)
+
+    schema = "doc_id long, held_out boolean, n_tokens long, known long, base double, change double, keys array<long>"
+    # Read twice, for the sums and for the keys: written first, the keys would take disk a second time beside their shuffle.
+    scored = map_arrow(texts, score, schema)
+    looked_up = scored.select("doc_id", F.explode("keys").alias("key")).join(others, "key").groupBy("doc_id").agg(
+        F.count("base").alias("more"), F.sum("base").alias("rest"), F.sum("weight").alias("changes"))
+    n_known = F.col("known") + F.coalesce("more", F.lit(0))
+    unseen = (F.col("n_tokens") - n_known) * F.log10(F.lit(1.0 / total))
+    base_score = F.col("base") + F.coalesce("rest", F.lit(0.0)) + unseen
+    return scored.join(looked_up, "doc_id", "left").select(
+        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"), (base_score + F.col("change") + F.coalesce("changes", F.lit(0.0))).alias("score"),
     )

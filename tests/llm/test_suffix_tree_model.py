@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixcast.llm import suffix_tree_model as M
-from mixcast.llm.suffix_tree_model import END, _chance, count_words, fit, score_texts
-
+from mixcast.llm.suffix_tree_model import END, count_words, grow, score_texts
 from mixcast.llm.tables import keyed_texts
 from mixcast.llm.words import words_of
 
@@ -50,76 +49,111 @@ def test_scores(docs):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
+def first_phrases(texts):
+    """Words with their add-one probabilities, and the divisor of those."""
+    words = count_words(texts)
+    tokens, kinds = words.agg(F.sum("n"), F.count("*")).first()
+    return words.withColumn("chance", (F.col("n") + 1) / (tokens + kinds + 1)), tokens + kinds + 1
+
+
+def unsigned(column):
+    return column.to_numpy().view(np.uint64).tolist()
+
+
 def test_distributions_sum_to_one(docs):
     texts = keyed_texts(docs)
-    model = fit(texts, count_words(texts), 2)
-    words = np.arange(len(model.word))
-    root = np.append((model.count + 1) / model.total, 1 / model.total)
-    assert root.sum() == pytest.approx(1)
-    assert END in model.word and all(np.isfinite(x.rest).any() for x in model.levels)
-    first, second = model.levels
-    for at in np.flatnonzero(np.isfinite(second.rest))[:20]:
-        shorter = second.context[at] // len(words)
-        context = [np.full(len(words) + 1, shorter), np.full(len(words) + 1, at)]
-        chance = root * 10 ** _chance(model, model.levels, context, np.append(words, -1))
-        assert chance.sum() == pytest.approx(1) and (chance > 0).all()
-
-
-def test_states_after_all_other_words_equal_a_direct_count(docs, spark, monkeypatch):
-    """With a trunk of few words, scores follow the states in the tables; each adds up to a distribution."""
-    monkeypatch.setattr(M, "CONTEXT_SHARE", 0.02)
-    texts = keyed_texts(docs)
-    counts = count_words(texts)
-    model = fit(texts, counts, 1)
-    states, following = (x.toPandas() for x in M.branches(model, texts, counts))
-    trunk = set(model.word[model.levels[0].context].tolist())
-    rows = [[0, *(hash_of(w) for w in (t or "").lower().split()), 0] for _, t in made_up_texts()]
-    rows = [[w or int(END) for w in r] for r in rows]
-    seen, pairs = Counter(w for r in rows for w in r[1:]), Counter(p for r in rows for p in zip(r, r[1:]) if p[0] not in trunk)
+    words, total = first_phrases(texts)
+    root = dict(zip(unsigned((w := words.toPandas()).key), w.chance, strict=True))
+    assert sum(root.values()) + 1 / total == pytest.approx(1) and int(END) in root
+    longer, states = grow(texts, words, 2)
+    pairs, first = (x.toPandas() for x in (longer, states))
+    triples, second = (x.toPandas() for x in grow(texts, longer, 3))
+    weight, rest, third, own = (dict(zip(unsigned(x.key), x.weight, strict=True)) for x in (pairs, first, triples, second))
+    rows = [[int(END), *(hash_of(w) for w in (t or "").lower().split()), int(END)] for _, t in made_up_texts()]
+    contexts = {(key(a, b), a, b) for r in rows for a, b in zip(r, r[1:]) if key(a, b) in own}
+    assert len(rest) > 20 and len(contexts) == len(own) > 5
+    for a in rest:
+        chances = [x * 10 ** (rest[a] + weight.get(key(a, w), 0.0)) for w, x in root.items()]
+        assert sum(chances) + 10 ** rest[a] / total == pytest.approx(1) and min(chances) > 0
+    for ab, _, b in sorted(contexts)[:20]:
+        more = own[ab] + rest.get(b, 0.0)
+        chances = [x * 10 ** (more + weight.get(key(b, w), 0.0) + third.get(key(ab, key(b, w)), 0.0)) for w, x in root.items()]
+        assert sum(chances) + 10**more / total == pytest.approx(1) and min(chances) > 0
+
+
+def key(left, right):
+    return int(M.phrase_key(np.array([left], np.uint64), np.array([right], np.uint64))[0])
+
+
+def direct_tree(rows, depth):
+    """Log10 of what each phrase's last word and each context change, by phrase, from a plain count."""
+    seen = Counter(w for r in rows for w in r[1:])
     size = sum(seen.values()) + len(seen) + 1
-    expected, rests = {}, {}
-    for context in {c for c, _ in pairs}:
-        total, own, root, gain = seen[context], 0.0, 0.0, 0.0
-        kept = {}
-        for (c, w), n in pairs.items():
-            chance = (seen[w] + 1) / size
-            if c == context and n >= 3 and n > total * chance and n * math.log(n / total / chance) - n + total * chance > 6:
-                kept[w] = math.log10((n + 10 * chance) / (total + 10) / chance)
-                own, root, gain = own + (n + 10 * chance) / (total + 10), root + chance, gain + n * kept[w] * math.log(10)
-        rest = (1 - own) / (1 - root)
-        if kept and gain + (total - sum(pairs[context, w] for w in kept)) * math.log(rest) > 6 * (1 + len(kept)):
-            rests[context] = math.log10(rest)
-            expected |= {(context, w): x for w, x in kept.items()}
-    assert len(rests) > 20
-    assert dict(zip(states.context.to_numpy().view(np.uint64).tolist(), states.rest, strict=True)) == pytest.approx(rests)
-    found = zip(following.context.to_numpy().view(np.uint64).tolist(), following.word.to_numpy().view(np.uint64).tolist(), strict=True)
-    assert dict(zip(found, following.ratio, strict=True)) == pytest.approx(expected)
-
-    got = {r.doc_id: r.score - r.base_score for r in score_texts(docs, F.lit(False), depth=1).collect()}
+    chance, number = {(w,): (n + 1) / size for w, n in seen.items()}, {(w,): n for w, n in seen.items()}
+    words, rests = {}, {}
+    for length in range(2, depth + 2):
+        found = Counter(tuple(r[i : i + length]) for r in rows for i in range(len(r) - length + 1))
+        after = {}
+        for phrase, n in found.items():
+            if n >= 3:
+                after.setdefault(phrase[:-1], {})[phrase] = n
+        for context, nexts in after.items():
+            total, kept = number[context], {}
+            for phrase, n in nexts.items():
+                short = chance[phrase[1:]]
+                if n > total * short and n * math.log(n / total / short) - n + total * short > 6:
+                    kept[phrase] = (n + 10 * short) / (total + 10)
+            rest = max(1 - sum(kept.values()), 1e-9) / max(1 - sum(chance[p[1:]] for p in kept), 1e-9)
+            gain = sum(nexts[p] * math.log(x / chance[p[1:]]) for p, x in kept.items()) + (total - sum(nexts[p] for p in kept)) * math.log(rest)
+            if not kept or gain <= 6 * (1 + len(kept)):
+                kept, rest = {}, 1.0
+            else:
+                rests[context] = math.log10(rest)
+            for phrase, n in nexts.items():
+                chance[phrase], number[phrase] = kept.get(phrase, chance[phrase[1:]] * rest), n
+            words |= {p: math.log10(x / chance[p[1:]] / rest) for p, x in kept.items()}
+    return words, rests
+
+
+@pytest.mark.parametrize("depth", [1, 2])
+def test_states_after_all_other_words_equal_a_direct_count(docs, depth):
+    """Every context and next word of a plain count is in the tree, and texts are scored by the longest context."""
+    texts = keyed_texts(docs)
+    rows = [[int(END), *(hash_of(w) for w in (t or "").lower().split()), int(END)] for _, t in made_up_texts()]
+    words, rests = direct_tree(rows, depth)
+    phrases, _ = first_phrases(texts)
+    for length in range(2, depth + 2):
+        phrases, states = grow(texts, phrases, length)
+        for table, expected, size in ((phrases.where("weight != 0"), words, length), (states, rests, length - 1)):
+            table = table.toPandas()
+            expected = {code_of(p): x for p, x in expected.items() if len(p) == size}
+            assert len(expected) > (20 if length == 2 else 5)
+            assert dict(zip(unsigned(table.key), table.weight, strict=True)) == pytest.approx(expected)
+
+    got = {r.doc_id: r.score - r.base_score for r in score_texts(docs, F.lit(False), depth=depth).collect()}
     plain = Counter()
     for (i, _), r in zip(made_up_texts(), rows, strict=True):
-        for a, b in zip(r, r[1:]):
-            if a not in trunk:
-                plain[i] += expected.get((a, b), rests.get(a, 0.0))
-            else:
-                at = np.searchsorted(model.word, np.uint64(a))
-                context = M.find(model.levels[0].context, np.array([at]))
-                plain[i] += float(_chance(model, model.levels, [context], M.find(model.word, np.array([b], np.uint64)))[0])
+        for at in range(1, len(r)):
+            for length in range(1, min(depth, at) + 1):
+                plain[i] += rests.get(tuple(r[at - length : at]), 0.0) + words.get(tuple(r[at - length : at + 1]), 0.0)
     assert got == pytest.approx({i: plain[i] for i in got}, abs=1e-6)
 
 
+def code_of(phrase):
+    return phrase[0] if len(phrase) == 1 else key(code_of(phrase[:-1]), code_of(phrase[1:]))
+
+
 def test_only_rare_states_are_joined(docs, monkeypatch):
     """Scores do not depend on which states every task holds; texts list only the other ones for the join."""
-    listed, scores, materialize = [], [], M.materialize
+    listed, scores, map_arrow = [], [], M.map_arrow
 
-    def seen(df, spark, name):
-        out = materialize(df, spark, name)
-        if name == "scored":
-            listed.append(out.agg(F.sum(F.size("key"))).first()[0])
+    def seen(df, fn, schema):
+        out = map_arrow(df, fn, schema)
+        if "keys" in schema:
+            listed.append(out.agg(F.sum(F.size("keys"))).first()[0])
         return out
 
-    monkeypatch.setattr(M, "materialize", seen)
-    monkeypatch.setattr(M, "CONTEXT_SHARE", 0.02)
+    monkeypatch.setattr(M, "map_arrow", seen)
     for share in (M.HELD_SHARE, 1e-3, 1.0):
         monkeypatch.setattr(M, "HELD_SHARE", share)
         scores.append({r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 3 == 0).collect()})
@@ -133,13 +167,23 @@ def test_states_grow_with_the_corpus(spark):
         rng = random.Random(1)
         rows = [(i, " ".join(f"w{k} w{k}x" for k in (rng.randrange(n // 4) for _ in range(20)))) for i in range(n)]
         texts = keyed_texts(spark.createDataFrame(rows, "doc_id long, text string"))
-        counts = count_words(texts)
-        model = fit(texts, counts, 1)
-        return M.branches(model, texts, counts)[0].count() + np.isfinite(model.levels[0].rest).sum()
+        return grow(texts, first_phrases(texts)[0], 2)[1].count()
 
     assert kept(24_000) > 2.5 * kept(8_000) > 4000
 
 
+def test_rare_contexts_of_two_words_tell_the_next(spark):
+    """Only both words together tell the next one; each pair of them has less than a ten-thousandth of the tokens."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(6000):
+        pairs = [(rng.randrange(80), rng.randrange(80)) for _ in range(10)]
+        rows.append((i, " ".join(f"a{a} b{b} c{(a * 7 + b * 3) % 80}" for a, b in pairs)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, two = (score_texts(docs, F.col("doc_id") % 7 == 2, depth).where("held_out").agg(F.sum("score")).first()[0] for depth in (1, 2))
+    assert two > 0.9 * one
+
+
 def test_nothing_to_learn_from(docs, spark):
     assert {r.score for r in score_texts(docs.limit(9), F.lit(True)).collect()} == {0.0}
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
