@@ -34,6 +34,8 @@ LEAST_GAIN = 6.0
 LEAST_COUNT = 3
 #: Tokens that a task counts together before it passes on their sums.
 HELD_TOKENS = 4_000_000
+#: First bits of the order in which phrases are summed: those of each value in turn, as sorting takes several times their memory.
+SLICE_BITS = 3
 #: Tokens whose phrases are added up together, in a part of their own; phrases after a common one are spread over all parts.
 PART_TOKENS = 1_000_000
 #: Bits of a key that choose its flag in the filters by which tasks skip phrases that no table holds.
@@ -94,16 +96,16 @@ def _places(tokens: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 
 def _combined(batches: Batches, count, summed) -> Batches:
-    """``summed`` of what ``count`` finds in several batches, up to ``HELD_TOKENS`` rows, at a time."""
+    """What ``summed`` makes of the arrays that ``count`` finds in several batches, up to ``HELD_TOKENS`` rows, at a time."""
     held, size = [], 0
     for batch in batches:
         held.append(count(batch))
         size += len(held[-1])
         if size > HELD_TOKENS:
-            yield summed(np.concatenate(held))
+            yield from summed(held)
             held, size = [], 0
     if held:
-        yield summed(np.concatenate(held))
+        yield from summed(held)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -113,9 +115,9 @@ def count_words(texts: DataFrame) -> DataFrame:
         tokens, start = _sequences(batch)
         return np.delete(tokens, start)
 
-    def summed(tokens: np.ndarray) -> pa.RecordBatch:
-        keys, n = np.unique(tokens, return_counts=True)
-        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+    def summed(held: list[np.ndarray]) -> Batches:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     found = map_arrow(texts.select("text"), lambda batches: _combined(batches, words, summed), "key long, n long")
     return found.groupBy("key").agg(F.sum("n").alias("n"))
@@ -137,6 +139,23 @@ def may_hold(flags: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (flags[(group >> np.uint64(6)).astype(np.int64)] >> (group & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def packed_counts(held: list[np.ndarray], parts: int) -> Batches:
+    """How often each phrase occurs in arrays of ``left, right, order``, packed by part.
+
+    Phrases are summed a slice of the order at a time, so this takes less memory than the arrays themselves.
+    """
+    for i in range(1 << SLICE_BITS):
+        left, right, order = np.concatenate([x[x[:, 2] >> np.uint64(64 - SLICE_BITS) == i] for x in held]).T
+        at = np.argsort(order)
+        left, right, order = left[at], right[at], order[at]
+        first = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1]))[: len(at)])
+        columns = [x.astype(np.int64) for x in (left[first], right[first], np.diff(np.append(first, len(at))))]
+        part = ((order[first] >> np.uint64(40)) * np.uint64(parts) >> np.uint64(24)).astype(np.int64)
+        some, edge = np.unique(part, return_index=True)
+        cells = [pack(np.concatenate([x[a:b] for x in columns]).tobytes()) for a, b in zip(edge, np.append(edge[1:], len(part)), strict=True)]
+        yield pa.record_batch([pa.array(some), pa.array(cells, pa.binary())], ["part", "packed"])
+
+
 def count_phrases(texts: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
     """``(left, right, n)``: phrases of ``length`` words that occur ``LEAST_COUNT`` times, by their parts of one word less.
 
@@ -153,18 +172,10 @@ def count_phrases(texts: DataFrame, shorter: DataFrame, length: int) -> DataFram
             code = _longer(code)
         often = may_hold(repeated, code)
         at = np.flatnonzero((place[1:] >= length - 1) & often[1:] & often[:-1])
-        return np.column_stack([code[at], code[at + 1]])
-
-    def summed(pairs: np.ndarray) -> pa.RecordBatch:
-        key, first, n = np.unique(phrase_key(pairs[:, 0], pairs[:, 1]), return_index=True, return_counts=True)
-        left, right = pairs[first].T
-        part = (np.where(np.isin(left, common), key, phrase_key(left, left)) % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((left, part))
-        part, columns = part[order], [x[order].astype(np.int64) for x in (left, right, n)]
-        edge = np.searchsorted(part, np.arange(parts + 1))
-        some = np.flatnonzero(np.diff(edge))
-        cells = [pack(np.concatenate([x[edge[i] : edge[i + 1]] for x in columns]).tobytes()) for i in some]
-        return pa.record_batch([pa.array(some), pa.array(cells, pa.binary())], ["part", "packed"])
+        left, right = code[at], code[at + 1]
+        key = phrase_key(left, right)
+        together = phrase_key(left, left) >> np.uint64(40) << np.uint64(40) | key >> np.uint64(24)
+        return np.column_stack([left, right, np.where(np.isin(left, common), key, together)])
 
     def add_up(group: pa.Table) -> pa.Table:
         cells = [np.frombuffer(unpack(x.as_py()), np.int64).reshape(3, -1) for x in group["packed"]]
@@ -176,7 +187,7 @@ def count_phrases(texts: DataFrame, shorter: DataFrame, length: int) -> DataFram
         at = order[first[n >= LEAST_COUNT]]
         return pa.table([pa.array(left[at]), pa.array(right[at]), pa.array(n[n >= LEAST_COUNT])], ["left", "right", "n"])
 
-    found = map_arrow(texts.select("text"), lambda batches: _combined(batches, phrases, summed), "part long, packed binary")
+    found = map_arrow(texts.select("text"), lambda batches: _combined(batches, phrases, lambda held: packed_counts(held, parts)), "part long, packed binary")
     return found.groupBy("part").applyInArrow(add_up, "left long, right long, n long")
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mixcast.llm import suffix_tree_model as M
 from mixcast.llm.suffix_tree_model import END, count_words, grow, score_texts
-from mixcast.llm.tables import keyed_texts
+from mixcast.llm.tables import keyed_texts, unpack
 from mixcast.llm.words import words_of
 
 
@@ -184,6 +185,26 @@ def test_rare_contexts_of_two_words_tell_the_next(spark):
     assert two > 0.9 * one
 
 
+def test_phrases_are_summed_in_little_memory():
+    """A task sums millions of phrases; what it takes beside them stays below their own size."""
+    rng = np.random.default_rng(3)
+    left, right = (rng.zipf(1.3, 1_000_000).astype(np.uint64) for _ in range(2))
+    order = M.phrase_key(left, right)
+    held = np.array_split(np.column_stack([left, right, order]), 7)
+    batches = list(M.packed_counts(held, 28))
+    tracemalloc.start()
+    for _ in M.packed_counts(held, 28):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(x.nbytes for x in held)
+    cells = [np.frombuffer(unpack(x.as_py()), np.int64).reshape(3, -1) for b in batches for x in b["packed"]]
+    got = Counter()
+    for a, b, n in np.concatenate(cells, axis=1).T.tolist():
+        got[a, b] += n
+    assert got == Counter(zip(left.view(np.int64).tolist(), right.view(np.int64).tolist(), strict=True))
+
+
 def test_nothing_to_learn_from(docs, spark):
     assert {r.score for r in score_texts(docs.limit(9), F.lit(True)).collect()} == {0.0}
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
