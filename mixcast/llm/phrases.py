@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcast.llm.segments import RollingHash, mix
-from mixcast.llm.tables import Batches, map_arrow
+from mixcast.llm.tables import Batches, map_arrow, pack, unpack
 from mixcast.llm.words import find_words
 from mixcast.session import materialize
 
@@ -34,6 +34,8 @@ IN_WORD[[*BREAKS, 0x20, 0x09]] = False
 MEAN, MOST = 32, 1024
 #: Bytes of text parsed at a time, and the most bits used to remember frequent phrases (128 MB).
 PART, BITS = 1 << 22, 1 << 30
+#: Words whose phrases' codes are added up together, in a part of their own.
+PART_WORDS = 2_000_000
 #: Parts in which the best phrases of a language are ranked first.
 PARTS = 64
 
@@ -97,6 +99,19 @@ def parse(docs: DataFrame, longest: int) -> DataFrame:
     return map_arrow(texts, cut, "lang string, chunk binary, own long").groupBy("lang", "chunk", "own").agg(F.count("*").alias("times"))
 
 
+def gathered(batches: Batches) -> Batches:
+    """The rows in batches of about ``PART`` bytes, so that more equal phrases meet in each."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PART:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 class Grams:
     """The phrases that begin in a batch of the dictionary, by number of words."""
 
@@ -112,14 +127,22 @@ class Grams:
         self.begins = place - bounds[self.chunk] < own[self.chunk]
         self.room = bounds[self.chunk + 1] - place
         langs = batch["lang"].dictionary_encode()
+        self.lang = langs.indices.to_numpy()[self.chunk].astype(np.int64)
         seeds = np.array([int.from_bytes(x.encode()[:8].ljust(8), "little") for x in langs.dictionary.to_pylist()], dtype=np.uint64)
-        self.seed = mix(seeds)[langs.indices.to_numpy()][self.chunk]
+        self.seed = mix(seeds)[self.lang]
 
     def codes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where phrases of ``size`` words lie (also those that begin in the next chunk), and their codes."""
         at = np.flatnonzero(self.room >= size)
         return at, mix(self.rolling.slices(at, at + size) ^ self.seed[at])
 
+    def numbers(self) -> np.ndarray:
+        """A number for each word, the same for equal words only."""
+        ends = np.append(self.words.start, len(self.text) + 1).astype(np.int32)  # one byte lies between two words
+        data = pa.py_buffer(self.text.replace(b"\n", b" ") + b" ")
+        words = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), data])
+        return words.dictionary_encode().indices.to_numpy().astype(np.int64)
+
 
 Sieve = dict[int, np.ndarray]
 
@@ -143,20 +166,37 @@ def sifted(grams: Grams, size: int, sieve: Sieve) -> tuple[np.ndarray, np.ndarra
     return at[keep], codes[keep]
 
 
+def added(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes in order, and the sum of ``times`` of each."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+    return codes[first], np.add.reduceat(times[order], first)
+
+
 def remember(dictionary: DataFrame, sizes: list[int], least: int, sieve: Sieve) -> Sieve:
     """The ``sieve`` with the phrases of further ``sizes`` that occur ``least`` times."""
 
+    parts = int(dictionary.agg(F.sum("own")).first()[0] or 0) * len(sizes) // PART_WORDS + 1
+
     def count(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in gathered(batches):
             grams, times = Grams(batch), batch["times"].to_numpy()
-            for size in sizes:
-                at, codes = sifted(grams, size, sieve)
-                codes, place = np.unique(codes, return_inverse=True)
-                total = np.bincount(place, times[grams.chunk[at]], len(codes)).astype(np.int64)
-                yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(total)], ["code", "times"])
-
-    codes = map_arrow(dictionary, count, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
-    common = materialize(codes.filter(F.col("times") >= least).select("code"), dictionary.sparkSession, "codes")
+            found = [sifted(grams, size, sieve) for size in sizes]
+            codes, total = added(np.concatenate([x for _, x in found]), np.concatenate([times[grams.chunk[at]] for at, _ in found]))
+            part = ((codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            some, edge = np.unique(part, return_index=True)
+            cells = [pack(codes[a:b].tobytes() + total[a:b].tobytes()) for a, b in zip(edge, np.append(edge[1:], len(part)), strict=True)]
+            yield pa.record_batch([pa.array(some), pa.array(cells, pa.binary())], ["part", "packed"])
+
+    def add_up(group: pa.Table) -> pa.Table:
+        cells = [np.frombuffer(unpack(x.as_py()), np.int64).reshape(2, -1) for x in group["packed"]]
+        codes, times = np.concatenate(cells, axis=1)
+        codes, total = added(codes, times)
+        return pa.table([pa.array(codes[total >= least])], ["code"])
+
+    codes = map_arrow(dictionary, count, "part long, packed binary").groupBy("part").applyInArrow(add_up, "code long")
+    common = materialize(codes, dictionary.sparkSession, "codes")
     size = min(BITS, 1 << max(16, (16 * common.count()).bit_length()))
     slots = common.select(F.col("code").bitwiseAND(F.lit(size - 1)).alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
     found = slots.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()  # at most BITS / 64 rows
@@ -172,17 +212,24 @@ def count_phrases(dictionary: DataFrame, longest: int, least: int) -> DataFrame:
         sieve = remember(dictionary, list(range(3, longest + 1)), least, sieve)
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            grams = Grams(batch)
-            start, end = grams.words.start, grams.words.end
+        for batch in gathered(batches):
+            grams, times = Grams(batch), batch["times"].to_numpy()
+            start, end, word = grams.words.start, grams.words.end, grams.numbers()
+            shorter = grams.lang  # numbers of the phrases of one word less; a phrase is rare if that is
             for size in range(1, longest + 1):
                 at, _ = sifted(grams, size, sieve)
-                chunk = pa.array(grams.chunk[at])
-                words = [grams.text[a:b] for a, b in zip(start[at].tolist(), end[at + size - 1].tolist(), strict=True)]
-                found = pa.table([batch["lang"].take(chunk), pa.array(words, pa.binary()), batch["times"].take(chunk)], ["lang", "phrase", "times"])
-                found = found.group_by(["lang", "phrase"]).aggregate([("times", "sum")]).rename_columns(["lang", "phrase", "times"])
-                found = found.append_column("size", pa.array([size] * len(found), pa.int32()))
-                yield from found.select(["lang", "phrase", "size", "times"]).combine_chunks().to_batches()
+                at = at[shorter[at] >= 0]
+                number = shorter[at] * len(word) + word[at + size - 1]
+                order = np.argsort(number)
+                at, number = at[order], number[order]
+                new = np.append(True, number[1:] != number[:-1])[: len(at)]
+                shorter = np.full(len(word), -1)
+                shorter[at] = np.cumsum(new) - 1
+                first = np.flatnonzero(new)
+                total, one = np.add.reduceat(times[grams.chunk[at]], first), at[first]
+                words = [grams.text[a:b] for a, b in zip(start[one].tolist(), end[one + size - 1].tolist(), strict=True)]
+                columns = [batch["lang"].take(pa.array(grams.chunk[one])), pa.array(words, pa.binary()), pa.array([size] * len(one), pa.int32()), pa.array(total)]
+                yield pa.record_batch(columns, ["lang", "phrase", "size", "times"])
 
     counted = map_arrow(dictionary, count, "lang string, phrase binary, size int, times long")
     return (

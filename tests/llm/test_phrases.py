@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from mixcast.llm import phrases as P
 from mixcast.llm.phrases import MOST, chunks, collocations
 
 
@@ -46,6 +47,29 @@ def test_collocations(spark, longest, best):
     assert got == slow_collocations(rows, longest, 9, 80, best)
 
 
+def test_equal_phrases_of_a_task_are_passed_on_once(spark, monkeypatch):
+    """However few rows come at a time, a task adds up its phrases before they are shuffled."""
+    passed, map_arrow = [], P.map_arrow
+
+    def seen(df, fn, schema):
+        out = map_arrow(df, fn, schema)
+        if "phrase" in schema:
+            passed.append((out.count(), df.rdd.getNumPartitions()))
+        return out
+
+    monkeypatch.setattr(P, "map_arrow", seen)
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(" ".join(rng.choices("abcd", k=30)), "en") for _ in range(2000)], "text string, lang string")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        assert collocations(docs, least=9).count() > 0
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    (rows, tasks), = passed
+    assert 0 < rows <= tasks * (4 + 4**2 + 4**3 + 4**4)
+
+
 def test_chunks_of_one_endless_piece():
     found, own = chunks(b"a " * (3 * MOST + 5), 3)
     assert own.tolist() in ([MOST] * 3 + [5], [1] * (3 * MOST + 5)) and len(found) == len(own)
